@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 # A release date of year, month or day precision. There is no year 0000.
 PARTIAL_DATE = r"\A(?!0000)[0-9]{4}(-[0-9]{2}){0,2}\z"
 
+EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 LOCAL_TIME_FORMAT = "yyyy-MM-dd_HH:mm:ss"
 
 
-def utc_time(epoch_seconds: Column | str) -> Column:
+def utc_time(seconds: Column | str) -> Column:
     """Epoch seconds as a UTC time without a zone."""
-    return F.timestamp_add("SECOND", epoch_seconds, F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
+    return F.timestamp_add("SECOND", seconds, F.expr(EPOCH))
 
 
-def local_time_text(epoch_seconds: Column | str, zone: str) -> Column:
+def epoch_seconds(time: str) -> Column:
+    """The inverse of :func:`utc_time`."""
+    return (F.col(time) - F.expr(EPOCH)).cast("long")
+
+
+def local_time_text(seconds: Column | str, zone: str) -> Column:
     """Epoch seconds as the wall-clock time of ``zone``, like ``2023-06-30_21:05:09``."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time(epoch_seconds))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time(seconds))
     # date_format passes through the session's zone and would move times that fall in its
     # daylight-saving gap; the CSV formatter prints a zoneless time as it is.
     text = F.to_csv(F.struct(local), {"timestampNTZFormat": LOCAL_TIME_FORMAT})

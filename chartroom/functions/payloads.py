@@ -1,35 +1,55 @@
 """Strict checks and lossless access for JSON text."""
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark accepts single quotes and NaN by default; JSON does not.
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
-def is_valid_json(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON value; false for null.
+def _parse_framed(text: Column, opening: str, closing: str, *fields: str) -> Column:
+    """Parse the text as the ``value`` of an object that goes on with an ``end_of_frame``.
 
-    The parser stops after the first value, so the text is placed before an end marker that it
-    reaches only by walking over the whole text without error.
+    The parser ignores whatever follows the first value. It reaches the end of the frame only by
+    walking over the whole text.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
-    return F.from_json(framed, "end boolean", STRICT)["end"].isNotNull()
+    before, after = f'{{"value":{opening}', f'{closing},"end_of_frame":true}}'
+    schema = ", ".join(["end_of_frame boolean", *fields])
+    return F.from_json(F.concat(F.lit(before), text, F.lit(after)), schema, STRICT)
+
+
+def is_valid_json(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON value; false for null."""
+    # Nothing else fits both as a member of an object and as the content of a list.
+    as_member, as_element = _parse_framed(text, "", ""), _parse_framed(text, "[", "]")
+    return as_member["end_of_frame"].isNotNull() & as_element["end_of_frame"].isNotNull()
 
 
 def json_list(text: Column, path: str) -> Column:
-    """The list at a dotted path, each element as JSON text; null if there is no such list.
+    """The list at a dotted path, each element as one line of JSON, from a single parse.
 
-    Elements stay text so that fields unknown today still reach the raw zone.
+    It is null if the text is not valid JSON or has no such list. Elements stay text so that
+    fields unknown today still reach the raw zone.
     """
     steps = path.split(".")
     schema = "array<string>"
     for step in reversed(steps):
         schema = f"struct<{step}:{schema}>"
-    value = F.from_json(text, schema, STRICT)
-    for step in steps:
-        value = value[step]
-    return value
+
+    def list_in(frame: Column) -> Column:
+        whole = frame["end_of_frame"] & frame["unreadable"].isNull() & (F.size(frame["value"]) == 1)
+        return F.when(whole, reduce(getitem, steps, frame["value"][0]))
+
+    parsed = _parse_framed(text, "[", "]", f"value array<{schema}>", "unreadable string")
+    # Passing the result through a lambda names it; each mention would otherwise parse again.
+    return F.transform(F.array(parsed), list_in)[0]
 
 
 def with_json_member(record: Column, name: str, json_text: Column) -> Column:

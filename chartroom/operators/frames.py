@@ -10,7 +10,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartroom.errors import MissingInputError
 from chartroom.runtime import materialize_and_measure
 
 # A few tens of megabytes, for rows of a few short columns.
@@ -22,13 +21,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def require_rows(rows: DataFrame, complaint: str) -> DataFrame:
-    """Pass ``rows`` on, or fail with ``complaint`` if there are none."""
-    if rows.isEmpty():
-        raise MissingInputError(complaint)
-    return rows
-
-
 def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute and count the narrow side of a join, and mark it for broadcast if it is small.
 

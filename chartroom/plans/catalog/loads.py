@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from chartroom.defaults import CATALOG_RUN_DATE
 from chartroom.errors import MissingInputError
-from chartroom.functions.aggregates import total
+from chartroom.functions.payloads import is_valid_json
 from chartroom.operators.frames import report_frame
 from chartroom.plans.catalog.objects import (
     ALBUMS,
     ARTISTS,
     AUDIO,
     FAMOUS_AUDIO,
+    RAW_OBJECT,
     TRACKS,
     Kind,
     last_writes,
@@ -32,9 +33,10 @@ from chartroom.plans.catalog.objects import (
     response_run_dates,
 )
 from chartroom.plans.catalog.requests import famous_tracks
-from chartroom.plans.catalog.responses import listed_objects, rejected_responses
+from chartroom.plans.catalog.responses import REJECTED_RESPONSES, listed_objects, rejected_responses
 from chartroom.runtime import concurrently, measured
 from chartroom.sources.lake import Lake
+from chartroom.sources.object_files import read_object_files
 
 log = logging.getLogger(__name__)
 
@@ -48,22 +50,51 @@ Figures = dict[str, int]
 
 
 def load_objects(lake: Lake, kind: Kind, run_date: date, required: bool = False) -> Figures:
-    """Load one kind of object from one run, and report the load.
+    """Load one kind of object from one run's API responses, and report the load.
 
     A table that accumulates takes each run once: loading it again changes nothing. If objects
     are ``required``, a run without any fails and leaves the table as it was.
     """
-    table = lake.table(kind.table_name)
+    responses = kind.responses(lake.read("api_responses"), [run_date])
+    objects = last_writes(kind.extract(responses))
+    return _load(lake, kind, run_date, objects, rejected_responses(responses), required)
+
+
+def load_object_files(lake: Lake, kind: Kind, run_date: date, object_dir: str) -> Figures:
+    """As :func:`load_objects`, from a folder of one JSON file per object, which must hold some.
+
+    The small files are read here only; the raw zone keeps them packed into large ones.
+    """
+    files = read_object_files(lake.spark, object_dir, kind.name, run_date)
+    valid = is_valid_json(F.col("object"))
+    objects = files.where(valid).withColumns(
+        {"album_id": F.get_json_object("object", "$.album_id"), "writes": F.lit(1)}
+    )
+    rejects = files.where(~valid).selectExpr(
+        "run_date", "id as requested_ids", "object as body", "'bad_json' as reason"
+    )
+    packed = objects.to(RAW_OBJECT).hint("rebalance")
+    return _load(lake, kind, run_date, packed, rejects.to(REJECTED_RESPONSES), required=True)
+
+
+def _load(
+    lake: Lake, kind: Kind, run_date: date, objects: DataFrame, rejects: DataFrame, required: bool
+) -> Figures:
+    table, run = lake.table(kind.table_name), [(run_date,)]
     if kind.accumulates and str(run_date) in table.receipts:
         return table.receipts[str(run_date)]
 
-    responses = kind.responses(lake.read("api_responses"), [run_date])
-    figures, earlier_rows, _ = concurrently(
+    objects, written = measured(objects, objects=F.sum("writes"), rows_loaded=F.count("*"))
+    rejects, rejected = measured(rejects, responses=F.count("*"), bad_elements=F.sum("bad_count"))
+    earlier_rows, *_ = concurrently(
         lake.spark,
-        lambda: _write_raw(lake, kind, responses, run_date),
         lambda: table.read().count() if kind.accumulates else 0,
-        lambda: _quarantine(lake, kind, responses, run_date),
+        lambda: lake.table(kind.raw).replace(run, objects),
+        lambda: lake.table(kind.quarantine).replace(run, rejects),
     )
+    figures = written()
+    if rejected()["responses"]:
+        log.warning("%s of %s in quarantine: %s", kind.endpoint, run_date, rejected())
     if required and not figures["rows_loaded"]:
         raise MissingInputError(f"the raw folder of {kind.name} has no object for {run_date}")
 
@@ -73,23 +104,6 @@ def load_objects(lake: Lake, kind: Kind, run_date: date, required: bool = False)
     return figures
 
 
-def _write_raw(lake: Lake, kind: Kind, responses: DataFrame, run_date: date) -> Figures:
-    objects, figures = measured(
-        last_writes(kind.extract(responses)), objects=total("writes"), rows_loaded=F.count("*")
-    )
-    lake.table(kind.raw).replace([(run_date,)], objects)
-    return figures()
-
-
-def _quarantine(lake: Lake, kind: Kind, responses: DataFrame, run_date: date) -> None:
-    rejects, figures = measured(
-        rejected_responses(responses), responses=F.count("*"), skipped_elements=total("bad_count")
-    )
-    lake.table(kind.quarantine).replace([(run_date,)], rejects)
-    if figures()["responses"]:
-        log.warning("%s of %s in quarantine: %s", kind.endpoint, run_date, figures())
-
-
 def load_famous_audio(lake: Lake, run_date: date) -> Figures:
     """Append one run's audio features of the famous tracks, recorded at the run date.
 

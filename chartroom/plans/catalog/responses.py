@@ -41,13 +41,11 @@ REJECTED_RESPONSES = schemas.struct(
 
 def delivered_list() -> Column:
     """A response's list as JSON texts; null if the call failed or its body is of no use."""
-    body = F.col("body")
     by_endpoint = [
-        F.when(F.col("endpoint") == endpoint, json_list(body, path))
+        F.when(F.col("endpoint") == endpoint, json_list(F.col("body"), path))
         for endpoint, path in LIST_PATHS.items()
     ]
-    usable = (F.col("status_code") == STATUS_OK) & is_valid_json(body)
-    return F.when(usable, F.coalesce(*by_endpoint))
+    return F.when(F.col("status_code") == STATUS_OK, F.coalesce(*by_endpoint))
 
 
 def requested_list() -> Column:

@@ -85,6 +85,12 @@ def reach_sketches(country_chart: DataFrame) -> DataFrame:
     )
 
 
+def store_reach_sketches(lake: Lake) -> DataFrame:
+    """Replace the stored sketches by those of the lake's country chart, and return them."""
+    sketches = reach_sketches(lake.read("country_weekly_chart"))
+    return lake.table(REACH_SKETCHES).overwrite(sketches).read()
+
+
 def reach(sketches: DataFrame) -> DataFrame:
     """Estimate the different tracks per country and month, and over all of either or both.
 
@@ -111,7 +117,5 @@ def track_country_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_chart_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of different charting tracks, from sketches stored per country and month."""
-    lake = Lake.sandbox(spark, data_dir)
-    sketches = reach_sketches(lake.read("country_weekly_chart"))
-    return reach(lake.table(REACH_SKETCHES).overwrite(sketches).read())
+    """Estimated numbers of different charting tracks per country, per month and overall."""
+    return reach(store_reach_sketches(Lake.sandbox(spark, data_dir)))

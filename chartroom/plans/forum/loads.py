@@ -147,7 +147,10 @@ class ForumTable:
 
 
 POSTS = ForumTable("posts", schemas.LISTED_POST, "id", clean_posts, post_figures)
-COMMENTS = ForumTable("comments", schemas.LISTED_COMMENT, "post_id", clean_comments, comment_figures)
+COMMENTS = ForumTable(
+    "comments", schemas.LISTED_COMMENT, "post_id", clean_comments, comment_figures
+)
+FORUM_TABLES = {table.name: table for table in (POSTS, COMMENTS)}
 
 
 def load_listings(

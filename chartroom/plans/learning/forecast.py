@@ -37,26 +37,29 @@ def weekly_inputs(country_chart: DataFrame) -> DataFrame:
     entries = placed_entries(country_chart).where("streams > 0")
     charts = entries.groupBy(*week).agg(F.avg(F.ln("streams")).alias("chart_level"))
 
-    by_date = Window.partitionBy("country_code", "track_id").orderBy("chart_date")
-    follows = F.date_diff("chart_date", F.lag("chart_date").over(by_date)) == 7
-    is_followed = F.date_diff(F.lead("chart_date").over(by_date), "chart_date") == 7
-    level, age = F.ln("streams"), F.row_number().over(by_date)
+    by_day = Window.partitionBy("country_code", "track_id").orderBy("day")
+    level, age = F.ln("streams"), F.row_number().over(by_day)
+
+    def streams_after(days: int) -> Column:
+        return F.max("streams").over(by_day.rangeBetween(days, days))
+
     return (
         entries.groupBy(*week, "track_id")
         .agg(F.max("streams").alias("streams"))
         .join(broadcast_if_small(charts), week)
-        .withColumn("growth", F.when(follows, level - F.lag(level).over(by_date)))
+        .withColumn("day", F.unix_date("chart_date"))
         .withColumns(
             {
-                "earlier_growth": F.lag("growth").over(by_date),
-                "entering": F.isnull("growth").cast("double"),
+                "growth": level - F.ln(streams_after(-7)),
+                "earlier_growth": F.ln(streams_after(-7) / streams_after(-14)),
                 "youth": 1 / age,
                 "log_age": F.ln(age),
-                "below_peak": F.max(level).over(by_date) - level,
+                "below_peak": F.max(level).over(by_day) - level,
                 "above_chart": level - F.col("chart_level"),
-                "next_streams": F.when(is_followed, F.lead("streams").over(by_date)),
+                "next_streams": streams_after(7),
             }
         )
+        .withColumn("entering", F.isnull("growth").cast("double"))
         .fillna(0, ["growth", "earlier_growth"])
         .withColumn("next_date", F.date_add("chart_date", 7))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 INTERCEPT = "(intercept)"
 
 # Where all labels are equal the fitted log-odds are infinite; this is as good and stays finite.
-MAX_INTERCEPT = 1_000.0
+CERTAIN_LOG_ODDS = 30.0
 
 Quality = Mapping[str, float | None]
 
@@ -44,8 +45,10 @@ class LinearModel:
         if examples.isEmpty():
             return cls()
         fitted = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*inputs))))
-        intercept = max(-MAX_INTERCEPT, min(fitted.intercept, MAX_INTERCEPT))
-        return cls(intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True)))
+        intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
+        if math.isinf(intercept):
+            intercept = math.copysign(CERTAIN_LOG_ODDS, intercept)
+        return cls(intercept, dict(zip(inputs, weights, strict=True)))
 
     @classmethod
     def load(cls, lake: Lake, spec: TableSpec) -> LinearModel:

@@ -24,7 +24,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep pre-aggregating sets and sketches by hash well beyond the default of 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -74,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(target.literal)
 
 
-def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Callable[[], Measures]]:
+def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Callable[[], Measures]]:
     """Have the next action on ``rows`` compute numeric whole-table aggregates on the side.
 
     Returns the rows to act on and a function that gives the figures afterwards. All of them are
@@ -90,7 +89,7 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Callable[[
     return rows, figures
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Measures]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Measures]:
     """Materialize ``rows`` and compute aggregates over them in the same pass."""
     rows, figures = measured(rows, **measures)
     return materialize(rows), figures()

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.payloads import with_json_member
 
-# Quoting as spreadsheets do it, with nothing trimmed.
+# Quoting as spreadsheets do it. The rest undoes defaults that lose data: Spark would trim
+# spaces, drop NUL characters from quoted fields and cut times to milliseconds.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

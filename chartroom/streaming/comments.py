@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom import schemas
-from chartroom.functions.dates import utc_time
+from chartroom.functions.dates import epoch_seconds, utc_time
 from chartroom.operators.sessions import event_spans, join_spans
 from chartroom.plans.forum.records import body_digest, is_removed
 from chartroom.sources.table import Partition, Receipts, Table, TableSpec
@@ -29,9 +29,9 @@ HOURLY_COUNT = schemas.struct(
 )
 BURST = schemas.struct(
     post_id=schemas.STRING,
-    first=schemas.LONG,
-    last=schemas.LONG,
-    events=schemas.LONG,
+    first_time=schemas.TIME,
+    last_time=schemas.TIME,
+    comments=schemas.LONG,
     month=schemas.DATE,
 )
 
@@ -40,8 +40,8 @@ HOURLY_COUNTS = TableSpec("tables", "comment_hourly_counts", HOURLY_COUNT, BY_MO
 BURSTS = TableSpec("tables", "comment_bursts", BURST, BY_MONTH)
 
 
-def _month(epoch_seconds: str) -> Column:
-    return F.trunc(utc_time(epoch_seconds).cast("date"), "month")
+def _month(seconds: str) -> Column:
+    return F.trunc(utc_time(seconds).cast("date"), "month")
 
 
 def first_sightings(batch: Batch) -> tuple[DataFrame, list[Partition]]:
@@ -87,8 +87,19 @@ def detect_bursts(batch: Batch) -> None:
     added = event_spans(comments, "post_id", "created", BURST_GAP_SECONDS)
 
     def merge(stored: DataFrame) -> DataFrame:
-        bursts = join_spans(stored.drop("month").unionByName(added), "post_id", BURST_GAP_SECONDS)
-        return bursts.withColumn("month", _month("first"))
+        spans = stored.select(
+            "post_id",
+            epoch_seconds("first_time").alias("first"),
+            epoch_seconds("last_time").alias("last"),
+            F.col("comments").alias("events"),
+        )
+        return join_spans(spans.unionByName(added), "post_id", BURST_GAP_SECONDS).select(
+            "post_id",
+            utc_time("first").alias("first_time"),
+            utc_time("last").alias("last_time"),
+            F.col("events").alias("comments"),
+            _month("first").alias("month"),
+        )
 
     batch.merge(BURSTS, comments.select("post_id"), merge)
 
@@ -104,10 +115,4 @@ def stream_comment_hourly_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_comment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of discussion in each thread after all fetches have streamed in."""
-    bursts = BURST_DETECTION.replay(spark, data_dir).table(BURSTS).read()
-    return bursts.select(
-        "post_id",
-        utc_time("first").alias("first_time"),
-        utc_time("last").alias("last_time"),
-        F.col("events").alias("comments"),
-    )
+    return BURST_DETECTION.replay(spark, data_dir).table(BURSTS).read().drop("month")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -57,6 +59,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in selected), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with the details of every step."""
+    with redirect_stdout(StringIO()) as shown:
+        rows.explain("formatted")
+    return shown.getvalue()
+
+
 def run_sql(query: str, data_dir: str) -> list[Record]:
     """Run DuckDB SQL over the named tables of a folder."""
     with duckdb.connect() as connection:
