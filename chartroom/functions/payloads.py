@@ -32,14 +32,14 @@ def is_valid_json(text: Column) -> Column:
     return as_member["end_of_frame"].isNotNull() & as_element["end_of_frame"].isNotNull()
 
 
-def json_list(text: Column, path: str) -> Column:
-    """The list at a dotted path, each element as one line of JSON, from a single parse.
+def json_list(text: Column, path: str, element: str = "string") -> Column:
+    """The list at a dotted path, from a single parse. An object read as a string is its JSON.
 
-    It is null if the text is not valid JSON or has no such list. Elements stay text so that
-    fields unknown today still reach the raw zone.
+    It is null if the text is not valid JSON, has no such list, or the list does not fit the
+    ``element`` type.
     """
     steps = path.split(".")
-    schema = "array<string>"
+    schema = f"array<{element}>"
     for step in reversed(steps):
         schema = f"struct<{step}:{schema}>"
 

@@ -10,27 +10,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartroom.runtime import materialize_and_measure
-
-# A few tens of megabytes, for rows of a few short columns.
-BROADCAST_ROW_LIMIT = 250_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute and count the narrow side of a join, and mark it for broadcast if it is small.
-
-    Left alone, Spark learns that an aggregate is small only after it has begun to shuffle the
-    large side too. Beyond ``limit`` rows the join is an ordinary shuffled one.
-    """
-    keys, seen = materialize_and_measure(keys, size=F.count("*"))
-    return F.broadcast(keys) if seen["size"] <= limit else keys
-
-
 def report_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
 ) -> DataFrame:

@@ -1,98 +1,98 @@
-"""Exact hop distances from a start node."""
+"""Exact hop distances from a start node.
+
+A breadth-first search needs one step per hop, which is hopeless on long chains. This one also
+follows shortcuts through passages, the nodes with exactly two links, and the shortcuts double in
+length with every step. There are never more of them than two per passage.
+"""
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.operators.frames import union_all
 from chartroom.operators.graph.links import arcs_of
-from chartroom.runtime import materialize, materialize_and_measure
+from chartroom.operators.joins import hot_keys, salted_join
+from chartroom.runtime import concurrently, materialize, materialize_and_measure
+
+# In a ring a shortcut would grow for ever; beyond this length it is of no use.
+LONGEST_SHORTCUT = 1 << 29
 
 
 def hops_from(start: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per node: the fewest ``hops`` from a ``start`` node, and ``via`` which neighbour.
 
-    ``via`` is the smallest neighbour that is one hop nearer. Both are null for a node out of
-    reach. The search spreads from the nodes that have just come nearer until none does. It jumps
-    over chains, so their length adds only its logarithm to the number of steps.
+    ``via`` is the smallest neighbour that is one hop nearer. Both are null for a node out of reach.
     """
-    arcs = materialize(arcs_of(links).drop("weight"))
-    reached = materialize(start.selectExpr("node", "0 as hops", "true as fresh"))
-    jumps = _jumps(arcs, reached.select("node"))
-    fresh = 1
+    spark = nodes.sparkSession
+    arcs, reached = concurrently(
+        spark,
+        partial(materialize, arcs_of(links).selectExpr("source", "target", "1 as length")),
+        partial(materialize, start.selectExpr("node as source", "0 as hops", "true as fresh")),
+    )
+    leaving = partial(salted_join, on="source", hot=hot_keys(arcs, "source"))
+    shortcuts, fresh = _through_passages(arcs), 1
     while fresh:
-        offers = jumps.join(reached.where("fresh"), F.col("source") == F.col("node")).selectExpr(
-            "target as node", "hops + length as offer"
-        )
-        nearest = (
-            union_all([reached, offers])
-            .groupBy("node")
-            .agg(F.min("hops").alias("known"), F.min("offer").alias("offer"))
-            .selectExpr(
-                "node", "least(known, offer) as hops", "known is null or offer < known as fresh"
-            )
+        walks = leaving(arcs, reached.where("fresh")), leaving(shortcuts, reached)
+        offers = union_all(walks).selectExpr("target as source", "hops + length as offer")
+        (reached, seen), shortcuts = concurrently(
+            spark,
+            partial(materialize_and_measure, _nearest(reached, offers), fresh=F.count_if("fresh")),
+            partial(materialize, _doubled(shortcuts)),
         )
-        reached, seen = materialize_and_measure(nearest, fresh=F.count_if("fresh"))
         fresh = seen["fresh"]
 
     # A node's nearest neighbours are exactly those one hop nearer than itself.
     ways_in = (
-        arcs.join(reached.withColumnRenamed("node", "source"), "source")
+        leaving(arcs, reached)
         .groupBy(F.col("target").alias("node"))
         .agg(F.min_by("source", F.struct("hops", "source")).alias("via"))
     )
     return (
-        nodes.join(reached, "node", "left")
+        nodes.join(reached.withColumnRenamed("source", "node"), "node", "left")
         .join(ways_in, "node", "left")
         .selectExpr("node", "hops", "if(hops > 0, via, null) as via")
     )
 
 
-def _jumps(arcs: DataFrame, start: DataFrame) -> DataFrame:
-    """Extend each arc backwards through passages: nodes with two links, other than the start.
+def _nearest(reached: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node's best distance so far; it is ``fresh`` if an offer has just improved it."""
+    return (
+        union_all([reached, offers])
+        .groupBy("source")
+        .agg(F.min("hops").alias("known"), F.min("offer").alias("offer"))
+        .withColumn("hops", F.least("known", "offer"))
+        .selectExpr("source", "hops", "known is distinct from hops as fresh")
+    )
 
-    The result leads to every ``target`` from the nearest ``source`` that is no passage, over
-    ``length`` links. An arc that is still ``open`` is prefixed with the arc that enters its
-    source from the other side, which doubles its length. Rings never close and are dropped; the
-    start cannot reach them.
-    """
-    passages = (
-        arcs.groupBy("source")
-        .count()
-        .where("count = 2")
-        .join(start.toDF("source"), "source", "left_anti")
+
+def _through_passages(arcs: DataFrame) -> DataFrame:
+    """Both ways through each passage, which is the ``first`` and ``last`` one that they cross."""
+    return (
+        arcs.groupBy(F.col("source").alias("first"))
+        .agg(F.count("*").alias("links"), F.min("target").alias("a"), F.max("target").alias("b"))
+        .where("links = 2")
+        .selectExpr(
+            "stack(2, a, b, b, a) as (source, target)", "first", "first as last", "2 as length"
+        )
     )
-    jumps = arcs.join(passages, "source", "left").selectExpr(
-        "source",
-        "target as second",
-        "source as last_but_one",
-        "target",
-        "1 as length",
-        "count is not null as open",
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Prefix each shortcut with the one that ends in its first link, if there is one."""
+    prefixes = shortcuts.select("last", "target", F.struct("source", "first", "length")).toDF(
+        "source", "first", "prefix"
     )
-    still_open = math.inf
-    while True:
-        jumps, seen = materialize_and_measure(jumps, open=F.count_if("open"))
-        if seen["open"] in (0, still_open):
-            return jumps.where("not open")
-        still_open = seen["open"]
-        doubled = (
-            jumps.where("open")
-            .alias("tail")
-            .join(
-                jumps.alias("head"),
-                F.expr("head.target = tail.source and head.last_but_one != tail.second"),
-            )
-            .selectExpr(
-                "head.source",
-                "head.second",
-                "tail.last_but_one",
-                "tail.target",
-                "head.length + tail.length as length",
-                "head.open",
-            )
+    return (
+        shortcuts.join(prefixes, ["source", "first"], "left")
+        .selectExpr(
+            "coalesce(prefix.source, source) as source",
+            "target",
+            "coalesce(prefix.first, first) as first",
+            "last",
+            "length + coalesce(prefix.length - 1, 0) as length",
         )
-        jumps = jumps.where("not open").unionByName(doubled)
+        .where(F.col("length") <= LONGEST_SHORTCUT)
+    )

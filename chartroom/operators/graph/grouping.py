@@ -7,12 +7,15 @@ Choices that need chance use hashes of the node ids: the same graph always gives
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.operators.graph.links import arcs_of
+from chartroom.operators.joins import hot_keys, salted_join
 from chartroom.runtime import materialize, materialize_and_measure
 
 # Merging stops after a step that adds less modularity than this.
@@ -20,24 +23,53 @@ MIN_MODULARITY_GAIN = 0.005
 
 _QUEUE_PLACES = 1 << 20
 
+Batches = Iterator[pd.DataFrame]
+
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per node: the smallest node of its connected component as ``group``, and its ``size``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020).
+    In each step every task finds the components of its own share of the links, and each node
+    joins the leader with the lowest random draw that any task has found for it. That contracts
+    at least as fast as joining the lowest neighbour (Bögeholz, Brand and Todor, 2020).
     """
-    arcs, left = materialize_and_measure(arcs_of(links), arcs=F.count("*"))
-    steps: list[DataFrame] = []
-    while left["arcs"]:
-        ends = [
-            F.struct(_draw(end, len(steps)).alias("draw"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ]
-        parents = arcs.groupBy("source").agg(F.min(F.least(*ends))["node"])
-        steps.append(materialize(parents.toDF("node", "parent")))
+    arcs, steps = links.toDF("source", "target", "weight"), []
+    while True:
+        leaders = (
+            arcs.select("source", "target", _draw("source", len(steps)), _draw("target", len(steps)))
+            .mapInPandas(_local_leaders(), "node string, leader string, draw bigint")
+            .groupBy("node")
+            .agg(F.min_by("leader", F.struct("draw", "leader")).alias("parent"))
+        )
+        steps.append(materialize(leaders))
         between_groups = _contract(arcs, steps[-1]).where("source != target")
         arcs, left = materialize_and_measure(between_groups, arcs=F.count("*"))
-    return _final_groups(nodes, steps)
+        if not left["arcs"]:
+            return _final_groups(nodes, steps)
+
+
+def _local_leaders() -> Callable[[Batches], Batches]:
+    """A task that gives each node the lowest-drawn one that a batch of links connects it with."""
+
+    def find_leaders(batches: Batches) -> Batches:
+        for batch in batches:
+            codes, names = pd.factorize(batch.iloc[:, :2].to_numpy().ravel())
+            draws = np.empty(len(names), np.int64)
+            draws[codes] = batch.iloc[:, 2:].to_numpy().ravel()
+            by_draw = np.argsort(draws)
+            ends = np.argsort(by_draw)[codes].reshape(-1, 2)
+            leader = np.arange(len(names))
+            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+                np.minimum.at(leader, ends.max(axis=1), ends.min(axis=1))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+                ends = leader[ends]
+            chosen = by_draw[leader]
+            yield pd.DataFrame(
+                {"node": names[by_draw], "leader": names[chosen], "draw": draws[chosen]}
+            )
+
+    return find_leaders
 
 
 def communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -48,8 +80,8 @@ def communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     arcs, whole = materialize_and_measure(arcs_of(links), volume=F.sum("weight"))
     steps: list[DataFrame] = []
-    for step in count() if whole["volume"] else ():
-        merges = _profitable_merges(arcs, whole["volume"], step)
+    while whole["volume"]:
+        merges = _profitable_merges(arcs, whole["volume"], len(steps))
         merges, added = materialize_and_measure(merges, modularity=F.sum("gain"))
         steps.append(merges.select("node", "parent"))
         if added["modularity"] < MIN_MODULARITY_GAIN:
@@ -65,6 +97,7 @@ def _profitable_merges(arcs: DataFrame, whole: int, step: int) -> DataFrame:
     admits those that still gain if all before them get in, so that a hub cannot swallow the graph.
     """
     volumes = arcs.groupBy("source").agg(F.sum("weight").cast("double"))
+    hubs = hot_keys(arcs, "source")
 
     def gain(host_volume: Column) -> Column:
         return 2 * (F.col("weight") - F.col("volume") * host_volume / whole) / whole
@@ -79,8 +112,8 @@ def _profitable_merges(arcs: DataFrame, whole: int, step: int) -> DataFrame:
     applies = seniority("node", "volume") < seniority("host", "host_volume")
     choices = materialize(
         arcs.toDF("node", "host", "weight")
-        .join(volumes.toDF("node", "volume"), "node")
-        .join(volumes.toDF("host", "host_volume"), "host")
+        .transform(salted_join, volumes.toDF("node", "volume"), "node", hot=hubs)
+        .transform(salted_join, volumes.toDF("host", "host_volume"), "host", hot=hubs)
         .groupBy("node", "volume")
         .agg(F.max(F.when(F.col("node") != F.col("host"), offer)).alias("best"))
         .select("node", "volume", "best.host", "best.host_volume", "best.weight")
@@ -96,7 +129,7 @@ def _profitable_merges(arcs: DataFrame, whole: int, step: int) -> DataFrame:
     ahead = place * (F.col("queued") - F.col("volume"))
     admitted = F.col("applies") & (F.col("gain") > 0)
     return (
-        choices.join(queues, "host", "left")
+        salted_join(choices, queues, "host", "left")
         .withColumn("gain", gain(F.col("host_volume") + ahead))
         .select(
             "node",
@@ -111,9 +144,10 @@ def _draw(node: str, step: int) -> Column:
 
 
 def _contract(arcs: DataFrame, parents: DataFrame) -> DataFrame:
+    hubs = hot_keys(arcs.selectExpr("explode(array(source, target)) as node"), "node")
     return (
-        arcs.join(parents.toDF("source", "new_source"), "source")
-        .join(parents.toDF("target", "new_target"), "target")
+        salted_join(arcs, parents.toDF("source", "new_source"), "source", hot=hubs)
+        .transform(salted_join, parents.toDF("target", "new_target"), "target", hot=hubs)
         .groupBy("new_source", "new_target")
         .agg(F.sum("weight"))
         .toDF("source", "target", "weight")
@@ -125,9 +159,9 @@ def _final_groups(nodes: DataFrame, steps: list[DataFrame]) -> DataFrame:
     chain = [nodes.withColumn("parent", F.col("node")), *steps]
     roots = chain.pop()
     for parents in reversed(chain):
-        roots = parents.join(roots.toDF("parent", "root"), "parent", "left").select(
+        roots = salted_join(parents, roots.toDF("parent", "root"), "parent", "left").select(
             "node", F.coalesce("root", "parent").alias("parent")
         )
     roots = materialize(roots)
     groups = roots.groupBy("parent").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    return roots.join(groups, "parent").drop("parent")
+    return salted_join(roots, groups, "parent").drop("parent")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.aggregates import total
 from chartroom.operators.frames import union_all
+from chartroom.operators.joins import hot_keys, salted_join
+from chartroom.runtime import materialize
 
 TILE = 64
 
@@ -52,6 +54,11 @@ def arcs_of(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) as (source, target)", "weight")
 
 
+def hubs_of(links: DataFrame) -> list[int]:
+    """The nodes with so many links that joins on them have to be salted."""
+    return hot_keys(arcs_of(links), "source")
+
+
 def neighbourhoods(links: DataFrame) -> DataFrame:
     """Per linked ``node``: its degree, its weighted degree and its most heavily linked partner."""
     return (
@@ -72,21 +79,22 @@ def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     successor of a link's two ends. With m links no node has more than sqrt(2m) successors, and a
     hub has next to none.
     """
-    degrees = neighbourhoods(links).select("node", "degree")
+    degrees = arcs_of(links).groupBy("source").count().toDF("node", "degree")
+    hubs = hubs_of(links)
     upward = (
-        links.join(degrees.toDF("a", "degree_a"), "a")
-        .join(degrees.toDF("b", "degree_b"), "b")
+        salted_join(links, degrees.toDF("a", "degree_a"), "a", hot=hubs)
+        .transform(salted_join, degrees.toDF("b", "degree_b"), "b", hot=hubs)
         .selectExpr(
             "if(degree_a <= degree_b, a, b) as low", "if(degree_a <= degree_b, b, a) as high"
         )
     )
-    successors = upward.groupBy("low").agg(F.collect_list("high"))
-    closed = (
-        upward.join(successors.toDF("low", "above_low"), "low")
-        .join(successors.toDF("high", "above_high"), "high")
-        .select("low", "high", F.explode(F.array_intersect("above_low", "above_high")).alias("apex"))
+    successors = materialize(upward.groupBy("low").agg(F.collect_list("high").alias("above")))
+    corners = (
+        successors.withColumn("high", F.explode("above"))
+        .transform(salted_join, successors.toDF("high", "above_high"), "high", hot=hubs)
+        .withColumn("apex", F.explode(F.array_intersect("above", "above_high")))
+        .selectExpr("explode(array(low, high, apex)) as node", "true as corner")
     )
-    corners = closed.select(F.explode(F.array("low", "high", "apex")).alias("node"), F.lit(1).alias("corner"))
     return (
         union_all([nodes, degrees, corners])
         .groupBy("node")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.operators.frames import union_all
-from chartroom.operators.graph.links import arcs_of
+from chartroom.operators.graph.links import arcs_of, hubs_of
+from chartroom.operators.joins import salted_join
 from chartroom.runtime import materialize, materialize_and_measure
 
 STEPS_PER_WRITE = 5
@@ -29,12 +30,13 @@ def pagerank(
     """
     floor = 1 - damping
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
-    routes = materialize(_routes(links))
+    hubs = hubs_of(links)
+    routes = materialize(_routes(links, hubs))
     state = routes.where("own").selectExpr("source as node", "1d as value", "1d as previous")
 
     def step(state: DataFrame) -> DataFrame:
         return (
-            routes.join(state.withColumnRenamed("node", "source"), "source")
+            salted_join(routes, state.withColumnRenamed("node", "source"), "source", hot=hubs)
             .groupBy("target")
             .agg(
                 F.expr(f"{floor}d + {damping}d * sum(share * value) as aim"),
@@ -64,12 +66,14 @@ def pagerank(
     return nodes.join(state, "node", "left").select("node", score.alias("score"))
 
 
-def _routes(links: DataFrame) -> DataFrame:
+def _routes(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Each arc's ``share`` of its source's weight, plus an ``own`` route from each node to itself.
 
     The latter carries a node's state into the next step, which then needs only one join.
     """
     arcs = arcs_of(links)
     volumes = arcs.groupBy("source").agg(F.sum("weight").alias("volume"))
-    shares = arcs.join(volumes, "source").selectExpr("source", "target", "weight / volume as share")
+    shares = salted_join(arcs, volumes, "source", hot=hubs).selectExpr(
+        "source", "target", "weight / volume as share"
+    )
     return union_all([shares, volumes.selectExpr("source", "source as target", "true as own")])

@@ -29,12 +29,28 @@ def measure_columns(
     return rows.groupBy(*keys).agg(F.array(*lines).alias("lines")).select(*keys, F.inline("lines"))
 
 
+def heavy_hitters(rows: DataFrame, item: str, share: float) -> DataFrame:
+    """The items that make up at least ``share`` of the rows, from a sketch of fixed size.
+
+    Returns each with ``approx_count`` and the exact ``total``. No item of that share is missed,
+    none below half of it is reported, and counts are off by at most a quarter of it.
+    """
+    # A frequent-items sketch that tracks m items errs by less than 3.5/m of the total.
+    tracked = int(3.5 / (share / 4))
+    sketch = F.expr(f"approx_top_k({item}, {int(2 / share)}, {tracked})")
+    return (
+        rows.agg(sketch.alias("items"), F.count(item).alias("total"))
+        .select(F.inline("items").alias(item, "approx_count"), "total")
+        .where(F.col("approx_count") >= 0.75 * share * F.col("total"))
+    )
+
+
 def lower_median(rows: DataFrame, key: str, value: str, bucket_bits: int = 14) -> DataFrame:
     """The exact ``median`` of each key's non-null integers, the lower middle one if two.
 
-    Spark's own median gathers all values of a key in one task. Here values are counted, and the
-    counts are packed into buckets of ``2 ** bucket_bits`` neighbouring values. A key's task sees
-    only the bucket sizes, which show where the middle lies; that one bucket is then opened.
+    Spark's own median gathers all values of a key in one task. Here a key's task sees only how
+    many fall in each bucket of ``2 ** bucket_bits`` neighbouring values. That shows which bucket
+    holds the middle, and only the counts inside that one are then walked.
     """
     buckets = (
         rows.where(F.isnotnull(value))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.operators.joins import salted_join
 from chartroom.sources.table import Partition, Receipts, Table
 
 
@@ -32,8 +33,8 @@ def latest_per_key(
 def newest_version(rows: DataFrame, key: str, version: Column) -> DataFrame:
     """Keep all rows of each non-null key that carry the key's greatest ``version``."""
     versioned = rows.withColumn("version", version)
-    newest = versioned.groupBy(key).agg(F.max("version").alias("version"))
-    return versioned.join(newest, [key, "version"], "left_semi").select(*rows.columns)
+    newest = versioned.groupBy(key).agg(F.max("version").alias("newest"))
+    return salted_join(versioned, newest, key).where("version = newest").select(*rows.columns)
 
 
 def repeated_keys(rows: DataFrame, key: str, batch: Column) -> DataFrame:
@@ -54,7 +55,7 @@ def survivors(rows: DataFrame, key: str, batch: Column) -> DataFrame:
     then adds all its own. So a row survives unless a greater ``batch`` repeats its key.
     """
     return (
-        rows.join(repeated_keys(rows, key, batch), key, "left")
+        salted_join(rows, repeated_keys(rows, key, batch), key, "left")
         .where(F.col("cutoff").isNull() | (batch >= F.col("cutoff")))
         .select(*rows.columns)
     )
@@ -73,7 +74,8 @@ def merge_by_key(
     """
     touched: list[Partition] = []
     if table.exists:
-        touched = table.partitions_of(table.read().join(keys.distinct(), keys.columns, "left_semi"))
+        held = table.read().select(*keys.columns, *table.spec.partition_by).distinct()
+        touched = table.partitions_of(held.join(keys.distinct(), keys.columns))
     return table.replace(touched, merge(table.read(touched)), receipts)
 
 
@@ -84,6 +86,7 @@ def merge_repeated_keys(
     doomed = repeated_keys(rows, key, batch).select(key)
 
     def merge(stored: DataFrame) -> DataFrame:
-        return stored.join(doomed, key, "left_anti").unionByName(survivors(rows, key, batch))
+        spared = salted_join(stored, doomed, key, "left_anti")
+        return spared.unionByName(survivors(rows, key, batch))
 
     return merge_by_key(table, doomed, merge, receipts)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.operators.joins import broadcast_if_small
+
 
 def word_uses(texts: DataFrame, words: Column, *kept: str) -> DataFrame:
     """Explode word lists so that one aggregation can count both uses and texts.
@@ -39,26 +41,10 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     return (
         texts.select("*", F.posexplode_outer("words").alias("position", "opening"))
         .select(*kept, "opening", F.slice("words", F.col("position") + 1, longest).alias("ahead"))
-        .join(openings, "opening")
+        .join(broadcast_if_small(openings), "opening")
         .select(*kept, "ahead", F.explode("lengths").alias("length"))
         .where(F.size("ahead") >= F.col("length"))
         .select(*kept, F.slice("ahead", 1, "length").alias("words"))
-        .join(phrases, "words")
+        .join(broadcast_if_small(phrases), "words")
         .drop("words")
     )
-
-
-def heavy_hitters(rows: DataFrame, item: str, share: float) -> DataFrame:
-    """The items that make up at least ``share`` of the rows, from a sketch of fixed size.
-
-    Returns each with ``approx_count`` and the exact ``total``. No item of that share is missed,
-    none below half of it is reported, and counts are off by at most a quarter of it.
-    """
-    # A frequent-items sketch that tracks m items errs by less than 3.5/m of the total.
-    tracked = int(3.5 / (share / 4))
-    sketch = F.expr(f"approx_top_k({item}, {int(2 / share)}, {tracked})")
-    return (
-        rows.agg(sketch.alias("items"), F.count(item).alias("total"))
-        .select(F.inline("items").alias(item, "approx_count"), "total")
-        .where(F.col("approx_count") >= 0.75 * share * F.col("total"))
-    )

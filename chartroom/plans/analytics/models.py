@@ -14,6 +14,7 @@ from chartroom.functions.audio import FEATURES, scaled_features
 from chartroom.functions.chart_fields import without_double_quotes
 from chartroom.functions.credits import lead_id
 from chartroom.functions.dates import years_before
+from chartroom.operators.joins import salted_join
 
 WEEKLY_HISTORY_YEARS = 1
 LONG_HISTORY_YEARS = 6
@@ -46,7 +47,7 @@ def track_leads(track_data: DataFrame) -> DataFrame:
 def catalog_leads(track_data: DataFrame, artist_data: DataFrame) -> DataFrame:
     """As :func:`track_leads`, for the leads that the artist table knows."""
     known = artist_data.select(F.col("id").alias("artist_id")).distinct()
-    return track_leads(track_data).join(known, "artist_id")
+    return salted_join(track_leads(track_data), known, "artist_id")
 
 
 def scaled_audio(audio_data: DataFrame) -> DataFrame:
@@ -114,19 +115,16 @@ def artist_track_history(
         "followers_total as artist_followers",
         "popularity as artist_popularity",
     ).distinct()
-    tracks = (
-        track_data.select(
-            F.col("id").alias("track_id"),
-            F.col("name").alias("track_name"),
-            without_double_quotes(lead_id()).alias("lead"),
-        )
-        .join(snapshots, F.col("lead") == F.col("artist_id"), "left")
-        .drop("lead")
+    tracks = track_data.select(
+        F.col("id").alias("track_id"),
+        F.col("name").alias("track_name"),
+        without_double_quotes(lead_id()).alias("lead"),
     )
+    tracks = salted_join(tracks, snapshots.withColumn("lead", F.col("artist_id")), "lead", "left")
     results = ["streams", "peak_rank", "rank", "chart_date"]
     entries = global_history(weekly_chart, yearly_chart).select("track_id", *results)
-    # Spark can split a hot key on the chart side of an inner join, but not of a left join.
-    charted = tracks.join(entries, "track_id")
+    # The chart side of a left join cannot be salted, so tracks without entries go their own way.
+    charted = salted_join(entries, tracks, "track_id")
     uncharted = tracks.join(entries.select("track_id").distinct(), "track_id", "left_anti")
     return (
         charted.unionByName(uncharted, allowMissingColumns=True)
@@ -142,6 +140,6 @@ def country_entries_with_audio(
 
     Equal rows are kept on purpose: their number is how often the country chose the track.
     """
-    return country_chart.join(catalog_track_audio(audio_data, track_data), "track_id").select(
-        "country_code", "artist_names", "track_name", *FEATURES
-    )
+    entries = country_chart.select("track_id", "country_code", "artist_names", "track_name")
+    features = catalog_track_audio(audio_data, track_data)
+    return salted_join(entries, features, "track_id").drop("track_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chartroom.functions.aggregates import weighted_count, weighted_mean
 from chartroom.functions.audio import FEATURES, finite
 from chartroom.operators.frames import union_all
+from chartroom.operators.joins import salted_join
 from chartroom.operators.measures import measure_columns
 from chartroom.plans.analytics import models
 from chartroom.plans.charts.countries import PREFERENCE_SOURCES, catalog_entry_counts
@@ -115,7 +116,8 @@ def country_quantiles(country_chart: DataFrame, audio_data: DataFrame) -> DataFr
             name: F.get(estimates, position) for position, name in enumerate(QUANTILES)
         }
 
-    entries = country_chart.join(_finite_features(audio_data), "track_id")
+    charted = country_chart.select("track_id", "country_code")
+    entries = salted_join(charted, _finite_features(audio_data), "track_id")
     measured = measure_columns(entries, ["country_code"], FEATURES, "feature", quantiles)
     return measured.where("value_count > 0")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.operators.ranking import number_rows
-from chartroom.plans.catalog.responses import delivered_list, requested_list
+from chartroom.plans.catalog.responses import OUTLINE, delivered_list, requested_list
 from chartroom.runtime import spread
 from chartroom.sources.lake import read_tables
 
@@ -47,7 +47,7 @@ def request_batches(wanted: DataFrame) -> DataFrame:
 
 def unanswered_ids(api_responses: DataFrame) -> DataFrame:
     """The ids that a run requested without any attempt getting an element in return."""
-    answered = F.transform(delivered_list(), F.isnotnull)
+    answered = F.transform(delivered_list(OUTLINE), F.isnotnull)
     attempts = F.arrays_zip(
         requested_list().alias("requested_id"), F.coalesce(answered, F.array()).alias("answered")
     )

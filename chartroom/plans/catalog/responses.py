@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from chartroom import schemas
 from chartroom.functions.payloads import is_valid_json, json_list
 
-# Where each endpoint's body holds its list.
+# Where a body holds its list, and the endpoints whose bodies do so.
 LIST_PATHS = {
-    "artist_search": "artists.items",
-    "artist_albums": "items",
-    "album_tracks": "albums",
-    "audio_features": "audio_features",
-    "famous_audio": "audio_features",
+    "artists.items": ("artist_search",),
+    "items": ("artist_albums",),
+    "albums": ("album_tracks",),
+    "audio_features": ("audio_features", "famous_audio"),
 }
-TRACKS_OF_ALBUM = "tracks.items"
+
+ALBUM_WITH_TRACKS = "struct<tracks: struct<items: array<string>>>"
+
+# The least that shows whether a list element is usable.
+OUTLINE = "struct<id: string, tracks: struct<items: array<struct<id: string>>>>"
 
 STATUS_OK = 200
 
@@ -39,12 +42,19 @@ REJECTED_RESPONSES = schemas.struct(
 )
 
 
-def delivered_list() -> Column:
-    """A response's list as JSON texts; null if the call failed or its body is of no use."""
-    by_endpoint = [
-        F.when(F.col("endpoint") == endpoint, json_list(F.col("body"), path))
-        for endpoint, path in LIST_PATHS.items()
-    ]
+def delivered_list(element: str | None = None) -> Column:
+    """A response's list; null if the call failed or its body is of no use.
+
+    Elements are JSON texts, complete with the fields unknown today, or else structs of the type
+    ``element``. Only a list that does not fit that type as a whole is parsed piece by piece.
+    """
+    body, by_endpoint = F.col("body"), []
+    for path, endpoints in LIST_PATHS.items():
+        listed = json_list(body, path)
+        if element:
+            one_by_one = F.transform(listed, lambda text: F.from_json(text, element))
+            listed = F.coalesce(json_list(body, path, element), one_by_one)
+        by_endpoint.append(F.when(F.col("endpoint").isin(*endpoints), listed))
     return F.when(F.col("status_code") == STATUS_OK, F.coalesce(*by_endpoint))
 
 
@@ -53,15 +63,15 @@ def requested_list() -> Column:
     return F.split("requested_ids", ",")
 
 
-def object_id(json_text: Column | str) -> Column:
-    """The ``id`` member of a JSON object."""
-    return F.get_json_object(json_text, "$.id")
+def _elements(responses: DataFrame, element: str | None = None) -> DataFrame:
+    listed = F.posexplode(delivered_list(element)).alias("position", "object")
+    return responses.select("run_date", "response_id", "requested_ids", listed)
 
 
-def _elements(responses: DataFrame) -> DataFrame:
-    # The outer form keeps Spark from adding a filter that would parse every body a second time.
-    listed = F.posexplode_outer(delivered_list()).alias("position", "object")
-    return responses.select("run_date", "response_id", "requested_ids", listed)
+def _with_id(objects: DataFrame) -> DataFrame:
+    """Add ``id`` and drop the objects that have none. A filter would parse each of them twice."""
+    ids = F.array_compact(F.array(F.get_json_object("object", "$.id")))
+    return objects.withColumn("id", F.explode(ids))
 
 
 def listed_objects(responses: DataFrame) -> DataFrame:
@@ -69,13 +79,12 @@ def listed_objects(responses: DataFrame) -> DataFrame:
 
     ``response_id`` and then ``position`` give the order of delivery.
     """
-    objects = _elements(responses).drop("requested_ids")
-    return objects.withColumn("id", object_id("object")).where("id is not null")
+    return _with_id(_elements(responses).drop("requested_ids"))
 
 
 def catalog_artists(responses: DataFrame) -> DataFrame:
     """The listed artists that have a catalog genre; a search also returns near misses."""
-    genres = json_list(F.col("object"), "genres")
+    genres = F.from_json("object", "genres array<string>")["genres"]
     return listed_objects(responses).where(F.arrays_overlap(genres, F.lit(list(CATALOG_GENRES))))
 
 
@@ -85,13 +94,12 @@ def album_tracks(responses: DataFrame) -> DataFrame:
     ``album_id`` is the id requested at the album's position, even if the album states another,
     and null if nothing was requested there.
     """
-    tracks = F.posexplode_outer(json_list(F.col("object"), TRACKS_OF_ALBUM))
-    return (
-        _elements(responses)
+    tracks = F.posexplode("object.tracks.items").alias("slot", "object")
+    return _with_id(
+        _elements(responses, ALBUM_WITH_TRACKS)
         .withColumn("album_id", F.nullif(F.get(requested_list(), "position"), F.lit("")))
-        .select("run_date", "response_id", "album_id", "position", tracks.alias("slot", "object"))
-        .withColumns({"position": F.struct("position", "slot"), "id": object_id("object")})
-        .where("id is not null")
+        .select("run_date", "response_id", "album_id", "position", tracks)
+        .withColumn("position", F.struct("position", "slot"))
         .drop("slot")
     )
 
@@ -110,8 +118,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     """
 
     def unusable(element: Column) -> Column:
-        trackless = json_list(element, TRACKS_OF_ALBUM).isNull()
-        nameless = object_id(element).isNull()
+        trackless, nameless = element["tracks"]["items"].isNull(), element["id"].isNull()
         return F.when(F.col("endpoint") == "album_tracks", trackless).otherwise(nameless)
 
     reason = (
@@ -121,7 +128,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
         .otherwise("no_list")
     )
     return (
-        responses.withColumn("bad_count", F.array_size(F.filter(delivered_list(), unusable)))
+        responses.withColumn("bad_count", F.array_size(F.filter(delivered_list(OUTLINE), unusable)))
         .where(~F.col("bad_count").eqNullSafe(0))
         .withColumn("reason", reason)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartroom.functions.aggregates import total
+from chartroom.operators.joins import salted_join
 from chartroom.plans.analytics import models
 from chartroom.sources.lake import read_tables
 
@@ -66,7 +67,8 @@ def rolling_streams(country_chart: DataFrame, track_data: DataFrame) -> DataFram
     four_weeks = by_day.rangeBetween(1 - ROLLING_DAYS, 0)
     return (
         country_chart.where("chart_date is not null")
-        .join(models.track_leads(track_data), "track_id")
+        .select("track_id", "country_code", "chart_date", "streams")
+        .transform(salted_join, models.track_leads(track_data), "track_id")
         .groupBy("artist_id", "country_code", "chart_date")
         .agg(total("streams").alias("week_streams"))
         .withColumns(

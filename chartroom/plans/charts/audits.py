@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.functions.dates import chart_week_end
-from chartroom.operators.frames import broadcast_if_small, diff
+from chartroom.operators.frames import diff
+from chartroom.operators.joins import broadcast_if_small, salted_join
 from chartroom.plans.charts.downloads import (
     CHARTS,
     COUNTRY_WEEKLY,
@@ -100,16 +101,17 @@ def previous_rank_errors(country_chart: DataFrame) -> DataFrame:
 
     A week that follows a missing chart cannot be checked and is left out.
     """
-    entries = country_chart.where("track_id is not null and chart_date is not null and rank is not null")
+    entries = country_chart.select(*ENTRY, "rank", "previous_rank").where(
+        "track_id is not null and chart_date is not null and rank is not null"
+    )
     last_week = entries.withColumn("chart_date", F.date_add("chart_date", 7))
     last_ranks = last_week.groupBy(*ENTRY).agg(F.min("rank").alias("expected_rank"))
     return (
-        entries.select(*ENTRY, "rank", "previous_rank")
-        .distinct()
-        .join(last_ranks, ENTRY, "left")
+        salted_join(entries, last_ranks, ENTRY, "left")
         .fillna({"expected_rank": ABSENT})
         .where("previous_rank != expected_rank")
-        .join(last_week.select(*COUNTRY_WEEK).distinct(), COUNTRY_WEEK)
+        .join(broadcast_if_small(last_week.select(*COUNTRY_WEEK).distinct()), COUNTRY_WEEK)
+        .distinct()
     )
 
 

@@ -48,14 +48,18 @@ def artist_preference(
     counts = catalog_entry_counts(
         country_chart, track_data, audio_data, "country_code", "artist_names"
     )
-    countries = counts.groupBy("country_code").agg(F.sum("entries").alias("all_entries"))
+    # One number per country, looked up rather than joined: a join would shuffle by country.
+    entries_by_country = (
+        counts.groupBy("country_code")
+        .agg(F.sum("entries").alias("entries"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("country_code", "entries"))))
+        .scalar()
+    )
     return (
         counts.withColumn("artist_name", F.explode(credited_names()))
         .groupBy("country_code", "artist_name")
         .agg(total("entries").alias("frequency"), F.count_distinct("track_id").alias("tracks"))
-        .join(countries, "country_code")
-        .withColumn("share", F.col("frequency") / F.col("all_entries"))
-        .drop("all_entries")
+        .withColumn("share", F.col("frequency") / entries_by_country[F.col("country_code")])
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartroom import schemas
 from chartroom.functions.chart_fields import bad_number_fields, id_of_uri, unquoted
 from chartroom.functions.dates import padded_date
-from chartroom.operators.frames import broadcast_if_small
+from chartroom.operators.joins import broadcast_if_small
 from chartroom.sources.formats import HEADED_CSV
 from chartroom.sources.table import Partition, TableSpec
 from chartroom.sources.tables import BY_CHART_DATE, NAMED

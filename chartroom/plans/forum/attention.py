@@ -9,6 +9,7 @@ from chartroom.functions.aggregates import total
 from chartroom.functions.dates import chart_week_end, utc_time
 from chartroom.functions.text import name_words
 from chartroom.operators.frames import union_all
+from chartroom.operators.joins import hot_keys, salted_join
 from chartroom.operators.measures import lower_median
 from chartroom.operators.words import find_phrases
 from chartroom.plans.analytics import models
@@ -24,25 +25,21 @@ def thread_engagement(forum_posts: DataFrame, forum_comments: DataFrame) -> Data
     A comment without a time, or dated before its post, is counted but has no delay.
     """
     posts = latest_posts(forum_posts, "score", "num_comments", "created")
+    posted = posts.select("post_id", F.col("created").alias("posted"))
     delay = F.col("created") - F.col("posted")
-    delays = (
-        distinct_comments(forum_comments)
-        .join(posts.select("post_id", F.col("created").alias("posted")), "post_id")
-        .select("post_id", F.when(delay >= 0, delay).alias("delay"))
-    )
-    # Grouping by a struct hides the join key from the planner. It would otherwise reuse the
-    # join's partitioning, and for that leave a huge thread unsplit.
-    delays = delays.select(F.struct("post_id").alias("thread"), "delay")
-    counts = delays.groupBy("thread").agg(
+    delays = salted_join(
+        distinct_comments(forum_comments), posted, "post_id", hot=hot_keys(forum_comments, "post_id")
+    ).select("post_id", F.when(delay >= 0, delay).alias("delay"))
+    counts = delays.groupBy("post_id").agg(
         F.count("*").alias("comments"),
         F.count_if(F.col("delay") < SECONDS_PER_DAY).alias("first_day_comments"),
         F.min("delay").alias("first_delay"),
     )
-    medians = lower_median(delays, "thread", "delay").withColumnRenamed("median", "median_delay")
-    threads = counts.join(medians, "thread", "left").select("thread.post_id", "*").drop("thread")
     return (
         posts.drop("created")
-        .join(threads, "post_id", "left")
+        .join(counts, "post_id", "left")
+        .join(lower_median(delays, "post_id", "delay"), "post_id", "left")
+        .withColumnRenamed("median", "median_delay")
         .fillna(0, ["comments", "first_day_comments"])
     )
 

@@ -22,6 +22,7 @@ from chartroom.functions.aggregates import total
 from chartroom.functions.dates import utc_time
 from chartroom.functions.text import clean_text
 from chartroom.operators.frames import report_frame
+from chartroom.operators.joins import salted_join
 from chartroom.operators.merge import merge_repeated_keys
 from chartroom.plans.forum.records import LISTING_TYPES, has_known_type, is_removed, listing_order
 from chartroom.runtime import concurrently, spread
@@ -86,13 +87,12 @@ def clean_posts(fetched: Fetched) -> DataFrame:
 def clean_comments(fetched: Fetched) -> DataFrame:
     """The cleaned standing comments of each listed post, once for every time it is listed.
 
-    Listings are counted first, so a comment has at most three partners and Spark is free to
-    split a huge thread over tasks.
+    Listings are counted first, so a comment has at most three partners in the join.
     """
     return (
         spread(fetched.comments.where(~is_removed()))
         .withColumns({"body": clean_text("body"), "created": utc_time("created")})
-        .join(listed_ids(fetched.posts), ["run_date", "post_id"])
+        .transform(salted_join, listed_ids(fetched.posts), ["run_date", "post_id"])
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .drop("copy", "copies")
     )

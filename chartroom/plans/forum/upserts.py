@@ -70,13 +70,14 @@ def upsert_comments(lake: Lake, fetched_comments: DataFrame) -> None:
     Removed comments are stored too: a thread that has only those is empty, and must stay so
     when an older run arrives late.
     """
-    batch = fetched_comments.withColumn("created", utc_time("created")).distinct()
+    batch = fetched_comments.withColumn("created", utc_time("created"))
 
     def merge(stored: DataFrame) -> DataFrame:
         both = stored.withColumn("fresh", F.lit(False)).unionByName(
             batch.withColumn("fresh", F.lit(True))
         )
-        return newest_version(both, "post_id", 2 * F.unix_date("run_date") + F.expr("int(fresh)"))
+        run_then_freshness = 2 * F.unix_date("run_date") + F.col("fresh").cast("int")
+        return newest_version(both, "post_id", run_then_freshness).drop("fresh").distinct()
 
     merge_by_key(lake.table(CURRENT_COMMENTS), batch.select("post_id"), merge)
 

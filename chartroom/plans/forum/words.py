@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chartroom.functions.aggregates import total
 from chartroom.functions.dates import utc_time, week_start
 from chartroom.functions.text import words
+from chartroom.operators.measures import heavy_hitters
 from chartroom.operators.ranking import top, top_per_group
-from chartroom.operators.words import heavy_hitters, word_uses
+from chartroom.operators.words import word_uses
 from chartroom.plans.forum.records import distinct_comments, is_removed, latest_posts
 from chartroom.runtime import spread
 from chartroom.sources.lake import read_tables

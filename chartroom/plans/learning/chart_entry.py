@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.functions.audio import FEATURES
 from chartroom.functions.credits import lead_id
+from chartroom.operators.joins import hot_keys, salted_join
 from chartroom.plans.analytics.models import track_audio
 from chartroom.plans.learning.linear import LinearModel, Quality
 from chartroom.runtime import materialize
@@ -32,13 +32,13 @@ FACTS = {
     "explicit": (0, 0, 1),
     "popularity": (50, 0, 100),
     "log_followers": (10, 0, 25),
-    "release_year": (2020, 2010, 2050),
+    "years_after_2020": (0, -10, 30),
     "album_tracks": (6, 1, 30),
     "single": (0, 0, 1),
 }
 
 # That one of these is unknown is a fact too: each stands for a table that has no row to offer.
-TELLING_GAPS = ("energy", "popularity", "release_year")
+TELLING_GAPS = ("energy", "popularity", "years_after_2020")
 
 INPUTS = (*FACTS, *[f"no_{name}" for name in TELLING_GAPS])
 
@@ -53,7 +53,7 @@ def track_inputs(
     )
     albums = album_data.selectExpr(
         "id as album_id",
-        "1970 + unix_date(release_date) / 365.25d as release_year",
+        "date_diff(release_date, date'2020-01-01') / 365.25d as years_after_2020",
         "total_tracks as album_tracks",
         "album_type = 'single' as single",
     )
@@ -74,8 +74,8 @@ def track_inputs(
             "array_size(available_markets) as markets",
             "explicit",
         )
-        .join(artists, "lead", "left")
-        .join(albums, "album_id", "left")
+        .transform(salted_join, artists, "lead", "left")
+        .transform(salted_join, albums, "album_id", "left", hot_keys(track_data, "album_id"))
         .join(track_audio(audio_data), "track_id", "left")
         .selectExpr("track_id", *filled, *gaps)
     )
@@ -90,8 +90,7 @@ def learn_chart_entry(lake: Lake) -> DataFrame:
         .fillna(0, ["label"])
         .withColumn("held_out", F.col("track_id").rlike(HELD_OUT_ID))
     )
-    estimator = LogisticRegression(regParam=0.002, tol=1e-5)
-    model = LinearModel.fit(estimator, tracks.where("not held_out"), INPUTS)
+    model = LinearModel.fit("binomial", tracks.where("not held_out"), INPUTS)
     scored = tracks.withColumn("probability", model.probability())
     model.store(lake, ENTRY_MODEL, _quality(scored.where("held_out")))
     return scored.selectExpr("track_id", "label = 1 as charted", "held_out", "probability")

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartroom.defaults import FORECAST_TEST_FROM
-from chartroom.operators.frames import broadcast_if_small
+from chartroom.operators.joins import broadcast_if_small
 from chartroom.plans.charts.tracks import placed_entries
 from chartroom.plans.learning.linear import LinearModel
 from chartroom.runtime import materialize
@@ -76,8 +75,7 @@ def learn_forecast(lake: Lake, test_from: date) -> DataFrame:
         .withColumn("label", F.ln("next_streams") - F.ln("streams"))
     )
     tested = F.col("next_date") >= test_from
-    estimator = LinearRegression(regParam=1e-4, solver="normal")
-    model = LinearModel.fit(estimator, examples.where(~tested), INPUTS)
+    model = LinearModel.fit("gaussian", examples.where(~tested), INPUTS)
     forecasts = examples.where(tested).select(
         "country_code",
         "track_id",

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +19,11 @@ log = logging.getLogger(__name__)
 
 INTERCEPT = "(intercept)"
 
-# Where all labels are equal the fitted log-odds are infinite; this is as good and stays finite.
-CERTAIN_LOG_ODDS = 30.0
+# A slight penalty on weights keeps the fit defined where inputs are constant or go together.
+RIDGE = 1e-3
+
+# Newton steps converge quadratically: after one of this size, the error is about its square.
+TOLERANCE = 1e-2
 
 Quality = Mapping[str, float | None]
 
@@ -35,20 +36,20 @@ class LinearModel:
     weights: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(
-        cls,
-        estimator: LinearRegression | LogisticRegression,
-        examples: DataFrame,
-        inputs: Sequence[str],
-    ) -> LinearModel:
-        """Learn ``label`` from the ``inputs``. Without examples, the model always gives 0."""
+    def fit(cls, family: str, examples: DataFrame, inputs: Sequence[str]) -> LinearModel:
+        """Learn ``label`` from the ``inputs``; rows count by their ``weight`` if they have one.
+
+        ``family`` is gaussian for plain and binomial for logistic regression. With so few inputs,
+        Newton steps need only a handful of passes. Without examples the model always gives 0.
+        """
         if examples.isEmpty():
             return cls()
+        estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=TOLERANCE)
+        if "weight" in examples.columns:
+            estimator.setWeightCol("weight")
         fitted = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*inputs))))
-        intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-        if math.isinf(intercept):
-            intercept = math.copysign(CERTAIN_LOG_ODDS, intercept)
-        return cls(intercept, dict(zip(inputs, weights, strict=True)))
+        weights = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, dict(zip(inputs, weights, strict=True)))
 
     @classmethod
     def load(cls, lake: Lake, spec: TableSpec) -> LinearModel:

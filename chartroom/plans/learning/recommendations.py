@@ -14,7 +14,6 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,15 +37,18 @@ TRAINING_HORIZONS = 6
 # As many as there are two-letter codes. It bounds the affinity matrix that every task holds.
 MAX_COUNTRIES = 26 * 26
 
-INPUTS = ("log_pace", "log_countries", "log_age", "log_idle", "log_entry_rank")
+# An arrival's part in a track's pace falls to 1/e in this many days.
+PACE_DAYS = 21
+
+# So many tracks are added to every route, so that a few cases cannot make a strong affinity.
+ROUTE_PRIOR = 10
+
+INPUTS = ("log_pace", "log_countries", "log_age", "log_idle")
 
 
 def arrivals(history: DataFrame) -> DataFrame:
-    """When, and at what rank, each track entered each of its countries."""
-    return history.groupBy("track_id", "country_code").agg(
-        F.min("chart_date").alias("arrival"),
-        F.min_by("rank", F.struct("chart_date", F.isnull("rank"), "rank")).alias("entry_rank"),
-    )
+    """When each track entered each of its countries."""
+    return history.groupBy("track_id", "country_code").agg(F.min("chart_date").alias("arrival"))
 
 
 def spread_so_far(arrived: DataFrame, end: date) -> DataFrame:
@@ -55,51 +57,46 @@ def spread_so_far(arrived: DataFrame, end: date) -> DataFrame:
     Besides the inputs, a row has the track's ``countries`` and ``origin`` at that time and the
     number of countries that it ``gained`` in the horizon that followed.
     """
-    days = F.col("days_ago")
+    days = F.date_diff(F.lit(end), "arrival") - F.col("horizons") * HORIZON_DAYS
     known = days > 0
     return (
-        arrived.withColumn("horizons", F.explode(F.lit(list(range(TRAINING_HORIZONS + 1)))))
-        .withColumn("days_ago", F.date_diff(F.lit(end), "arrival") - F.col("horizons") * HORIZON_DAYS)
+        arrived.repartition("track_id")
+        .withColumn("horizons", F.explode(F.lit(list(range(TRAINING_HORIZONS + 1)))))
         .where(days > -HORIZON_DAYS)
         .groupBy("track_id", "horizons")
         .agg(
             F.collect_list(F.when(known, F.col("country_code"))).alias("countries"),
-            F.min(F.struct("arrival", "entry_rank", "country_code"))["country_code"].alias("origin"),
+            F.min_by("country_code", F.struct("arrival", "country_code")).alias("origin"),
             F.count_if(~known).alias("gained"),
-            F.log1p(F.sum(F.when(known, F.exp(-days / 21)))).alias("log_pace"),
+            F.log1p(F.sum(F.when(known, F.exp(-days / PACE_DAYS)))).alias("log_pace"),
             F.log1p(F.count_if(known)).alias("log_countries"),
             F.ln(F.max(days)).alias("log_age"),
             F.ln(F.min(F.when(known, days))).alias("log_idle"),
-            F.avg(F.when(known, F.ln("entry_rank"))).alias("log_entry_rank"),
         )
         .where(F.size("countries") > 0)
-        .fillna(0, ["log_entry_rank"])
     )
 
 
 def _origin_affinities(tracks: DataFrame) -> pd.DataFrame:
     """Origin by country: the log of how many more tracks went that way than chance would send."""
-    routes = tracks.select("origin", F.explode("countries").alias("country")).groupBy("origin", "country").count()
-    counted = routes.take(MAX_COUNTRIES**2 + 1)
-    countries = sorted({row.country for row in counted})
-    if len(countries) > MAX_COUNTRIES or len(counted) > MAX_COUNTRIES**2:
+    routes = tracks.select("origin", F.explode("countries").alias("country"))
+    counted = routes.groupBy("origin", "country").count().take(MAX_COUNTRIES**2 + 1)
+    countries = sorted({country for route in counted for country in route[:2]})
+    if len(countries) > MAX_COUNTRIES:
         raise ValueError(f"the chart names more than {MAX_COUNTRIES} countries")
     index = {country: position for position, country in enumerate(countries)}
     moved = np.zeros((len(countries), len(countries)))
     for origin, country, size in counted:
         moved[index[origin], index[country]] = size if origin != country else 0
     expected = np.outer(moved.sum(axis=1), moved.sum(axis=0)) / max(moved.sum(), 1)
-    return pd.DataFrame(np.log((moved + 10) / (expected + 10)), countries, countries)
+    lift = (moved + ROUTE_PRIOR) / (expected + ROUTE_PRIOR)
+    return pd.DataFrame(np.log(lift), countries, countries)
 
 
 def _learn_spread(past: DataFrame, countries: int) -> LinearModel:
-    """Two weighted rows stand for all of a track's chances: those taken and those missed."""
-    examples = past.selectExpr(
-        *INPUTS,
-        f"stack(2, 1d, gained, 0d, {countries} - size(countries) - gained) as (label, weight)",
-    ).where("weight > 0")
-    estimator = LogisticRegression(regParam=1e-4, tol=1e-5, weightCol="weight")
-    return LinearModel.fit(estimator, examples, INPUTS)
+    """One row stands for all countries that lacked a track; its label is the share that took it."""
+    examples = past.withColumn("weight", countries - F.size("countries")).where("weight > 0")
+    return LinearModel.fit("binomial", examples.selectExpr("*", "gained / weight as label"), INPUTS)
 
 
 def _best_candidates(tracks: DataFrame, affinities: pd.DataFrame, k: int) -> DataFrame:

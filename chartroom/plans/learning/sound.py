@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -25,7 +24,9 @@ STYLES = 6
 
 # k-means can settle in a poor optimum, so it starts once from each of these.
 SEEDS = (1, 2, 3)
-TRACKS_PER_TASK = 500_000
+
+TRACKS_PER_TASK = 200_000
+MIN_TASKS = 4
 
 
 def fully_measured(audio_data: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def learn_styles(lake: Lake, styles: int = STYLES) -> None:
 def _best_centres(tracks: DataFrame, size: int, styles: int) -> list[list[float]]:
     # Seeding draws by position, so the layout must follow from the tracks and not their files.
     points = (
-        tracks.repartition(math.ceil(size / TRACKS_PER_TASK), "id")
+        tracks.repartition(MIN_TASKS + size // TRACKS_PER_TASK, "id")
         .sortWithinPartitions("id")
         .select(array_to_vector(F.array(*FEATURES)).alias("features"))
     )

@@ -16,6 +16,9 @@ from chartroom.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The usual size of a Parquet row group, the smallest part of a file that a task can read.
+ROW_GROUP_BYTES = 128 << 20
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -95,13 +98,28 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return materialize(rows), figures()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from. No data is read to tell."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all input of ``rows`` is within the session's limit for automatic broadcasts."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if it has too few files to keep them busy.
 
-    Meant for the input of expensive per-row work. A table of many files is left as it is.
+    Meant for the input of expensive per-row work. A table that has many files, or is large
+    enough to be split anyway, is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    if 0 < len(rows.inputFiles()) < cores and input_bytes(rows) < cores * ROW_GROUP_BYTES:
+        return rows.repartition(cores)
+    return rows
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -40,9 +40,16 @@ class Lake:
         """The current rows of a named table, which must exist."""
         table = self.table(name)
         if not table.exists:
-            raise MissingInputError(f"{self.parent.root if self.parent else self.root} has no {name}")
+            raise MissingInputError(f"{(self.parent or self).root} has no table {name}")
         return table.read()
 
+    def plain_location(self, name: str) -> Folder | None:
+        """Where a named table lies as plain Parquet, if no load has changed it since."""
+        plain = self.root / f"{name}.parquet"
+        if self.table(name).version:
+            return None
+        return plain if plain.exists() else self.parent and self.parent.plain_location(name)
+
     def _inherited(self, spec: TableSpec) -> Callable[[], DataFrame] | None:
         if NAMED.get(spec.name) is not spec:
             return None

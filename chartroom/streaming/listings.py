@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartroom import schemas
 from chartroom.functions.dates import utc_time
 from chartroom.operators.frames import union_all
+from chartroom.operators.joins import salted_join
 from chartroom.operators.merge import survivors
 from chartroom.plans.forum.records import has_known_type, is_removed, listing_order
 from chartroom.runtime import concurrently
@@ -75,7 +76,7 @@ def match_comments(batch: Batch) -> None:
 def _pairs(posts_of: DataFrame, comments_of: DataFrame) -> DataFrame:
     posts = posts_of.where("fetch_id is not null").drop("body", "created")
     comments = comments_of.where("fetch_id is null").drop("fetch_id", "type")
-    return posts.join(comments, ["run_date", "post_id"])
+    return salted_join(comments, posts, ["run_date", "post_id"])
 
 
 POSTS_MERGE = StreamJob("posts_merge", ("forum_posts",), merge_posts)

@@ -98,10 +98,13 @@ def arriving(
 def replayed(lake: Lake, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A named table as a stream of several batches, to backfill or rehearse a job.
 
-    Its rows are copied unchanged into an inbox folder, in files small enough to fill the batches.
+    A plain folder of enough files is streamed where it lies. Any other table is first copied
+    into an inbox, in files small enough to fill the batches.
     """
-    inbox = lake.root / "inbox" / name
-    rows = lake.read(name)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox.path)
-    files = len(inbox.children("*.parquet"))
-    return arriving(lake.spark, name, inbox.literal, max(files // batches, 1))
+    rows, folder = lake.read(name), lake.plain_location(name)
+    files = len(rows.inputFiles())
+    if not folder or files < batches:
+        folder, rows_per_file = lake.root / "inbox" / name, math.ceil(rows.count() / batches)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+        files = len(folder.children("*.parquet"))
+    return arriving(lake.spark, name, folder.literal, max(math.ceil(files / batches), 1))

@@ -9,14 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chartroom.operators.frames import broadcast_if_small, diff
-from chartroom.operators.measures import lower_median
+from chartroom.operators.frames import diff
+from chartroom.operators.joins import broadcast_if_small, hot_keys, salted_join
+from chartroom.operators.measures import heavy_hitters, lower_median
 from chartroom.operators.merge import latest_per_key, survivors
 from chartroom.operators.neighbours import nearest_neighbours
 from chartroom.operators.overlap import set_overlaps
 from chartroom.operators.ranking import number_rows, rank_by_count
 from chartroom.operators.sessions import event_spans, join_spans
-from chartroom.operators.words import find_phrases, heavy_hitters
+from chartroom.operators.words import find_phrases
 from tests.support import frame, plan_of, tuples
 
 
@@ -55,6 +56,24 @@ def test_a_side_is_broadcast_only_within_its_limit(spark, without_broadcasts):
     assert "Broadcast" not in plan_of(large.join(broadcast_if_small(spark.range(6), limit=5), "id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one(spark, without_broadcasts, how):
+    large = spark.range(900).selectExpr("if(id % 3 = 0, 7, nullif(id % 50, id % 5)) as key", "id")
+    other = frame(spark, "key int, name string", [(7, "a"), (7, "b"), (8, "c"), (None, "d")])
+    assert len(hot_keys(large, "key")) >= 1
+    assert tuples(salted_join(large, other, "key", how)) == tuples(large.join(other, "key", how))
+
+
+def test_salting_parts_even_equal_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    copies = session.range(8_000, numPartitions=8).selectExpr("id div 8000 as key")
+    joined = salted_join(copies, copies.groupBy("key").count(), "key")
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 8_000 and max(sizes) <= 3_000
+
+
 def test_rank_by_count_shares_places(spark, chance):
     rows = [(chance.choice("aab"), chance.randrange(1, 9)) for _ in range(60)]
     expected = [(g, n, 1 + sum(h == g and m > n for h, m in rows)) for g, n in rows]

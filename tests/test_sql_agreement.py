@@ -38,9 +38,12 @@ def folders(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """Start all selected cases, a few at a time: one query on tiny tables leaves cores idle."""
+    # The odd tables count as too large to broadcast, so they take the salted, shuffled paths.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
     def run(name: str, data: str) -> list[dict]:
-        return records(QUERIES[name](spark, folders[data]))
+        return records(QUERIES[name](as_if_large if data == "odd" else spark, folders[data]))
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
