@@ -32,8 +32,13 @@ NEGATED = -0.75
 EMPHASIZED = 1.5
 NEGATION_REACH = 3
 
-# A word, an emoji, or a mark that ends a clause and with it the reach of a negation.
+# The end of a clause is also the end of a negation's reach.
 CLAUSE_END = ".,;!?\n"
+TURNS = ["but", *CLAUSE_END]
+
+MEANINGFUL = [*" ".join([*VALENCES.values(), NEGATIONS, EMPHASES]).split(), *TURNS]
+
+# A word, an emoji, or the end of a clause.
 TOKEN = rf"[{LETTER_OR_NUMBER}]+|\p{{So}}|[{CLAUSE_END}]"
 
 # How fast the score nears its limits: one strong word gives about 0.7.
@@ -57,13 +62,15 @@ def sentiment(text: Column | str) -> Column:
             F.lit(0),
         )
         sign = F.when(so_far["negated_for"] > 0, NEGATED).otherwise(1.0)
-        return state(
+        passed_over = state(so_far["total"], so_far["negated_for"] - 1, F.lit(1.0))
+        taken_in = state(
             so_far["total"] + valence * sign * so_far["emphasis"],
             F.when(token.isin(NEGATIONS.split()), NEGATION_REACH)
-            .when(token.isin("but", *CLAUSE_END), 0)
+            .when(token.isin(TURNS), 0)
             .otherwise(so_far["negated_for"] - 1),
             F.when(token.isin(EMPHASES.split()), EMPHASIZED).otherwise(1.0),
         )
+        return F.when(token.isin(MEANINGFUL), taken_in).otherwise(passed_over)
 
     def squash(end: Column) -> Column:
         return end["total"] / F.sqrt(end["total"] * end["total"] + SATURATION)

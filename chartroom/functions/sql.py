@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the column functions independently of their Spark form."""
 
-FEATURE_NAMES = "acousticness, danceability, energy, liveness, loudness, speechiness, tempo, valence"
+FEATURE_NAMES = "acousticness danceability energy liveness loudness speechiness tempo valence"
 
 SCALED_FEATURES = """acousticness, danceability, energy, liveness, loudness / -8 AS loudness,
     speechiness, tempo / 130 AS tempo, valence"""
@@ -19,7 +19,7 @@ _SPACE = r"\x09-\x0d\x1c-\x20\x{85}\pZ"
 
 def each_feature(template: str, separator: str = ", ") -> str:
     """The template once per audio feature, whose name replaces ``{0}``."""
-    return separator.join(template.format(name) for name in FEATURE_NAMES.split(", "))
+    return separator.join(template.format(name) for name in FEATURE_NAMES.split())
 
 
 def total(value: str) -> str:

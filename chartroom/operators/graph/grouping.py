@@ -30,13 +30,14 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per node: the smallest node of its connected component as ``group``, and its ``size``.
 
     In each step every task finds the components of its own share of the links, and each node
-    joins the leader with the lowest random draw that any task has found for it. That contracts
-    at least as fast as joining the lowest neighbour (Bögeholz, Brand and Todor, 2020).
+    joins the leader with the lowest random draw that any task has found for it. That shrinks the
+    graph at least as fast as joining the lowest neighbour (Bögeholz, Brand and Todor, 2020).
     """
     arcs, steps = links.toDF("source", "target", "weight"), []
     while True:
+        draws = [_draw(end, len(steps)).alias(f"{end}_draw") for end in ("source", "target")]
         leaders = (
-            arcs.select("source", "target", _draw("source", len(steps)), _draw("target", len(steps)))
+            arcs.select("source", "target", *draws)
             .mapInPandas(_local_leaders(), "node string, leader string, draw bigint")
             .groupBy("node")
             .agg(F.min_by("leader", F.struct("draw", "leader")).alias("parent"))
@@ -53,9 +54,10 @@ def _local_leaders() -> Callable[[Batches], Batches]:
 
     def find_leaders(batches: Batches) -> Batches:
         for batch in batches:
-            codes, names = pd.factorize(batch.iloc[:, :2].to_numpy().ravel())
+            codes, names = pd.factorize(batch[["source", "target"]].to_numpy().ravel())
             draws = np.empty(len(names), np.int64)
-            draws[codes] = batch.iloc[:, 2:].to_numpy().ravel()
+            draws[codes] = batch[["source_draw", "target_draw"]].to_numpy().ravel()
+            # Number the nodes by their draw, then hook roots onto lower ones until links vanish.
             by_draw = np.argsort(draws)
             ends = np.argsort(by_draw)[codes].reshape(-1, 2)
             leader = np.arange(len(names))

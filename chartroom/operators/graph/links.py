@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.aggregates import total
 from chartroom.operators.frames import union_all
-from chartroom.operators.joins import hot_keys, salted_join
+from chartroom.operators.joins import HotKeys, hot_keys, salted_join
 from chartroom.runtime import materialize
 
 TILE = 64
@@ -54,7 +54,7 @@ def arcs_of(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) as (source, target)", "weight")
 
 
-def hubs_of(links: DataFrame) -> list[int]:
+def hubs_of(links: DataFrame) -> HotKeys:
     """The nodes with so many links that joins on them have to be salted."""
     return hot_keys(arcs_of(links), "source")
 

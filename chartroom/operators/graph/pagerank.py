@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartroom.operators.frames import union_all
 from chartroom.operators.graph.links import arcs_of, hubs_of
-from chartroom.operators.joins import salted_join
+from chartroom.operators.joins import HotKeys, salted_join
 from chartroom.runtime import materialize, materialize_and_measure
 
 STEPS_PER_WRITE = 5
@@ -66,7 +66,7 @@ def pagerank(
     return nodes.join(state, "node", "left").select("node", score.alias("score"))
 
 
-def _routes(links: DataFrame, hubs: list[int]) -> DataFrame:
+def _routes(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each arc's ``share`` of its source's weight, plus an ``own`` route from each node to itself.
 
     The latter carries a node's state into the next step, which then needs only one join.

@@ -8,17 +8,22 @@ on it. They cost nothing on inputs small enough for the planner to broadcast.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.operators.measures import heavy_hitters
-from chartroom.runtime import is_small, materialize_and_measure
+from chartroom.runtime import is_small, materialize_and_measure, shuffle_partitions
 
 # A few tens of megabytes, for rows of a few short columns.
 BROADCAST_ROW_LIMIT = 250_000
 
+# The hashes of hot keys, by the number of salts that each of them needs.
+HotKeys = dict[int, list[int]]
+
 
 def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute and count a narrow summary of a large table; mark it for broadcast if it is small.
@@ -32,15 +37,19 @@ def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(keys) if seen["size"] <= limit else keys
 
 
-def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
-    """The hashes of the keys that would each fill more than one shuffle partition's fair share.
+def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+    """Find the keys that would fill half a shuffle partition or more, with a fixed-size sketch.
 
-    They come from one pass with a fixed-size sketch, and are at most twice the partitions.
+    Each gets salts in proportion to its rows, rounded up to a power of two. All keys together
+    have a small multiple of the number of partitions.
     """
     if is_small(rows):
-        return []
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    return [row.key for row in heavy_hitters(hashes, "key", 1 / _partitions(rows)).collect()]
+        return {}
+    share = 0.5 / shuffle_partitions(rows)
+    hashes, hot = rows.select(F.xxhash64(*keys).alias("key")), defaultdict(list)
+    for key, size, total in heavy_hitters(hashes, "key", share).collect():
+        hot[2 ** math.ceil(math.log2(2 * size / total / share))].append(key)
+    return dict(hot)
 
 
 def salted_join(
@@ -48,9 +57,9 @@ def salted_join(
     other: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """``large.join(other, on, how)``, with the hot keys of ``large`` dealt out over all tasks.
+    """``large.join(other, on, how)``, with the hot keys of ``large`` dealt out over many tasks.
 
     Only the rows of ``other`` that match a hot key are copied, once per salt. The ``hot`` keys
     may be given, from :func:`hot_keys` on a cheaper source; they never change the result.
@@ -63,17 +72,13 @@ def salted_join(
     if not hot:
         return large.join(other, keys, how)
 
-    salts = _partitions(large)
-    is_hot = F.xxhash64(*[F.col(key).cast(large.schema[key].dataType) for key in keys]).isin(*hot)
+    key = F.xxhash64(*[F.col(name).cast(large.schema[name].dataType) for name in keys])
+    salts = F.coalesce(*[F.when(key.isin(hashes), size) for size, hashes in hot.items()], F.lit(1))
     # Salting by task also parts rows that are equal, and a repeated task repeats its salt.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salt = F.spark_partition_id() % salts
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         large.withColumn("salt", salt)
         .join(other.withColumn("salt", every_salt), [*keys, "salt"], how)
         .drop("salt")
     )
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,8 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from chartroom.operators.ranking import top_per_group
+from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -19,6 +18,9 @@ MAX_ROWS_PER_TASK = 500_000
 
 BLOCK = 128
 
+# Candidates are picked with coordinates clipped to this, so that no square overflows.
+FAR_AWAY = 1e100
+
 
 def nearest_neighbours(
     points: DataFrame, k: int, curves: int = 12, reach: int = 384, extent: float = 2.0
@@ -43,9 +45,17 @@ def nearest_neighbours(
         )
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_searcher(k, reach), "id string, neighbour string, distance double")
+        .mapInArrow(
+            _searcher(k, reach), "id string, finds array<struct<distance double, neighbour string>>"
+        )
+    )
+    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("finds")))), 1, k)
+    return (
+        finds.groupBy("id")
+        .agg(best.alias("best"))
+        .select("id", F.posexplode("best").alias("position", "find"))
+        .selectExpr("id", "position + 1 as place", "find.neighbour", "find.distance")
     )
-    return top_per_group(finds.repartition("id").distinct(), ["id"], k, "distance", "neighbour")
 
 
 def _placer(curves: int, extent: float) -> Callable[[Batches], Batches]:
@@ -77,7 +87,7 @@ def _placer(curves: int, extent: float) -> Callable[[Batches], Batches]:
 def _searcher(k: int, reach: int) -> Callable[[Batches], Batches]:
     """A task that finds each point's ``k`` nearest among those around it on the same curve."""
 
-    def search_curve(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search_curve(vectors: np.ndarray) -> np.ndarray:
         wanted = min(k, len(vectors) - 1)
         nearest = np.empty((len(vectors), wanted), np.int64)
         for first in range(0, len(vectors), BLOCK):
@@ -87,8 +97,11 @@ def _searcher(k: int, reach: int) -> Callable[[Batches], Batches]:
             far = block @ (-2 * window.T)
             far += np.square(window).sum(axis=1)
             np.fill_diagonal(far[:, first - start :], np.inf)
-            nearest[first : first + BLOCK] = start + np.argpartition(far, wanted)[:, :wanted]
-        return np.repeat(np.arange(len(vectors)), wanted), nearest.ravel()
+            for place in range(wanted):
+                closest = far.argmin(axis=1)
+                nearest[first : first + BLOCK, place] = start + closest
+                far[np.arange(len(block)), closest] = np.inf
+        return nearest
 
     def search(batches: Batches) -> Batches:
         if not (received := list(batches)):
@@ -98,13 +111,13 @@ def _searcher(k: int, reach: int) -> Callable[[Batches], Batches]:
         for start, size in zip(starts, sizes, strict=True):
             piece = rows.slice(start, size)
             vectors = piece["vector"].flatten().to_numpy().reshape(size, -1)
-            own, other = search_curve(vectors)
-            yield pa.record_batch(
-                {
-                    "id": piece["id"].take(own),
-                    "neighbour": piece["id"].take(other),
-                    "distance": np.linalg.norm(vectors[own] - vectors[other], axis=1),
-                }
+            nearest = search_curve(vectors.clip(-FAR_AWAY, FAR_AWAY))
+            distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
+            finds = pa.StructArray.from_arrays(
+                [distances.ravel(), piece["id"].take(nearest.ravel())], ["distance", "neighbour"]
             )
+            bounds = np.arange(size + 1, dtype=np.int32) * nearest.shape[1]
+            per_point = pa.ListArray.from_arrays(bounds, finds)
+            yield pa.record_batch({"id": piece["id"], "finds": per_point})
 
     return search

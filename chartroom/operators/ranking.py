@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NUMBERING_BUCKETS = 65_536
+from chartroom.operators.joins import broadcast_if_small
+from chartroom.runtime import is_small, materialize, shuffle_partitions
+
+BUCKETS_PER_PARTITION = 8
 
 
 def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
@@ -32,6 +35,7 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame
     Only the histogram of the counts is sorted. Counts that add up to n take fewer than
     sqrt(2n) different values, however many rows the group has.
     """
+    rows = rows if is_small(rows) else materialize(rows)
     greater = (
         Window.partitionBy(*keys).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -41,23 +45,24 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame
         .agg(F.count("*").alias("ties"))
         .select(*keys, count, place.cast("int").alias("place"))
     )
-    return rows.join(places, [*keys, count]).select(*rows.columns, "place")
+    return rows.join(broadcast_if_small(places), [*keys, count]).select(*rows.columns, "place")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], unique: str) -> DataFrame:
     """Add ``position``, running from 0 without gaps within each group.
 
     Rows are numbered inside hash buckets of the ``unique`` column and shifted by the sizes of
-    the buckets before. The numbers depend on the values alone, so a repeated task repeats them.
+    the buckets before. The numbers do not depend on row order, so a repeated task repeats them.
     """
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(unique), F.lit(NUMBERING_BUCKETS)))
-    through_bucket = Window.partitionBy(*keys).orderBy("bucket")
+    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows)
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(unique), F.lit(buckets)))
+    before = F.sum("size").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("size")
     offsets = (
         bucketed.groupBy(*keys, "bucket")
         .agg(F.count("*").alias("size"))
-        .select(*keys, "bucket", (F.sum("size").over(through_bucket) - F.col("size")).alias("offset"))
+        .select(*keys, "bucket", before.alias("offset"))
     )
     in_bucket = F.row_number().over(Window.partitionBy(*keys, "bucket").orderBy(unique))
-    return bucketed.join(offsets, [*keys, "bucket"]).select(
+    return bucketed.join(broadcast_if_small(offsets), [*keys, "bucket"]).select(
         *rows.columns, (F.col("offset") + in_bucket - 1).alias("position")
     )

@@ -14,7 +14,11 @@ def event_spans(events: DataFrame, key: str, second: str, gap: int) -> DataFrame
     """
     return (
         events.groupBy(key, F.floor(F.col(second) / gap).alias("stretch"))
-        .agg(F.min(second).alias("first"), F.max(second).alias("last"), F.count("*").alias("events"))
+        .agg(
+            F.min(second).alias("first"),
+            F.max(second).alias("last"),
+            F.count("*").alias("events"),
+        )
         .drop("stretch")
     )
 

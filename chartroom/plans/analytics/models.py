@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.functions.audio import FEATURES, scaled_features
+from chartroom.functions.audio import scaled_features
 from chartroom.functions.chart_fields import without_double_quotes
 from chartroom.functions.credits import lead_id
 from chartroom.functions.dates import years_before
@@ -60,14 +60,14 @@ def track_audio(audio_data: DataFrame) -> DataFrame:
     return scaled_audio(audio_data).withColumnRenamed("id", "track_id")
 
 
-def catalog_audio(audio_data: DataFrame, track_data: DataFrame) -> DataFrame:
-    """The scaled rows of an audio table whose ``id`` is a catalog track."""
-    return scaled_audio(audio_data).join(track_data, "id", "left_semi")
+def catalog_snapshots(snapshots: DataFrame, track_data: DataFrame) -> DataFrame:
+    """The scaled audio snapshots whose ``id`` is a catalog track."""
+    return salted_join(scaled_audio(snapshots), track_data.select("id"), "id", "left_semi")
 
 
 def catalog_track_audio(audio_data: DataFrame, track_data: DataFrame) -> DataFrame:
-    """As :func:`catalog_audio`, under ``track_id``."""
-    return catalog_audio(audio_data, track_data).withColumnRenamed("id", "track_id")
+    """As :func:`track_audio`, for the tracks of the catalog."""
+    return track_audio(audio_data).join(track_ids(track_data), "track_id", "left_semi")
 
 
 def global_entries(global_chart: DataFrame) -> DataFrame:

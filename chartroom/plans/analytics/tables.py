@@ -75,7 +75,7 @@ POPULAR_AUDIO_SUMMARY = AnalyticsTable(
 )
 POPULAR_CATALOG_AUDIO_SUMMARY = AnalyticsTable(
     "popular_catalog_audio_summary",
-    models.catalog_audio,
+    models.catalog_snapshots,
     ("global_famous_audio_data", "track_data"),
 )
 

@@ -45,10 +45,10 @@ def cohort_profiles(
 
     There are always 24 rows: an empty cohort has counts of 0 and null means.
     """
-    once = F.lit(1)
+    famous = models.scaled_audio(famous_audio).withColumn("entries", F.lit(1))
     cohorts = {
-        "famous": models.scaled_audio(famous_audio).withColumn("entries", once),
-        "famous_catalog": models.catalog_audio(famous_audio, track_data).withColumn("entries", once),
+        "famous": famous,
+        "famous_catalog": salted_join(famous, track_data.select("id"), "id", "left_semi"),
         "catalog": catalog_entry_counts(country_chart, track_data, audio_data),
     }
 
@@ -58,10 +58,11 @@ def cohort_profiles(
             "mean_value": weighted_mean(feature, "entries"),
         }
 
-    return union_all(
-        measure_columns(rows, [], FEATURES, "feature", mean).select(F.lit(name).alias("cohort"), "*")
-        for name, rows in cohorts.items()
-    )
+    def profile(cohort: str, rows: DataFrame) -> DataFrame:
+        means = measure_columns(rows, [], FEATURES, "feature", mean)
+        return means.select(F.lit(cohort).alias("cohort"), "*")
+
+    return union_all(profile(*cohort) for cohort in cohorts.items())
 
 
 def artist_profiles(

@@ -33,7 +33,8 @@ FROM {ARTIST_NAMES} JOIN {LEADS} USING (artist_id) JOIN {TRACK_AUDIO} USING (tra
 GROUP BY artist_id, artist_name"""
 
 FINITE_FEATURE_VALUES = each_feature(
-    f"SELECT track_id, '{{0}}' AS feature, if(isfinite({{0}}), {{0}}, NULL) AS x FROM {TRACK_AUDIO}",
+    f"""SELECT track_id, '{{0}}' AS feature, if(isfinite({{0}}), {{0}}, NULL) AS x
+    FROM {TRACK_AUDIO}""",
     " UNION ALL ",
 )
 

@@ -88,7 +88,7 @@ def catalog_track_changes(
 
 
 def catalog_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dangling references between the four catalog tables."""
+    """The ids that lead nowhere between the four catalog tables."""
     return orphans(
         *read_tables(spark, data_dir, "track_data", "album_data", "artist_data", "audio_data")
     )

@@ -116,7 +116,8 @@ def load_famous_audio(lake: Lake, run_date: date) -> Figures:
     def famous_objects(responses: DataFrame) -> DataFrame:
         return listed_objects(responses).where(F.col("id").isin(famous))
 
-    return load_objects(lake, replace(FAMOUS_AUDIO, extract=famous_objects), run_date, required=True)
+    kind = replace(FAMOUS_AUDIO, extract=famous_objects)
+    return load_objects(lake, kind, run_date, required=True)
 
 
 def refresh_catalog(lake: Lake, run_dates: Sequence[date]) -> DataFrame:
@@ -137,8 +138,9 @@ def refresh_catalog(lake: Lake, run_dates: Sequence[date]) -> DataFrame:
             for day in run_dates
         ]
 
-    reports = concurrently(lake.spark, *[partial(catch_up, kind) for kind in CATALOG_KINDS.values()])
-    return report_frame(lake.spark, [line for lines in reports for line in lines], REPORT_SCHEMA)
+    jobs = [partial(catch_up, kind) for kind in CATALOG_KINDS.values()]
+    lines = [line for report in concurrently(lake.spark, *jobs) for line in report]
+    return report_frame(lake.spark, lines, REPORT_SCHEMA)
 
 
 def _table_after_loading(lake: Lake, kind: Kind, run_dates: Sequence[date]) -> DataFrame:

@@ -104,7 +104,7 @@ def read_as_table(lake: Lake, kind: Kind, run_date: date) -> DataFrame:
     }
     raw = lake.table(kind.raw).read([(run_date,)], _parsed_schema(columns))
     return raw.select(
-        *[derived[name].alias(name) if name in derived else f"object.{name}" for name in columns.names]
+        *[derived.get(name, F.col(f"object.{name}")).alias(name) for name in columns.names]
     )
 
 
@@ -140,7 +140,8 @@ def exported_objects(lake: Lake, kinds: Sequence[Kind]) -> DataFrame:
 
 def response_run_dates(lake: Lake) -> list[date]:
     """The dates of all catalog runs, oldest first."""
-    return sorted(row[0] for row in lake.read("api_responses").select("run_date").distinct().collect())
+    runs = lake.read("api_responses").select("run_date").distinct()
+    return sorted(run.run_date for run in runs.collect())
 
 
 def catalog_object_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,10 +194,10 @@ FROM opened LEFT JOIN unusable USING (response_id) WHERE reason IS NOT NULL"""
 CATALOG_ORPHANS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS check_name, missing_id, count(DISTINCT id) AS referrers
-    FROM (SELECT id, {reference} AS missing_id FROM {referring})
+    FROM (SELECT id, {pointer} AS missing_id FROM {referring})
     WHERE missing_id IS NOT NULL AND missing_id NOT IN (SELECT {key} FROM {target})
     GROUP BY missing_id"""
-    for name, referring, reference, target, key in (
+    for name, referring, pointer, target, key in (
         ("track_album", "track_data", "album_id", "album_data", "id"),
         ("track_artist", "track_data", "unnest(artists).id", "artist_data", "id"),
         ("album_artist", "album_data", "unnest(artists).id", "artist_data", "id"),

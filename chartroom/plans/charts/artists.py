@@ -115,7 +115,8 @@ def album_performance(
         F.col("release_date_precision") == "day", F.date_diff("first_chart_date", "release_date")
     )
     return (
-        album_data.selectExpr("id as album_id", "album_type", "release_date", "release_date_precision")
+        album_data.withColumnRenamed("id", "album_id")
+        .select("album_id", "album_type", "release_date", "release_date_precision")
         .join(albums, "album_id", "left")
         .fillna(0, ["stored_tracks", "charted_tracks", "countries", "total_streams"])
         .withColumn("days_to_chart", days_to_chart)

@@ -16,8 +16,8 @@ from chartroom.plans.charts.downloads import (
     country_in_file_name,
     dated,
     downloads_of,
-    judge,
     rejected_rows,
+    screen,
 )
 from chartroom.sources.lake import Lake, read_tables
 from chartroom.sources.table import TableSpec
@@ -33,8 +33,8 @@ ABSENT = -1
 
 def quarantine_downloads(lake: Lake) -> DataFrame:
     """Store and return every downloaded row that no load takes, stray files included."""
-    judged = judge(dated(lake.read("chart_downloads"), *CHARTS.values()))
-    return lake.table(DOWNLOAD_QUARANTINE).overwrite(rejected_rows(judged)).read()
+    screened = screen(dated(lake.read("chart_downloads"), *CHARTS.values()))
+    return lake.table(DOWNLOAD_QUARANTINE).overwrite(rejected_rows(screened)).read()
 
 
 def revisions(downloads: DataFrame, country_chart: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def revisions(downloads: DataFrame, country_chart: DataFrame) -> DataFrame:
         )
 
     old = per_track(country_chart)
-    new = per_track(accepted_rows(judge(files), COUNTRY_WEEKLY))
+    new = per_track(accepted_rows(screen(files), COUNTRY_WEEKLY))
     return diff(old, new, ENTRY).selectExpr(
         *ENTRY,
         "change",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from chartroom import schemas
 from chartroom.functions.chart_fields import bad_number_fields, id_of_uri, unquoted
-from chartroom.functions.dates import padded_date
 from chartroom.operators.joins import broadcast_if_small
 from chartroom.sources.formats import HEADED_CSV
 from chartroom.sources.table import Partition, TableSpec
@@ -56,8 +55,9 @@ class Chart:
 
     def date_in_file_name(self) -> Column:
         """The date that ``file_name`` states; null unless it is a file of this chart."""
-        name = rf"\Aregional-{self.edition}-([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv\z"
-        return padded_date(F.regexp_extract("file_name", name, 1))
+        name = rf"\Aregional-{self.edition}-(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\.csv\z"
+        stated = F.substring("file_name", -len("YYYY-MM-DD.csv"), len("YYYY-MM-DD"))
+        return F.when(F.col("file_name").rlike(name), stated.try_cast("date"))
 
     def stored_partition(self, chart_date: date) -> Partition:
         """Where a date lies in the stored table; the daily chart keeps it as a midnight."""
@@ -86,7 +86,7 @@ def downloads_of(downloads: DataFrame, chart: Chart) -> DataFrame:
     return dated(downloads, chart).where("chart_date is not null")
 
 
-def judge(dated_downloads: DataFrame) -> DataFrame:
+def screen(dated_downloads: DataFrame) -> DataFrame:
     """Add ``bad_fields`` and the ``reason`` for rejecting a row, which is null if it is accepted.
 
     The reasons, of which the first that applies is given, are ``bad_file_name``, ``superseded``
@@ -106,12 +106,12 @@ def judge(dated_downloads: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
+def rejected_rows(screened: DataFrame) -> DataFrame:
     """The rows that no load takes, in full."""
-    return judged.where("reason is not null")
+    return screened.where("reason is not null")
 
 
-def accepted_rows(judged: DataFrame, chart: Chart) -> DataFrame:
+def accepted_rows(screened: DataFrame, chart: Chart) -> DataFrame:
     """The accepted rows, cleaned and typed as the columns of the chart's table."""
     derived = {
         "track_id": id_of_uri("uri"),
@@ -122,7 +122,7 @@ def accepted_rows(judged: DataFrame, chart: Chart) -> DataFrame:
     if chart.daily:
         derived["weeks_on_chart"] = F.lit(None)
     typed = [F.col(field.name).cast(field.dataType) for field in chart.staged.schema]
-    return judged.where("reason is null").withColumns(derived).select(*typed)
+    return screened.where("reason is null").withColumns(derived).select(*typed)
 
 
 def deliveries(dated_downloads: DataFrame) -> DataFrame:

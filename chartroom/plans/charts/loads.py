@@ -22,8 +22,8 @@ from chartroom.plans.charts.downloads import (
     accepted_rows,
     deliveries,
     downloads_of,
-    judge,
     rejected_rows,
+    screen,
 )
 from chartroom.runtime import concurrently
 from chartroom.sources.chart_files import read_chart_files
@@ -42,7 +42,9 @@ Figures = dict[str, Any]
 NO_ROWS: Figures = {"files": 0, "rows_loaded": 0, "rows_rejected": 0, "last_download": None}
 
 
-def load_chart(lake: Lake, chart: Chart, run_date: date, download_dir: str | None = None) -> Figures:
+def load_chart(
+    lake: Lake, chart: Chart, run_date: date, download_dir: str | None = None
+) -> Figures:
     """Load the chart of two days before ``run_date``, replacing what is stored for that date.
 
     The rows come from the CSV files in ``download_dir``, or else from the lake's
@@ -122,11 +124,11 @@ def _load_dates(lake: Lake, chart: Chart, rows: DataFrame, dates: Mapping[date,
         lambda: raw.replace(folders, rows.where(F.col("chart_date").isin(*dates))),
         lambda: stored.read(partitions.values()).groupBy("chart_date").count().collect(),
     )
-    judged = judge(raw.read(folders))
+    screened = screen(raw.read(folders))
     concurrently(
         lake.spark,
-        lambda: staged.replace(folders, accepted_rows(judged, chart)),
-        lambda: quarantine.replace(folders, rejected_rows(judged)),
+        lambda: staged.replace(folders, accepted_rows(screened, chart)),
+        lambda: quarantine.replace(folders, rejected_rows(screened)),
     )
     replaced = {(value,): size for value, size in sizes}
     receipts = {

@@ -25,7 +25,7 @@ named AS (
         ], lambda name: name IS NOT NULL) AS bad_fields
     FROM chart_downloads
 ),
-judged AS (
+screened AS (
     SELECT *,
         CASE
             WHEN table_name IS NULL OR chart_date IS NULL THEN 'bad_file_name'
@@ -34,7 +34,7 @@ judged AS (
         END AS reason
     FROM named
 ),
-files AS (SELECT * FROM judged WHERE reason IS NULL OR reason = 'bad_number'),
+files AS (SELECT * FROM screened WHERE reason IS NULL OR reason = 'bad_number'),
 accepted AS (
     SELECT table_name, try_cast(rank AS INT) AS rank, split_part(uri, ':', -1) AS track_id,
         replace(trim(artist_names, ''''), '"', '') AS artist_names,
@@ -42,7 +42,7 @@ accepted AS (
         try_cast(peak_rank AS INT) AS peak_rank, try_cast(previous_rank AS INT) AS previous_rank,
         try_cast(weeks_on_chart AS INT) AS weeks_on_chart, try_cast(streams AS BIGINT) AS streams,
         country_code, chart_date, try_cast(days_on_chart AS INT) AS days_on_chart
-    FROM judged WHERE reason IS NULL
+    FROM screened WHERE reason IS NULL
 )"""
 
 _ENTRY = "rank, track_id, artist_names, track_name, peak_rank, previous_rank"
@@ -80,7 +80,7 @@ FROM files GROUP BY table_name, chart_date"""
 
 CHART_DOWNLOAD_REJECTS = f"""WITH {DOWNLOADS}
 SELECT file_name, downloaded_at, rank, uri, streams, reason, bad_fields
-FROM judged WHERE reason IS NOT NULL"""
+FROM screened WHERE reason IS NOT NULL"""
 
 CHART_REVISION_DIFF = f"""WITH {DOWNLOADS},
 compared AS (

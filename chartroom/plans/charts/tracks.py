@@ -81,7 +81,10 @@ def reach_sketches(country_chart: DataFrame) -> DataFrame:
     return (
         placed_entries(country_chart)
         .groupBy("country_code", month)
-        .agg(F.count("*").alias("entries"), F.hll_sketch_agg("track_id", SKETCH_BITS).alias("tracks"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.hll_sketch_agg("track_id", SKETCH_BITS).alias("tracks"),
+        )
     )
 
 

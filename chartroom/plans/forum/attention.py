@@ -27,9 +27,11 @@ def thread_engagement(forum_posts: DataFrame, forum_comments: DataFrame) -> Data
     posts = latest_posts(forum_posts, "score", "num_comments", "created")
     posted = posts.select("post_id", F.col("created").alias("posted"))
     delay = F.col("created") - F.col("posted")
-    delays = salted_join(
-        distinct_comments(forum_comments), posted, "post_id", hot=hot_keys(forum_comments, "post_id")
-    ).select("post_id", F.when(delay >= 0, delay).alias("delay"))
+    delays = (
+        distinct_comments(forum_comments)
+        .transform(salted_join, posted, "post_id", hot=hot_keys(forum_comments, "post_id"))
+        .select("post_id", F.when(delay >= 0, delay).alias("delay"))
+    )
     counts = delays.groupBy("post_id").agg(
         F.count("*").alias("comments"),
         F.count_if(F.col("delay") < SECONDS_PER_DAY).alias("first_day_comments"),

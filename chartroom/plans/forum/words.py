@@ -81,7 +81,8 @@ def rising_words(forum_comments: DataFrame, k: int = 10) -> DataFrame:
 
 def frequent_words(forum_comments: DataFrame, share: float = 0.001) -> DataFrame:
     """The words that make up ``share`` of all fetched comment text, without shuffling any word."""
-    uses = spread(forum_comments.where(~is_removed())).select(F.explode(words("body")).alias("word"))
+    standing = spread(forum_comments.where(~is_removed()))
+    uses = standing.select(F.explode(words("body")).alias("word"))
     return heavy_hitters(uses, "word", share).withColumnRenamed("total", "total_words")
 
 

@@ -95,9 +95,10 @@ def learn_forecast(lake: Lake, test_from: date) -> DataFrame:
 
 def forecast_week(lake: Lake, chart_date: date) -> DataFrame:
     """The stored model's forecast for a coming date, for all that charted seven days before it."""
-    inputs = weekly_inputs(lake.read("country_weekly_chart")).where(F.col("next_date") == chart_date)
-    model = LinearModel.load(lake, FORECAST_MODEL)
-    return inputs.select("country_code", "track_id", _predicted_streams(model))
+    inputs = weekly_inputs(lake.read("country_weekly_chart"))
+    predicted = _predicted_streams(LinearModel.load(lake, FORECAST_MODEL))
+    due = inputs.where(F.col("next_date") == chart_date)
+    return due.select("country_code", "track_id", predicted)
 
 
 def _predicted_streams(model: LinearModel) -> Column:

@@ -125,7 +125,7 @@ def _best_candidates(tracks: DataFrame, affinities: pd.DataFrame, k: int) -> Dat
 
 
 def recommend_tracks(lake: Lake, test_from: date, k: int = RECOMMENDED_TRACKS) -> DataFrame:
-    """Store and return each country's best candidates, judged by the charts before ``test_from``.
+    """Store and return each country's best candidates, going by the charts before ``test_from``.
 
     ``charted_later`` tells whether a recommendation came true from that date on. The share that
     did is recorded with the model.
@@ -138,7 +138,8 @@ def recommend_tracks(lake: Lake, test_from: date, k: int = RECOMMENDED_TRACKS) -
     affinities = _origin_affinities(present)
     model = _learn_spread(standings.where("horizons > 0"), len(affinities))
     # Rounding keeps tracks with equal histories tied, in whatever order their sums were formed.
-    best = _best_candidates(present.withColumn("log_odds", F.round(model.value(), 9)), affinities, k)
+    scored = present.withColumn("log_odds", F.round(model.value(), 9))
+    best = _best_candidates(scored, affinities, k)
 
     later = entries.where(~is_history).selectExpr("country_code", "track_id", "true as seen")
     checked = best.join(later.distinct(), ["country_code", "track_id"], "left").selectExpr(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chartroom.functions.text import words
 from chartroom.operators.frames import report_frame
 from chartroom.plans.forum.records import thread_texts
-from chartroom.runtime import materialize, materialize_and_measure
+from chartroom.runtime import materialize, spread
 from chartroom.sources.lake import Lake
 from chartroom.sources.table import TableSpec
 
@@ -33,14 +33,18 @@ VOCABULARY_SIZE = 20_000
 MIN_THREADS = 2
 MIN_WORD_LENGTH = 2
 
-# Online learning: each update looks at about this many threads.
-UPDATES = 25
-THREADS_PER_CORE = 256
+# Passes of expectation maximization. MLlib's online learner is cheaper, but tends to fuse themes
+# and leave others unused.
+PASSES = 20
+
+# Just above 1, the least allowed: a thread is expected to be about few themes.
+THREAD_CONCENTRATION = 1.1
 
 
 def thread_word_counts(texts: DataFrame) -> DataFrame:
     """The uses of each telling word per thread; a null word keeps wordless threads present."""
-    stop_words = [word.replace("'", "") for word in StopWordsRemover.loadDefaultStopWords("english")]
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    stop_words = [word.replace("'", "") for word in english]
     word = F.col("word")
     telling = ~word.isin(stop_words) & (F.length(word) >= MIN_WORD_LENGTH)
     return (
@@ -75,6 +79,13 @@ def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
     return [[vocabulary[position] for position in theme] for theme in best.T]
 
 
+def _fit(documents: DataFrame, topics: int) -> LDAModel:
+    estimator = LDA(
+        k=topics, optimizer="em", maxIter=PASSES, docConcentration=[THREAD_CONCENTRATION], seed=1
+    )
+    return estimator.fit(documents).toLocal()
+
+
 def learn_topics(lake: Lake, topics: int = TOPICS) -> DataFrame:
     """Store the themes, and return each thread's ``weight`` for each, with its ``top_words``.
 
@@ -83,21 +94,14 @@ def learn_topics(lake: Lake, topics: int = TOPICS) -> DataFrame:
     texts = thread_texts(lake.read("forum_posts"), lake.read("forum_comments"))
     counts = materialize(thread_word_counts(texts))
     vocabulary = _vocabulary(counts)
-    documents, seen = materialize_and_measure(_documents(counts, vocabulary), threads=F.count("*"))
+    documents = spread(materialize(_documents(counts, vocabulary)))
 
     leading: list[list[str]] = [[] for _ in range(topics)]
     mix = F.lit([1 / topics] * topics)
     if vocabulary:
-        cores = lake.spark.sparkContext.defaultParallelism
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features")
-        documents = vectorizer.transform(documents.repartition(cores, "post_id").sortWithinPartitions("post_id"))
-        model = LDA(
-            k=topics,
-            seed=1,
-            maxIter=UPDATES,
-            subsamplingRate=min(1.0, cores * THREADS_PER_CORE / seen["threads"]),
-            learningOffset=1.0,
-        ).fit(documents)
+        documents = vectorizer.transform(documents)
+        model = _fit(documents, topics)
         leading, documents = _leading_words(model, vocabulary), model.transform(documents)
         mix = F.when(F.size("bag") > 0, vector_to_array(F.col("topicDistribution"))).otherwise(mix)
 

@@ -110,6 +110,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of ``rows`` shuffles, before any are coalesced."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if it has too few files to keep them busy.
 

@@ -13,8 +13,8 @@ from chartroom.plans.charts.downloads import (
     DATED_DOWNLOADS,
     accepted_rows,
     downloads_of,
-    judge,
     rejected_rows,
+    screen,
 )
 from chartroom.runtime import concurrently
 from chartroom.sources.table import Receipts, Table, TableSpec
@@ -46,11 +46,12 @@ def load_chart_rows(batch: Batch) -> None:
         lambda: batch.append(RECEIVED_DOWNLOADS, downloads),
         lambda: batch.lake.table(RECEIVED_DOWNLOADS).partitions_of(downloads),
     )
-    judged = judge(received.read(dates))
+    screened = screen(received.read(dates))
+    accepted, rejected = accepted_rows(screened, COUNTRY_WEEKLY), rejected_rows(screened)
     concurrently(
         batch.lake.spark,
-        lambda: batch.replace(COUNTRY_WEEKLY.table_name, dates, accepted_rows(judged, COUNTRY_WEEKLY)),
-        lambda: batch.replace(COUNTRY_WEEKLY.quarantine, dates, rejected_rows(judged)),
+        lambda: batch.replace(COUNTRY_WEEKLY.table_name, dates, accepted),
+        lambda: batch.replace(COUNTRY_WEEKLY.quarantine, dates, rejected),
     )
 
 

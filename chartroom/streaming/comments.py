@@ -52,7 +52,8 @@ def first_sightings(batch: Batch) -> tuple[DataFrame, list[Partition]]:
     """
     comments = (
         batch.rows.where(~is_removed() & F.isnotnull("created"))
-        .select("post_id", "created", body_digest().alias("digest"), _month("created").alias("month"))
+        .select("post_id", "created", body_digest().alias("digest"))
+        .withColumn("month", _month("created"))
         .distinct()
     )
     spec = TableSpec("state", batch.stream, SEEN_COMMENT, BY_MONTH)

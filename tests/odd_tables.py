@@ -1,7 +1,7 @@
 """Small tables drawn from pools of awkward values.
 
 Everything here is made up for the tests, the forum talk and the corrupted JSON included. Few
-ids are shared by many rows, so that ties, repeats and dangling references are the rule.
+ids are shared by many rows, so that ties, repeats and dangling ids are the rule.
 """
 
 from __future__ import annotations
@@ -112,9 +112,9 @@ class OddTables:
         return self.entry() | {"chart_date": day and datetime.combine(day, hour)}
 
     def download(self) -> Record:
-        edition = self.pick(["us-weekly", "US-weekly", "na-weekly", "global-weekly", "global-daily"])
+        editions = ["us-weekly", "US-weekly", "na-weekly", "global-weekly", "global-daily"]
         day = self.pick(["2023-06-29", "2023-07-01", "2023-07-06", "2023-06-31"])
-        name = f"regional-{edition}-{day}.csv"
+        name = f"regional-{self.pick(editions)}-{day}.csv"
         strays = [f"{name}\n", name.upper(), f"x{name}", name.replace(".", " (1)."), ""]
 
         def number() -> str | None:

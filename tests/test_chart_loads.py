@@ -50,7 +50,8 @@ def test_files_are_read_by_column_name_and_pass_through_every_zone(lake, folder)
             f"regional-kr-weekly-{WEEK}.csv": "rank,uri,track_name,streams\n"
             '1,music:track:a,"\'x ""q"",\ny\'",5\n'
             '2,music:track:b,bad,"1,234"\n',
-            f"regional-FR-weekly-{WEEK}.csv": '\ufeff"streams",new,track_name,uri,rank\r\n7,?,NA,c,3\r\n',
+            f"regional-FR-weekly-{WEEK}.csv": '\ufeff"streams",new,track_name,uri,rank\r\n'
+            "7,?,NA,c,3\r\n",
             f"regional-kr-weekly-{WEEK} (1).csv": "rank,uri\n4,copy\n",
             f"regional-kr-weekly-{EARLIER}.csv": "rank,uri\n5,earlier\n",
         }

@@ -29,7 +29,8 @@ def test_chart_reach(spark, data_dir):
         GROUP BY CUBE (country_code, month) ORDER BY country, period""",
         data_dir,
     )
-    for (*group, estimate), row in zip(tuples(approx_chart_reach(spark, data_dir)), exact, strict=True):
+    found = tuples(approx_chart_reach(spark, data_dir))
+    for (*group, estimate), row in zip(found, exact, strict=True):
         assert group == [row["country"], row["period"], row["entries"]]
         assert abs(estimate - row["tracks"]) <= max(0.05 * row["tracks"], 2)
 
@@ -43,7 +44,8 @@ def test_audio_quantiles(spark, data_dir):
     )
     found = tuples(approx_country_audio_quantiles(spark, data_dir))
     for (country, feature, size, *estimates), row in zip(found, exact, strict=True):
-        assert (country, feature, size) == (row["country_code"], row["feature"], len(row["ordered"]))
+        assert (country, feature) == (row["country_code"], row["feature"])
+        assert size == len(row["ordered"])
         assert estimates == sorted(estimates)
         for quantile, estimate in zip(QUANTILES.values(), estimates, strict=True):
             first = bisect_left(row["ordered"], estimate) + 1

@@ -66,7 +66,8 @@ def test_a_very_long_text_is_processed_whole(apply):
 
 
 def test_words(check):
-    check(text.words, {" A a  b": ["a", "a", "b"], "Don't\u3000É": ["dont", "é"], "!": [], None: None})
+    check(text.words, {" A a  b": ["a", "a", "b"], "Don't\u3000É": ["dont", "é"]})
+    check(text.words, {"!": [], None: None})
     check(text.name_words, {"J.Lee_x don't": ["j", "lee", "x", "don", "t"], "İz": ["i\u0307z"]})
 
 

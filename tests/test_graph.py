@@ -151,7 +151,8 @@ def test_communities_are_about_as_good_as_the_planted_ones(spark, make):
     for node, group, _ in found:
         members[group].add(node)
     assert [node for node, *_ in found] == sorted(graph.partners)
-    assert all((group, size) == (min(members[group]), len(members[group])) for _, group, size in found)
+    for _, group, size in found:
+        assert (group, size) == (min(members[group]), len(members[group]))
     assert all(nodes <= graph.distances(group).keys() for group, nodes in members.items())
     planted = graph.modularity(lambda node: node.split("-")[0])
     assert graph.modularity({node: group for node, group, _ in found}.get) >= planted - 0.1

@@ -67,7 +67,8 @@ def test_styles_recover_planted_clusters_in_any_row_order(lake_of):
 
 @pytest.mark.parametrize("different", [1, 3, 6])
 def test_every_different_sound_gets_a_style_while_there_are_enough(spark, lake_of, different):
-    lake = lake_of(audio_data=audio_rows([[0.0] * 8] * 200 + [[n / 9] * 8 for n in range(different)]))
+    points = [[0.0] * 8] * 200 + [[number / 9] * 8 for number in range(different)]
+    lake = lake_of(audio_data=audio_rows(points))
     found = set(tuples(sound.audio_style_clusters(spark, lake.root.path), "cluster", "distance"))
     assert found == {(cluster, 0.0) for cluster in range(different)}
 
@@ -87,7 +88,8 @@ def test_chart_entry_is_predicted_for_held_out_tracks_without_seeing_them(lake_o
     lake = lake_of(**tables, country_weekly_chart=chart)
     scored = tuples(chart_entry.learn_chart_entry(lake))
 
-    hits, misses = ([row[3] for row in scored if row[1:3] == (label, True)] for label in (True, False))
+    hits = [score for _, charted, tested, score in scored if tested and charted]
+    misses = [score for _, charted, tested, score in scored if tested and not charted]
     area = np.mean([(hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses])
     assert area >= 0.85
     assert quality(lake, chart_entry.ENTRY_MODEL)["area_under_roc"] == pytest.approx(area)
@@ -96,7 +98,8 @@ def test_chart_entry_is_predicted_for_held_out_tracks_without_seeing_them(lake_o
     assert [probability for _, probability in tuples(rescored)] == probabilities
 
     held_out = {row[0] for row in scored if row[2]}
-    blind = lake_of(**tables, country_weekly_chart=[r for r in chart if r["track_id"] not in held_out])
+    unlabelled = [row for row in chart if row["track_id"] not in held_out]
+    blind = lake_of(**tables, country_weekly_chart=unlabelled)
     assert [row[3] for row in tuples(chart_entry.learn_chart_entry(blind))] == probabilities
 
 
@@ -164,7 +167,8 @@ def test_recommendations_come_true_without_looking_ahead(lake_of):
     assert all(came == ((country, track) in later) for country, _, track, _, came in found)
     share = np.mean([row[4] for row in found])
     assert share >= 8 * len(candidates & later) / len(candidates)
-    assert quality(lake, recommendations.SPREAD_MODEL)["share_charted_later"] == pytest.approx(share)
+    reported = quality(lake, recommendations.SPREAD_MODEL)
+    assert reported["share_charted_later"] == pytest.approx(share)
 
     past = lake_of(country_weekly_chart=[r for r in chart[::-1] if (r["chart_date"] or cut) < cut])
     blind = tuples(recommendations.recommend_tracks(past, cut))

@@ -60,7 +60,7 @@ def test_a_side_is_broadcast_only_within_its_limit(spark, without_broadcasts):
 def test_a_salted_join_equals_the_plain_one(spark, without_broadcasts, how):
     large = spark.range(900).selectExpr("if(id % 3 = 0, 7, nullif(id % 50, id % 5)) as key", "id")
     other = frame(spark, "key int, name string", [(7, "a"), (7, "b"), (8, "c"), (None, "d")])
-    assert len(hot_keys(large, "key")) >= 1
+    assert hot_keys(large, "key")
     assert tuples(salted_join(large, other, "key", how)) == tuples(large.join(other, "key", how))
 
 
@@ -77,7 +77,8 @@ def test_salting_parts_even_equal_rows(spark):
 def test_rank_by_count_shares_places(spark, chance):
     rows = [(chance.choice("aab"), chance.randrange(1, 9)) for _ in range(60)]
     expected = [(g, n, 1 + sum(h == g and m > n for h, m in rows)) for g, n in rows]
-    assert tuples(rank_by_count(frame(spark, "g string, n int", rows), ["g"], "n")) == sorted(expected)
+    ranked = rank_by_count(frame(spark, "g string, n int", rows), ["g"], "n")
+    assert tuples(ranked) == sorted(expected)
 
 
 def test_row_numbers_have_no_gaps_and_ignore_the_layout(spark):
@@ -92,7 +93,8 @@ def test_row_numbers_have_no_gaps_and_ignore_the_layout(spark):
 def test_lower_median(spark, chance, bucket_bits):
     values = {key: [chance.randrange(-40, 90) for _ in range(key)] for key in (*range(1, 30), 900)}
     rows = [(key, value) for key, listed in values.items() for value in (*listed, None)]
-    medians = lower_median(frame(spark, "k int, v bigint", [*rows, (0, None)]), "k", "v", bucket_bits)
+    table = frame(spark, "k int, v bigint", [*rows, (0, None)])
+    medians = lower_median(table, "k", "v", bucket_bits)
     assert tuples(medians) == [(key, median_low(listed)) for key, listed in values.items()]
 
 

@@ -99,7 +99,8 @@ def test_reading_a_missing_table_fails(spark, tmp_path):
 
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
-    awkward = ["".join(text) for n in range(4) for text in product('a",\n\r\\\x00 \ufeff#', repeat=n)]
+    characters = 'a",\n\r\\\x00 \ufeff#'
+    awkward = ["".join(text) for n in range(4) for text in product(characters, repeat=n)]
     moment = datetime(2023, 3, 12, 2, 30, 0, 1)
     rows = frame(
         spark,
