@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.operators.frames import union_all
-from chartroom.operators.graph.links import arcs_of
+from chartroom.operators.graph.links import Crowds, arcs_of
 from chartroom.operators.joins import hot_keys, salted_join
 from chartroom.runtime import concurrently, materialize, materialize_and_measure
 
@@ -21,7 +21,9 @@ from chartroom.runtime import concurrently, materialize, materialize_and_measure
 LONGEST_SHORTCUT = 1 << 29
 
 
-def hops_from(start: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+def hops_from(
+    start: DataFrame, nodes: DataFrame, links: DataFrame, crowds: Crowds = None
+) -> DataFrame:
     """Per node: the fewest ``hops`` from a ``start`` node, and ``via`` which neighbour.
 
     ``via`` is the smallest neighbour that is one hop nearer. Both are null for a node out of reach.
@@ -29,14 +31,21 @@ def hops_from(start: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
     spark = nodes.sparkSession
     arcs, reached = concurrently(
         spark,
-        partial(materialize, arcs_of(links).selectExpr("source", "target", "1 as length")),
+        partial(materialize, arcs_of(links).drop("weight")),
         partial(materialize, start.selectExpr("node as source", "0 as hops", "true as fresh")),
     )
     leaving = partial(salted_join, on="source", hot=hot_keys(arcs, "source"))
+
+    def single_hops(sources: DataFrame) -> DataFrame:
+        walks = [leaving(arcs, sources)]
+        if crowds is not None:
+            walks.append(_across_crowds(crowds, sources))
+        return union_all(walks).withColumn("length", F.lit(1))
+
     shortcuts, fresh = _through_passages(arcs), 1
     while fresh:
-        walks = leaving(arcs, reached.where("fresh")), leaving(shortcuts, reached)
-        offers = union_all(walks).selectExpr("target as source", "hops + length as offer")
+        walks = union_all([single_hops(reached.where("fresh")), leaving(shortcuts, reached)])
+        offers = walks.selectExpr("target as source", "hops + length as offer")
         (reached, seen), shortcuts = concurrently(
             spark,
             partial(materialize_and_measure, _nearest(reached, offers), fresh=F.count_if("fresh")),
@@ -46,7 +55,7 @@ def hops_from(start: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
 
     # A node's nearest neighbours are exactly those one hop nearer than itself.
     ways_in = (
-        leaving(arcs, reached)
+        single_hops(reached)
         .groupBy(F.col("target").alias("node"))
         .agg(F.min_by("source", F.struct("hops", "source")).alias("via"))
     )
@@ -68,6 +77,16 @@ def _nearest(reached: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def _across_crowds(crowds: DataFrame, sources: DataFrame) -> DataFrame:
+    """A hop to every member of a crowd from the nearest of the ``sources`` in it."""
+    nearest = (
+        salted_join(crowds.withColumnRenamed("member", "source"), sources, "source")
+        .groupBy("crowd")
+        .agg(F.min(F.struct("hops", "source")).alias("nearest"))
+    )
+    return salted_join(crowds, nearest, "crowd").selectExpr("nearest.*", "member as target")
+
+
 def _through_passages(arcs: DataFrame) -> DataFrame:
     """Both ways through each passage, which is the ``first`` and ``last`` one that they cross."""
     return (

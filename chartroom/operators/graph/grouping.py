@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.operators.graph.links import arcs_of
@@ -35,9 +35,9 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     arcs, steps = links.toDF("source", "target", "weight"), []
     while True:
-        draws = [_draw(end, len(steps)).alias(f"{end}_draw") for end in ("source", "target")]
+        draws = [f"{_draw(end, len(steps))} as {end}_draw" for end in ("source", "target")]
         leaders = (
-            arcs.select("source", "target", *draws)
+            arcs.selectExpr("source", "target", *draws)
             .mapInPandas(_local_leaders(), "node string, leader string, draw bigint")
             .groupBy("node")
             .agg(F.min_by("leader", F.struct("draw", "leader")).alias("parent"))
@@ -101,48 +101,43 @@ def _profitable_merges(arcs: DataFrame, whole: int, step: int) -> DataFrame:
     volumes = arcs.groupBy("source").agg(F.sum("weight").cast("double"))
     hubs = hot_keys(arcs, "source")
 
-    def gain(host_volume: Column) -> Column:
-        return 2 * (F.col("weight") - F.col("volume") * host_volume / whole) / whole
+    def gain(host_volume: str) -> str:
+        return f"2 * (weight - volume * ({host_volume}) / {whole}) / {whole}"
 
-    def seniority(node: str, volume: str) -> Column:
+    def seniority(node: str, volume: str) -> str:
         # Chance decides between similar sizes; else a chain of rising sizes merges one by one.
-        return F.struct(F.floor(F.log2(volume)).alias("size"), _draw(node, step).alias("draw"))
+        return f"(floor(log2({volume})), {_draw(node, step)})"
 
-    offer = F.struct(
-        gain(F.col("host_volume")), _draw("host", step), "host", "host_volume", "weight"
-    )
-    applies = seniority("node", "volume") < seniority("host", "host_volume")
+    preference = f"{gain('host_volume')} as gain, {_draw('host', step)} as draw"
+    offer = f"struct({preference}, host, host_volume, weight)"
+    is_junior = f"{seniority('node', 'volume')} < {seniority('host', 'host_volume')}"
     choices = materialize(
         arcs.toDF("node", "host", "weight")
         .transform(salted_join, volumes.toDF("node", "volume"), "node", hot=hubs)
         .transform(salted_join, volumes.toDF("host", "host_volume"), "host", hot=hubs)
         .groupBy("node", "volume")
-        .agg(F.max(F.when(F.col("node") != F.col("host"), offer)).alias("best"))
-        .select("node", "volume", "best.host", "best.host_volume", "best.weight")
-        .withColumn("applies", F.isnotnull("host") & applies & (gain(F.col("host_volume")) > 0))
+        .agg(F.expr(f"max(if(node = host, null, {offer})) as best"))
+        .selectExpr("node", "volume", "best.*")
+        .selectExpr("*", f"gain > 0 and {is_junior} as applies")
     )
-    applicants = choices.where("applies")
+    # An applicant adds its volume to its host's queue, and a null that closes its own.
     queues = (
-        applicants.groupBy("host")
-        .agg(F.sum("volume").alias("queued"))
-        .join(applicants.select(F.col("node").alias("host")), "host", "left_anti")
+        choices.where("applies")
+        .selectExpr("stack(2, host, volume, node, null) as (host, volume)")
+        .groupBy("host")
+        .agg(F.expr("if(count(volume) = count(*), sum(volume), null) as queued"))
     )
-    place = F.pmod(_draw("node", step), F.lit(_QUEUE_PLACES)) / _QUEUE_PLACES
-    ahead = place * (F.col("queued") - F.col("volume"))
-    admitted = F.col("applies") & (F.col("gain") > 0)
+    place = f"pmod({_draw('node', step)}, {_QUEUE_PLACES}) / {_QUEUE_PLACES}"
+    final_gain = gain(f"host_volume + {place} * (queued - volume)")
     return (
         salted_join(choices, queues, "host", "left")
-        .withColumn("gain", gain(F.col("host_volume") + ahead))
-        .select(
-            "node",
-            F.when(admitted, F.col("host")).otherwise(F.col("node")).alias("parent"),
-            F.when(admitted, F.col("gain")).alias("gain"),
-        )
+        .selectExpr("node", "host", f"if(applies, greatest({final_gain}, 0), 0) as gain")
+        .selectExpr("node", "if(gain > 0, host, node) as parent", "gain")
     )
 
 
-def _draw(node: str, step: int) -> Column:
-    return F.xxhash64(node, F.lit(str(step)))
+def _draw(node: str, step: int) -> str:
+    return f"xxhash64({node}, '{step}')"
 
 
 def _contract(arcs: DataFrame, parents: DataFrame) -> DataFrame:

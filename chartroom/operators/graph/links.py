@@ -12,6 +12,9 @@ from chartroom.runtime import materialize
 
 TILE = 64
 
+# One row per ``crowd`` and ``member``, with the number of ``partners`` that it has there.
+Crowds = DataFrame | None
+
 
 def shared_group_links(groups: DataFrame, members: Column) -> DataFrame:
     """Link every two members of a group, weighted by the number of groups that they share.
@@ -49,6 +52,22 @@ def spanning_links(groups: DataFrame, members: Column) -> DataFrame:
     )
 
 
+def links_and_crowds(groups: DataFrame, members: Column, name: str) -> tuple[DataFrame, Crowds]:
+    """The links of the groups that fit in a tile, and the memberships of all larger ones.
+
+    An algorithm that can pass its messages through a group, called by its unique ``name`` column,
+    is thereby spared the pairs of a crowd. The memberships are None if there is no crowd.
+    """
+    is_crowd = F.size(members) > TILE
+    crowds = groups.where(is_crowd).select(
+        F.col(name).alias("crowd"),
+        (F.size(members) - 1).alias("partners"),
+        F.explode(members).alias("member"),
+    )
+    links = shared_group_links(groups.where(~is_crowd), members)
+    return links, None if crowds.isEmpty() else materialize(crowds)
+
+
 def arcs_of(links: DataFrame) -> DataFrame:
     """Every link in both directions."""
     return links.selectExpr("stack(2, a, b, b, a) as (source, target)", "weight")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.operators.frames import union_all
-from chartroom.operators.graph.links import arcs_of, hubs_of
+from chartroom.operators.graph.links import Crowds, arcs_of, hubs_of
 from chartroom.operators.joins import HotKeys, salted_join
 from chartroom.runtime import materialize, materialize_and_measure
 
@@ -16,7 +16,11 @@ STEPS_PER_WRITE = 5
 
 
 def pagerank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+    nodes: DataFrame,
+    links: DataFrame,
+    crowds: Crowds = None,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """Per node: its ``score``, within a relative ``tolerance`` of the fixed point.
 
@@ -31,15 +35,19 @@ def pagerank(
     floor = 1 - damping
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
     hubs = hubs_of(links)
-    routes = materialize(_routes(links, hubs))
+    routes = materialize(_routes(links, crowds, hubs))
     state = routes.where("own").selectExpr("source as node", "1d as value", "1d as previous")
 
     def step(state: DataFrame) -> DataFrame:
+        senders = state.withColumnRenamed("node", "source")
+        sent = salted_join(routes, senders, "source", hot=hubs).selectExpr(
+            "*", "share * value as amount"
+        )
         return (
-            salted_join(routes, state.withColumnRenamed("node", "source"), "source", hot=hubs)
+            (sent if crowds is None else _relayed(sent, crowds))
             .groupBy("target")
             .agg(
-                F.expr(f"{floor}d + {damping}d * sum(share * value) as aim"),
+                F.expr(f"{floor}d + {damping}d * sum(amount) as aim"),
                 F.expr("max(if(own, value, null)) as value"),
                 F.expr("max(if(own, previous, null)) as previous"),
             )
@@ -53,7 +61,8 @@ def pagerank(
 
     miss = math.inf
     while miss > tolerance * floor:
-        for _ in range(STEPS_PER_WRITE):
+        # A step with crowds reads its state twice, so stacking such steps would double the plan.
+        for _ in range(STEPS_PER_WRITE if crowds is None else 1):
             state = step(state)
         state, seen = materialize_and_measure(
             state, miss=F.expr("max(abs(aim - previous))"), linked=F.count("*")
@@ -66,14 +75,31 @@ def pagerank(
     return nodes.join(state, "node", "left").select("node", score.alias("score"))
 
 
-def _routes(links: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Each arc's ``share`` of its source's weight, plus an ``own`` route from each node to itself.
+def _routes(links: DataFrame, crowds: Crowds, hubs: HotKeys) -> DataFrame:
+    """The ``share`` of its value that each source sends to a target, or to everyone in a crowd.
 
-    The latter carries a node's state into the next step, which then needs only one join.
+    Each node also has its ``own`` route to itself. That carries its state into the next step,
+    which then needs only one join, and takes back what its crowds relay to it of its own value.
     """
-    arcs = arcs_of(links)
-    volumes = arcs.groupBy("source").agg(F.sum("weight").alias("volume"))
-    shares = salted_join(arcs, volumes, "source", hot=hubs).selectExpr(
-        "source", "target", "weight / volume as share"
+    ways = arcs_of(links).selectExpr("*", "weight as volume", "0 as echo")
+    if crowds is not None:
+        into_crowds = crowds.selectExpr(
+            "member as source", "crowd", "1 as weight", "partners as volume", "1 as echo"
+        )
+        ways = union_all([ways, into_crowds])
+    senders = ways.groupBy("source").agg(
+        F.sum("volume").alias("whole"), F.sum("echo").alias("echoes")
+    )
+    own = senders.selectExpr("*", "source as target", "-echoes as weight", "true as own")
+    return (
+        union_all([salted_join(ways, senders, "source", hot=hubs), own])
+        .withColumn("share", F.col("weight") / F.col("whole"))
+        .drop("weight", "volume", "echo", "whole", "echoes")
     )
-    return union_all([shares, volumes.selectExpr("source", "source as target", "true as own")])
+
+
+def _relayed(sent: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Replace what is sent to a crowd by its sum, sent to each of the members."""
+    pooled = sent.where("crowd is not null").groupBy("crowd").agg(F.sum("amount").alias("amount"))
+    relayed = salted_join(crowds, pooled, "crowd").selectExpr("member as target", "amount")
+    return union_all([sent.where("crowd is null"), relayed])

@@ -21,6 +21,9 @@ from chartroom.runtime import is_small, materialize_and_measure, shuffle_partiti
 # A few tens of megabytes, for rows of a few short columns.
 BROADCAST_ROW_LIMIT = 250_000
 
+# Bounds the sketch that looks for hot keys to a few megabytes.
+MIN_HOT_SHARE = 1e-4
+
 # The hashes of hot keys, by the number of salts that each of them needs.
 HotKeys = dict[int, list[int]]
 
@@ -45,7 +48,7 @@ def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     """
     if is_small(rows):
         return {}
-    share = 0.5 / shuffle_partitions(rows)
+    share = max(0.5 / shuffle_partitions(rows), MIN_HOT_SHARE)
     hashes, hot = rows.select(F.xxhash64(*keys).alias("key")), defaultdict(list)
     for key, size, total in heavy_hitters(hashes, "key", share).collect():
         hot[2 ** math.ceil(math.log2(2 * size / total / share))].append(key)

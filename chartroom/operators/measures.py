@@ -7,6 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sketches are merged in this many lanes first, so that no task gets one from every other.
+MERGE_LANES = 256
+
 
 def measure_columns(
     rows: DataFrame,
@@ -36,10 +39,21 @@ def heavy_hitters(rows: DataFrame, item: str, share: float) -> DataFrame:
     none below half of it is reported, and counts are off by at most a quarter of it.
     """
     # A frequent-items sketch that tracks m items errs by less than 3.5/m of the total.
-    tracked = int(3.5 / (share / 4))
-    sketch = F.expr(f"approx_top_k({item}, {int(2 / share)}, {tracked})")
+    tracked, reported = int(3.5 / (share / 4)), int(2 / share)
     return (
-        rows.agg(sketch.alias("items"), F.count(item).alias("total"))
+        rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("lane")
+        .agg(
+            F.expr(f"approx_top_k_accumulate({item}, {tracked}) as sketch"),
+            F.count(item).alias("total"),
+        )
+        # A grouped aggregation never meets an empty partition, on which this function fails.
+        .groupBy(F.col("lane") >= 0)
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"),
+            F.sum("total").alias("total"),
+        )
+        .selectExpr(f"approx_top_k_estimate(sketch, {reported}) as items", "total")
         .select(F.inline("items").alias(item, "approx_count"), "total")
         .where(F.col("approx_count") >= 0.75 * share * F.col("total"))
     )

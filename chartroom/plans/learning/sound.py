@@ -60,13 +60,16 @@ def _best_centres(tracks: DataFrame, size: int, styles: int) -> list[list[float]
         .select(array_to_vector(F.array(*FEATURES)).alias("features"))
     )
 
-    def attempt(seed: int) -> tuple[int, float, list[list[float]]]:
-        model = KMeans(k=styles, seed=seed, tol=1e-3).fit(points)
+    def attempt(seed: int, seeding_steps: int = 2) -> tuple[int, float, list[list[float]]]:
+        model = KMeans(k=styles, seed=seed, initSteps=seeding_steps, tol=1e-3).fit(points)
         sized = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
         centres = sorted(centre.tolist() for centre, members in sized if members)
-        return -len(centres), model.summary.trainingCost, centres
+        return styles - len(centres), model.summary.trainingCost, centres
 
     attempts = concurrently(tracks.sparkSession, *[partial(attempt, seed) for seed in SEEDS])
+    if all(lacking for lacking, *_ in attempts):
+        # An extreme outlier takes a whole seeding step for itself.
+        attempts.append(attempt(SEEDS[0], seeding_steps=2 * styles))
     return min(attempts)[-1]
 
 

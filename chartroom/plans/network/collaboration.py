@@ -14,6 +14,7 @@ from chartroom.operators.frames import union_all
 from chartroom.operators.graph.distances import hops_from
 from chartroom.operators.graph.grouping import communities, components
 from chartroom.operators.graph.links import (
+    links_and_crowds,
     neighbourhoods,
     shared_group_links,
     spanning_links,
@@ -24,14 +25,14 @@ from chartroom.runtime import materialize
 from chartroom.sources.lake import read_tables
 
 
-def credits(track_data: DataFrame) -> DataFrame:
+def credited(track_data: DataFrame) -> DataFrame:
     """One ``node`` row for each track and different artist on it."""
     return track_data.select(F.explode(credited_ids()).alias("node"))
 
 
 def artist_nodes(track_data: DataFrame) -> DataFrame:
     """Every credited artist once."""
-    return credits(track_data).distinct()
+    return credited(track_data).distinct()
 
 
 def artist_links(track_data: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def artist_standings(track_data: DataFrame) -> DataFrame:
     """Each artist's name, tracks, degree, weighted degree and closest partner."""
     names = track_data.select(F.inline("artists")).where("id is not null").toDF("node", "name")
     return (
-        union_all([names, credits(track_data).withColumn("track", F.lit(1))])
+        union_all([names, credited(track_data).withColumn("track", F.lit(1))])
         .groupBy("node")
         .agg(F.min("name").alias("artist_name"), F.count("track").alias("tracks"))
         .join(neighbourhoods(artist_links(track_data)), "node", "left")
@@ -109,12 +110,14 @@ def collab_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def collab_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's influence, as weighted PageRank."""
     (tracks,) = read_tables(spark, data_dir, "track_data")
-    return pagerank(artist_nodes(tracks), artist_links(tracks)).toDF("artist_id", "score")
+    links, crowds = links_and_crowds(tracks, credited_ids(), "id")
+    return pagerank(artist_nodes(tracks), links, crowds).toDF("artist_id", "score")
 
 
 def collab_hops_from_top_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many collaborations separate each artist from the most followed one."""
     tracks, artists = read_tables(spark, data_dir, "track_data", "artist_data")
     nodes = artist_nodes(tracks)
-    distances = hops_from(most_followed(nodes, artists), nodes, artist_links(tracks))
+    links, crowds = links_and_crowds(tracks, credited_ids(), "id")
+    distances = hops_from(most_followed(nodes, artists), nodes, links, crowds)
     return distances.withColumnRenamed("node", "artist_id")

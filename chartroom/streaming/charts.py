@@ -56,7 +56,10 @@ def load_chart_rows(batch: Batch) -> None:
 
 
 def add_to_artist_totals(batch: Batch) -> None:
-    """Add the batch's entries to the totals of their tracks' lead artists in each country."""
+    """Add the batch's entries to the totals of their tracks' lead artists in each country.
+
+    The totals are rewritten whole: one week of charts touches nearly all of their files anyway.
+    """
     entries = batch.rows.selectExpr(
         "country_code",
         "track_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartroom.operators.graph.distances import hops_from
 from chartroom.operators.graph.grouping import communities, components
-from chartroom.operators.graph.links import shared_group_links, triangle_counts
+from chartroom.operators.graph.links import links_and_crowds, shared_group_links, triangle_counts
 from chartroom.operators.graph.pagerank import pagerank
 from tests.support import frame, tuples
 
@@ -39,6 +39,26 @@ class Graph:
                 queue.append(partner)
         return hops
 
+    def hops(self, start):
+        hops = self.distances(start) if start else {}
+
+        def via(node):
+            nearer = [other for other in self.partners[node] if hops[other] == hops[node] - 1]
+            return min(nearer, default=None)
+
+        return [
+            (node, hops[node], via(node)) if node in hops else (node, None, None)
+            for node in sorted(self.partners)
+        ]
+
+    def pagerank(self):
+        nodes = list(self.partners)
+        handed = np.array([[self.partners[a].get(b, 0) for a in nodes] for b in nodes], float)
+        handed[:, ~handed.any(axis=0)] = 1
+        system = np.eye(len(nodes)) - 0.85 * handed / handed.sum(axis=0)
+        scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
+        return dict(zip(nodes, scores, strict=True))
+
     def modularity(self, group_of):
         whole, volumes = sum(self.weights.values()), Counter()
         for node, partners in self.partners.items():
@@ -94,33 +114,30 @@ def test_components(spark, tangle):
 
 @pytest.mark.parametrize("start", ["hub", "long3", "ring0", "alone", None])
 def test_hops(spark, tangle, start):
-    hops = tangle.distances(start) if start else {}
-
-    def via(node):
-        nearer = [other for other in tangle.partners[node] if hops[other] == hops[node] - 1]
-        return min(nearer, default=None)
-
-    expected = [
-        (node, hops[node], via(node)) if node in hops else (node, None, None)
-        for node in sorted(tangle.partners)
-    ]
     starts = frame(spark, "node string", [(start,)] if start else [])
-    assert tuples(hops_from(starts, *tangle.frames(spark))) == expected
+    assert tuples(hops_from(starts, *tangle.frames(spark))) == tangle.hops(start)
 
 
 @pytest.mark.parametrize("linked", [True, False])
 def test_pagerank_is_within_its_tolerance_of_the_solved_system(spark, tangle, linked):
     graph = tangle if linked else Graph([], loners="abc")
-    nodes = sorted(graph.partners)
-    handed = np.array([[graph.partners[a].get(b, 0) for a in nodes] for b in nodes], float)
-    handed[:, ~handed.any(axis=0)] = 1
-    system = np.eye(len(nodes)) - 0.85 * handed / handed.sum(axis=0)
-    exact = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
-
-    found, scores = zip(*tuples(pagerank(*graph.frames(spark))), strict=True)
-    assert list(found) == nodes
-    assert np.allclose(scores, exact, rtol=1e-3, atol=0)
-    assert sum(scores) == pytest.approx(1, abs=1e-9)
+    scores = dict(tuples(pagerank(*graph.frames(spark))))
+    assert scores == pytest.approx(graph.pagerank(), rel=1e-3)
+    assert sum(scores.values()) == pytest.approx(1, abs=1e-9)
+
+
+def test_crowds_give_the_results_of_their_pairs_without_forming_them(spark):
+    lineups = [range(100), range(90, 170), range(200, 270), (0, 300), (0, 1), (169, 301, 302)]
+    graph = Graph((pair for lineup in lineups for pair in combinations(lineup, 2)), loners=())
+    groups = [(number, sorted(map(str, lineup))) for number, lineup in enumerate(lineups)]
+    links, crowds = links_and_crowds(
+        frame(spark, "id int, members array<string>", groups), F.col("members"), "id"
+    )
+    nodes, start = graph.frames(spark)[0], frame(spark, "node string", [("300",)])
+
+    assert links.count() == 5
+    assert tuples(hops_from(start, nodes, links, crowds)) == graph.hops("300")
+    assert dict(tuples(pagerank(nodes, links, crowds))) == pytest.approx(graph.pagerank(), rel=1e-3)
 
 
 def planted_circles():

@@ -73,6 +73,13 @@ def test_every_different_sound_gets_a_style_while_there_are_enough(spark, lake_o
     assert found == {(cluster, 0.0) for cluster in range(different)}
 
 
+def test_outliers_of_every_magnitude_still_leave_six_styles(spark, lake_of):
+    points = [*np.random.default_rng(0).random((200, 8)), *([10.0**n] * 8 for n in (3, 6, 9))]
+    found = sound.audio_style_clusters(spark, lake_of(audio_data=audio_rows(points)).root.path)
+    clusters, distances = zip(*tuples(found, "cluster", "distance"), strict=True)
+    assert set(clusters) == set(range(6)) and max(distances) < 2
+
+
 def test_similar_tracks_use_scaled_features_of_fully_measured_tracks(spark, lake_of):
     points = [[0.0] * 8, [1.0] * 8, [math.nan] * 8, [math.inf] * 8]
     lake = lake_of(audio_data=[*audio_rows(points), {"id": "unmeasured"}])
