@@ -17,10 +17,10 @@ from chartroom.errors import ChartroomError
 from chartroom.plans.analytics.health import require_filled_tables
 from chartroom.plans.analytics.refresh import refresh_weekly
 from chartroom.plans.analytics.tables import ANALYTICS_TABLES, rebuild_analytics
-from chartroom.plans.analytics.views import query_lake
+from chartroom.plans.analytics.views import publish_analytics, query_lake
 from chartroom.plans.catalog import loads as catalog_loads
 from chartroom.plans.catalog.audits import quarantine_responses
-from chartroom.plans.catalog.objects import EXPORTED_KINDS, export_objects
+from chartroom.plans.catalog.objects import EXPORTED_KINDS, FAMOUS_AUDIO, export_objects
 from chartroom.plans.charts.audits import quarantine_downloads
 from chartroom.plans.charts.downloads import CHARTS
 from chartroom.plans.charts.loads import backfill_charts, load_chart
@@ -90,6 +90,7 @@ def _day(flag: str, **settings: Any) -> Option:
 RUN_DATE = _day("--run-date", required=True)
 AS_OF = _day("--as-of", required=True)
 DOWNLOADS = _option("--downloads", help="folder of chart CSV files; else chart_downloads is read")
+OBJECTS = _option("--objects", help="folder of KIND/DATE/ID.json files; else api_responses is read")
 
 
 def _downloads(lake: Lake, given: Namespace) -> DataFrame:
@@ -121,12 +122,7 @@ def _refresh_catalog(lake: Lake, given: Namespace) -> DataFrame:
     return catalog_loads.refresh_catalog(lake, [given.run_date])
 
 
-@_command(
-    "load-catalog",
-    _option("kind", choices=catalog_loads.CATALOG_KINDS),
-    RUN_DATE,
-    _option("--objects", help="folder of KIND/DATE/ID.json files; else api_responses is read"),
-)
+@_command("load-catalog", _option("kind", choices=catalog_loads.CATALOG_KINDS), RUN_DATE, OBJECTS)
 def _load_catalog(lake: Lake, given: Namespace) -> dict:
     """Load one catalog table from a run."""
     kind = catalog_loads.CATALOG_KINDS[given.kind]
@@ -135,9 +131,11 @@ def _load_catalog(lake: Lake, given: Namespace) -> dict:
     return catalog_loads.load_objects(lake, kind, given.run_date, required=True)
 
 
-@_command("load-famous-audio", RUN_DATE)
+@_command("load-famous-audio", RUN_DATE, OBJECTS)
 def _load_famous_audio(lake: Lake, given: Namespace) -> dict:
     """Append a snapshot of the famous tracks' audio features."""
+    if given.objects:
+        return catalog_loads.load_object_files(lake, FAMOUS_AUDIO, given.run_date, given.objects)
     return catalog_loads.load_famous_audio(lake, given.run_date)
 
 
@@ -158,12 +156,14 @@ def _run_forum(lake: Lake, given: Namespace) -> DataFrame:
     _option("table", choices=forum_loads.FORUM_TABLES),
     _option("type", choices=LISTING_TYPES),
     RUN_DATE,
+    _option("--csv", help="the listing as cleaned CSV; else the fetched forum tables are read"),
 )
 def _load_listing(lake: Lake, given: Namespace) -> dict | None:
     """Load the posts or the comments of one listing."""
-    table = forum_loads.FORUM_TABLES[given.table]
-    report = forum_loads.load_listings(lake, table, given.run_date, [given.type])
-    return report.get((given.run_date, given.type))
+    table, listing = forum_loads.FORUM_TABLES[given.table], (given.run_date, given.type)
+    if given.csv:
+        return forum_loads.load_listing_file(lake, table, listing, given.csv)
+    return forum_loads.load_listings(lake, table, given.run_date, [given.type]).get(listing)
 
 
 @_command("upsert-forum", RUN_DATE)
@@ -183,11 +183,14 @@ def _quarantine(lake: Lake, given: Namespace) -> dict:
     }
 
 
-@_command("rebuild-analytics", AS_OF)
+@_command("rebuild-analytics", AS_OF, _option("--database", help="publish them there as views"))
 def _rebuild_analytics(lake: Lake, given: Namespace) -> DataFrame:
     """Rebuild the eight analytics tables, unless one of their sources is empty."""
     require_filled_tables(lake, sorted({name for t in ANALYTICS_TABLES for name in t.sources}))
-    return rebuild_analytics(lake, given.as_of)
+    sizes = rebuild_analytics(lake, given.as_of)
+    if given.database:
+        publish_analytics(lake, given.database)
+    return sizes
 
 
 @_command("refresh-weekly", AS_OF, DOWNLOADS)

@@ -1,4 +1,4 @@
-"""Ad-hoc Spark SQL over a lake."""
+"""SQL access to a lake, for ad-hoc questions and for BI tools."""
 
 from __future__ import annotations
 
@@ -28,6 +28,16 @@ def register_views(lake: Lake, as_of: date) -> list[str]:
     return list(views)
 
 
+def publish_analytics(lake: Lake, database: str) -> None:
+    """Point a lasting catalog view at each built analytics table, for tools that speak only SQL."""
+    for model in ANALYTICS_TABLES:
+        (location,) = lake.table(model.spec).locations
+        lake.spark.sql(
+            f"create or replace view identifier(:name) as select * from parquet.`{location}`",
+            args={"name": f"{database}.{model.name}"},
+        )
+
+
 def query_lake(
     lake: Lake, statement: str, as_of: date, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -97,7 +97,7 @@ def album_tracks(responses: DataFrame) -> DataFrame:
     tracks = F.posexplode("object.tracks.items").alias("slot", "object")
     return _with_id(
         _elements(responses, ALBUM_WITH_TRACKS)
-        .withColumn("album_id", F.nullif(F.get(requested_list(), "position"), F.lit("")))
+        .withColumn("album_id", F.get(requested_list(), "position"))
         .select("run_date", "response_id", "album_id", "position", tracks)
         .withColumn("position", F.struct("position", "slot"))
         .drop("slot")

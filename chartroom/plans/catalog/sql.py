@@ -20,7 +20,7 @@ listed AS (
 ),
 nested AS (
     SELECT run_date, endpoint, response_id, place,
-        nullif(string_split(requested_ids, ',')[place], '') AS album_id,
+        string_split(requested_ids, ',')[place] AS album_id,
         if(endpoint = 'album_tracks', json_extract(object, '$.tracks.items[*]'), [object]) AS inside
     FROM listed
 ),

@@ -74,12 +74,14 @@ def missing_weeks(country_chart: DataFrame, global_chart: DataFrame) -> DataFram
     ``gap`` tells a hole (``inside``) from a late start (``before_first``) or an early end
     (``after_last``). A chart's set of dates is no larger than the calendar.
     """
+    dates = F.collect_list("chart_date").alias("dates")
+    worldwide = global_chart.select("chart_date").distinct().agg(dates)
     charts = (
         country_chart.select(F.col("country_code").alias("chart"), "chart_date")
-        .unionByName(global_chart.select(F.lit("global").alias("chart"), "chart_date"))
         .distinct()
         .groupBy("chart")
-        .agg(F.collect_list("chart_date").alias("dates"))
+        .agg(dates)
+        .unionByName(worldwide.withColumn("chart", F.lit("global")))
         .withColumns({"first": F.array_min("dates"), "last": F.array_max("dates")})
     )
     start, end = chart_week_end(F.min("first")), F.max("last")

@@ -109,6 +109,7 @@ CHART_MISSING_WEEKS = """
 WITH present AS (
     SELECT country_code AS chart, chart_date AS day FROM country_weekly_chart
     UNION SELECT 'global', chart_date FROM global_weekly_chart
+    UNION SELECT 'global', NULL
 ),
 days AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS chart_date

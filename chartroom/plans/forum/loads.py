@@ -24,10 +24,17 @@ from chartroom.functions.text import clean_text
 from chartroom.operators.frames import report_frame
 from chartroom.operators.joins import salted_join
 from chartroom.operators.merge import merge_repeated_keys
-from chartroom.plans.forum.records import LISTING_TYPES, has_known_type, is_removed, listing_order
+from chartroom.plans.forum.records import (
+    LISTING_TYPES,
+    has_known_type,
+    is_removed,
+    listing_order,
+    require_known_types,
+)
 from chartroom.runtime import concurrently, spread
 from chartroom.sources.formats import HEADED_CSV
 from chartroom.sources.lake import Lake
+from chartroom.sources.listing_files import read_listing_files
 from chartroom.sources.table import TableSpec
 from chartroom.sources.tables import BY_RUN_DATE
 
@@ -61,8 +68,7 @@ class Fetched:
 
     def of_types(self, types: Sequence[str]) -> Fetched:
         """Only the listings of some types, which must be known ones."""
-        if unknown := sorted(set(types) - set(LISTING_TYPES)):
-            raise ValueError(f"unknown listing types {unknown}; choose from {LISTING_TYPES}")
+        require_known_types(types)
         return Fetched(self.posts.where(F.col("type").isin(list(types))), self.comments)
 
     def of_listings(self, listings: Sequence[Listing]) -> Fetched:
@@ -179,6 +185,22 @@ def load_listings(
     return {listing: stored.receipts[_receipt_name(listing)] for listing in found}
 
 
+def load_listing_file(lake: Lake, table: ForumTable, listing: Listing, path: str) -> None:
+    """Merge one listing from CSV that is clean already, unless the table has that listing."""
+    run_date, listing_type = listing
+    require_known_types([listing_type])
+    stored = lake.table(table.stored)
+    if _receipt_name(listing) in stored.receipts:
+        return
+    in_file = StructType([field for field in table.schema if field.name != "run_date"])
+    rows = (
+        read_listing_files(lake.spark, path, in_file)
+        .where(F.col("type") == listing_type)
+        .withColumn("run_date", F.lit(run_date))
+    )
+    merge_repeated_keys(stored, rows, table.key, listing_order(), {_receipt_name(listing): {}})
+
+
 def run_forum(lake: Lake, run_date: date | None = None) -> DataFrame:
     """Load posts and comments of one run, or of all; one report row per listing.
 

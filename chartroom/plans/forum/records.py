@@ -6,6 +6,8 @@ post and the same comment arrive many times.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ def has_known_type() -> Column:
     return F.col("type").isin(*LISTING_TYPES)
 
 
+def require_known_types(types: Iterable[str]) -> None:
+    """Refuse a listing type that the forum does not have."""
+    if unknown := sorted(set(types) - set(LISTING_TYPES)):
+        raise ValueError(f"unknown listing types {unknown}; choose from {LISTING_TYPES}")
+
+
 def is_removed() -> Column:
     """Whether a comment was taken down; a null body was not."""
     return F.isnotnull("body") & F.col("body").isin(*REMOVED_BODIES)

@@ -90,6 +90,11 @@ class Table:
         """The notes that all writes so far have left, by name."""
         return self._commit.receipts
 
+    @property
+    def locations(self) -> list[str]:
+        """The folders that hold the rows written to the table, without the inherited ones."""
+        return [(self.folder / name).path for name in self._commit.folders]
+
     def read(
         self, partitions: Iterable[Partition] | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -142,7 +147,7 @@ class Table:
         The output of a write that is still running is among them, so remove only old ones.
         """
         written = self._data_folders(self.folder.children("load=*"))
-        return [(self.folder / name).path for name in sorted({*written} - {*self._commit.folders})]
+        return sorted({(self.folder / name).path for name in written} - set(self.locations))
 
     def _write(self, rows: DataFrame, remaining: _Commit, receipts: Receipts | None) -> Table:
         if self.spec.schema:

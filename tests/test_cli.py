@@ -55,6 +55,14 @@ def test_a_query_sees_what_a_load_has_written(spark, lake_of, tmp_path, capsys):
     assert tuples(spark.read.parquet(out), "track_id", "total_streams") == [("a", 5)]
 
 
+def test_published_views_follow_each_rebuild(spark, lake_dir):
+    rebuild = ["rebuild-analytics", "--database", "default", "--lake", lake_dir, "--as-of"]
+    assert main([*rebuild, "2023-06-30"]) == 0
+    assert not spark.newSession().table("default.global_weekly_chart_summary").isEmpty()
+    assert main([*rebuild, "2030-01-01"]) == 0
+    assert spark.newSession().table("default.global_weekly_chart_summary").isEmpty()
+
+
 def test_sql_binds_its_parameters(lake_of, capsys):
     lake = lake_of(artist_data=[{"id": "it's", "name": "Mina"}, {"id": "b", "name": "Sol"}])
     statement = "select name, :as_of from artist_summary where id = :id"

@@ -1,7 +1,7 @@
 """Forum loads and upserts, applied piece by piece. All posts and comments are made up."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,6 +12,7 @@ from chartroom.plans.forum.loads import (
     POSTS,
     UNKNOWN_LISTINGS,
     Fetched,
+    load_listing_file,
     load_listings,
     run_forum,
 )
@@ -65,6 +66,16 @@ def test_one_listing_is_staged_as_headed_csv_and_applied_once(lake_of):
     assert staged.read_text().startswith("title,score,id,")
 
 
+def test_header_lines_of_a_cleaned_file_never_become_rows(lake_of, tmp_path):
+    header, row = "post_type,post_id,body,created\n", "hot,p1,so good,2023-06-26 10:00:00\n"
+    (tmp_path / "glued.csv").write_text((header + row) * 2)
+    lake = lake_of()
+    for run_date in (MONDAY, TUESDAY, MONDAY):
+        load_listing_file(lake, COMMENTS, (run_date, "hot"), tmp_path / "glued.csv")
+    stored = tuples(lake.table(COMMENTS.stored).read())
+    assert stored == [("hot", "p1", "so good", datetime(2023, 6, 26, 10), TUESDAY)] * 2
+
+
 def test_an_unknown_listing_type_is_refused(lake_of):
     with pytest.raises(ValueError, match="rising"):
         load_listings(lake_of(), COMMENTS, MONDAY, ["rising"])
