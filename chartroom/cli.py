@@ -119,7 +119,7 @@ def _backfill_charts(lake: Lake, given: Namespace) -> DataFrame:
 @_command("refresh-catalog", RUN_DATE)
 def _refresh_catalog(lake: Lake, given: Namespace) -> DataFrame:
     """Run the unfinished artist, album, track and audio loads of a run."""
-    return catalog_loads.refresh_catalog(lake, [given.run_date])
+    return catalog_loads.refresh_catalog(lake, given.run_date)
 
 
 @_command("load-catalog", _option("kind", choices=catalog_loads.CATALOG_KINDS), RUN_DATE, OBJECTS)
@@ -206,9 +206,9 @@ def _sketch_reach(lake: Lake, given: Namespace) -> DataFrame:
 
 
 @_command("learn", _option("model", choices=LEARNERS), _day("--test-from"))
-def _learn(lake: Lake, given: Namespace) -> None:
+def _learn(lake: Lake, given: Namespace) -> DataFrame | None:
     """Fit a model, store it, and log its quality."""
-    LEARNERS[given.model](lake, given.test_from)
+    return LEARNERS[given.model](lake, given.test_from)
 
 
 @_command(

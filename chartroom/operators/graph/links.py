@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartroom.functions.aggregates import total
 from chartroom.operators.frames import union_all
 from chartroom.operators.joins import HotKeys, hot_keys, salted_join
-from chartroom.runtime import materialize
+from chartroom.runtime import materialize, shuffle_partitions
 
 TILE = 64
 
@@ -108,14 +108,18 @@ def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     successors = materialize(upward.groupBy("low").agg(F.collect_list("high").alias("above")))
-    corners = (
-        successors.withColumn("high", F.explode("above"))
+    # A dense spot is little data but much work, so its size must not decide the number of tasks.
+    closing = (
+        successors.repartition(shuffle_partitions(links), "low")
+        .withColumn("high", F.explode("above"))
         .transform(salted_join, successors.toDF("high", "above_high"), "high", hot=hubs)
-        .withColumn("apex", F.explode(F.array_intersect("above", "above_high")))
-        .selectExpr("explode(array(low, high, apex)) as node", "true as corner")
+        .select("low", "high", F.array_intersect("above", "above_high").alias("apexes"))
     )
+    corners = closing.selectExpr(
+        "size(apexes) as closed", "posexplode(concat(array(low, high), apexes)) as (position, node)"
+    ).selectExpr("node", "if(position < 2, closed, 1) as triangles")
     return (
         union_all([nodes, degrees, corners])
         .groupBy("node")
-        .agg(total("degree").alias("degree"), F.count("corner").alias("triangles"))
+        .agg(total("degree").alias("degree"), total("triangles").alias("triangles"))
     )

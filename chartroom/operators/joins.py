@@ -71,7 +71,7 @@ def salted_join(
         raise ValueError(f"a {how} join would return the copies of the other side")
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
-        hot = [] if is_small(other) else hot_keys(large, *keys)
+        hot = {} if is_small(other) else hot_keys(large, *keys)
     if not hot:
         return large.join(other, keys, how)
 

@@ -120,18 +120,22 @@ def load_famous_audio(lake: Lake, run_date: date) -> Figures:
     return load_objects(lake, kind, run_date, required=True)
 
 
-def refresh_catalog(lake: Lake, run_dates: Sequence[date]) -> DataFrame:
-    """Run the four catalog loads for each date, oldest first; one report row per load.
+def refresh_catalog(lake: Lake, run_date: date | None = None) -> DataFrame:
+    """Run the four catalog loads of one run, or of all from the oldest on; one row per load.
 
     Each table starts at its first unfinished run, so a restart repeats nothing that is done. The
-    four tables do not depend on each other and are loaded side by side.
+    four tables do not depend on each other and are loaded side by side. A date without any
+    response is refused, as it would empty three of them.
     """
-    run_dates = sorted(set(run_dates))
+    run_dates = [day for day in response_run_dates(lake) if run_date in (None, day)]
+    if run_date and not run_dates:
+        raise MissingInputError(f"there is no API response of {run_date}")
 
     def catch_up(kind: Kind) -> list[dict]:
-        finished = lake.table(kind.table_name).receipts
-        for run_date in dropwhile(lambda day: str(day) in finished, run_dates):
-            load_objects(lake, kind, run_date)
+        finished = sorted(map(date.fromisoformat, lake.table(kind.table_name).receipts))
+        # If an older run is made up for, the newest is loaded again after it.
+        for day in dropwhile(lambda day: day in finished, sorted({*run_dates, *finished[-1:]})):
+            load_objects(lake, kind, day)
         receipts = lake.table(kind.table_name).receipts
         return [
             {"run_date": day, "table_name": kind.table_name, **receipts[str(day)]}
@@ -187,5 +191,4 @@ def famous_track_audio_load(
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the four loads of every catalog run does."""
-    lake = Lake.sandbox(spark, data_dir)
-    return refresh_catalog(lake, response_run_dates(lake))
+    return refresh_catalog(Lake.sandbox(spark, data_dir))

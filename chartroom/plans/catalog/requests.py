@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.operators.ranking import number_rows
-from chartroom.plans.catalog.responses import OUTLINE, delivered_list, requested_list
+from chartroom.plans.catalog.responses import OUTLINE, answers, delivered_list
 from chartroom.runtime import spread
 from chartroom.sources.lake import read_tables
 
@@ -47,18 +47,15 @@ def request_batches(wanted: DataFrame) -> DataFrame:
 
 def unanswered_ids(api_responses: DataFrame) -> DataFrame:
     """The ids that a run requested without any attempt getting an element in return."""
-    answered = F.transform(delivered_list(OUTLINE), F.isnotnull)
-    attempts = F.arrays_zip(
-        requested_list().alias("requested_id"), F.coalesce(answered, F.array()).alias("answered")
-    )
+    attempts = answers(F.transform(delivered_list(OUTLINE), F.isnotnull))
     return (
         spread(api_responses.where(F.col("endpoint").isin(*IDS_PER_REQUEST)))
         .select("run_date", "endpoint", F.inline_outer(attempts))
         .where("requested_id != ''")
         .groupBy("run_date", "endpoint", "requested_id")
-        .agg(F.count("*").alias("attempts"), F.count_if("answered").alias("answers"))
-        .where("answers = 0")
-        .drop("answers")
+        .agg(F.count("*").alias("attempts"), F.count_if("answer").alias("successes"))
+        .where("successes = 0")
+        .drop("successes")
     )
 
 

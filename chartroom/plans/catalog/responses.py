@@ -58,14 +58,10 @@ def delivered_list(element: str | None = None) -> Column:
     return F.when(F.col("status_code") == STATUS_OK, F.coalesce(*by_endpoint))
 
 
-def requested_list() -> Column:
-    """The ids that a response was asked for; element i of its list answers id i."""
-    return F.split("requested_ids", ",")
-
-
-def _elements(responses: DataFrame, element: str | None = None) -> DataFrame:
-    listed = F.posexplode(delivered_list(element)).alias("position", "object")
-    return responses.select("run_date", "response_id", "requested_ids", listed)
+def answers(listed: Column) -> Column:
+    """Pair each ``requested_id`` with the ``answer`` at its position; either may be lacking."""
+    requested = F.coalesce(F.split("requested_ids", ","), F.array()).alias("requested_id")
+    return F.arrays_zip(requested, F.coalesce(listed, F.array()).alias("answer"))
 
 
 def _with_id(objects: DataFrame) -> DataFrame:
@@ -79,7 +75,8 @@ def listed_objects(responses: DataFrame) -> DataFrame:
 
     ``response_id`` and then ``position`` give the order of delivery.
     """
-    return _with_id(_elements(responses).drop("requested_ids"))
+    elements = F.posexplode(delivered_list()).alias("position", "object")
+    return _with_id(responses.select("run_date", "response_id", elements))
 
 
 def catalog_artists(responses: DataFrame) -> DataFrame:
@@ -94,13 +91,13 @@ def album_tracks(responses: DataFrame) -> DataFrame:
     ``album_id`` is the id requested at the album's position, even if the album states another,
     and null if nothing was requested there.
     """
-    tracks = F.posexplode("object.tracks.items").alias("slot", "object")
+    albums = F.posexplode(answers(delivered_list(ALBUM_WITH_TRACKS))).alias("position", "album")
+    tracks = F.posexplode("album.answer.tracks.items").alias("slot", "object")
     return _with_id(
-        _elements(responses, ALBUM_WITH_TRACKS)
-        .withColumn("album_id", F.get(requested_list(), "position"))
-        .select("run_date", "response_id", "album_id", "position", tracks)
+        responses.select("run_date", "response_id", albums)
+        .select("*", F.col("album.requested_id").alias("album_id"), tracks)
         .withColumn("position", F.struct("position", "slot"))
-        .drop("slot")
+        .drop("album", "slot")
     )
 
 

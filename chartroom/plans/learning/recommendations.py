@@ -10,7 +10,7 @@ country.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -46,34 +46,46 @@ ROUTE_PRIOR = 10
 INPUTS = ("log_pace", "log_countries", "log_age", "log_idle")
 
 
-def arrivals(history: DataFrame) -> DataFrame:
-    """When each track entered each of its countries."""
-    return history.groupBy("track_id", "country_code").agg(F.min("chart_date").alias("arrival"))
+def journeys(history: DataFrame) -> DataFrame:
+    """Per track: its ``countries`` in the order in which it entered them, and these ``dates``."""
+    return (
+        history.groupBy("track_id", "country_code")
+        .agg(F.min("chart_date").alias("arrival"))
+        .groupBy("track_id")
+        .agg(F.sort_array(F.collect_list(F.struct("arrival", "country_code"))).alias("stops"))
+        .selectExpr(
+            "track_id",
+            "stops.country_code as countries",
+            "stops.arrival as dates",
+            "stops[0].country_code as origin",
+        )
+    )
 
 
-def spread_so_far(arrived: DataFrame, end: date) -> DataFrame:
-    """Each track as it stood at ``end`` and at whole ``horizons`` before it.
+def spread_before(tracks: DataFrame, day: Column) -> DataFrame:
+    """Add the model's inputs as they stood on the eve of ``day``, for the tracks known by then.
 
-    Besides the inputs, a row has the track's ``countries`` and ``origin`` at that time and the
-    number of countries that it ``gained`` in the horizon that followed.
+    ``reached`` counts the countries until then, and ``gained`` those of the following horizon.
     """
-    days = F.date_diff(F.lit(end), "arrival") - F.col("horizons") * HORIZON_DAYS
-    known = days > 0
+
+    def add_pace(pace: Column, age: Column) -> Column:
+        return pace + F.exp(-age / PACE_DAYS)
+
+    coming = F.filter("ages", lambda age: age.between(1 - HORIZON_DAYS, 0))
     return (
-        arrived.repartition("track_id")
-        .withColumn("horizons", F.explode(F.lit(list(range(TRAINING_HORIZONS + 1)))))
-        .where(days > -HORIZON_DAYS)
-        .groupBy("track_id", "horizons")
-        .agg(
-            F.collect_list(F.when(known, F.col("country_code"))).alias("countries"),
-            F.min_by("country_code", F.struct("arrival", "country_code")).alias("origin"),
-            F.count_if(~known).alias("gained"),
-            F.log1p(F.sum(F.when(known, F.exp(-days / PACE_DAYS)))).alias("log_pace"),
-            F.log1p(F.count_if(known)).alias("log_countries"),
-            F.ln(F.max(days)).alias("log_age"),
-            F.ln(F.min(F.when(known, days))).alias("log_idle"),
+        tracks.where(F.get("dates", 0) < day)
+        .withColumn("ages", F.transform("dates", lambda arrival: F.date_diff(day, arrival)))
+        .withColumn("gained", F.size(coming))
+        .withColumn("ages", F.filter("ages", lambda age: age > 0))
+        .withColumns(
+            {
+                "reached": F.size("ages"),
+                "log_pace": F.log1p(F.aggregate("ages", F.lit(0.0), add_pace)),
+                "log_countries": F.log1p(F.size("ages")),
+                "log_age": F.ln(F.array_max("ages")),
+                "log_idle": F.ln(F.array_min("ages")),
+            }
         )
-        .where(F.size("countries") > 0)
     )
 
 
@@ -93,10 +105,17 @@ def _origin_affinities(tracks: DataFrame) -> pd.DataFrame:
     return pd.DataFrame(np.log(lift), countries, countries)
 
 
-def _learn_spread(past: DataFrame, countries: int) -> LinearModel:
-    """One row stands for all countries that lacked a track; its label is the share that took it."""
-    examples = past.withColumn("weight", countries - F.size("countries")).where("weight > 0")
-    return LinearModel.fit("binomial", examples.selectExpr("*", "gained / weight as label"), INPUTS)
+def _learn_spread(tracks: DataFrame, end: date, countries: int) -> LinearModel:
+    """One row stands for all chances that tracks with equal inputs had, labelled by those taken."""
+    days = [end - timedelta(HORIZON_DAYS * back) for back in range(1, TRAINING_HORIZONS + 1)]
+    examples = (
+        spread_before(tracks.withColumn("day", F.explode(F.lit(days))), F.col("day"))
+        .withColumn("weight", countries - F.col("reached"))
+        .where("weight > 0")
+        .groupBy(*INPUTS)
+        .agg(F.expr("sum(gained) / sum(weight) as label"), F.sum("weight").alias("weight"))
+    )
+    return LinearModel.fit("binomial", materialize(examples), INPUTS)
 
 
 def _best_candidates(tracks: DataFrame, affinities: pd.DataFrame, k: int) -> DataFrame:
@@ -132,13 +151,11 @@ def recommend_tracks(lake: Lake, test_from: date, k: int = RECOMMENDED_TRACKS) -
     """
     entries = placed_entries(lake.read("country_weekly_chart"))
     is_history = F.col("chart_date") < test_from
-    standings = materialize(spread_so_far(arrivals(entries.where(is_history)), test_from))
-    present = standings.where("horizons = 0")
+    tracks = materialize(journeys(entries.where(is_history)))
 
-    affinities = _origin_affinities(present)
-    model = _learn_spread(standings.where("horizons > 0"), len(affinities))
-    # Rounding keeps tracks with equal histories tied, in whatever order their sums were formed.
-    scored = present.withColumn("log_odds", F.round(model.value(), 9))
+    affinities = _origin_affinities(tracks)
+    model = _learn_spread(tracks, test_from, len(affinities))
+    scored = spread_before(tracks, F.lit(test_from)).withColumn("log_odds", model.value())
     best = _best_candidates(scored, affinities, k)
 
     later = entries.where(~is_history).selectExpr("country_code", "track_id", "true as seen")

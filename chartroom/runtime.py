@@ -19,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The usual size of a Parquet row group, the smallest part of a file that a task can read.
 ROW_GROUP_BYTES = 128 << 20
 
+# Less compressed input than this is not worth a task of its own.
+MIN_TASK_BYTES = 256 << 10
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -121,9 +124,10 @@ def spread(rows: DataFrame) -> DataFrame:
     Meant for the input of expensive per-row work. A table that has many files, or is large
     enough to be split anyway, is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(rows.inputFiles()) < cores and input_bytes(rows) < cores * ROW_GROUP_BYTES:
-        return rows.repartition(cores)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    if size < cores * ROW_GROUP_BYTES and len(rows.inputFiles()) < tasks:
+        return rows.repartition(tasks)
     return rows
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chartroom.errors import ChartroomError
 from chartroom.operators.merge import merge_by_key
 from chartroom.sources.lake import Lake
 from chartroom.sources.table import Partition, Receipts, Table, TableSpec
@@ -29,7 +30,10 @@ class Batch:
     def once(self, spec: TableSpec | str, write: Callable[[Table, Receipts], object]) -> Table:
         """Have ``write`` commit this batch to a table, unless its receipt shows that it has."""
         table = self.lake.table(spec)
-        if table.receipts.get(self.stream, -1) < self.number:
+        applied = table.receipts.get(self.stream, -1)
+        if applied > self.number:
+            raise ChartroomError(f"{self.stream} has lost its position; {table.folder} is ahead")
+        if applied < self.number:
             write(table, {self.stream: self.number})
         return table
 

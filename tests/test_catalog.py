@@ -102,9 +102,9 @@ def test_objects_can_come_as_one_file_each(lake_of, tmp_path):
 def test_a_stopped_refresh_runs_only_unfinished_loads(lake_of, stopped_at):
     lake = lake_of(**OddTables(seed=3).tables())
     with stopped_at("tables/track_data", commit=2):
-        refresh_catalog(lake, [FIRST, SECOND])
+        refresh_catalog(lake)
 
-    report = refresh_catalog(lake, [SECOND, FIRST])
+    report = refresh_catalog(lake)
 
     assert_same_rows(records(report), run_sql(sql.CATALOG_REFRESH, lake.root.path))
     for table, statement in {
@@ -117,6 +117,19 @@ def test_a_stopped_refresh_runs_only_unfinished_loads(lake_of, stopped_at):
         assert_same_rows(records(lake.read(table)), run_sql(statement, lake.root.path))
 
 
+def test_neither_a_late_run_nor_a_wrong_date_sets_the_catalog_back(lake_of):
+    def run(number, run_date, track):
+        body = {"audio_features": [{"id": track}]}
+        return response(number, "audio_features", body) | {"run_date": run_date}
+
+    lake = lake_of(api_responses=[run(1, FIRST, "old"), run(2, SECOND, "new")])
+    refresh_catalog(lake, SECOND)
+    refresh_catalog(lake, FIRST)
+    with pytest.raises(MissingInputError):
+        refresh_catalog(lake, date(2023, 7, 15))
+    assert tuples(lake.read("audio_data"), "id") == [("new",)]
+
+
 def test_famous_audio_needs_a_famous_track_and_an_object_and_is_appended_once(lake_of):
     responses = [response(1, "famous_audio", {"audio_features": [{"id": "a"}, {"id": "b"}]})]
     chart = [{"track_id": "a", "rank": 10}, {"track_id": "b", "rank": 11}]

@@ -2,12 +2,13 @@
 
 import pytest
 
+from chartroom.errors import ChartroomError
 from chartroom.functions.dates import epoch_seconds
 from chartroom.plans.catalog.sql import API_RESPONSE_REJECTS
 from chartroom.plans.charts.downloads import COUNTRY_WEEKLY
 from chartroom.plans.charts.sql import CHART_DOWNLOAD_REJECTS
 from chartroom.streaming import catalog, charts, comments, listings, sql
-from chartroom.streaming.runner import arriving
+from chartroom.streaming.runner import Batch, arriving
 from tests.odd_tables import FORUM_RUNS, OddTables
 from tests.support import assert_same_rows, records, run_sql, tuples, write_file
 
@@ -94,6 +95,23 @@ def test_a_late_comment_unites_two_bursts_across_the_turn_of_a_month(lake_of, tm
     assert bursts_after(1, 0, 1_800) == [(-1_800, 3), (3_601, 1)]
 
 
+def test_a_stream_that_is_behind_its_table_fails_instead_of_skipping_rows(lake_of):
+    lake = lake_of()
+    posts = lake.read("forum_posts")
+    Batch(lake, "posts", 5, posts).append(listings.UNKNOWN_LISTINGS, posts)
+    with pytest.raises(ChartroomError, match="lost its position"):
+        Batch(lake, "posts", 0, posts).append(listings.UNKNOWN_LISTINGS, posts)
+
+
+def test_a_folder_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    posts = OddTables(seed=8).tables()["forum_posts"]
+    for part in range(6):
+        write_file(tmp_path / f"forum_posts.parquet/{part}.parquet", "forum_posts", posts[part::6])
+    replayed = listings.POSTS_MERGE.replay(spark, str(tmp_path))
+    assert replayed.table(listings.MERGED_POSTS).version == 3
+    assert not (replayed.root / "inbox").exists()
+
+
 def test_a_replay_comes_in_several_batches(spark, lake_of):
     replayed = charts.COUNTRY_TOTALS.replay(spark, lake_of(**OddTables(seed=8).tables()).root.path)
     assert replayed.table(charts.ARTIST_TOTALS).version == 3
