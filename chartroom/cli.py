@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from chartroom import defaults
@@ -267,20 +268,23 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _deliver(result: Any, out: str | None) -> None:
+    if isinstance(result, DataFrame) and out:
+        result.write.parquet(out)
+    elif isinstance(result, DataFrame):
+        result.show(SHOWN_ROWS, truncate=40)
+    elif result is not None:
+        print(json.dumps(result, default=str))
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if the job refused to run, as for input that is missing."""
+    """Run one command. Returns 1 if it is refused, as for missing input or a wrong path."""
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = given.run(Lake(build_session(), given.lake), given)
-    except ChartroomError as refusal:
+        _deliver(given.run(Lake(build_session(), given.lake), given), given.out)
+    except (ChartroomError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1
-    if isinstance(result, DataFrame) and given.out:
-        result.write.parquet(given.out)
-    elif isinstance(result, DataFrame):
-        result.show(SHOWN_ROWS, truncate=40)
-    elif result is not None:
-        print(json.dumps(result, default=str))
     return 0

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartroom import schemas
+from chartroom.errors import MissingInputError
 from chartroom.functions.aggregates import total
 from chartroom.functions.dates import utc_time
 from chartroom.functions.text import clean_text
@@ -61,14 +62,17 @@ class Fetched:
 
     @classmethod
     def of(cls, lake: Lake, run_date: date | None = None) -> Fetched:
-        """The lake's rows of one run, or of all."""
-        in_run = F.col("run_date") == run_date if run_date else F.lit(True)
-        comments = lake.table("forum_comments").read()
-        return cls(lake.read("forum_posts").where(in_run), comments.where(in_run))
+        """The lake's rows of all runs, or of one, which must have fetched a post."""
+        posts, comments = lake.read("forum_posts"), lake.table("forum_comments").read()
+        if not run_date:
+            return cls(posts, comments)
+        in_run = F.col("run_date") == run_date
+        if posts.where(in_run).isEmpty():
+            raise MissingInputError(f"no forum post was fetched on {run_date}")
+        return cls(posts.where(in_run), comments.where(in_run))
 
     def of_types(self, types: Sequence[str]) -> Fetched:
-        """Only the listings of some types, which must be known ones."""
-        require_known_types(types)
+        """Only the listings of some types."""
         return Fetched(self.posts.where(F.col("type").isin(list(types))), self.comments)
 
     def of_listings(self, listings: Sequence[Listing]) -> Fetched:
@@ -171,6 +175,7 @@ def load_listings(
     Listings apply in order of run date and then hot, new, top. The table keeps a receipt for
     each, and none that has one is applied again.
     """
+    require_known_types(types)
     fetched = Fetched.of(lake, run_date).of_types(types)
     lines = [row.asDict() for row in table.figures(fetched).collect()]
     lines.sort(key=lambda line: (line["run_date"], LISTING_TYPES.index(line["type"])))

@@ -89,7 +89,8 @@ def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Callabl
     rows = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
 
     def figures() -> Measures:
-        seen = observation.get
+        # Observation.get fails on the empty row that a skipped measurement leaves.
+        seen = observation.get if observation._jo.getRow().size() else {}
         return {name: seen.get(name) or 0 for name in measures}
 
     return rows, figures

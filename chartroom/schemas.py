@@ -19,6 +19,11 @@ def struct(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def all_text(names: list[str]) -> T.StructType:
+    """A schema of string columns."""
+    return struct(**dict.fromkeys(names, STRING))
+
+
 CREDITS = T.ArrayType(struct(id=STRING, name=STRING))
 IMAGES = T.ArrayType(struct(height=INT, url=STRING, width=INT))
 LINKS = struct(external_url=STRING, href=STRING, type=STRING, uri=STRING)

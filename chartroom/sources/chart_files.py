@@ -26,16 +26,15 @@ def read_chart_files(spark: SparkSession, download_dir: str, pattern: str = "*.c
     the time at which the file was last written.
     """
     folder = Folder(spark, download_dir)
-    glob = f"{folder.literal}/{pattern}"
-    layouts = _files_by_header(spark, glob) if folder.last_child(pattern) else {}
+    layouts = _files_by_header(folder, pattern) if folder.last_child(pattern) else {}
     if not layouts:
         raise MissingInputError(f"{download_dir} has no chart file {pattern}")
-    return union_all(_read_layout(spark, glob, *layout) for layout in layouts.items())
+    return union_all(_read_layout(folder, pattern, *layout) for layout in layouts.items())
 
 
-def _files_by_header(spark: SparkSession, glob: str) -> dict[str, list[str]]:
+def _files_by_header(folder: Folder, pattern: str) -> dict[str, list[str]]:
     headers = (
-        spark.read.text(glob)
+        folder.spark.read.text(folder.literal, pathGlobFilter=pattern)
         .where("_metadata.file_block_start = 0")
         .select("_metadata.file_name", "value", F.monotonically_increasing_id().alias("line"))
         .groupBy("file_name")
@@ -44,22 +43,21 @@ def _files_by_header(spark: SparkSession, glob: str) -> dict[str, list[str]]:
     return dict(headers.groupBy("header").agg(F.collect_list("file_name")).collect())
 
 
-def _read_layout(spark: SparkSession, glob: str, header: str, files: list[str]) -> DataFrame:
+def _read_layout(folder: Folder, pattern: str, header: str, files: list[str]) -> DataFrame:
     names = [name.strip() for name in next(csv.reader([header]))]
     if not REQUIRED_COLUMNS <= set(names):
         raise MissingInputError(f"{min(files)} does not start with a chart header")
-    by_position = schemas.struct(**{f"field_{i}": schemas.STRING for i in range(len(names))})
-    fields = [
-        F.col(f"field_{names.index(name)}").alias(name)
-        for name in schemas.CHART_FILE.names
-        if name in names
+    # Spark assigns a declared schema by position, so the schema has to follow the header.
+    columns = [
+        name if name in schemas.CHART_FILE.names and names.index(name) == place else f"_{place}"
+        for place, name in enumerate(names)
     ]
     written_at = utc_time(F.unix_seconds("_metadata.file_modification_time"))
     return (
-        spark.read.schema(by_position)
+        folder.spark.read.schema(schemas.all_text(columns))
         .options(**CSV_READING)
-        .csv(glob)
+        .csv(folder.literal, pathGlobFilter=pattern)
         .where(F.col("_metadata.file_name").isin(files))
-        .select("_metadata.file_name", written_at.alias("downloaded_at"), *fields)
+        .select("_metadata.file_name", written_at.alias("downloaded_at"), *columns)
         .to(schemas.CHART_DOWNLOADS)
     )

@@ -23,9 +23,8 @@ def read_listing_files(spark: SparkSession, path: str, schema: StructType) -> Da
     location = Folder(spark, path)
     if not location.exists():
         raise MissingInputError(f"{location} does not exist")
-    as_text = schemas.struct(**dict.fromkeys(schema.names, schemas.STRING))
     return (
-        spark.read.schema(as_text)
+        spark.read.schema(schemas.all_text(schema.names))
         .options(**CSV_READING | {"header": "false"})
         .csv(location.literal)
         .where(~F.col(schema.names[0]).isin(*HEADER_MARKS))

@@ -82,6 +82,8 @@ def test_a_stream_catches_up_and_ends(spark, lake_dir, tmp_path):
     [
         ("rebuild-analytics --as-of 2023-07-09", "empty tables: artist_data"),
         ("load-catalog tracks --run-date 2023-07-08", "no object"),
+        ("run-forum --run-date 2023-07-08", "no forum post"),
+        ("stream posts_merge no-such-inbox", "PATH_NOT_FOUND"),
         ("query collab_edges --date 2023-07-08", "takes no date"),
         ("stream listing_comments only-one", "one inbox for each"),
     ],

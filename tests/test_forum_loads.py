@@ -117,7 +117,7 @@ def test_an_emptied_thread_stays_empty_when_an_older_run_arrives_late(lake_of):
     ]
     lake = lake_of(forum_comments=comments)
     for run_date in (TUESDAY, MONDAY):
-        upsert_comments(lake, Fetched.of(lake, run_date).comments)
+        upsert_comments(lake, lake.read("forum_comments").where(f"run_date = '{run_date}'"))
     assert tuples(current_comments(lake), "body") == [("still here",)]
 
 

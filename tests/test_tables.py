@@ -6,10 +6,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartroom import Lake, schemas
 from chartroom.errors import ChartroomError, ConcurrentWriteError, MissingInputError
-from chartroom.runtime import concurrently, materialize, shared_folder
+from chartroom.runtime import concurrently, materialize, measured, shared_folder
 from chartroom.sources.formats import HEADED_CSV
 from chartroom.sources.table import TableSpec
 from tests.support import frame, tuples
@@ -126,6 +127,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("size", [0, 4])
+def test_measures_are_known_even_if_spark_drops_an_empty_stage(spark, size):
+    rows, figures = measured(spark.range(9).where(f"id < {size}"), size=F.count("*"))
+    materialize(rows.hint("rebalance"))
+    assert figures() == {"size": size}
+
+
 def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):
