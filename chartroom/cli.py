@@ -29,10 +29,10 @@ from chartroom.plans.charts.tracks import reach, store_reach_sketches
 from chartroom.plans.forum import loads as forum_loads
 from chartroom.plans.forum.records import LISTING_TYPES
 from chartroom.plans.forum.upserts import upsert_comments, upsert_posts
-from chartroom.plans.learning.chart_entry import learn_chart_entry
-from chartroom.plans.learning.forecast import learn_forecast
+from chartroom.plans.learning.chart_entry import learn_chart_entry, score_tracks
+from chartroom.plans.learning.forecast import forecast_week, learn_forecast
 from chartroom.plans.learning.recommendations import recommend_tracks
-from chartroom.plans.learning.sound import learn_styles
+from chartroom.plans.learning.sound import assign_styles, learn_styles
 from chartroom.plans.learning.topics import learn_topics
 from chartroom.queries import all_queries
 from chartroom.runtime import build_session
@@ -212,6 +212,24 @@ def _learn(lake: Lake, given: Namespace) -> DataFrame | None:
     return LEARNERS[given.model](lake, given.test_from)
 
 
+@_command("assign-styles")
+def _assign_styles(lake: Lake, given: Namespace) -> DataFrame:
+    """Give every track the nearest of the stored sound styles."""
+    return assign_styles(lake, lake.read("audio_data"))
+
+
+@_command("score-tracks")
+def _score_tracks(lake: Lake, given: Namespace) -> DataFrame:
+    """Give every track the stored model's probability of reaching a chart."""
+    return score_tracks(lake, lake.read("track_data"))
+
+
+@_command("forecast", _day("--chart-date", required=True))
+def _forecast(lake: Lake, given: Namespace) -> DataFrame:
+    """Forecast the streams of a coming chart with the stored model."""
+    return forecast_week(lake, given.chart_date)
+
+
 @_command(
     "stream",
     _option("job", choices=STREAM_JOBS),

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.operators.joins import salted_join
+from chartroom.operators.joins import broadcast_if_small, salted_join
 from chartroom.sources.table import Partition, Receipts, Table
 
 
@@ -74,8 +74,8 @@ def merge_by_key(
     """
     touched: list[Partition] = []
     if table.exists:
-        held = table.read().select(*keys.columns, *table.spec.partition_by).distinct()
-        touched = table.partitions_of(held.join(keys.distinct(), keys.columns))
+        wanted = broadcast_if_small(keys.distinct())
+        touched = table.partitions_of(table.read().join(wanted, keys.columns, "left_semi"))
     return table.replace(touched, merge(table.read(touched)), receipts)
 
 

@@ -61,7 +61,9 @@ def _best_centres(tracks: DataFrame, size: int, styles: int) -> list[list[float]
     )
 
     def attempt(seed: int, seeding_steps: int = 2) -> tuple[int, float, list[list[float]]]:
-        model = KMeans(k=styles, seed=seed, initSteps=seeding_steps, tol=1e-3).fit(points)
+        # The block solver fails where there are fewer different points than centres.
+        estimator = KMeans(k=styles, seed=seed, initSteps=seeding_steps, tol=1e-3, solver="row")
+        model = estimator.fit(points)
         sized = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
         centres = sorted(centre.tolist() for centre, members in sized if members)
         return styles - len(centres), model.summary.trainingCost, centres

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartroom import schemas
 from chartroom.functions.dates import epoch_seconds, utc_time
+from chartroom.operators.joins import broadcast_if_small
 from chartroom.operators.sessions import event_spans, join_spans
 from chartroom.plans.forum.records import body_digest, is_removed
 from chartroom.sources.table import Partition, Receipts, Table, TableSpec
@@ -40,7 +41,7 @@ HOURLY_COUNTS = TableSpec("tables", "comment_hourly_counts", HOURLY_COUNT, BY_MO
 BURSTS = TableSpec("tables", "comment_bursts", BURST, BY_MONTH)
 
 
-def _month(seconds: str) -> Column:
+def _month(seconds: Column | str) -> Column:
     return F.trunc(utc_time(seconds).cast("date"), "month")
 
 
@@ -59,7 +60,9 @@ def first_sightings(batch: Batch) -> tuple[DataFrame, list[Partition]]:
     spec = TableSpec("state", batch.stream, SEEN_COMMENT, BY_MONTH)
     seen = batch.lake.table(spec)
     months = seen.partitions_of(comments)
-    unseen = comments.join(seen.read(months), comments.columns, "left_anti")
+    threads = broadcast_if_small(batch.rows.select("post_id").distinct())
+    known = seen.read(months).join(threads, "post_id", "left_semi")
+    unseen = comments.join(known, comments.columns, "left_anti")
     seen = batch.append(spec, unseen.withColumn("batch", F.lit(batch.number)))
     return seen.read(months).where(F.col("batch") == batch.number), months
 
@@ -84,25 +87,43 @@ def count_by_hour(batch: Batch) -> None:
 
 def detect_bursts(batch: Batch) -> None:
     """Join the batch's new comments to the stored bursts; a late one may unite two of them."""
-    comments, _ = first_sightings(batch)
+    comments, months = first_sightings(batch)
     added = event_spans(comments, "post_id", "created", BURST_GAP_SECONDS)
 
-    def merge(stored: DataFrame) -> DataFrame:
-        spans = stored.select(
-            "post_id",
-            epoch_seconds("first_time").alias("first"),
-            epoch_seconds("last_time").alias("last"),
-            F.col("comments").alias("events"),
-        )
-        return join_spans(spans.unionByName(added), "post_id", BURST_GAP_SECONDS).select(
-            "post_id",
-            utc_time("first").alias("first_time"),
-            utc_time("last").alias("last_time"),
-            F.col("events").alias("comments"),
-            _month("first").alias("month"),
-        )
+    # A burst lies under the month in which it began, but can reach into others.
+    reach = F.sequence(
+        _month(epoch_seconds("first_time") - BURST_GAP_SECONDS),
+        _month(epoch_seconds("last_time") + BURST_GAP_SECONDS),
+        F.expr("interval 1 month"),
+    )
+    is_near = F.exists(reach, lambda month: month.isin([start for (start,) in months]))
+
+    def merge(bursts: Table, receipt: Receipts) -> None:
+        touched = bursts.partitions_of(bursts.read().where(is_near))
+        spans = _as_spans(bursts.read(touched)).unionByName(added)
+        joined = join_spans(spans, "post_id", BURST_GAP_SECONDS)
+        bursts.replace(touched, _as_bursts(joined), receipt)
+
+    batch.once(BURSTS, merge)
 
-    batch.merge(BURSTS, comments.select("post_id"), merge)
+
+def _as_spans(bursts: DataFrame) -> DataFrame:
+    return bursts.select(
+        "post_id",
+        epoch_seconds("first_time").alias("first"),
+        epoch_seconds("last_time").alias("last"),
+        F.col("comments").alias("events"),
+    )
+
+
+def _as_bursts(spans: DataFrame) -> DataFrame:
+    return spans.select(
+        "post_id",
+        utc_time("first").alias("first_time"),
+        utc_time("last").alias("last_time"),
+        F.col("events").alias("comments"),
+        _month("first").alias("month"),
+    )
 
 
 HOURLY_COUNTING = StreamJob("hourly_counts", ("forum_comments",), count_by_hour)

@@ -9,7 +9,7 @@ from chartroom import schemas
 from chartroom.functions.dates import utc_time
 from chartroom.operators.frames import union_all
 from chartroom.operators.joins import salted_join
-from chartroom.operators.merge import survivors
+from chartroom.operators.merge import merge_by_key, survivors
 from chartroom.plans.forum.records import has_known_type, is_removed, listing_order
 from chartroom.runtime import concurrently
 from chartroom.sources.table import Receipts, Table, TableSpec
@@ -43,12 +43,15 @@ def merge_posts(batch: Batch) -> None:
         .select(*MERGED_POST.names)
     )
 
-    def merge(stored: DataFrame) -> DataFrame:
+    def surviving(stored: DataFrame) -> DataFrame:
         return survivors(stored.unionByName(posts), "id", listing_order())
 
+    def merge(table: Table, receipt: Receipts) -> None:
+        merge_by_key(table, posts.select("id"), surviving, receipt)
+
     concurrently(
         batch.lake.spark,
-        lambda: batch.merge(MERGED_POSTS, posts.select("id"), merge),
+        lambda: batch.once(MERGED_POSTS, merge),
         lambda: batch.append(UNKNOWN_LISTINGS, batch.rows.where(~has_known_type())),
     )
 

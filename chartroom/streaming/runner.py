@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chartroom.errors import ChartroomError
-from chartroom.operators.merge import merge_by_key
 from chartroom.sources.lake import Lake
 from chartroom.sources.table import Partition, Receipts, Table, TableSpec
 from chartroom.sources.tables import NAMED
@@ -45,12 +44,6 @@ class Batch:
         """Replace partitions of a table, once."""
         return self.once(spec, lambda table, receipt: table.replace(partitions, rows, receipt))
 
-    def merge(
-        self, spec: TableSpec, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> Table:
-        """Rewrite the partitions of a table that hold one of ``keys``, once."""
-        return self.once(spec, lambda table, receipt: merge_by_key(table, keys, merge, receipt))
-
 
 @dataclass(frozen=True)
 class StreamJob:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import namedtuple
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from io import StringIO
@@ -54,9 +55,10 @@ def records(rows: DataFrame) -> list[Record]:
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """Some or all columns as plain tuples, sorted with nulls first."""
-    selected = records(rows.select(*columns) if columns else rows)
-    return sorted((tuple(row.values()) for row in selected), key=_sort_key)
+    """Some or all columns as named tuples, sorted with nulls first."""
+    selected = rows.select(*columns) if columns else rows
+    line = namedtuple("Line", selected.columns, rename=True)
+    return sorted((line(*row.values()) for row in records(selected)), key=_sort_key)
 
 
 def plan_of(rows: DataFrame) -> str:

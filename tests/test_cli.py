@@ -6,8 +6,9 @@ import pytest
 
 from chartroom import Lake
 from chartroom.cli import main
+from chartroom.plans.analytics.health import STORED_NAMES
 from tests.odd_tables import OddTables
-from tests.support import tuples, write_file, write_tables
+from tests.support import sample_dir, tuples, write_file, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,24 @@ def test_a_query_sees_what_a_load_has_written(spark, lake_of, tmp_path, capsys):
     assert tuples(spark.read.parquet(out), "track_id", "total_streams") == [("a", 5)]
 
 
+@pytest.mark.parametrize(
+    ("model", "command"),
+    [
+        ("styles", "assign-styles"),
+        ("chart-entry", "score-tracks"),
+        ("forecast", "forecast --chart-date 2023-07-06"),
+    ],
+)
+def test_a_model_can_be_applied_once_it_is_learned(spark, tmp_path, model, command):
+    for name in STORED_NAMES:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir('sf0.001')}/{name}.parquet")
+    apply = [*command.split(), "--lake", str(tmp_path), "--out", str(tmp_path / "out")]
+    assert main(apply) == 1
+    assert main(["learn", model, "--lake", str(tmp_path)]) == 0
+    assert main(apply) == 0
+    assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
 def test_published_views_follow_each_rebuild(spark, lake_dir):
     rebuild = ["rebuild-analytics", "--database", "default", "--lake", lake_dir, "--as-of"]
     assert main([*rebuild, "2023-06-30"]) == 0

@@ -65,9 +65,10 @@ def test_styles_recover_planted_clusters_in_any_row_order(lake_of):
     assert np.allclose(distances, to_centres.min(axis=1))
 
 
+@pytest.mark.parametrize("common", [0.0, 0.5])
 @pytest.mark.parametrize("different", [1, 3, 6])
-def test_every_different_sound_gets_a_style_while_there_are_enough(spark, lake_of, different):
-    points = [[0.0] * 8] * 200 + [[number / 9] * 8 for number in range(different)]
+def test_every_different_sound_gets_its_own_style(spark, lake_of, different, common):
+    points = [[common] * 8] * 200 + [[common + number / 9] * 8 for number in range(different)]
     lake = lake_of(audio_data=audio_rows(points))
     found = set(tuples(sound.audio_style_clusters(spark, lake.root.path), "cluster", "distance"))
     assert found == {(cluster, 0.0) for cluster in range(different)}
@@ -100,14 +101,15 @@ def test_chart_entry_is_predicted_for_held_out_tracks_without_seeing_them(lake_o
     area = np.mean([(hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses])
     assert area >= 0.85
     assert quality(lake, chart_entry.ENTRY_MODEL)["area_under_roc"] == pytest.approx(area)
-    probabilities = pytest.approx([row[3] for row in scored], abs=1e-6)
+    probabilities = pytest.approx([row.probability for row in scored], abs=1e-6)
     rescored = chart_entry.score_tracks(lake, lake.read("track_data"))
     assert [probability for _, probability in tuples(rescored)] == probabilities
 
-    held_out = {row[0] for row in scored if row[2]}
+    held_out = {row.track_id for row in scored if row.held_out}
     unlabelled = [row for row in chart if row["track_id"] not in held_out]
     blind = lake_of(**tables, country_weekly_chart=unlabelled)
-    assert [row[3] for row in tuples(chart_entry.learn_chart_entry(blind))] == probabilities
+    relearned = tuples(chart_entry.learn_chart_entry(blind))
+    assert [row.probability for row in relearned] == probabilities
 
 
 @pytest.mark.parametrize("chart_rows", [0, 12, 900])
@@ -132,10 +134,10 @@ def test_the_forecast_beats_last_week_without_looking_ahead(lake_of):
 
     past = lake_of(country_weekly_chart=[r for r in chart if (r["chart_date"] or week) < week])
     forecast.learn_forecast(past, week)
-    blind = {row[:2]: row[2] for row in tuples(forecast.forecast_week(past, week))}
-    first_week = [row for row in forecasts if row[2] == week]
+    blind = {row[:2]: row.predicted_streams for row in tuples(forecast.forecast_week(past, week))}
+    first_week = {row[:2]: row.predicted_streams for row in forecasts if row.chart_date == week}
     assert first_week
-    assert [row[5] for row in first_week] == pytest.approx([blind[row[:2]] for row in first_week])
+    assert first_week == pytest.approx({entry: blind[entry] for entry in first_week})
 
 
 def test_odd_entries_are_forecast_where_they_follow_a_week_with_streams(odd_lake):
@@ -151,7 +153,7 @@ def test_odd_entries_are_forecast_where_they_follow_a_week_with_streams(odd_lake
     ]
     forecasts = tuples(forecast.learn_forecast(odd_lake, FORECAST_TEST_FROM))
     assert [row[:5] for row in forecasts] == sorted(expected)
-    assert forecasts and all(0 < row[5] < math.inf for row in forecasts)
+    assert forecasts and all(0 < row.predicted_streams < math.inf for row in forecasts)
 
 
 def candidates_and_later(chart):
@@ -172,7 +174,7 @@ def test_recommendations_come_true_without_looking_ahead(lake_of):
 
     assert len(found) == 20 * len({country for country, _ in candidates})
     assert all(came == ((country, track) in later) for country, _, track, _, came in found)
-    share = np.mean([row[4] for row in found])
+    share = np.mean([row.charted_later for row in found])
     assert share >= 8 * len(candidates & later) / len(candidates)
     reported = quality(lake, recommendations.SPREAD_MODEL)
     assert reported["share_charted_later"] == pytest.approx(share)
@@ -180,14 +182,15 @@ def test_recommendations_come_true_without_looking_ahead(lake_of):
     past = lake_of(country_weekly_chart=[r for r in chart[::-1] if (r["chart_date"] or cut) < cut])
     blind = tuples(recommendations.recommend_tracks(past, cut))
     assert [row[:3] for row in blind] == [row[:3] for row in found]
-    assert [row[3] for row in blind] == pytest.approx([row[3] for row in found])
+    assert [row.score for row in blind] == pytest.approx([row.score for row in found])
 
 
 def test_recommendations_are_the_best_of_all_candidates(odd_lake):
     candidates, _ = candidates_and_later(records(odd_lake.read("country_weekly_chart")))
     everything = tuples(recommendations.recommend_tracks(odd_lake, RECOMMENDATION_TEST_FROM, k=999))
-    assert sorted((row[0], row[2]) for row in everything) == sorted(candidates)
-    assert everything == sorted(everything, key=lambda row: (row[0], -row[3], row[2]))
+    assert sorted((row.country_code, row.track_id) for row in everything) == sorted(candidates)
+    by_score = sorted(everything, key=lambda row: (row.country_code, -row.score, row.track_id))
+    assert everything == by_score
     best = tuples(recommendations.recommend_tracks(odd_lake, RECOMMENDATION_TEST_FROM, k=2))
     assert [row[:3] for row in best] == [row[:3] for row in everything if row[1] <= 2]
 
