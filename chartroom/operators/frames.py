@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def keep_by_value(
+    rows: DataFrame, name: str, value: Column, wanted: Callable[[Column], Column]
+) -> DataFrame:
+    """Add a costly column and keep the rows where it is ``wanted``, computing it only once.
+
+    Spark would push a plain filter down to the scan, with its own copy of the expression.
+    """
+    return rows.withColumn(name, F.explode(F.filter(F.array(value), wanted)))
+
+
 def report_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartroom.operators.frames import union_all
 from chartroom.operators.graph.links import Crowds, arcs_of, hubs_of
 from chartroom.operators.joins import HotKeys, salted_join
-from chartroom.runtime import materialize, materialize_and_measure
+from chartroom.runtime import computed_once, materialize, materialize_and_measure
 
 STEPS_PER_WRITE = 5
 
@@ -34,6 +34,7 @@ def pagerank(
     """
     floor = 1 - damping
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
+    links = computed_once(links)
     hubs = hubs_of(links)
     routes = materialize(_routes(links, crowds, hubs))
     state = routes.where("own").selectExpr("source as node", "1d as value", "1d as previous")

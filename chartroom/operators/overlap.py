@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.runtime import computed_once
+
 
 def set_overlaps(members: DataFrame, label: str, element: Sequence[str]) -> DataFrame:
     """For every two labels ``a`` < ``b``: how many elements are in both sets, and in either.
@@ -40,6 +42,7 @@ def set_overlaps(members: DataFrame, label: str, element: Sequence[str]) -> Data
         .groupBy("a")
         .agg(F.map_from_entries(F.collect_list(F.struct("b", "shared"))).alias("shared_with"))
         .withColumn("size_a", F.element_at("shared_with", F.col("a")))
+        .transform(computed_once)
     )
     sizes = shared.agg(F.collect_list(F.expr("struct(a as b, size_a as size_b)")))
     return (

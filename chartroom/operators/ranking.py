@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartroom.operators.joins import broadcast_if_small
-from chartroom.runtime import is_small, materialize, shuffle_partitions
+from chartroom.runtime import computed_once, shuffle_partitions
 
 BUCKETS_PER_PARTITION = 8
 
@@ -35,7 +35,7 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame
     Only the histogram of the counts is sorted. Counts that add up to n take fewer than
     sqrt(2n) different values, however many rows the group has.
     """
-    rows = rows if is_small(rows) else materialize(rows)
+    rows = computed_once(rows)
     greater = (
         Window.partitionBy(*keys).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     )

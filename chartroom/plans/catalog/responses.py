@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartroom import schemas
 from chartroom.functions.payloads import is_valid_json, json_list
+from chartroom.operators.frames import keep_by_value
 
 # Where a body holds its list, and the endpoints whose bodies do so.
 LIST_PATHS = {
@@ -65,9 +66,7 @@ def answers(listed: Column) -> Column:
 
 
 def _with_id(objects: DataFrame) -> DataFrame:
-    """Add ``id`` and drop the objects that have none. A filter would parse each of them twice."""
-    ids = F.array_compact(F.array(F.get_json_object("object", "$.id")))
-    return objects.withColumn("id", F.explode(ids))
+    return keep_by_value(objects, "id", F.get_json_object("object", "$.id"), F.isnotnull)
 
 
 def listed_objects(responses: DataFrame) -> DataFrame:
@@ -124,8 +123,6 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
         .when(~is_valid_json(F.col("body")), "bad_json")
         .otherwise("no_list")
     )
-    return (
-        responses.withColumn("bad_count", F.array_size(F.filter(delivered_list(OUTLINE), unusable)))
-        .where(~F.col("bad_count").eqNullSafe(0))
-        .withColumn("reason", reason)
-    )
+    bad_count = F.array_size(F.filter(delivered_list(OUTLINE), unusable))
+    rejects = keep_by_value(responses, "bad_count", bad_count, lambda bad: ~bad.eqNullSafe(0))
+    return rejects.withColumn("reason", reason)

@@ -19,6 +19,7 @@ from chartroom.plans.charts.downloads import (
     rejected_rows,
     screen,
 )
+from chartroom.runtime import computed_once
 from chartroom.sources.lake import Lake, read_tables
 from chartroom.sources.table import TableSpec
 
@@ -83,6 +84,7 @@ def missing_weeks(country_chart: DataFrame, global_chart: DataFrame) -> DataFram
         .agg(dates)
         .unionByName(worldwide.withColumn("chart", F.lit("global")))
         .withColumns({"first": F.array_min("dates"), "last": F.array_max("dates")})
+        .transform(computed_once)
     )
     start, end = chart_week_end(F.min("first")), F.max("last")
     thursdays = charts.agg(F.when(start <= end, F.sequence(start, end, F.expr("interval 7 days"))))

@@ -10,6 +10,7 @@ from chartroom.functions.credits import credited_names
 from chartroom.operators.overlap import set_overlaps
 from chartroom.operators.ranking import rank_by_count
 from chartroom.plans.analytics import models
+from chartroom.runtime import computed_once
 from chartroom.sources.lake import read_tables
 
 PREFERENCE_SOURCES = ("country_weekly_chart", "track_data", "audio_data")
@@ -45,8 +46,8 @@ def artist_preference(
     country_chart: DataFrame, track_data: DataFrame, audio_data: DataFrame
 ) -> DataFrame:
     """How often each name is credited on a country's catalog entries, and its share of them."""
-    counts = catalog_entry_counts(
-        country_chart, track_data, audio_data, "country_code", "artist_names"
+    counts = computed_once(
+        catalog_entry_counts(country_chart, track_data, audio_data, "country_code", "artist_names")
     )
     # One number per country, looked up rather than joined: a join would shuffle by country.
     entries_by_country = (

@@ -14,6 +14,7 @@ from chartroom.operators.measures import lower_median
 from chartroom.operators.words import find_phrases
 from chartroom.plans.analytics import models
 from chartroom.plans.forum.records import body_digest, distinct_comments, latest_posts
+from chartroom.runtime import computed_once
 from chartroom.sources.lake import read_tables
 
 SECONDS_PER_DAY = 86_400
@@ -31,6 +32,7 @@ def thread_engagement(forum_posts: DataFrame, forum_comments: DataFrame) -> Data
         distinct_comments(forum_comments)
         .transform(salted_join, posted, "post_id", hot=hot_keys(forum_comments, "post_id"))
         .select("post_id", F.when(delay >= 0, delay).alias("delay"))
+        .transform(computed_once)
     )
     counts = delays.groupBy("post_id").agg(
         F.count("*").alias("comments"),

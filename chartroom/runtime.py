@@ -114,6 +114,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Materialize rows that a plan uses several times, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session of ``rows`` shuffles, before any are coalesced."""
     return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()

@@ -118,6 +118,7 @@ def test_hops(spark, tangle, start):
     assert tuples(hops_from(starts, *tangle.frames(spark))) == tangle.hops(start)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("linked", [True, False])
 def test_pagerank_is_within_its_tolerance_of_the_solved_system(spark, tangle, linked):
     graph = tangle if linked else Graph([], loners="abc")
@@ -175,7 +176,8 @@ def test_communities_are_about_as_good_as_the_planted_ones(spark, make):
     assert graph.modularity({node: group for node, group, _ in found}.get) >= planted - 0.1
 
 
-def test_communities_ignore_the_layout_of_their_input(spark):
+def test_communities_depend_neither_on_layout_nor_on_salting(spark, request):
     nodes, links = duos_around_a_hub().frames(spark)
-    shuffled = nodes.repartition(5), links.repartition(3)
-    assert tuples(communities(nodes, links)) == tuples(communities(*shuffled))
+    plain = tuples(communities(nodes, links))
+    request.getfixturevalue("without_broadcasts")
+    assert tuples(communities(nodes.repartition(5), links.repartition(3))) == plain

@@ -7,6 +7,7 @@ import pytest
 from chartroom import Lake
 from chartroom.defaults import AS_OF
 from chartroom.plans.analytics import tables
+from chartroom.plans.catalog.responses import rejected_responses
 from chartroom.queries import all_queries
 from tests.support import plan_of, sample_dir
 
@@ -55,6 +56,12 @@ def test_an_overall_top_needs_no_full_sort(plan, name):
     assert "TakeOrderedAndProject" in plan(name)
 
 
+def test_responses_are_parsed_only_after_they_have_been_dealt_out(spark):
+    responses = Lake(spark, sample_dir("sf0.001")).read("api_responses").repartition(4)
+    shown = plan_of(rejected_responses(responses))
+    assert shown.index("RoundRobinPartitioning") < shown.index("from_json")
+
+
 def test_the_pinned_thread_is_salted_once_the_posts_cannot_be_broadcast(plan, without_broadcasts):
     assert "salt" in plan("forum_thread_engagement")
 
