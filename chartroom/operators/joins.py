@@ -61,24 +61,27 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """``large.join(other, on, how)``, with the hot keys of ``large`` dealt out over many tasks.
 
-    Only the rows of ``other`` that match a hot key are copied, once per salt. The ``hot`` keys
-    may be given, from :func:`hot_keys` on a cheaper source; they never change the result.
+    Only the rows of ``other`` that match a hot key are copied, once per salt. Unless the ``hot``
+    keys are given, they are looked for in ``large``, or in ``keys_from`` if that is cheaper to
+    read. Which keys count as hot never changes the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the other side")
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
-        hot = {} if is_small(other) else hot_keys(large, *keys)
+        hot = {} if is_small(other) else hot_keys(keys_from or large, *keys)
     if not hot:
         return large.join(other, keys, how)
 
     key = F.xxhash64(*[F.col(name).cast(large.schema[name].dataType) for name in keys])
     salts = F.coalesce(*[F.when(key.isin(hashes), size) for size, hashes in hot.items()], F.lit(1))
-    # Salting by task also parts rows that are equal, and a repeated task repeats its salt.
-    salt = F.spark_partition_id() % salts
+    # The task's number parts even equal rows. Unlike a random salt, a repeated task repeats it.
+    draw = F.xxhash64(F.spark_partition_id(), *large.columns)
+    salt = F.when(salts > 1, F.pmod(draw, salts)).otherwise(0).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         large.withColumn("salt", salt)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.aggregates import total
 from chartroom.functions.credits import credited_names
+from chartroom.operators.joins import salted_join
 from chartroom.operators.overlap import set_overlaps
 from chartroom.operators.ranking import rank_by_count
 from chartroom.plans.analytics import models
@@ -25,7 +26,11 @@ def catalog_entry_counts(
     comes before the join, which shrinks a hit from every week of every country to a few rows.
     """
     counts = country_chart.groupBy("track_id", *keys).agg(F.count("*").alias("entries"))
-    return counts.join(models.catalog_track_audio(audio_data, track_data), "track_id")
+    features = models.catalog_track_audio(audio_data, track_data)
+    if set(keys) <= {"country_code"}:
+        return counts.join(features, "track_id")
+    # Nothing limits how many titles or credits one track is listed under.
+    return salted_join(counts, features, "track_id", keys_from=country_chart)
 
 
 def track_preference(

@@ -9,7 +9,7 @@ from chartroom.functions.aggregates import total
 from chartroom.functions.dates import chart_week_end, utc_time
 from chartroom.functions.text import name_words
 from chartroom.operators.frames import union_all
-from chartroom.operators.joins import hot_keys, salted_join
+from chartroom.operators.joins import salted_join
 from chartroom.operators.measures import lower_median
 from chartroom.operators.words import find_phrases
 from chartroom.plans.analytics import models
@@ -30,7 +30,7 @@ def thread_engagement(forum_posts: DataFrame, forum_comments: DataFrame) -> Data
     delay = F.col("created") - F.col("posted")
     delays = (
         distinct_comments(forum_comments)
-        .transform(salted_join, posted, "post_id", hot=hot_keys(forum_comments, "post_id"))
+        .transform(salted_join, posted, "post_id", keys_from=forum_comments)
         .select("post_id", F.when(delay >= 0, delay).alias("delay"))
         .transform(computed_once)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.audio import FEATURES
 from chartroom.functions.credits import lead_id
-from chartroom.operators.joins import hot_keys, salted_join
+from chartroom.operators.joins import salted_join
 from chartroom.plans.analytics.models import track_audio
 from chartroom.plans.learning.linear import LinearModel, Quality
 from chartroom.runtime import materialize
@@ -75,7 +75,7 @@ def track_inputs(
             "explicit",
         )
         .transform(salted_join, artists, "lead", "left")
-        .transform(salted_join, albums, "album_id", "left", hot_keys(track_data, "album_id"))
+        .transform(salted_join, albums, "album_id", "left", keys_from=track_data)
         .join(track_audio(audio_data), "track_id", "left")
         .selectExpr("track_id", *filled, *gaps)
     )

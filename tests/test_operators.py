@@ -64,11 +64,13 @@ def test_a_salted_join_equals_the_plain_one(spark, without_broadcasts, how):
     assert tuples(salted_join(large, other, "key", how)) == tuples(large.join(other, "key", how))
 
 
-def test_salting_parts_even_equal_rows(spark):
+@pytest.mark.parametrize(("tasks", "value"), [(8, "0"), (1, "id")])
+def test_salting_parts_equal_rows_of_many_tasks_and_different_rows_of_one(spark, tasks, value):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    copies = session.range(8_000, numPartitions=8).selectExpr("id div 8000 as key")
+    rows = session.range(0, 8_000, 1, tasks).selectExpr("0 as key", f"{value} as value")
+    copies = materialize(rows)
     joined = salted_join(copies, copies.groupBy("key").count(), "key")
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 8_000 and max(sizes) <= 3_000
