@@ -15,6 +15,7 @@ from chartroom.functions.chart_fields import without_double_quotes
 from chartroom.functions.credits import lead_id
 from chartroom.functions.dates import years_before
 from chartroom.operators.joins import salted_join
+from chartroom.runtime import computed_once
 
 WEEKLY_HISTORY_YEARS = 1
 LONG_HISTORY_YEARS = 6
@@ -115,22 +116,24 @@ def artist_track_history(
         "followers_total as artist_followers",
         "popularity as artist_popularity",
     ).distinct()
+    known = artist_data.selectExpr("id as lead", "id as artist_id").distinct()
     tracks = track_data.select(
         F.col("id").alias("track_id"),
         F.col("name").alias("track_name"),
         without_double_quotes(lead_id()).alias("lead"),
     )
-    tracks = salted_join(tracks, snapshots.withColumn("lead", F.col("artist_id")), "lead", "left")
+    tracks = computed_once(salted_join(tracks, known, "lead", "left").drop("lead"))
+
     results = ["streams", "peak_rank", "rank", "chart_date"]
     entries = global_history(weekly_chart, yearly_chart).select("track_id", *results)
     # The chart side of a left join cannot be salted, so tracks without entries go their own way.
     charted = salted_join(entries, tracks, "track_id")
     uncharted = tracks.join(entries.select("track_id").distinct(), "track_id", "left_anti")
-    return (
-        charted.unionByName(uncharted, allowMissingColumns=True)
-        .select(*snapshots.columns, "track_name", *results)
-        .distinct()
-    )
+    history = charted.unionByName(uncharted, allowMissingColumns=True).drop("track_id")
+
+    # Both sides are distinct, so their join is too, and the wide rows are never shuffled.
+    joined = salted_join(history.distinct(), snapshots, "artist_id", "left", keys_from=history)
+    return joined.select(*snapshots.columns, "track_name", *results)
 
 
 def country_entries_with_audio(

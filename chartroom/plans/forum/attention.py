@@ -20,20 +20,24 @@ from chartroom.sources.lake import read_tables
 SECONDS_PER_DAY = 86_400
 
 
-def thread_engagement(forum_posts: DataFrame, forum_comments: DataFrame) -> DataFrame:
-    """How many comments each post drew, and after how many seconds.
-
-    A comment without a time, or dated before its post, is counted but has no delay.
-    """
-    posts = latest_posts(forum_posts, "score", "num_comments", "created")
+def comment_delays(posts: DataFrame, forum_comments: DataFrame) -> DataFrame:
+    """One row per comment on one of the ``posts``, with its ``delay`` in seconds if it has one."""
     posted = posts.select("post_id", F.col("created").alias("posted"))
     delay = F.col("created") - F.col("posted")
-    delays = (
+    return (
         distinct_comments(forum_comments)
         .transform(salted_join, posted, "post_id", keys_from=forum_comments)
         .select("post_id", F.when(delay >= 0, delay).alias("delay"))
-        .transform(computed_once)
     )
+
+
+def thread_engagement(forum_posts: DataFrame, forum_comments: DataFrame) -> DataFrame:
+    """How many comments each post drew, and after how many seconds.
+
+    A comment without a time, or dated before its post, is counted but has no delay.
+    """
+    posts = latest_posts(forum_posts, "score", "num_comments", "created")
+    delays = computed_once(comment_delays(posts, forum_comments))
     counts = delays.groupBy("post_id").agg(
         F.count("*").alias("comments"),
         F.count_if(F.col("delay") < SECONDS_PER_DAY).alias("first_day_comments"),

@@ -8,6 +8,8 @@ from chartroom import Lake
 from chartroom.defaults import AS_OF
 from chartroom.plans.analytics import tables
 from chartroom.plans.catalog.responses import rejected_responses
+from chartroom.plans.forum.attention import comment_delays
+from chartroom.plans.forum.records import latest_posts
 from chartroom.queries import all_queries
 from tests.support import plan_of, sample_dir
 
@@ -62,9 +64,15 @@ def test_responses_are_parsed_only_after_they_have_been_dealt_out(spark):
     assert shown.index("RoundRobinPartitioning") < shown.index("from_json")
 
 
-def test_the_pinned_thread_is_salted_once_the_posts_cannot_be_broadcast(plan, without_broadcasts):
-    assert "salt" in plan("forum_thread_engagement")
+def plan_of_comment_delays(spark):
+    lake = Lake(spark, sample_dir("sf0.001"))
+    posts = latest_posts(lake.read("forum_posts"), "created")
+    return plan_of(comment_delays(posts, lake.read("forum_comments")))
+
+
+def test_the_pinned_thread_is_salted_once_the_posts_cannot_be_broadcast(spark, without_broadcasts):
+    assert "salt" in plan_of_comment_delays(spark)
 
 
-def test_small_inputs_are_joined_without_salt(plan):
-    assert "salt" not in plan("forum_thread_engagement")
+def test_small_inputs_are_joined_without_salt(spark):
+    assert "salt" not in plan_of_comment_delays(spark)
