@@ -7,6 +7,7 @@ Choices that need chance use hashes of the node ids: the same graph always gives
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,60 +17,74 @@ from pyspark.sql import functions as F
 
 from chartroom.operators.graph.links import arcs_of
 from chartroom.operators.joins import hot_keys, salted_join
-from chartroom.runtime import materialize, materialize_and_measure
+from chartroom.runtime import Scratch, materialize, materialize_and_measure
 
 # Merging stops after a step that adds less modularity than this.
 MIN_MODULARITY_GAIN = 0.005
 
+# How many links a task holds in memory while it looks for components.
+LINKS_PER_TASK = 500_000
+
 _QUEUE_PLACES = 1 << 20
 
 Batches = Iterator[pd.DataFrame]
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per node: the smallest node of its connected component as ``group``, and its ``size``.
+    """Per node: the smallest node of its connected component as ``group``, and its ``size``."""
+    return _final_groups(nodes, [component_roots(links).toDF("node", "parent")])
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Per ``node`` at either end, ``a`` or ``b``, of a link: a ``root`` that its component shares.
 
     In each step every task finds the components of its own share of the links, and each node
     joins the leader with the lowest random draw that any task has found for it. That shrinks the
     graph at least as fast as joining the lowest neighbour (Bögeholz, Brand and Todor, 2020).
     """
-    arcs, steps = links.toDF("source", "target", "weight"), []
-    while True:
-        draws = [f"{_draw(end, len(steps))} as {end}_draw" for end in ("source", "target")]
-        leaders = (
-            arcs.selectExpr("source", "target", *draws)
-            .mapInPandas(_local_leaders(), "node string, leader string, draw bigint")
-            .groupBy("node")
-            .agg(F.min_by("leader", F.struct("draw", "leader")).alias("parent"))
-        )
-        steps.append(materialize(leaders))
-        between_groups = _contract(arcs, steps[-1]).where("source != target")
-        arcs, left = materialize_and_measure(between_groups, arcs=F.count("*"))
-        if not left["arcs"]:
-            return _final_groups(nodes, steps)
+    kind = links.schema["a"].dataType.simpleString()
+    arcs, steps = links.selectExpr("a as source", "b as target", "1 as weight"), []
+    with Scratch() as scratch:
+        arcs, size = scratch.keep_and_count(arcs)
+        while True:
+            tasks = max(1, math.ceil(size / LINKS_PER_TASK))
+            draws = [f"{_draw(end, len(steps))} as {end}_draw" for end in ("source", "target")]
+            leaders = (
+                arcs.repartition(tasks)
+                .selectExpr("source", "target", *draws)
+                .mapInPandas(_local_leaders(), f"node {kind}, parent {kind}, draw bigint")
+            )
+            if tasks == 1:
+                return materialize(_ancestors([*steps, leaders.drop("draw")])).toDF("node", "root")
+            lowest = F.min_by("parent", F.struct("draw", "parent")).alias("parent")
+            steps.append(scratch.keep(leaders.groupBy("node").agg(lowest)))
+            between_groups = _contract(arcs, steps[-1]).where("source != target")
+            contracted, size = scratch.keep_and_count(between_groups)
+            scratch.free(arcs)
+            arcs = contracted
 
 
 def _local_leaders() -> Callable[[Batches], Batches]:
-    """A task that gives each node the lowest-drawn one that a batch of links connects it with."""
+    """A task that gives each node the lowest-drawn one that the task's links connect it with."""
 
     def find_leaders(batches: Batches) -> Batches:
-        for batch in batches:
-            codes, names = pd.factorize(batch[["source", "target"]].to_numpy().ravel())
-            draws = np.empty(len(names), np.int64)
-            draws[codes] = batch[["source_draw", "target_draw"]].to_numpy().ravel()
-            # Number the nodes by their draw, then hook roots onto lower ones until links vanish.
-            by_draw = np.argsort(draws)
-            ends = np.argsort(by_draw)[codes].reshape(-1, 2)
-            leader = np.arange(len(names))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(leader, ends.max(axis=1), ends.min(axis=1))
-                while (leader[leader] != leader).any():
-                    leader = leader[leader]
-                ends = leader[ends]
-            chosen = by_draw[leader]
-            yield pd.DataFrame(
-                {"node": names[by_draw], "leader": names[chosen], "draw": draws[chosen]}
-            )
+        if not (parts := list(batches)):
+            return
+        links = pd.concat(parts)
+        codes, names = pd.factorize(links[["source", "target"]].to_numpy().ravel())
+        draws = np.empty(len(names), np.int64)
+        draws[codes] = links[["source_draw", "target_draw"]].to_numpy().ravel()
+        # Number the nodes by their draw, then hook roots onto lower ones until links vanish.
+        by_draw = np.argsort(draws)
+        ends = np.argsort(by_draw)[codes].reshape(-1, 2)
+        leader = np.arange(len(names))
+        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+            np.minimum.at(leader, ends.max(axis=1), ends.min(axis=1))
+            while (leader[leader] != leader).any():
+                leader = leader[leader]
+            ends = leader[ends]
+        chosen = by_draw[leader]
+        yield pd.DataFrame({"node": names[by_draw], "parent": names[chosen], "draw": draws[chosen]})
 
     return find_leaders
 
@@ -151,14 +166,17 @@ def _contract(arcs: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def _final_groups(nodes: DataFrame, steps: list[DataFrame]) -> DataFrame:
+def _ancestors(steps: list[DataFrame]) -> DataFrame:
     """Follow the parents to the end, last step first so that most joins are small."""
-    chain = [nodes.withColumn("parent", F.col("node")), *steps]
-    roots = chain.pop()
-    for parents in reversed(chain):
+    *earlier, roots = steps
+    for parents in reversed(earlier):
         roots = salted_join(parents, roots.toDF("parent", "root"), "parent", "left").select(
             "node", F.coalesce("root", "parent").alias("parent")
         )
-    roots = materialize(roots)
+    return roots
+
+
+def _final_groups(nodes: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    roots = materialize(_ancestors([nodes.withColumn("parent", F.col("node")), *steps]))
     groups = roots.groupBy("parent").agg(F.min("node").alias("group"), F.count("*").alias("size"))
     return salted_join(roots, groups, "parent").drop("parent")

@@ -11,15 +11,21 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.operators.measures import heavy_hitters
 from chartroom.runtime import is_small, materialize_and_measure, shuffle_partitions
 
-# A few tens of megabytes, for rows of a few short columns.
-BROADCAST_ROW_LIMIT = 250_000
+BROADCAST_BYTES = 32 << 20
+
+# What a row takes in a hash table besides its values.
+ROW_OVERHEAD_BYTES = 96
+
+# The 64-bit cells of a Bloom filter. Five million keys let about 1% of the others through.
+BLOOM_CELLS = 1 << 20
 
 # Bounds the sketch that looks for hot keys to a few megabytes.
 MIN_HOT_SHARE = 1e-4
@@ -28,16 +34,55 @@ MIN_HOT_SHARE = 1e-4
 HotKeys = dict[int, list[int]]
 
 
-def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute and count a narrow summary of a large table; mark it for broadcast if it is small.
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute and weigh a summary of a large table; mark it for broadcast if it is small.
 
     Left alone, Spark learns that a summary is small only after it has begun to shuffle the other
-    side too. Beyond ``limit`` rows the join is a shuffled one, which Spark can then split.
+    side too. Beyond ``BROADCAST_BYTES`` the join is a shuffled one, which Spark can then split.
     """
-    if is_small(keys):
-        return keys
-    keys, seen = materialize_and_measure(keys, size=F.count("*"))
-    return F.broadcast(keys) if seen["size"] <= limit else keys
+    if is_small(summary):
+        return summary
+    summary, fits = _weighed(summary)
+    return F.broadcast(summary) if fits else summary
+
+
+def _weighed(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize ``rows`` and tell whether their bytes are few enough to broadcast."""
+    width = F.octet_length(F.struct("*").cast("string")).cast("bigint") + ROW_OVERHEAD_BYTES
+    rows, seen = materialize_and_measure(rows, size=F.sum(width))
+    return rows, seen["size"] <= BROADCAST_BYTES
+
+
+def sift(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose keys may be in ``wanted`` and the rest.
+
+    The test is a blocked Bloom filter: a key sets three bits of one cell. The cells are
+    broadcast, as there are at most ``BLOOM_CELLS`` of them however many keys are wanted.
+    """
+    digest = _digest(rows, keys)
+    cell = F.pmod(F.shiftright(digest, 18), F.lit(BLOOM_CELLS))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    one = F.lit(1).cast("bigint")
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
+    cells = wanted.groupBy(cell.alias("bloom_cell")).agg(F.bit_or(bits).alias("bloom_bits"))
+    tested = rows.withColumn("bloom_cell", cell).join(F.broadcast(cells), "bloom_cell", "left")
+    passes = F.col("bloom_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(tested.where(side).drop(*cells.columns) for side in (passes, ~passes))
+
+
+def join_few(large: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """``large.join(few, on, how)`` for when most rows of ``large`` find no partner.
+
+    ``few`` is computed once, and broadcast if it proves small. If not, only the rows that pass
+    its Bloom filter are shuffled, and their hot keys are salted.
+    """
+    few, fits = _weighed(few)
+    if fits:
+        return large.join(F.broadcast(few), on, how)
+    candidates, others = sift(large, few, on)
+    joined = salted_join(candidates, few, on, how)
+    keeps_unmatched = how in ("left", "left_anti")
+    return joined.unionByName(others, allowMissingColumns=True) if keeps_unmatched else joined
 
 
 def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
@@ -77,7 +122,7 @@ def salted_join(
     if not hot:
         return large.join(other, keys, how)
 
-    key = F.xxhash64(*[F.col(name).cast(large.schema[name].dataType) for name in keys])
+    key = _digest(large, keys)
     salts = F.coalesce(*[F.when(key.isin(hashes), size) for size, hashes in hot.items()], F.lit(1))
     # The task's number parts even equal rows. Unlike a random salt, a repeated task repeats it.
     draw = F.xxhash64(F.spark_partition_id(), *large.columns)
@@ -88,3 +133,9 @@ def salted_join(
         .join(other.withColumn("salt", every_salt), [*keys, "salt"], how)
         .drop("salt")
     )
+
+
+def _digest(model: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that ``model`` has, so that both sides of a join agree."""
+    kinds = dict(model.dtypes)
+    return F.xxhash64(*[F.col(name).cast(kinds[name]) for name in keys])

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chartroom.errors import ChartroomError
-from chartroom.sources.folder import Folder
+from chartroom.sources.folder import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The usual size of a Parquet row group, the smallest part of a file that a task can read.
 ROW_GROUP_BYTES = 128 << 20
@@ -63,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """Make a new folder in the shared one that lasts as long as the application."""
     return Folder(spark, shared_folder(spark)).make_temporary(f"chartroom-{uuid.uuid4().hex}")
 
@@ -74,7 +78,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does, but the result is columnar and of known size, so
     the planner can choose its joins well even deep into an iteration.
     """
-    target = scratch_folder(rows.sparkSession) / "rows"
+    return _stored(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+def _stored(rows: DataFrame, target: Folder) -> DataFrame:
     rows.write.parquet(target.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.literal)
 
@@ -102,6 +109,60 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return materialize(rows), figures()
 
 
+class Scratch:
+    """Intermediate tables that are freed when the ``with`` block ends, or earlier on request.
+
+    A result that reads them has to be materialized before it leaves the block.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, TemporaryFolder]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.free(*[rows for rows, _ in self._tables])
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows`` for the time being."""
+        folder = scratch_folder(rows.sparkSession)
+        stored = _stored(rows, folder / "rows")
+        self._tables.append((stored, folder))
+        return stored
+
+    def keep_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Materialize ``rows`` for the time being and count them in the same pass."""
+        rows, figures = measured(rows, size=F.count("*"))
+        return self.keep(rows), figures()["size"]
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove the files of tables that were kept here and that nothing will read again."""
+        freed = {id(rows) for rows in tables}
+        for rows, folder in self._tables:
+            if id(rows) in freed:
+                folder.remove()
+        self._tables = [table for table in self._tables if id(table[0]) not in freed]
+
+
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as it ends.
+
+    They otherwise stay until the next garbage collection, so that a job of many written steps
+    needs the disk for all of its shuffles at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    if before == "true":
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` are computed from. No data is read to tell."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -110,8 +171,9 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all input of ``rows`` is within the session's limit for automatic broadcasts."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", limit.lower()).groups()
+    return input_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -121,7 +183,7 @@ def computed_once(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session of ``rows`` shuffles, before any are coalesced."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -53,9 +53,9 @@ class Folder:
             stream.write(text.encode())
         return not target.exists() and self._file_system.rename(draft, target._location)
 
-    def make_temporary(self, name: str) -> Folder:
+    def make_temporary(self, name: str) -> TemporaryFolder:
         """Make a new subfolder, which the application removes again when it ends."""
-        child = self / name
+        child = TemporaryFolder(self.spark, (self / name).path)
         if child.exists():
             raise FileExistsError(child.path)
         self._file_system.mkdirs(child._location)
@@ -75,3 +75,12 @@ class Folder:
     @cached_property
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Folder):
+    """A folder that this application has made for itself."""
+
+    def remove(self) -> None:
+        """Free the folder now rather than when the application ends."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

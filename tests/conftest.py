@@ -34,6 +34,12 @@ def without_broadcasts(spark) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def nothing_fits(without_broadcasts, monkeypatch) -> None:
+    """Also treat every summary as too large to broadcast once it has been weighed."""
+    monkeypatch.setattr("chartroom.operators.joins.BROADCAST_BYTES", -1)
+
+
 @pytest.fixture
 def lake_of(spark, tmp_path) -> Callable[..., Lake]:
     """Make a lake of the given rows, in which all other named tables are empty."""

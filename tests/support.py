@@ -25,7 +25,9 @@ Record = dict[str, Any]
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables of one size, such as ``sf0.01``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    assert folder, "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+    return os.path.join(folder, scale)
 
 
 def write_file(path: Path, name: str, rows: Iterable[Mapping[str, Any]]) -> None:

@@ -106,7 +106,9 @@ def test_triangles(spark, tangle):
     assert tuples(triangle_counts(*tangle.frames(spark))) == sorted(expected)
 
 
-def test_components(spark, tangle):
+@pytest.mark.parametrize("links_per_task", [500_000, 40])
+def test_components(spark, tangle, monkeypatch, links_per_task):
+    monkeypatch.setattr("chartroom.operators.graph.grouping.LINKS_PER_TASK", links_per_task)
     reached = {node: tangle.distances(node) for node in tangle.partners}
     expected = [(node, min(others), len(others)) for node, others in reached.items()]
     assert tuples(components(*tangle.frames(spark))) == sorted(expected)

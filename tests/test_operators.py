@@ -2,15 +2,18 @@
 
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from random import Random
 from statistics import median_low
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chartroom.operators import joins
 from chartroom.operators.frames import diff
-from chartroom.operators.joins import broadcast_if_small, hot_keys, salted_join
+from chartroom.operators.joins import broadcast_if_small, hot_keys, join_few, salted_join, sift
 from chartroom.operators.measures import heavy_hitters, lower_median
 from chartroom.operators.merge import latest_per_key, survivors
 from chartroom.operators.neighbours import nearest_neighbours
@@ -18,7 +21,7 @@ from chartroom.operators.overlap import set_overlaps
 from chartroom.operators.ranking import number_rows, rank_by_count
 from chartroom.operators.sessions import event_spans, join_spans
 from chartroom.operators.words import find_phrases
-from chartroom.runtime import materialize
+from chartroom.runtime import Scratch, materialize
 from tests.support import frame, plan_of, tuples
 
 
@@ -51,10 +54,37 @@ def test_diff_treats_null_as_a_value(spark):
     assert changes == [(1, "removed", []), (3, "changed", ["value"]), (4, "added", [])]
 
 
-def test_a_side_is_broadcast_only_within_its_limit(spark, without_broadcasts):
-    large = spark.range(100)
-    assert "Broadcast" in plan_of(large.join(broadcast_if_small(spark.range(5), limit=5), "id"))
-    assert "Broadcast" not in plan_of(large.join(broadcast_if_small(spark.range(6), limit=5), "id"))
+def test_a_side_is_broadcast_only_if_its_bytes_are_few(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    narrow, wide = (spark.range(5).selectExpr("id", f"repeat('x', {n}) name") for n in (9, 9_000))
+    assert "Broadcast" in plan_of(spark.range(100).join(broadcast_if_small(narrow), "id"))
+    assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(wide), "id"))
+
+
+def test_sifting_keeps_every_wanted_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOOM_CELLS", 256)
+    wanted = spark.range(0, 20_000, 20).selectExpr("int(id) as id")
+    sides = sift(spark.range(20_000), wanted, "id")
+    maybe, others = ({row.id for row in tuples(side)} for side in sides)
+    assert maybe >= set(range(0, 20_000, 20))
+    assert maybe == set(range(20_000)) - others
+    assert len(maybe) < 1_400
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_with_few_matches_equals_the_plain_one(spark, nothing_fits, how):
+    large = spark.range(900).selectExpr("if(id % 3 = 0, 7, nullif(id % 50, id % 5)) as key", "id")
+    few = frame(spark, "key int, name string", [(7, "a"), (7, "b"), (8, "c"), (None, "d")])
+    assert tuples(join_few(large, few, "key", how)) == tuples(large.join(few, "key", how))
+
+
+def test_scratch_tables_are_freed_on_request_and_at_the_end(spark):
+    with Scratch() as scratch:
+        first, (second, size) = scratch.keep(spark.range(3)), scratch.keep_and_count(spark.range(4))
+        files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (first, second)]
+        scratch.free(first)
+        assert (size, [file.exists() for file in files]) == (4, [False, True])
+    assert not files[1].exists()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
