@@ -40,12 +40,8 @@ def chunks(batches: Batches, column: str = "text", size: int = CHUNK_BYTES) -> I
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Lower-case A to Z and split at ASCII white space."""
-    return encode_words(pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(""))))
-
-
-def encode_words(pieces: pa.ListArray) -> Words:
-    """The non-empty pieces of split texts, with a vocabulary of 64-bit hashes."""
+    """Lower-case A to Z and split at ASCII white space; the vocabulary holds 64-bit hashes."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     is_word = pc.not_equal(pieces.flatten(), "")
     encoded = pieces.flatten().filter(is_word).dictionary_encode()
     owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()

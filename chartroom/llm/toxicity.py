@@ -23,19 +23,20 @@ from pyspark.sql import functions as F
 from chartroom.llm.batches import (
     Batches,
     chunks,
-    encode_words,
     flattened,
     list_array,
     offsets_of,
     owners_of,
     run_starts,
+    split_words,
 )
+from chartroom.llm.corpus import uniform
 from chartroom.llm.factorization import FactorizationMachine, fit_machine
 from chartroom.operators.joins import join_few
 from chartroom.runtime import Scratch, measured, shuffles_freed_early, spread
 from chartroom.sources.folder import Folder
 
-BETWEEN_TERMS = r"[^\pL\pN\pM]+"
+PUNCTUATION = r"[^\pL\pN\pM ]+"
 HASH_BITS = 24
 
 # A term has to occur in this many labelled texts before anything can be learned about it.
@@ -73,14 +74,15 @@ def train(
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
     usable = usable.select("doc_id", F.col("toxic").cast("int"))
     labelled = join_few(spread(docs.select("doc_id", "text")), usable, "doc_id")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
+    draw = uniform(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw")
     with Scratch() as scratch, shuffles_freed_early(docs.sparkSession):
         examples, figures = measured(
             _hashed(labelled.select("text", "toxic", draw)), rows=F.count("*"), toxic=F.sum("toxic")
         )
         examples, seen = scratch.keep(examples), figures()
         terms = _choose_terms(examples, (seen["toxic"] + 0.5) / (seen["rows"] + 1), max_terms)
-        sample = _bitmaps(examples, terms).orderBy("draw", "toxic").limit(sample_rows).toArrow()
+        shortlist = examples.where(F.col("draw") * seen["rows"] < 2 * sample_rows)
+        sample = _bitmaps(shortlist, terms).orderBy("draw", "toxic").limit(sample_rows).toArrow()
     bitmaps = np.frombuffer(b"".join(sample["bitmap"].to_pylist()), np.uint8)
     bitmaps = bitmaps.reshape(len(sample), -(-len(terms) // 8))
     machine = fit_machine(bitmaps, sample["toxic"].to_numpy(), len(terms), rank, seed)
@@ -124,7 +126,7 @@ def load_model(spark: SparkSession, path: str) -> ToxicityModel:
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a text's number and a hashed term in it: a lower-cased run of letters and digits."""
-    words = encode_words(pc.split_pattern_regex(pc.utf8_lower(texts.fill_null("")), BETWEEN_TERMS))
+    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), PUNCTUATION, " "))
     hashed = (words.vocabulary >> (64 - HASH_BITS)).view(np.int64)[words.codes]
     pairs = np.sort(owners_of(words.lengths) << HASH_BITS | hashed)
     rows, terms = np.divmod(pairs[run_starts(pairs)], 1 << HASH_BITS)
