@@ -85,17 +85,25 @@ def join_few(large: DataFrame, few: DataFrame, on: str, how: str = "inner") -> D
     return joined.unionByName(others, allowMissingColumns=True) if keeps_unmatched else joined
 
 
-def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+def hot_keys(rows: DataFrame, *keys: str, weight: str | None = None) -> HotKeys:
     """Find the keys that would fill half a shuffle partition or more, with a fixed-size sketch.
 
-    Each gets salts in proportion to its rows, rounded up to a power of two. All keys together
+    ``rows`` may instead be a summary, in which each row stands for ``weight`` rows of its key.
+
+    Each key gets salts in proportion to its rows, rounded up to a power of two. All keys together
     have a small multiple of the number of partitions.
     """
-    if is_small(rows):
+    if not weight and is_small(rows):
         return {}
-    share = max(0.5 / shuffle_partitions(rows), MIN_HOT_SHARE)
-    hashes, hot = rows.select(F.xxhash64(*keys).alias("key")), defaultdict(list)
-    for key, size, total in heavy_hitters(hashes, "key", share).collect():
+    share, digest = max(0.5 / shuffle_partitions(rows), MIN_HOT_SHARE), F.xxhash64(*keys)
+    if weight:
+        sizes = rows.groupBy(digest).agg(F.sum(weight).alias("size"))
+        sizes = sizes.withColumn("total", rows.agg(F.sum(weight)).scalar())
+        heavy = sizes.where(F.col("size") >= share * F.col("total"))
+    else:
+        heavy = heavy_hitters(rows.select(digest.alias("key")), "key", share)
+    hot = defaultdict(list)
+    for key, size, total in heavy.collect():
         hot[2 ** math.ceil(math.log2(2 * size / total / share))].append(key)
     return dict(hot)
 

@@ -14,8 +14,8 @@ from chartroom.functions.audio import scaled_features
 from chartroom.functions.chart_fields import without_double_quotes
 from chartroom.functions.credits import lead_id
 from chartroom.functions.dates import years_before
-from chartroom.operators.joins import salted_join
-from chartroom.runtime import computed_once
+from chartroom.operators.joins import hot_keys, salted_join
+from chartroom.runtime import computed_once, is_small
 
 WEEKLY_HISTORY_YEARS = 1
 LONG_HISTORY_YEARS = 6
@@ -122,17 +122,24 @@ def artist_track_history(
         F.col("name").alias("track_name"),
         without_double_quotes(lead_id()).alias("lead"),
     )
-    tracks = computed_once(salted_join(tracks, known, "lead", "left").drop("lead"))
+    tracks = salted_join(tracks, known, "lead", "left").drop("lead")
 
     results = ["streams", "peak_rank", "rank", "chart_date"]
     entries = global_history(weekly_chart, yearly_chart).select("track_id", *results)
+    # One count per track tells the hot tracks, the hot artists and the tracks without entries.
+    sizes = computed_once(entries.groupBy("track_id").count())
+    hot_tracks = hot_artists = {}
+    if not is_small(entries):
+        hot_tracks = hot_keys(sizes, "track_id", weight="count")
+        hot_artists = hot_keys(sizes.join(tracks, "track_id"), "artist_id", weight="count")
+
     # The chart side of a left join cannot be salted, so tracks without entries go their own way.
-    charted = salted_join(entries, tracks, "track_id")
-    uncharted = tracks.join(entries.select("track_id").distinct(), "track_id", "left_anti")
+    charted = salted_join(entries, tracks, "track_id", hot=hot_tracks)
+    uncharted = tracks.join(sizes, "track_id", "left_anti")
     history = charted.unionByName(uncharted, allowMissingColumns=True).drop("track_id")
 
     # Both sides are distinct, so their join is too, and the wide rows are never shuffled.
-    joined = salted_join(history.distinct(), snapshots, "artist_id", "left", keys_from=history)
+    joined = salted_join(history.distinct(), snapshots, "artist_id", "left", hot=hot_artists)
     return joined.select(*snapshots.columns, "track_name", *results)
 
 

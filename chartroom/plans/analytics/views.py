@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from chartroom.plans.analytics.tables import ANALYTICS_TABLES
+from chartroom.runtime import without_probing
 from chartroom.sources.lake import Lake
 from chartroom.sources.tables import NAMED
 
@@ -17,12 +18,13 @@ def register_views(lake: Lake, as_of: date) -> list[str]:
     """Make a temporary view of each named table that exists, and of each model they allow.
 
     A model's view is computed from the stored tables when it is used, so it is current even if
-    its analytics table has not been rebuilt. Returns the names of the views.
+    its analytics table has not been rebuilt. No job is run. Returns the names of the views.
     """
     views = {name: table.read() for name in NAMED if (table := lake.table(name)).exists}
-    for model in ANALYTICS_TABLES:
-        if views.keys() >= set(model.sources):
-            views[model.name] = model.rows(lake, as_of)
+    with without_probing():
+        for model in ANALYTICS_TABLES:
+            if views.keys() >= set(model.sources):
+                views[model.name] = model.rows(lake, as_of)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.dates import chart_week_end
 from chartroom.operators.frames import diff
-from chartroom.operators.joins import broadcast_if_small, salted_join
+from chartroom.operators.joins import broadcast_if_small, hot_keys, salted_join
 from chartroom.plans.charts.downloads import (
     CHARTS,
     COUNTRY_WEEKLY,
@@ -19,7 +19,7 @@ from chartroom.plans.charts.downloads import (
     rejected_rows,
     screen,
 )
-from chartroom.runtime import computed_once
+from chartroom.runtime import computed_once, is_small
 from chartroom.sources.lake import Lake, read_tables
 from chartroom.sources.table import TableSpec
 
@@ -46,6 +46,8 @@ def revisions(downloads: DataFrame, country_chart: DataFrame) -> DataFrame:
     """
     files = downloads_of(downloads, COUNTRY_WEEKLY)
     downloaded = files.select(country_in_file_name().alias("country_code"), "chart_date").distinct()
+    dates = [day for (day,) in files.select("chart_date").distinct().collect()]
+    country_chart = country_chart.where(F.col("chart_date").isin(dates))
     stored = country_chart.select(*COUNTRY_WEEK).distinct()
     compared = broadcast_if_small(stored.join(downloaded, COUNTRY_WEEK))
 
@@ -109,12 +111,16 @@ def previous_rank_errors(country_chart: DataFrame) -> DataFrame:
         "track_id is not null and chart_date is not null and rank is not null"
     )
     last_week = entries.withColumn("chart_date", F.date_add("chart_date", 7))
-    last_ranks = last_week.groupBy(*ENTRY).agg(F.min("rank").alias("expected_rank"))
+    last_ranks = computed_once(
+        last_week.groupBy(*ENTRY).agg(F.min("rank").alias("expected_rank"), F.count("*").alias("n"))
+    )
+    this_week = last_ranks.withColumn("chart_date", F.date_sub("chart_date", 7))
+    hot = {} if is_small(entries) else hot_keys(this_week, *ENTRY, weight="n")
     return (
-        salted_join(entries, last_ranks, ENTRY, "left")
+        salted_join(entries, last_ranks.drop("n"), ENTRY, "left", hot)
         .fillna({"expected_rank": ABSENT})
         .where("previous_rank != expected_rank")
-        .join(broadcast_if_small(last_week.select(*COUNTRY_WEEK).distinct()), COUNTRY_WEEK)
+        .join(broadcast_if_small(last_ranks.select(*COUNTRY_WEEK).distinct()), COUNTRY_WEEK)
         .distinct()
     )
 

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.errors import ChartroomError
-from chartroom.sources.folder import Folder, TemporaryFolder
+from chartroom.sources.folder import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,6 +43,8 @@ SESSION_SETTINGS = {
 
 Measures = dict[str, Any]
 
+_probing = ContextVar("probing", default=True)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -67,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """Make a new folder in the shared one that lasts as long as the application."""
     return Folder(spark, shared_folder(spark)).make_temporary(f"chartroom-{uuid.uuid4().hex}")
 
@@ -116,7 +119,7 @@ class Scratch:
     """
 
     def __init__(self) -> None:
-        self._tables: list[tuple[DataFrame, TemporaryFolder]] = []
+        self._tables: list[tuple[DataFrame, OwnFolder]] = []
 
     def __enter__(self) -> Scratch:
         return self
@@ -169,8 +172,20 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+@contextmanager
+def without_probing() -> Iterator[None]:
+    """Build plans without running a job, as if all inputs were small. Spark then handles skew."""
+    before = _probing.set(False)
+    try:
+        yield
+    finally:
+        _probing.reset(before)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all input of ``rows`` is within the session's limit for automatic broadcasts."""
+    if not _probing.get():
+        return True
     limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", limit.lower()).groups()
     return input_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -41,6 +41,10 @@ class Folder:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def modified_at(self) -> float:
+        """When the file at this location was last written, in epoch seconds."""
+        return self._file_system.getFileStatus(self._location).getModificationTime() / 1000
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._file_system.open((self / name)._location)) as stream:
@@ -53,9 +57,21 @@ class Folder:
             stream.write(text.encode())
         return not target.exists() and self._file_system.rename(draft, target._location)
 
-    def make_temporary(self, name: str) -> TemporaryFolder:
+    def take_place_of(self, target: Folder) -> None:
+        """Move this finished file to where readers look for it, over any earlier version."""
+        if not target.exists():
+            self._file_system.mkdirs(target._location.getParent())
+            if self._file_system.rename(self._location, target._location):
+                return
+        hadoop, settings = self.spark._jvm.org.apache.hadoop.fs, self._file_system.getConf()
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._file_system.getUri(), settings)
+        context.rename(self._location, target._location, options)
+
+    def make_temporary(self, name: str) -> OwnFolder:
         """Make a new subfolder, which the application removes again when it ends."""
-        child = TemporaryFolder(self.spark, (self / name).path)
+        child = OwnFolder(self.spark, (self / name).path)
         if child.exists():
             raise FileExistsError(child.path)
         self._file_system.mkdirs(child._location)
@@ -77,10 +93,10 @@ class Folder:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class TemporaryFolder(Folder):
-    """A folder that this application has made for itself."""
+class OwnFolder(Folder):
+    """A folder that this application has made. No other kind is ever removed."""
 
     def remove(self) -> None:
-        """Free the folder now rather than when the application ends."""
+        """Delete the folder with all that is in it."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from chartroom import Lake
 from chartroom.defaults import AS_OF
 from chartroom.plans.analytics import tables
+from chartroom.plans.analytics.views import register_views
 from chartroom.plans.catalog.responses import rejected_responses
 from chartroom.plans.forum.attention import comment_delays
 from chartroom.plans.forum.records import latest_posts
@@ -76,3 +79,43 @@ def test_the_pinned_thread_is_salted_once_the_posts_cannot_be_broadcast(spark, w
 
 def test_small_inputs_are_joined_without_salt(spark):
     assert "salt" not in plan_of_comment_delays(spark)
+
+
+@pytest.fixture
+def actions(monkeypatch):
+    """The columns and plans of all rows that are written or collected during a test."""
+    noted, write, collect = [], DataFrameWriter.parquet, DataFrame.collect
+
+    def note(rows):
+        noted.append((rows.columns, plan_of(rows)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda it, to: note(it._df) or write(it, to))
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: note(rows) or collect(rows))
+    return noted
+
+
+def scans_of(table, plans):
+    return sum(len(re.findall(rf"Location: .*/{table}\.parquet", plan)) for plan in plans)
+
+
+def test_the_history_of_large_charts_reads_them_twice_and_stores_no_source_model(
+    spark, without_broadcasts, actions
+):
+    history = tables.ARTIST_TRACK_CHART_SUMMARY.rows(Lake(spark, sample_dir("sf0.001")), AS_OF)
+    plans = [plan_of(history), *(plan for _, plan in actions)]
+    assert scans_of("global_weekly_chart", plans) == scans_of("global_yearly_chart", plans) == 2
+    assert not any("track_name" in columns for columns, _ in actions)
+
+
+def test_the_rank_audit_reads_a_large_chart_twice(plan, without_broadcasts, actions):
+    plans = [plan("chart_previous_rank_audit"), *(plan for _, plan in actions)]
+    assert scans_of("country_weekly_chart", plans) == 2
+
+
+def test_the_revision_diff_reads_only_the_downloaded_dates(plan):
+    assert re.search(r"PushedFilters: \[In\(chart_date", plan("chart_revision_diff"))
+
+
+def test_views_of_large_tables_are_made_without_a_job(spark, without_broadcasts, actions):
+    assert len(register_views(Lake(spark, sample_dir("sf0.001")), AS_OF)) == 20
+    assert actions == []
