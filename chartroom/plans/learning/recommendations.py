@@ -9,7 +9,6 @@ country.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date, timedelta
 
 import numpy as np
@@ -18,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.defaults import RECOMMENDATION_TEST_FROM
+from chartroom.operators.joins import broadcast_if_small
 from chartroom.operators.ranking import top_per_group
 from chartroom.plans.charts.tracks import placed_entries
 from chartroom.plans.learning.linear import LinearModel
-from chartroom.runtime import materialize
+from chartroom.runtime import materialize, materialize_and_measure
 from chartroom.sources.lake import Lake
 from chartroom.sources.table import TableSpec
 
@@ -34,8 +34,8 @@ HORIZON_DAYS = 35
 # The model learns from how the charts stood one, two and more horizons before the history ends.
 TRAINING_HORIZONS = 6
 
-# As many as there are two-letter codes. It bounds the affinity matrix that every task holds.
-MAX_COUNTRIES = 26 * 26
+# Tracks are scored in lanes of about this many, each for all countries.
+TRACKS_PER_LANE = 100_000
 
 # An arrival's part in a track's pace falls to 1/e in this many days.
 PACE_DAYS = 21
@@ -89,20 +89,11 @@ def spread_before(tracks: DataFrame, day: Column) -> DataFrame:
     )
 
 
-def _origin_affinities(tracks: DataFrame) -> pd.DataFrame:
-    """Origin by country: the log of how many more tracks went that way than chance would send."""
-    routes = tracks.select("origin", F.explode("countries").alias("country"))
-    counted = routes.groupBy("origin", "country").count().take(MAX_COUNTRIES**2 + 1)
-    countries = sorted({country for route in counted for country in route[:2]})
-    if len(countries) > MAX_COUNTRIES:
-        raise ValueError(f"the chart names more than {MAX_COUNTRIES} countries")
-    index = {country: position for position, country in enumerate(countries)}
-    moved = np.zeros((len(countries), len(countries)))
-    for origin, country, size in counted:
-        moved[index[origin], index[country]] = size if origin != country else 0
-    expected = np.outer(moved.sum(axis=1), moved.sum(axis=0)) / max(moved.sum(), 1)
-    lift = (moved + ROUTE_PRIOR) / (expected + ROUTE_PRIOR)
-    return pd.DataFrame(np.log(lift), countries, countries)
+def _routes(tracks: DataFrame) -> DataFrame:
+    """How many tracks have ``moved`` from each origin to each country that has any of them."""
+    stops = tracks.select("origin", F.explode("countries").alias("country_code"))
+    moved = F.count_if(F.col("origin") != F.col("country_code")).alias("moved")
+    return stops.groupBy("origin", "country_code").agg(moved)
 
 
 def _learn_spread(tracks: DataFrame, end: date, countries: int) -> LinearModel:
@@ -118,27 +109,30 @@ def _learn_spread(tracks: DataFrame, end: date, countries: int) -> LinearModel:
     return LinearModel.fit("binomial", materialize(examples), INPUTS)
 
 
-def _best_candidates(tracks: DataFrame, affinities: pd.DataFrame, k: int) -> DataFrame:
-    """Each country's exact top ``k``. Every track is scored, but only a batch's best move on."""
-
-    def best_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.sort_values("track_id", ignore_index=True)
-            scores = affinities.loc[batch["origin"]].to_numpy() + batch[["log_odds"]].to_numpy()
-            charted = batch["countries"].explode()
-            scores[charted.index, affinities.columns.get_indexer(charted)] = np.nan
-            rows = np.argsort(-scores, axis=0, kind="stable")[:k].ravel()
-            columns = np.arange(len(rows)) % len(affinities)
-            yield pd.DataFrame(
-                {
-                    "country_code": affinities.columns[columns],
-                    "track_id": batch["track_id"].to_numpy()[rows],
-                    "score": scores[rows, columns],
-                }
-            ).dropna()
-
-    finalists = tracks.select("track_id", "origin", "countries", "log_odds").mapInPandas(
-        best_of_batch, "country_code string, track_id string, score double"
+def _best_candidates(tracks: DataFrame, routes: DataFrame, lanes: int, k: int) -> DataFrame:
+    """Each country's exact top ``k``. Every track is scored, but only a lane's best move on."""
+
+    def best_of_lane(lane: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        lane, best = lane.sort_values("track_id", ignore_index=True), []
+        sent = known.groupby("origin")["moved"].sum()
+        origins, charted = sent.index.get_indexer(lane["origin"]), lane["countries"].explode()
+        present = charted.groupby(charted.to_numpy()).groups
+        for country, inbound in known.groupby("country_code"):
+            moved = inbound.set_index("origin")["moved"].reindex(sent.index, fill_value=0)
+            by_chance = sent * moved.sum() / max(sent.sum(), 1)
+            affinities = np.log((moved + ROUTE_PRIOR) / (by_chance + ROUTE_PRIOR)).to_numpy()
+            scores = (lane["log_odds"] + affinities[origins]).drop(present.get(country, []))
+            top = scores.nlargest(k)
+            best += [(country, lane["track_id"][row], score) for row, score in top.items()]
+        return pd.DataFrame(best, columns=["country_code", "track_id", "score"])
+
+    lane_of_track = F.pmod(F.hash("track_id"), F.lit(lanes)).alias("lane")
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    finalists = (
+        tracks.select("track_id", "origin", "countries", "log_odds", lane_of_track)
+        .groupBy("lane")
+        .cogroup(routes.withColumn("lane", every_lane).groupBy("lane"))
+        .applyInPandas(best_of_lane, "country_code string, track_id string, score double")
     )
     return top_per_group(finalists, ["country_code"], k, F.desc("score"), "track_id")
 
@@ -151,15 +145,17 @@ def recommend_tracks(lake: Lake, test_from: date, k: int = RECOMMENDED_TRACKS) -
     """
     entries = placed_entries(lake.read("country_weekly_chart"))
     is_history = F.col("chart_date") < test_from
-    tracks = materialize(journeys(entries.where(is_history)))
+    tracks, seen = materialize_and_measure(journeys(entries.where(is_history)), size=F.count("*"))
 
-    affinities = _origin_affinities(tracks)
-    model = _learn_spread(tracks, test_from, len(affinities))
+    routes = materialize(_routes(tracks))
+    model = _learn_spread(tracks, test_from, routes.select("country_code").distinct().count())
     scored = spread_before(tracks, F.lit(test_from)).withColumn("log_odds", model.value())
-    best = _best_candidates(scored, affinities, k)
+    best = materialize(_best_candidates(scored, routes, seen["size"] // TRACKS_PER_LANE + 1, k))
 
-    later = entries.where(~is_history).selectExpr("country_code", "track_id", "true as seen")
-    checked = best.join(later.distinct(), ["country_code", "track_id"], "left").selectExpr(
+    pair = ["country_code", "track_id"]
+    later = entries.where(~is_history).join(broadcast_if_small(best), pair, "left_semi")
+    later = later.selectExpr(*pair, "true as seen")
+    checked = best.join(later.distinct(), pair, "left").selectExpr(
         "country_code", "place", "track_id", "score", "seen is not null as charted_later"
     )
     stored = lake.table(RECOMMENDATIONS).overwrite(checked).read()

@@ -1,21 +1,26 @@
-"""The themes of the forum, by latent Dirichlet allocation over whole threads.
+"""The themes of the forum, by probabilistic latent semantic analysis of whole threads.
 
 A single comment is too short to show a theme, so a document is a post with all its comments.
-Words are counted per thread before any document is formed; a thread's vector is therefore no
-longer than the vocabulary, however many comments it has.
+Every word but the English stop words counts, however rare or short. Words are hashed into a fixed
+number of features, so neither the model nor a thread's vector grows with the vocabulary. The
+words themselves stay in Spark, where each theme's leading ones are found by an aggregation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.functions.text import words
-from chartroom.operators.frames import report_frame
+from chartroom.operators.joins import salted_join
+from chartroom.operators.ranking import top_per_group
 from chartroom.plans.forum.records import thread_texts
 from chartroom.runtime import materialize, spread
 from chartroom.sources.lake import Lake
@@ -23,95 +28,157 @@ from chartroom.sources.table import TableSpec
 
 THEMES = TableSpec("models", "forum_themes")
 
+# Per ``feature``: its uses that are credited to each theme, in a column per theme.
+THEME_USES = TableSpec("models", "forum_theme_uses")
+
 TOPICS = 8
 LEADING_WORDS = 10
+FEATURES = 1 << 18
 
-# The model's size: it knows this many words at most, those found in the most threads.
-VOCABULARY_SIZE = 20_000
+# Passes of expectation maximization over all threads, and refinements of a mix within each.
+PASSES = 15
+MIX_STEPS = 12
 
-# A word of a single thread, or a shorter one than this, says nothing about themes.
-MIN_THREADS = 2
-MIN_WORD_LENGTH = 2
+# Pseudo-counts. A thread is expected to be about few themes, and a rare word to prove little.
+THREAD_PRIOR = 0.1
+WORD_PRIOR = 0.5
 
-# Passes of expectation maximization. MLlib's online learner is cheaper, but tends to fuse themes
-# and leave others unused.
-PASSES = 20
+# Beyond about this many words, the say of a thread grows only with the logarithm of its size.
+LONG_THREAD = 100
 
-# Just above 1, the least allowed: a thread is expected to be about few themes.
-THREAD_CONCENTRATION = 1.1
+# The themes start almost alike, so that they part along the strongest contrasts in the threads.
+FIRST_CONTRAST = 0.05
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def thread_word_counts(texts: DataFrame) -> DataFrame:
-    """The uses of each telling word per thread; a null word keeps wordless threads present."""
+    """The ``weight`` of each word per thread; a null word keeps wordless threads present.
+
+    Weights grow with the logarithm of the uses, so that no refrain decides the mix of a thread.
+    """
     english = StopWordsRemover.loadDefaultStopWords("english")
     stop_words = [word.replace("'", "") for word in english]
     word = F.col("word")
-    telling = ~word.isin(stop_words) & (F.length(word) >= MIN_WORD_LENGTH)
     return (
         texts.select("post_id", F.explode_outer(words("body")).alias("word"))
-        .groupBy("post_id", F.when(telling, word).alias("word"))
-        .agg(F.count("*").alias("uses"))
+        .groupBy("post_id", F.when(~word.isin(stop_words), word).alias("word"))
+        .agg(F.log2(F.count("*") + 1).alias("weight"))
     )
 
 
-def _vocabulary(counts: DataFrame) -> list[str]:
-    common = counts.dropna().groupBy("word").count().where(F.col("count") >= MIN_THREADS)
-    return [row.word for row in common.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-
-
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One bag of known words per thread, damped so that no huge thread sets the themes alone."""
-    spark = counts.sparkSession
-    known = report_frame(spark, [{"word": word} for word in vocabulary], "word string")
-    damped = F.array_repeat("word", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
+def _bags(counts: DataFrame) -> DataFrame:
+    feature = F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(FEATURES))).alias("feature")
+    entry = F.when(F.isnotnull("feature"), F.struct("feature", "weight"))
     return (
-        counts.join(F.broadcast(known.withColumn("known", F.lit(True))), "word", "left")
+        counts.groupBy("post_id", feature)
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("post_id")
-        .agg(F.flatten(F.collect_list(F.when(F.col("known"), damped))).alias("bag"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("bag"))
+        .selectExpr("post_id", "bag.feature as features", "bag.weight as weights")
     )
 
 
-def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
-    """Each theme's words that are both frequent in it and rarer elsewhere."""
-    uses = model.topicsMatrix().toArray()
-    within, overall = uses / uses.sum(axis=0), uses.sum(axis=1, keepdims=True) / uses.sum()
-    best = np.argsort(-within * np.log(within / overall), axis=0, kind="stable")[:LEADING_WORDS]
-    return [[vocabulary[position] for position in theme] for theme in best.T]
+def _expectation(model: Broadcast, of_threads: bool) -> Callable[[Batches], Batches]:
+    """A task that fits the mix of each thread. It yields the mixes, or else the credited uses."""
+
+    def expect(batches: Batches) -> Batches:
+        known, *columns = (column.to_numpy() for column in model.value.columns)
+        uses = np.zeros((len(columns), FEATURES))
+        uses[:, known] = columns
+        totals = uses.sum(axis=1, keepdims=True) + WORD_PRIOR * max(len(known), 1)
+        for batch in batches:
+            features, weights = (batch[n].flatten().to_numpy() for n in ("features", "weights"))
+            threads = pc.list_parent_indices(batch["features"]).to_numpy()
+            sizes = np.bincount(threads, weights)[threads] / LONG_THREAD
+            weights = weights * np.log1p(sizes) / sizes
+            likelihoods = (uses[:, features] + WORD_PRIOR) / totals
+            mixes = np.ones((len(uses), len(batch)))
+            for _ in range(MIX_STEPS):
+                credit = likelihoods * mixes[:, threads]
+                credit *= weights / credit.sum(axis=0)
+                earned = [np.bincount(threads, theme, len(batch)) for theme in credit]
+                mixes = np.stack(earned) + THREAD_PRIOR
+            if of_threads:
+                shares = pa.array(list((mixes / mixes.sum(axis=0)).T), pa.list_(pa.float64()))
+                yield pa.record_batch({"post_id": batch["post_id"], "mix": shares})
+            elif len(features):
+                met, places = np.unique(features, return_inverse=True)
+                credited = [np.bincount(places, theme) for theme in credit]
+                yield pa.record_batch([met, *credited], model.value.column_names)
+
+    return expect
+
+
+def _fit(bags: DataFrame, topics: int) -> DataFrame:
+    """The rows of ``THEME_USES``. Each pass is one job, and shuffles no thread."""
+    themes = [f"theme_{topic}" for topic in range(topics)]
+    entries = bags.select(F.inline(F.arrays_zip("features", "weights"))).toDF("feature", "weight")
+    tilts = [1 + FIRST_CONTRAST * F.hash("feature", F.lit(theme)) / 2**31 for theme in themes]
+    shares = [F.sum("weight") * tilt / topics for tilt in tilts]
+    uses = entries.groupBy("feature").agg(*shares).toDF("feature", *themes)
+    for _ in range(PASSES):
+        credits = bags.mapInArrow(_expectation(_shipped(uses), of_threads=False), uses.schema)
+        uses = credits.groupBy("feature").sum(*themes).toDF("feature", *themes)
+    return uses
+
+
+def _shipped(uses: DataFrame) -> Broadcast:
+    """The model for all executors; it has no more rows than there are features."""
+    return uses.sparkSession.sparkContext.broadcast(uses.toArrow())
+
+
+def _mixes(lake: Lake, bags: DataFrame) -> DataFrame:
+    task = _expectation(_shipped(lake.table(THEME_USES).read()), of_threads=True)
+    return bags.mapInArrow(task, "post_id string, mix array<double>")
+
+
+def _leading_words(counts: DataFrame, mixes: DataFrame, topics: int) -> DataFrame:
+    """Each theme's words that are both frequent in its threads and rarer elsewhere."""
+    credited = [F.sum(F.col("weight") * F.col("mix")[topic]) for topic in range(topics)]
+    by_word = materialize(
+        salted_join(counts.dropna(), mixes, "post_id")
+        .groupBy("word")
+        .agg(F.array(*credited).alias("uses"), F.sum("weight").alias("all_uses"))
+    )
+    totals = by_word.agg(*[F.sum(F.col("uses")[topic]) for topic in range(topics)]).first()
+    totals = [total or 1.0 for total in totals]
+    within = F.col("use") / F.lit(totals)[F.col("topic")]
+    merit = F.round(within * F.log(within * sum(totals) / F.col("all_uses")), 12)
+    listed = by_word.select("word", "all_uses", F.posexplode("uses").alias("topic", "use"))
+    leading = top_per_group(listed, ["topic"], LEADING_WORDS, merit.desc(), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("topic").agg(in_order.alias("top_words"))
 
 
-def _fit(documents: DataFrame, topics: int) -> LDAModel:
-    estimator = LDA(
-        k=topics, optimizer="em", maxIter=PASSES, docConcentration=[THREAD_CONCENTRATION], seed=1
+def _with_themes(lake: Lake, mixes: DataFrame) -> DataFrame:
+    return (
+        mixes.select("post_id", F.posexplode("mix").alias("topic", "weight"))
+        .join(F.broadcast(lake.table(THEMES).read()), "topic", "left")
+        .select("post_id", "topic", "weight", F.coalesce("top_words", F.array()).alias("top_words"))
     )
-    return estimator.fit(documents).toLocal()
+
+
+def _forum_words(lake: Lake) -> DataFrame:
+    return thread_word_counts(thread_texts(lake.read("forum_posts"), lake.read("forum_comments")))
 
 
 def learn_topics(lake: Lake, topics: int = TOPICS) -> DataFrame:
     """Store the themes, and return each thread's ``weight`` for each, with its ``top_words``.
 
-    A thread's weights add up to 1. One without any known word is spread evenly.
+    A thread's weights add up to 1. One without any word is spread evenly.
     """
-    texts = thread_texts(lake.read("forum_posts"), lake.read("forum_comments"))
-    counts = materialize(thread_word_counts(texts))
-    vocabulary = _vocabulary(counts)
-    documents = spread(materialize(_documents(counts, vocabulary)))
-
-    leading: list[list[str]] = [[] for _ in range(topics)]
-    mix = F.lit([1 / topics] * topics)
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features")
-        documents = vectorizer.transform(documents)
-        model = _fit(documents, topics)
-        leading, documents = _leading_words(model, vocabulary), model.transform(documents)
-        mix = F.when(F.size("bag") > 0, vector_to_array(F.col("topicDistribution"))).otherwise(mix)
-
-    lines = [{"topic": topic, "top_words": top_words} for topic, top_words in enumerate(leading)]
-    themes = report_frame(lake.spark, lines, "topic int, top_words array<string>")
-    return (
-        documents.select("post_id", F.posexplode(mix).alias("topic", "weight"))
-        .join(F.broadcast(lake.table(THEMES).overwrite(themes).read()), "topic")
-        .select("post_id", "topic", "weight", "top_words")
-    )
+    counts = materialize(_forum_words(lake))
+    bags = materialize(spread(_bags(counts)))
+    lake.table(THEME_USES).overwrite(_fit(bags, topics))
+    mixes = materialize(_mixes(lake, bags))
+    lake.table(THEMES).overwrite(_leading_words(counts, mixes, topics))
+    return _with_themes(lake, mixes)
+
+
+def assign_topics(lake: Lake) -> DataFrame:
+    """As :func:`learn_topics`, for the current threads under the stored themes."""
+    return _with_themes(lake, _mixes(lake, _bags(_forum_words(lake))))
 
 
 def forum_topics(spark: SparkSession, data_dir: str) -> DataFrame:

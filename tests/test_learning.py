@@ -217,6 +217,37 @@ def test_topics_separate_planted_themes(lake_of):
     assert lake.table(topics.THEMES).read().count() == 2
 
 
+def test_a_theme_of_rare_one_syllable_words_is_found_in_a_large_vocabulary(lake_of):
+    # Made up for the test: 24,000 common words, and 200 Korean ones that are each rarer.
+    chance = Random(1)
+    common, rare = [f"w{n}" for n in range(24_000)], [chr(0xAC00 + 28 * n) for n in range(200)]
+    bodies = [chance.sample(common, 12_000) for _ in range(24)]
+    bodies += [chance.sample(rare, 40) for _ in range(24)]
+    comments = [
+        {"post_id": f"p{number:02}", "run_date": RUN, "body": " ".join(body)}
+        for number, body in enumerate(bodies)
+    ]
+    lake = lake_of(forum_comments=comments)
+    main = tuples(topics.learn_topics(lake, topics=2).where("weight > 0.5"))
+    assert len({row.topic for row in main[:24]}) == len({row.topic for row in main[24:]}) == 1
+    assert set(main[-1].top_words) <= set(rare) and set(main[0].top_words) <= set(common)
+
+    late = [{"post_id": "q", "run_date": RUN, "body": " ".join(rare[:5])}]
+    lake.table("forum_comments").append(lake_of(forum_comments=late).read("forum_comments"))
+    assigned = tuples(topics.assign_topics(lake).where("weight > 0.5"), "post_id", "topic")
+    assert assigned[-1] == ("q", main[-1].topic)
+
+
+def test_any_number_of_countries_gets_recommendations(lake_of, monkeypatch):
+    monkeypatch.setattr(recommendations, "TRACKS_PER_LANE", 2)
+    chart = [
+        {"country_code": f"c{n}", "track_id": f"t{n % 3}", "chart_date": date(2023, 1, 1 + n % 28)}
+        for n in range(700)
+    ]
+    lake = lake_of(country_weekly_chart=chart)
+    assert recommendations.recommend_tracks(lake, RECOMMENDATION_TEST_FROM).count() == 1_400
+
+
 def test_reactions_count_each_text_once_for_its_thread_and_every_artist_it_names(spark, lake_of):
     # The thread and the artists are made up for the test.
     bodies = ["MINA, I love Mina", "MINA, I love Mina", "Sol was not good", "[removed]", None]
