@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.operators.joins import broadcast_if_small, salted_join
+from chartroom.operators.frames import union_all
+from chartroom.operators.joins import broadcast_if_small, join_few, salted_join
+from chartroom.runtime import computed_once
 from chartroom.sources.table import Partition, Receipts, Table
 
 
@@ -54,8 +56,12 @@ def survivors(rows: DataFrame, key: str, batch: Column) -> DataFrame:
     By that rule a batch deletes the earlier rows of every key that it holds more than once, and
     then adds all its own. So a row survives unless a greater ``batch`` repeats its key.
     """
+    return _from_cutoff_on(rows, repeated_keys(rows, key, batch), key, batch)
+
+
+def _from_cutoff_on(rows: DataFrame, cutoffs: DataFrame, key: str, batch: Column) -> DataFrame:
     return (
-        salted_join(rows, repeated_keys(rows, key, batch), key, "left")
+        salted_join(rows, cutoffs.select(key, "cutoff"), key, "left")
         .where(F.col("cutoff").isNull() | (batch >= F.col("cutoff")))
         .select(*rows.columns)
     )
@@ -82,11 +88,30 @@ def merge_by_key(
 def merge_repeated_keys(
     table: Table, rows: DataFrame, key: str, batch: Column, receipts: Receipts | None = None
 ) -> Table:
-    """Apply the batches in ``rows`` to a table by the rule of :func:`survivors`."""
-    doomed = repeated_keys(rows, key, batch).select(key)
+    """Apply the batches in ``rows`` to a table by the rule of :func:`survivors`.
 
-    def merge(stored: DataFrame) -> DataFrame:
-        spared = salted_join(stored, doomed, key, "left_anti")
-        return spared.unionByName(survivors(rows, key, batch))
-
-    return merge_by_key(table, doomed, merge, receipts)
+    Batches may come in any order and in pieces. The table is all the state that the rule needs:
+    it still holds the last batch that repeated a key, to which a late row of an earlier one
+    yields. Of the stored rows only the keys are read, and only a partition that loses a row is
+    rewritten. ``rows`` are read several times.
+    """
+    if not table.exists:
+        return table.append(survivors(rows, key, batch), receipts)
+
+    place = F.struct(batch.alias("batch"), *table.spec.partition_by).alias("place")
+    stored = join_few(table.read().select(key, place), rows.select(key).distinct(), key)
+    cutoffs = computed_once(
+        union_all([stored.withColumn("stored", F.lit(True)), rows.select(key, place)])
+        .groupBy(key, "place")
+        .agg(F.count("*").alias("copies"), F.max("stored").alias("stored"))
+        .groupBy(key)
+        .agg(
+            F.expr("max(if(copies > 1, place.batch, null)) as cutoff"),
+            F.expr("collect_list(if(stored, place, null)) as places"),
+        )
+        .where("cutoff is not null")
+    )
+    outdated = cutoffs.select("cutoff", F.inline("places")).where("batch < cutoff")
+    losing = table.partitions_of(outdated)
+    merged = _from_cutoff_on(table.read(losing).unionByName(rows), cutoffs, key, batch)
+    return table.replace(losing, merged, receipts)

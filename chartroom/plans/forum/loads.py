@@ -24,7 +24,7 @@ from chartroom.functions.dates import utc_time
 from chartroom.functions.text import clean_text
 from chartroom.operators.frames import report_frame
 from chartroom.operators.joins import salted_join
-from chartroom.operators.merge import merge_repeated_keys
+from chartroom.operators.merge import merge_repeated_keys, repeated_keys
 from chartroom.plans.forum.records import (
     LISTING_TYPES,
     has_known_type,
@@ -32,7 +32,7 @@ from chartroom.plans.forum.records import (
     listing_order,
     require_known_types,
 )
-from chartroom.runtime import concurrently, spread
+from chartroom.runtime import Scratch, concurrently, spread
 from chartroom.sources.formats import HEADED_CSV
 from chartroom.sources.lake import Lake
 from chartroom.sources.listing_files import read_listing_files
@@ -137,18 +137,28 @@ def comment_figures(fetched: Fetched) -> DataFrame:
 
 @dataclass(frozen=True)
 class ForumTable:
-    """A stored forum table: its merge key, and how a listing's rows and figures are made."""
+    """A stored forum table: its merge key, and how a listing's rows and figures are made.
+
+    ``file_figures`` makes the figures of a cleaned file from its rows and its repeated keys.
+    """
 
     name: str
     schema: StructType
     key: str
     clean: Callable[[Fetched], DataFrame]
     figures: Callable[[Fetched], DataFrame]
+    file_figures: Callable[[int, int], dict[str, int]]
 
     @property
     def staged(self) -> TableSpec:
-        """The cleaned CSV files, one folder per listing."""
-        return TableSpec("staged", self.name, self.schema, LISTING, HEADED_CSV)
+        """The cleaned CSV files, one folder per listing. Each line starts with its type."""
+        schema = schemas.struct(self.schema, listing=schemas.STRING)
+        return TableSpec("staged", self.name, schema, ("run_date", "listing"), HEADED_CSV)
+
+    @property
+    def quarantine(self) -> TableSpec:
+        """The lines of cleaned files that could not be loaded, with the reason."""
+        return TableSpec("quarantine", f"{self.name}_lines", None, ("run_date", "listing"))
 
     @property
     def stored(self) -> TableSpec:
@@ -156,9 +166,21 @@ class ForumTable:
         return TableSpec("tables", self.name, self.schema, BY_RUN_DATE)
 
 
-POSTS = ForumTable("posts", schemas.LISTED_POST, "id", clean_posts, post_figures)
+POSTS = ForumTable(
+    "posts",
+    schemas.LISTED_POST,
+    "id",
+    clean_posts,
+    post_figures,
+    lambda rows, repeated: {"posts": rows, "repeated_ids": repeated},
+)
 COMMENTS = ForumTable(
-    "comments", schemas.LISTED_COMMENT, "post_id", clean_comments, comment_figures
+    "comments",
+    schemas.LISTED_COMMENT,
+    "post_id",
+    clean_comments,
+    comment_figures,
+    lambda rows, repeated: {"comments": rows, "removed_comments": 0, "replaced_threads": repeated},
 )
 FORUM_TABLES = {table.name: table for table in (POSTS, COMMENTS)}
 
@@ -172,8 +194,8 @@ def load_listings(
 ) -> Report:
     """Merge the listings of one run, or of all, into one table, and report each listing.
 
-    Listings apply in order of run date and then hot, new, top. The table keeps a receipt for
-    each, and none that has one is applied again.
+    Listings take effect in order of run date and then hot, new, top, in whatever order they are
+    loaded. The table keeps a receipt for each, and none that has one is applied again.
     """
     require_known_types(types)
     fetched = Fetched.of(lake, run_date).of_types(types)
@@ -184,26 +206,48 @@ def load_listings(
     staged, stored = lake.table(table.staged), lake.table(table.stored)
     unfinished = [listing for listing in found if _receipt_name(listing) not in stored.receipts]
     for listings in batched(unfinished, listings_per_commit):
-        staged.replace(listings, table.clean(fetched.of_listings(listings)))
+        cleaned = table.clean(fetched.of_listings(listings))
+        staged.replace(listings, cleaned.withColumn("listing", F.col("type")))
         receipts = {_receipt_name(listing): found[listing] for listing in listings}
-        merge_repeated_keys(stored, staged.read(listings), table.key, listing_order(), receipts)
+        with Scratch() as scratch:
+            parsed = scratch.keep(staged.read(listings).drop("listing"))
+            merge_repeated_keys(stored, parsed, table.key, listing_order(), receipts)
     return {listing: stored.receipts[_receipt_name(listing)] for listing in found}
 
 
-def load_listing_file(lake: Lake, table: ForumTable, listing: Listing, path: str) -> None:
-    """Merge one listing from CSV that is clean already, unless the table has that listing."""
-    run_date, listing_type = listing
+def load_listing_file(lake: Lake, table: ForumTable, listing: Listing, path: str) -> dict[str, int]:
+    """Merge one listing from CSV that is clean already, unless the table has it; report it.
+
+    Lines with a bad value, without a key or of another listing go to quarantine. A file that
+    has only such lines, or whose header shows another layout, fails and leaves no receipt.
+    """
+    (run_date, listing_type), name = listing, _receipt_name(listing)
     require_known_types([listing_type])
     stored = lake.table(table.stored)
-    if _receipt_name(listing) in stored.receipts:
-        return
+    if name in stored.receipts:
+        return stored.receipts[name]
+
     in_file = StructType([field for field in table.schema if field.name != "run_date"])
-    rows = (
-        read_listing_files(lake.spark, path, in_file)
-        .where(F.col("type") == listing_type)
-        .withColumn("run_date", F.lit(run_date))
+    reason = F.coalesce(
+        "reason",
+        F.when(~F.col("type").eqNullSafe(listing_type), "other_listing"),
+        F.when(F.isnull(table.key), "no_key"),
     )
-    merge_repeated_keys(stored, rows, table.key, listing_order(), {_receipt_name(listing): {}})
+    labels = {"reason": reason, "run_date": F.lit(run_date), "listing": F.lit(listing_type)}
+    with Scratch() as scratch:
+        lines = scratch.keep(read_listing_files(lake.spark, path, in_file).withColumns(labels))
+        reasons = dict(lines.groupBy("reason").count().collect())
+        if "bad_header" in reasons or (reasons and None not in reasons):
+            layout = ",".join(in_file.names)
+            raise MissingInputError(f"{path} is no {listing_type} listing laid out as {layout}")
+        rejected = lines.where("reason is not null").select("fields", *labels)
+        lake.table(table.quarantine).replace([listing], rejected)
+
+        rows = lines.where("reason is null").select(*table.schema.names)
+        repeated = repeated_keys(rows, table.key, listing_order()).count()
+        figures = table.file_figures(reasons.get(None, 0), repeated)
+        merge_repeated_keys(stored, rows, table.key, listing_order(), {name: figures})
+    return figures
 
 
 def run_forum(lake: Lake, run_date: date | None = None) -> DataFrame:

@@ -19,14 +19,29 @@ def read_listing_files(spark: SparkSession, path: str, schema: StructType) -> Da
     """Read a CSV file, or a folder of them, whose fields are in the order of ``schema``.
 
     Header lines are dropped wherever they stand, so files may have none or be glued together.
+    Every other line comes typed, with its text ``fields`` and the ``reason`` why it is unusable,
+    if it is: ``bad_header`` (names in other places), ``bad_layout`` or ``bad_value``.
     """
     location = Folder(spark, path)
     if not location.exists():
         raise MissingInputError(f"{location} does not exist")
+    texts, fields = [F.col(name) for name in schema.names], F.array(*schema.names)
+    typed = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    names_met = F.array_intersect(fields, F.lit(schema.names))
+    is_header = texts[0].isin(*HEADER_MARKS).eqNullSafe(True) | (F.size(names_met) > len(texts) / 2)
+    names_in_place = sum(F.col(name).eqNullSafe(name).cast("int") for name in schema.names)
+    is_misshapen = F.isnotnull("misshapen_line")
+    values_lost = F.size(F.array_compact(fields)) - sum(F.isnotnull(v).cast("int") for v in typed)
+    reason = (
+        F.when(is_header & (is_misshapen | (names_in_place < F.size(names_met))), "bad_header")
+        .when(is_header, "header")
+        .when(is_misshapen, "bad_layout")
+        .when(values_lost > 0, "bad_value")
+    )
     return (
-        spark.read.schema(schemas.all_text(schema.names))
-        .options(**CSV_READING | {"header": "false"})
+        spark.read.schema(schemas.all_text([*schema.names, "misshapen_line"]))
+        .options(**CSV_READING | {"header": "false", "columnNameOfCorruptRecord": "misshapen_line"})
         .csv(location.literal)
-        .where(~F.col(schema.names[0]).isin(*HEADER_MARKS))
-        .select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+        .select(*typed, fields.alias("fields"), reason.alias("reason"))
+        .where("reason is distinct from 'header'")
     )

@@ -2,10 +2,12 @@
 
 from collections import Counter
 from datetime import date, datetime
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 
+from chartroom.errors import MissingInputError
 from chartroom.plans.forum import sql
 from chartroom.plans.forum.loads import (
     COMMENTS,
@@ -62,8 +64,37 @@ def test_one_listing_is_staged_as_headed_csv_and_applied_once(lake_of):
         report = load_listings(lake, POSTS, MONDAY, ["new"])
     assert report == {(MONDAY, "new"): {"posts": 1, "repeated_ids": 0}}
     assert tuples(lake.table(POSTS.stored).read(), "id") == [("b",)]
-    (staged,) = Path(lake.root.path).glob(f"staged/posts/*/run_date={MONDAY}/type=new/*.csv")
-    assert staged.read_text().startswith("title,score,id,")
+    (staged,) = Path(lake.root.path).glob(f"staged/posts/*/run_date={MONDAY}/listing=new/*.csv")
+    assert staged.read_text().startswith("type,title,score,id,")
+
+    other = lake_of()
+    assert load_listing_file(other, POSTS, (MONDAY, "new"), staged.parent) == report[MONDAY, "new"]
+    assert tuples(other.table(POSTS.stored).read()) == tuples(lake.table(POSTS.stored).read())
+
+
+@pytest.mark.parametrize("order", list(permutations(range(3)))[1:])
+def test_late_listings_give_the_table_of_the_right_order(lake_of, order):
+    batches = (MONDAY, "hot", "aabbc"), (MONDAY, "top", "abcc"), (TUESDAY, "hot", "aaabc")
+    lake = lake_of(forum_posts=listings(*batches))
+    for run_date, kind, _ in (batches[number] for number in order):
+        load_listings(lake, POSTS, run_date, [kind])
+    stored = Counter(tuples(lake.table(POSTS.stored).read(), "id", "score"))
+    assert stored == {("a", 2): 3, ("b", 0): 2, ("b", 1): 1, ("b", 2): 1, ("c", 1): 2, ("c", 2): 1}
+
+
+def test_a_wrong_layout_leaves_no_receipt_and_bad_lines_go_to_quarantine(lake_of, tmp_path):
+    lake, file = lake_of(), tmp_path / "comments.csv"
+    for wrong in ("post_id,body,created\n", "type,body,post_id,created\nhot,hi,p1,\n", "p1,hi,\n"):
+        file.write_text(wrong)
+        with pytest.raises(MissingInputError, match="laid out as type,post_id,body,created"):
+            load_listing_file(lake, COMMENTS, (MONDAY, "hot"), file)
+    assert lake.table(COMMENTS.stored).receipts == {}
+
+    file.write_text("hot,p1,a,\nhot,p1,b,\nhot,p1,c,noon\nhot,p1\nnew,p1,d,\nhot,,e,\n")
+    figures = load_listing_file(lake, COMMENTS, (MONDAY, "hot"), file)
+    assert figures == {"comments": 2, "removed_comments": 0, "replaced_threads": 1}
+    reasons = [row.reason for row in tuples(lake.table(COMMENTS.quarantine).read(), "reason")]
+    assert reasons == ["bad_layout", "bad_value", "no_key", "other_listing"]
 
 
 def test_header_lines_of_a_cleaned_file_never_become_rows(lake_of, tmp_path):
