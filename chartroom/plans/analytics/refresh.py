@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartroom.defaults import REFRESH_AS_OF
 from chartroom.plans.analytics.tables import GLOBAL_WEEKLY_SUMMARY
+from chartroom.plans.charts.archive import Source
 from chartroom.plans.charts.downloads import GLOBAL_WEEKLY
 from chartroom.plans.charts.loads import catch_up_chart
 from chartroom.plans.charts.streams import catalog_totals
@@ -32,7 +33,7 @@ def weekly_dashboard(
     )
 
 
-def refresh_weekly(lake: Lake, downloads: DataFrame, as_of: date) -> DataFrame:
+def refresh_weekly(lake: Lake, downloads: Source, as_of: date) -> DataFrame:
     """Load the worldwide chart, rebuild its last-year table, and write the dashboard from that.
 
     Each step's receipt names the table versions that it was built from. A step whose receipt is
@@ -42,18 +43,20 @@ def refresh_weekly(lake: Lake, downloads: DataFrame, as_of: date) -> DataFrame:
 
     summary = lake.table(GLOBAL_WEEKLY_SUMMARY.spec)
     basis = {"as_of": str(as_of), "chart": lake.table(GLOBAL_WEEKLY.table_name).version}
-    _rebuild_if_stale(summary, GLOBAL_WEEKLY_SUMMARY.rows(lake, as_of), basis)
+    rebuild_if_stale(summary, lambda: GLOBAL_WEEKLY_SUMMARY.rows(lake, as_of), basis)
 
     dashboard, tracks = lake.table(WEEKLY_DASHBOARD), lake.table("track_data")
     basis = {"summary": summary.version, "tracks": tracks.version, "weeks": len(reloaded)}
-    _rebuild_if_stale(dashboard, weekly_dashboard(summary.read(), tracks.read(), reloaded), basis)
+    weeks = weekly_dashboard(summary.read(), tracks.read(), reloaded)
+    rebuild_if_stale(dashboard, lambda: weeks, basis)
     return dashboard.read()
 
 
-def _rebuild_if_stale(table: Table, rows: DataFrame, basis: dict) -> None:
+def rebuild_if_stale(table: Table, rows: Callable[[], DataFrame], basis: dict) -> None:
+    """Overwrite a table, unless it was last built from this very ``basis``."""
     # The receipt also names its own version, so it lapses when another job rewrites the table.
     if table.receipts.get("refresh") != basis | {"version": table.version}:
-        table.overwrite(rows, {"refresh": basis | {"version": table.version + 1}})
+        table.overwrite(rows(), {"refresh": basis | {"version": table.version + 1}})
 
 
 def weekly_refresh_to_dashboard(

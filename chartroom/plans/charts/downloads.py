@@ -7,11 +7,11 @@ from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartroom import schemas
 from chartroom.functions.chart_fields import bad_number_fields, id_of_uri, unquoted
 from chartroom.operators.joins import broadcast_if_small
-from chartroom.sources.formats import HEADED_CSV
 from chartroom.sources.table import Partition, TableSpec
 from chartroom.sources.tables import BY_CHART_DATE, NAMED
 
@@ -33,25 +33,24 @@ class Chart:
     daily: bool = False
 
     @property
-    def raw(self) -> TableSpec:
-        """The downloaded rows, as they came."""
-        return TableSpec("raw", self.table_name, DATED_DOWNLOADS, BY_CHART_DATE, HEADED_CSV)
+    def kind(self) -> str:
+        """What the chart is called in the names of its cleaned files."""
+        return self.table_name.removesuffix("_chart").replace("_", "-")
 
     @property
-    def staged(self) -> TableSpec:
-        """The cleaned rows, ready to load."""
+    def cleaned_schema(self) -> StructType:
+        """The cleaned rows: those of the stored table, dated by day."""
         stored = {field.name: field.dataType for field in NAMED[self.table_name].schema}
-        schema = schemas.struct(**stored | {"chart_date": schemas.DATE})
-        return TableSpec("staged", self.table_name, schema, BY_CHART_DATE, HEADED_CSV)
+        return schemas.struct(**stored | {"chart_date": schemas.DATE})
 
     @property
     def quarantine(self) -> TableSpec:
         """The rows that were not loaded, with the reason."""
         return TableSpec("quarantine", self.table_name, REJECTED_DOWNLOADS, BY_CHART_DATE)
 
-    def file_glob(self, chart_date: date) -> str:
-        """The names of this chart's files of one date."""
-        return f"regional-{self.edition}-{chart_date}.csv"
+    def file_glob(self, *chart_dates: date) -> str:
+        """The names of this chart's files of some dates, or of any if none is given."""
+        return f"regional-{self.edition}-{{{','.join(map(str, chart_dates)) or '*'}}}.csv"
 
     def date_in_file_name(self) -> Column:
         """The date that ``file_name`` states; null unless it is a file of this chart."""
@@ -121,7 +120,7 @@ def accepted_rows(screened: DataFrame, chart: Chart) -> DataFrame:
     }
     if chart.daily:
         derived["weeks_on_chart"] = F.lit(None)
-    typed = [F.col(field.name).cast(field.dataType) for field in chart.staged.schema]
+    typed = [F.col(field.name).cast(field.dataType) for field in chart.cleaned_schema]
     return screened.where("reason is null").withColumns(derived).select(*typed)
 
 

@@ -6,27 +6,22 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
 from itertools import batched
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartroom.errors import MissingInputError
 from chartroom.operators.frames import report_frame
+from chartroom.plans.charts.archive import Downloads, Figures, Source
 from chartroom.plans.charts.downloads import (
     CHARTS,
     COUNTRY_WEEKLY,
     GLOBAL_WEEKLY,
     GLOBAL_YEARLY,
     Chart,
-    accepted_rows,
-    deliveries,
-    downloads_of,
     rejected_rows,
     screen,
 )
 from chartroom.runtime import concurrently
-from chartroom.sources.chart_files import read_chart_files
 from chartroom.sources.lake import Lake
 
 # A chart is published, and so loaded, two days after the date it bears.
@@ -38,9 +33,6 @@ DATES_PER_COMMIT = 52
 REPORT_SCHEMA = """table_name string, chart_date date, run_date date, files bigint,
     rows_loaded bigint, rows_rejected bigint, rows_replaced bigint"""
 
-Figures = dict[str, Any]
-NO_ROWS: Figures = {"files": 0, "rows_loaded": 0, "rows_rejected": 0, "last_download": None}
-
 
 def load_chart(
     lake: Lake, chart: Chart, run_date: date, download_dir: str | None = None
@@ -51,22 +43,18 @@ def load_chart(
     ``chart_downloads``. Fails, changing nothing, if the date has no file.
     """
     chart_date = run_date - PUBLICATION_LAG
-    if download_dir:
-        downloads = read_chart_files(lake.spark, download_dir, chart.file_glob(chart_date))
-    else:
-        downloads = lake.read("chart_downloads")
-    rows = downloads_of(downloads, chart).where(F.col("chart_date") == chart_date)
-    delivered = _delivered(rows)
-    if not delivered and not download_dir:
+    downloads = Downloads(lake, chart, download_dir or lake.read("chart_downloads"))
+    delivered = downloads.delivered(chart_date, chart_date)
+    if not delivered:
         raise MissingInputError(f"no download is named {chart.file_glob(chart_date)}")
-    _load_dates(lake, chart, rows, delivered or {chart_date: NO_ROWS})
+    _load_dates(downloads, delivered)
     return _report(lake, chart, [chart_date])[0]
 
 
 def catch_up_chart(
     lake: Lake,
     chart: Chart,
-    downloads: DataFrame,
+    source: Source,
     first_run: date = date.min,
     last_run: date = date.max,
     dates_per_commit: int = DATES_PER_COMMIT,
@@ -76,10 +64,9 @@ def catch_up_chart(
     A date is skipped if the table's receipt shows that it holds these very downloads. So a
     restart loads only what is unfinished, and a corrected file has its date loaded again.
     """
-    rows = downloads_of(downloads, chart).where(
-        F.date_add("chart_date", PUBLICATION_LAG.days).between(str(first_run), str(last_run))
-    )
-    delivered = _delivered(rows)
+    downloads, earliest_run = Downloads(lake, chart, source), date.min + PUBLICATION_LAG
+    first, last = (max(run, earliest_run) - PUBLICATION_LAG for run in (first_run, last_run))
+    delivered = downloads.delivered(first, last)
     receipts = lake.table(chart.table_name).receipts
     unfinished = [
         (day, figures)
@@ -87,55 +74,49 @@ def catch_up_chart(
         if not figures.items() <= receipts.get(str(day), {}).items()
     ]
     for group in batched(unfinished, dates_per_commit):
-        _load_dates(lake, chart, rows, dict(group))
+        _load_dates(downloads, dict(group))
     return _report(lake, chart, sorted(delivered))
 
 
 def backfill_charts(
     lake: Lake,
-    downloads: DataFrame,
+    source: Source,
     first_run: date = date.min,
     last_run: date = date.max,
     dates_per_commit: int = DATES_PER_COMMIT,
 ) -> DataFrame:
     """Catch up all three chart tables side by side; one report row per table and date."""
     jobs = [
-        partial(catch_up_chart, lake, chart, downloads, first_run, last_run, dates_per_commit)
+        partial(catch_up_chart, lake, chart, source, first_run, last_run, dates_per_commit)
         for chart in CHARTS.values()
     ]
     lines = [line for report in concurrently(lake.spark, *jobs) for line in report]
     return report_frame(lake.spark, lines, REPORT_SCHEMA)
 
 
-def _delivered(rows: DataFrame) -> dict[date, Figures]:
-    lines = [row.asDict() for row in deliveries(rows).collect()]
-    return {line.pop("chart_date"): line for line in lines}
-
-
-def _load_dates(lake: Lake, chart: Chart, rows: DataFrame, dates: Mapping[date, Figures]) -> None:
+def _load_dates(downloads: Downloads, dates: Mapping[date, Figures]) -> None:
     """Take some dates through all zones. The stored table changes last, in one commit."""
-    folders = [(day,) for day in dates]
+    lake, chart = downloads.lake, downloads.chart
+    stored = lake.table(chart.table_name)
     partitions = {day: chart.stored_partition(day) for day in dates}
-    raw, staged, quarantine, stored = map(
-        lake.table, (chart.raw, chart.staged, chart.quarantine, chart.table_name)
-    )
-    _, sizes = concurrently(
+
+    def quarantine() -> None:
+        rejected = rejected_rows(screen(downloads.rows(dates)))
+        lake.table(chart.quarantine).replace([(day,) for day in dates], rejected)
+
+    cleaned, sizes, *_ = concurrently(
         lake.spark,
-        lambda: raw.replace(folders, rows.where(F.col("chart_date").isin(*dates))),
+        lambda: downloads.publish_cleaned(dates),
         lambda: stored.read(partitions.values()).groupBy("chart_date").count().collect(),
+        lambda: downloads.keep_raw(dates),
+        quarantine,
     )
-    screened = screen(raw.read(folders))
-    concurrently(
-        lake.spark,
-        lambda: staged.replace(folders, accepted_rows(screened, chart)),
-        lambda: quarantine.replace(folders, rejected_rows(screened)),
-    )
-    replaced = {(value,): size for value, size in sizes}
-    receipts = {
-        str(day): figures | {"rows_replaced": replaced.get(partitions[day], 0)}
-        for day, figures in dates.items()
-    }
-    stored.replace(partitions.values(), staged.read(folders), receipts)
+    replaced, receipts = {(value,): size for value, size in sizes}, {}
+    for day, figures in dates.items():
+        # What a date held before its first load stays on record through all later ones.
+        first_load = {"rows_replaced": replaced.get(partitions[day], 0)}
+        receipts[str(day)] = stored.receipts.get(str(day), first_load) | figures
+    stored.replace(partitions.values(), cleaned, receipts)
 
 
 def _report(lake: Lake, chart: Chart, dates: list[date]) -> list[Figures]:

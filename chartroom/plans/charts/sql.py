@@ -78,6 +78,34 @@ SELECT table_name, chart_date, chart_date + 2 AS run_date, count(DISTINCT file_n
     (SELECT count(*) FROM stored WHERE name = table_name AND dated = chart_date) AS rows_replaced
 FROM files GROUP BY table_name, chart_date"""
 
+CHART_FILE_ARCHIVE = f"""WITH {DOWNLOADS}
+SELECT 'raw_data/chart/' || chart_date || '/' || file_name AS path, 'raw' AS zone, chart_date,
+    count(*) AS row_count, count(nullif(source, '')) AS source_rows, NULL AS total_streams
+FROM files GROUP BY chart_date, file_name
+UNION ALL
+SELECT 'transformed_data/chart/' || chart_date || '/' || replace(table_name[:-6], '_', '-')
+        || chart_date || '.csv',
+    'cleaned', chart_date, count(*) - count(reason), 0,
+    {total("if(reason IS NULL, try_cast(streams AS BIGINT), 0)")}
+FROM files GROUP BY chart_date, table_name"""
+
+NAMED_SQL_LOOKUPS = """
+WITH entries AS (
+    SELECT table_name, country_code, chart_date::DATE AS chart_date, rank, track_id, track_name,
+        artist_names, streams
+    FROM (
+        SELECT 'country_weekly_chart' AS table_name, * FROM country_weekly_chart
+        UNION ALL BY NAME SELECT 'global_weekly_chart' AS table_name, * FROM global_weekly_chart
+        UNION ALL BY NAME SELECT 'global_yearly_chart' AS table_name, * FROM global_yearly_chart
+    )
+),
+calls(call_no, day, max_rank) AS (VALUES (1, DATE '2023-06-30', 10), (2, DATE '2023-03-16', 200))
+SELECT call_no, entries.* FROM calls JOIN entries ON chart_date <= day
+QUALIFY rank <= max_rank
+    AND chart_date = max(chart_date) OVER (PARTITION BY call_no, table_name, country_code)
+UNION ALL
+SELECT 3, * FROM entries WHERE contains(track_name, chr(39))"""
+
 CHART_DOWNLOAD_REJECTS = f"""WITH {DOWNLOADS}
 SELECT file_name, downloaded_at, rank, uri, streams, reason, bad_fields
 FROM screened WHERE reason IS NOT NULL"""

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom import schemas
 from chartroom.errors import MissingInputError
 from chartroom.functions.dates import utc_time
-from chartroom.operators.frames import union_all
+from chartroom.operators.frames import report_frame, union_all
+from chartroom.operators.joins import broadcast_if_small
+from chartroom.runtime import materialize
 from chartroom.sources.folder import Folder
 from chartroom.sources.formats import CSV_READING
 
@@ -18,7 +20,18 @@ from chartroom.sources.formats import CSV_READING
 REQUIRED_COLUMNS = {"rank", "uri"}
 
 
-def read_chart_files(spark: SparkSession, download_dir: str, pattern: str = "*.csv") -> DataFrame:
+def list_files(spark: SparkSession, download_dir: str, pattern: str) -> DataFrame:
+    """The matching, non-empty files: ``file_name``, ``downloaded_at`` and, if used, ``content``."""
+    folder = Folder(spark, download_dir)
+    if not folder.exists():
+        raise MissingInputError(f"{download_dir} does not exist")
+    if not folder.last_child(pattern):
+        return report_frame(spark, [], "file_name string, downloaded_at string, content binary")
+    files = spark.read.format("binaryFile").load(f"{folder.literal}/{pattern}")
+    return files.where("length > 0").select("_metadata.file_name", _written_at(), "content")
+
+
+def read_chart_files(spark: SparkSession, download_dir: str, pattern: str) -> DataFrame:
     """Read the matching files into rows shaped like the ``chart_downloads`` table.
 
     Columns are matched by the names in each file's own header: their order may differ, missing
@@ -26,38 +39,50 @@ def read_chart_files(spark: SparkSession, download_dir: str, pattern: str = "*.c
     the time at which the file was last written.
     """
     folder = Folder(spark, download_dir)
-    layouts = _files_by_header(folder, pattern) if folder.last_child(pattern) else {}
+    glob = f"{folder.literal}/{pattern}"
+    layouts = []
+    if folder.last_child(pattern):
+        headers = materialize(_headers(spark, glob))
+        layouts = headers.groupBy("header").agg(F.min("file_name")).collect()
     if not layouts:
         raise MissingInputError(f"{download_dir} has no chart file {pattern}")
-    return union_all(_read_layout(folder, pattern, *layout) for layout in layouts.items())
+    if len(layouts) == 1:
+        return _read_layout(spark, glob, *layouts[0])
+
+    def read_files_with(header: str, example: str) -> DataFrame:
+        files = broadcast_if_small(headers.where(F.col("header") == header).select("file_name"))
+        return _read_layout(spark, glob, header, example).join(files, "file_name", "left_semi")
 
+    return union_all(read_files_with(*layout) for layout in layouts)
 
-def _files_by_header(folder: Folder, pattern: str) -> dict[str, list[str]]:
-    headers = (
-        folder.spark.read.text(folder.literal, pathGlobFilter=pattern)
+
+def _written_at() -> Column:
+    return utc_time(F.unix_seconds("_metadata.file_modification_time")).alias("downloaded_at")
+
+
+def _headers(spark: SparkSession, glob: str) -> DataFrame:
+    return (
+        spark.read.text(glob)
         .where("_metadata.file_block_start = 0")
         .select("_metadata.file_name", "value", F.monotonically_increasing_id().alias("line"))
         .groupBy("file_name")
         .agg(F.min_by("value", "line").alias("header"))
     )
-    return dict(headers.groupBy("header").agg(F.collect_list("file_name")).collect())
 
 
-def _read_layout(folder: Folder, pattern: str, header: str, files: list[str]) -> DataFrame:
+def _read_layout(spark: SparkSession, glob: str, header: str, example: str) -> DataFrame:
     names = [name.strip() for name in next(csv.reader([header]))]
     if not REQUIRED_COLUMNS <= set(names):
-        raise MissingInputError(f"{min(files)} does not start with a chart header")
+        raise MissingInputError(f"{example} does not start with a chart header")
     # Spark assigns a declared schema by position, so the schema has to follow the header.
     columns = [
         name if name in schemas.CHART_FILE.names and names.index(name) == place else f"_{place}"
         for place, name in enumerate(names)
     ]
-    written_at = utc_time(F.unix_seconds("_metadata.file_modification_time"))
     return (
-        folder.spark.read.schema(schemas.all_text(columns))
+        spark.read.schema(schemas.all_text(columns))
         .options(**CSV_READING)
-        .csv(folder.literal, pathGlobFilter=pattern)
-        .where(F.col("_metadata.file_name").isin(files))
-        .select("_metadata.file_name", written_at.alias("downloaded_at"), *columns)
+        .csv(glob)
+        .select("_metadata.file_name", _written_at(), *columns)
         .to(schemas.CHART_DOWNLOADS)
     )

@@ -1,5 +1,6 @@
 """Chart loads from files, backfills that stop and resume, and the weekly refresh."""
 
+import csv
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from chartroom.errors import MissingInputError
 from chartroom.plans.analytics.refresh import WEEKLY_DASHBOARD, refresh_weekly
 from chartroom.plans.analytics.tables import GLOBAL_WEEKLY_SUMMARY
 from chartroom.plans.charts import sql
+from chartroom.plans.charts.archive import archive_charts, archive_listing
 from chartroom.plans.charts.downloads import COUNTRY_WEEKLY, GLOBAL_WEEKLY, GLOBAL_YEARLY
 from chartroom.plans.charts.loads import backfill_charts, catch_up_chart, load_chart
 from tests.odd_tables import OddTables
@@ -26,6 +28,12 @@ def download(day, streams, hour=0, edition="global-weekly"):
     }
 
 
+def plainly_read(lake):
+    """The records of all cleaned files, as a reader finds them that knows nothing of the lake."""
+    files = Path(lake.root.path).glob("transformed_data/chart/*/*.csv/*.csv")
+    return [row for file in files for row in csv.DictReader(file.read_text().splitlines(True))]
+
+
 @pytest.fixture
 def folder(tmp_path):
     """Write files, given by name, into a download folder."""
@@ -66,11 +74,13 @@ def test_files_are_read_by_column_name_and_pass_through_every_zone(lake, folder)
         (3, "c", "NA", 7, "FR", WEEK),
         (9, None, None, None, "DE", EARLIER),
     ]
-    assert tuples(lake.table(COUNTRY_WEEKLY.raw).read(), "streams") == [("1,234",), ("5",), ("7",)]
+    archived = list(Path(lake.root.path).glob(f"raw_data/chart/{WEEK}/*.csv"))
+    assert len(archived) == 2
+    assert all(path.read_bytes() == Path(downloads, path.name).read_bytes() for path in archived)
     rejected = lake.table(COUNTRY_WEEKLY.quarantine).read()
     assert tuples(rejected, "track_name", "reason") == [("bad", "bad_number")]
-    staged = list(Path(lake.root.path).glob(f"staged/*/*/chart_date={WEEK}/*.csv"))
-    assert staged and all(path.read_text().startswith("rank,track_id,") for path in staged)
+    cleaned = sorted((row["track_id"], row["chart_date"]) for row in plainly_read(lake))
+    assert cleaned == [("a", str(WEEK)), ("c", str(WEEK))]
 
 
 def test_a_file_without_rows_empties_its_date(lake, folder):
@@ -99,7 +109,7 @@ def test_the_daily_chart_replaces_only_its_midnight_however_often_it_is_loaded(l
         assert load_chart(lake, GLOBAL_YEARLY, RUN)["rows_replaced"] == 1
         loaded = tuples(lake.read("global_yearly_chart"), "chart_date", *counters)
         assert loaded == [(midnight, None, 3), (noon, None, None)]
-    assert lake.table(GLOBAL_YEARLY.staged).read().count() == 1
+    assert len(plainly_read(lake)) == 1
 
 
 def test_a_stopped_backfill_resumes_at_the_first_unfinished_date(lake_of, stopped_at):
@@ -140,3 +150,39 @@ def test_the_weekly_refresh_runs_only_unfinished_steps(lake_of, stopped_at):
         assert [lake.table(step).version for step in steps] == [1, 1, 1]
     assert tuples(refresh_weekly(lake, downloads, date(2025, 1, 1))) == []
     assert [lake.table(step).version for step in steps] == [1, 2, 2]
+
+
+def test_a_backfill_ignores_stray_files_and_empties_the_date_of_a_file_without_rows(lake, folder):
+    strays = ["notes.csv", "regional-kr-weekly-2023-02-30.csv", f"regional-kr-weekly-{WEEK} 2.csv"]
+    files = {f"regional-kr-weekly-{WEEK}.csv": "rank,uri\n"} | dict.fromkeys(strays, "to do")
+    report = backfill_charts(lake, folder(files))
+    assert tuples(report) == [("country_weekly_chart", WEEK, RUN, 1, 0, 0, 1)]
+    assert tuples(lake.read("country_weekly_chart"), "chart_date") == [(EARLIER,)]
+
+
+def test_the_rows_replaced_are_those_before_any_load(lake_of):
+    stored = [{"chart_date": WEEK}] * 3
+    lake = lake_of(global_weekly_chart=stored, chart_downloads=[download(WEEK, 1)])
+    assert [load_chart(lake, GLOBAL_WEEKLY, RUN)["rows_replaced"] for _ in range(2)] == [3, 3]
+
+
+def test_publishing_again_replaces_its_own_paths_and_keeps_any_bytes(lake, folder):
+    earlier, later = (f"regional-global-weekly-{day}.csv" for day in (EARLIER, WEEK))
+    downloads = folder({earlier: "rank,uri\n", later: "rank,uri,streams\n1,a,5\n2,b,6\n3,c,7\n"})
+    lake.spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        archive_charts(lake, downloads)
+    finally:
+        lake.spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    corrected = b"rank,uri,streams,source\r\nx,b,1,\r\n1,a,9,\xff\x00caf\xe9"
+    Path(downloads, later).write_bytes(corrected)
+    archive_charts(lake, downloads, first=WEEK)
+
+    assert Path(lake.root.path, f"raw_data/chart/{WEEK}/{later}").read_bytes() == corrected
+    assert [row["streams"] for row in plainly_read(lake)] == ["9"]
+    assert [row[1:] for row in tuples(archive_listing(lake))] == [
+        ("raw", EARLIER, 0, 0, None),
+        ("raw", WEEK, 2, 1, None),
+        ("cleaned", EARLIER, 0, 0, 0),
+        ("cleaned", WEEK, 1, 0, 9),
+    ]
