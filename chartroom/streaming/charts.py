@@ -33,6 +33,9 @@ ARTIST_TOTAL = schemas.struct(
 RECEIVED_DOWNLOADS = TableSpec("raw", "streamed_chart_downloads", DATED_DOWNLOADS, BY_CHART_DATE)
 ARTIST_TOTALS = TableSpec("tables", "artist_country_totals", ARTIST_TOTAL)
 
+# A reader of the totals adds up no more parts than this.
+MAX_TOTAL_PARTS = 64
+
 
 def load_chart_rows(batch: Batch) -> None:
     """File the batch's rows by date, then load these dates anew from all that has been received.
@@ -58,7 +61,7 @@ def load_chart_rows(batch: Batch) -> None:
 def add_to_artist_totals(batch: Batch) -> None:
     """Add the batch's entries to the totals of their tracks' lead artists in each country.
 
-    The totals are rewritten whole: one week of charts touches nearly all of their files anyway.
+    A batch appends only its own partial totals. Now and then the parts are folded into one.
     """
     entries = batch.rows.selectExpr(
         "country_code",
@@ -72,11 +75,19 @@ def add_to_artist_totals(batch: Batch) -> None:
     added = _totals(entries, "track_id").join(leads, "track_id").drop("track_id")
 
     def merge(totals: Table, receipt: Receipts) -> None:
-        totals.overwrite(_totals(totals.read().unionByName(added), "artist_id"), receipt)
+        if len(totals.locations) < MAX_TOTAL_PARTS:
+            totals.append(_totals(added, "artist_id"), receipt)
+        else:
+            totals.overwrite(_totals(totals.read().unionByName(added), "artist_id"), receipt)
 
     batch.once(ARTIST_TOTALS, merge)
 
 
+def artist_totals(lake: Lake) -> DataFrame:
+    """The current totals, one row per country and lead artist."""
+    return _totals(lake.table(ARTIST_TOTALS).read(), "artist_id")
+
+
 def _totals(parts: DataFrame, key: str) -> DataFrame:
     return parts.groupBy("country_code", key).agg(
         total("entries").alias("entries"),
@@ -97,4 +108,4 @@ def stream_chart_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_catalog_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead artist's totals per country after the whole country chart has streamed in."""
-    return COUNTRY_TOTALS.replay(spark, data_dir).table(ARTIST_TOTALS).read()
+    return artist_totals(COUNTRY_TOTALS.replay(spark, data_dir))

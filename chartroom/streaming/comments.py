@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chartroom import schemas
 from chartroom.functions.dates import epoch_seconds, utc_time
-from chartroom.operators.joins import broadcast_if_small
+from chartroom.operators.joins import join_few, sift
 from chartroom.operators.sessions import event_spans, join_spans
 from chartroom.plans.forum.records import body_digest, is_removed
-from chartroom.sources.table import Partition, Receipts, Table, TableSpec
+from chartroom.sources.table import Receipts, Table, TableSpec
 from chartroom.streaming.runner import Batch, StreamJob
 
 SECONDS_PER_HOUR = 3_600
@@ -45,61 +45,58 @@ def _month(seconds: Column | str) -> Column:
     return F.trunc(utc_time(seconds).cast("date"), "month")
 
 
-def first_sightings(batch: Batch) -> tuple[DataFrame, list[Partition]]:
-    """The dated, standing comments that no earlier batch held, and the months they can lie in.
+def first_sightings(batch: Batch) -> DataFrame:
+    """The dated, standing comments that no earlier batch held.
 
     Each stream remembers a digest of every comment with the batch that first brought it. Asking
-    again after a stop therefore gives the same answer.
+    again after a stop therefore gives the same answer. Of that memory only the batch's months
+    are read, and only what passes a Bloom filter of the batch is shuffled.
     """
     comments = (
         batch.rows.where(~is_removed() & F.isnotnull("created"))
         .select("post_id", "created", body_digest().alias("digest"))
         .withColumn("month", _month("created"))
-        .distinct()
     )
     spec = TableSpec("state", batch.stream, SEEN_COMMENT, BY_MONTH)
     seen = batch.lake.table(spec)
     months = seen.partitions_of(comments)
-    threads = broadcast_if_small(batch.rows.select("post_id").distinct())
-    known = seen.read(months).join(threads, "post_id", "left_semi")
-    unseen = comments.join(known, comments.columns, "left_anti")
+    known, _ = sift(seen.read(months), comments, "post_id", "created")
+    unseen = comments.distinct().join(known, comments.columns, "left_anti")
     seen = batch.append(spec, unseen.withColumn("batch", F.lit(batch.number)))
-    return seen.read(months).where(F.col("batch") == batch.number), months
+    return seen.read(months).where(F.col("batch") == batch.number)
 
 
 def count_by_hour(batch: Batch) -> None:
-    """Add the batch's new comments to the counts of their thread and hour."""
-    comments, months = first_sightings(batch)
+    """Append the counts of the batch's new comments by thread and hour; nothing is rewritten."""
     hour_start = utc_time(F.col("created") - F.pmod("created", F.lit(SECONDS_PER_HOUR)))
-    added = comments.select("post_id", hour_start.alias("hour_start"), "month")
+    hours = first_sightings(batch).groupBy("post_id", hour_start.alias("hour_start"), "month")
+    batch.append(HOURLY_COUNTS, hours.agg(F.count("*").alias("comments")))
 
-    def merge(counts: Table, receipt: Receipts) -> None:
-        updated = (
-            counts.read(months)
-            .unionByName(added.withColumn("comments", F.lit(1)))
-            .groupBy(*added.columns)
-            .agg(F.sum("comments").alias("comments"))
-        )
-        counts.replace(months, updated, receipt)
 
-    batch.once(HOURLY_COUNTS, merge)
+def hourly_counts(lake: Lake) -> DataFrame:
+    """The current counts, one row per thread and hour. A filter on ``month`` prunes the read."""
+    hours = lake.table(HOURLY_COUNTS).read().groupBy("post_id", "hour_start", "month")
+    return hours.agg(F.sum("comments").alias("comments"))
 
 
 def detect_bursts(batch: Batch) -> None:
-    """Join the batch's new comments to the stored bursts; a late one may unite two of them."""
-    comments, months = first_sightings(batch)
-    added = event_spans(comments, "post_id", "created", BURST_GAP_SECONDS)
-
-    # A burst lies under the month in which it began, but can reach into others.
-    reach = F.sequence(
-        _month(epoch_seconds("first_time") - BURST_GAP_SECONDS),
-        _month(epoch_seconds("last_time") + BURST_GAP_SECONDS),
-        F.expr("interval 1 month"),
+    """Join the batch's new comments to the stored bursts; a late one may unite two of them.
+
+    A burst lies under the month in which it ends. Months before the first new comment are not
+    read, and a month is rewritten only if it has a burst near the new comments of its thread.
+    """
+    added = event_spans(first_sightings(batch), "post_id", "created", BURST_GAP_SECONDS)
+    reach = added.groupBy("post_id").agg(
+        (F.min("first") - BURST_GAP_SECONDS).alias("since"),
+        (F.max("last") + BURST_GAP_SECONDS).alias("until"),
     )
-    is_near = F.exists(reach, lambda month: month.isin([start for (start,) in months]))
 
     def merge(bursts: Table, receipt: Receipts) -> None:
-        touched = bursts.partitions_of(bursts.read().where(is_near))
+        touched = []
+        if bursts.exists and (earliest := reach.agg(_month(F.min("since"))).first()[0]):
+            recent = _as_spans(bursts.read().where(F.col("month") >= earliest))
+            near = join_few(recent, reach, "post_id").where("last >= since and first <= until")
+            touched = bursts.partitions_of(_as_bursts(near))
         spans = _as_spans(bursts.read(touched)).unionByName(added)
         joined = join_spans(spans, "post_id", BURST_GAP_SECONDS)
         bursts.replace(touched, _as_bursts(joined), receipt)
@@ -122,7 +119,7 @@ def _as_bursts(spans: DataFrame) -> DataFrame:
         utc_time("first").alias("first_time"),
         utc_time("last").alias("last_time"),
         F.col("events").alias("comments"),
-        _month("first").alias("month"),
+        _month("last").alias("month"),
     )
 
 
@@ -132,7 +129,7 @@ BURST_DETECTION = StreamJob("comment_bursts", ("forum_comments",), detect_bursts
 
 def stream_comment_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments per thread and hour after all fetches have streamed in."""
-    return HOURLY_COUNTING.replay(spark, data_dir).table(HOURLY_COUNTS).read().drop("month")
+    return hourly_counts(HOURLY_COUNTING.replay(spark, data_dir)).drop("month")
 
 
 def stream_comment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from chartroom import schemas
 from chartroom.functions.dates import utc_time
 from chartroom.operators.frames import union_all
 from chartroom.operators.joins import salted_join
-from chartroom.operators.merge import merge_by_key, survivors
+from chartroom.operators.merge import merge_repeated_keys
 from chartroom.plans.forum.records import has_known_type, is_removed, listing_order
 from chartroom.runtime import concurrently
 from chartroom.sources.table import Receipts, Table, TableSpec
@@ -32,22 +32,15 @@ RECEIVED_HALVES = TableSpec("state", "listing_comments", PAIR, BY_RUN_DATE)
 
 
 def merge_posts(batch: Batch) -> None:
-    """Apply the repeated-id rule to the stored and the new rows of the batch's posts.
-
-    The table is all the state that the rule needs: it still holds the last listing that repeated
-    an id, which deletes any row that arrives late for an earlier one.
-    """
+    """Apply the repeated-id rule to the batch's posts, rewriting only runs that lose a row."""
     posts = (
         batch.rows.where(has_known_type())
         .withColumn("created", utc_time("created"))
         .select(*MERGED_POST.names)
     )
 
-    def surviving(stored: DataFrame) -> DataFrame:
-        return survivors(stored.unionByName(posts), "id", listing_order())
-
     def merge(table: Table, receipt: Receipts) -> None:
-        merge_by_key(table, posts.select("id"), surviving, receipt)
+        merge_repeated_keys(table, posts, "id", listing_order(), receipt)
 
     concurrently(
         batch.lake.spark,

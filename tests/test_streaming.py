@@ -55,6 +55,12 @@ CASES = {
     ),
 }
 
+# The tables that hold partial sums, with the functions that add these up.
+READERS = {
+    charts.ARTIST_TOTALS: charts.artist_totals,
+    comments.HOURLY_COUNTS: comments.hourly_counts,
+}
+
 
 def catch_up(job, lake, inbox):
     streams = [arriving(lake.spark, name, str(inbox / name), 1) for name in job.sources]
@@ -78,7 +84,41 @@ def test_a_restart_neither_loses_nor_repeats_rows(job, lake_of, stopped_at, tmp_
     for spec, statement in statements.items():
         expected = run_sql(statement, lake.root.path)
         assert lake.table(spec).version == 3
-        assert_same_rows(records(lake.table(spec).read().select(*expected[0])), expected)
+        rows = READERS[spec](lake) if spec in READERS else lake.table(spec).read()
+        assert_same_rows(records(rows.select(*expected[0])), expected)
+
+
+def apply_batches(job, lake_of, lake, *batches, first=0):
+    for number, rows in enumerate(batches, first):
+        (source,) = job.sources
+        job.apply(Batch(lake, job.name, number, lake_of(**{source: rows}).read(source)))
+
+
+def test_a_batch_that_deletes_no_post_rewrites_no_run(lake_of):
+    lake, post = lake_of(), {"fetch_id": 1, "forum": "f", "type": "hot", "id": "a"}
+    batches = [[post | {"run_date": day}] for day in FORUM_RUNS]
+    apply_batches(listings.POSTS_MERGE, lake_of, lake, *batches)
+    assert lake.table(listings.MERGED_POSTS).read().count() == len(FORUM_RUNS)
+    assert lake.table(listings.MERGED_POSTS).unused_folders() == []
+
+
+@pytest.mark.parametrize("job", [comments.HOURLY_COUNTING, comments.BURST_DETECTION])
+def test_redelivered_and_unrelated_comments_rewrite_nothing(lake_of, job):
+    lake, (spec,) = lake_of(), CASES[job][1]
+    old, new = ({"post_id": name, "run_date": FORUM_RUNS[0], "created": 10**9} for name in "pq")
+    apply_batches(job, lake_of, lake, [old], [old, new])
+    assert tuples(lake.table(spec).read(), "post_id", "comments") == [("p", 1), ("q", 1)]
+    assert lake.table(spec).unused_folders() == []
+
+
+def test_totals_are_rewritten_only_when_their_parts_are_folded(lake_of, monkeypatch):
+    monkeypatch.setattr(charts, "MAX_TOTAL_PARTS", 2)
+    lake = lake_of(track_data=[{"id": "t", "album_id": "l", "artists": [{"id": "a"}]}])
+    entry = [{"country_code": "KR", "track_id": "t", "streams": 5}]
+    apply_batches(charts.COUNTRY_TOTALS, lake_of, lake, entry, entry)
+    assert lake.table(charts.ARTIST_TOTALS).unused_folders() == []
+    apply_batches(charts.COUNTRY_TOTALS, lake_of, lake, entry, first=2)
+    assert tuples(lake.table(charts.ARTIST_TOTALS).read()) == [("KR", "a", 3, 15, None, None)]
 
 
 def test_a_late_comment_unites_two_bursts_across_the_turn_of_a_month(lake_of, tmp_path):
