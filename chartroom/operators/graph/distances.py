@@ -7,7 +7,9 @@ length with every step. There are never more of them than two per passage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,14 @@ from pyspark.sql import functions as F
 from chartroom.operators.frames import union_all
 from chartroom.operators.graph.links import Crowds, arcs_of
 from chartroom.operators.joins import hot_keys, salted_join
-from chartroom.runtime import concurrently, materialize, materialize_and_measure
+from chartroom.runtime import Scratch, materialize, measured
 
 # In a ring a shortcut would grow for ever; beyond this length it is of no use.
 LONGEST_SHORTCUT = 1 << 29
 
+# A step writes only its frontier. When this many have piled up, they are folded into one table.
+MAX_FRONTIERS = 16
+
 
 def hops_from(
     start: DataFrame, nodes: DataFrame, links: DataFrame, crowds: Crowds = None
@@ -28,12 +33,7 @@ def hops_from(
 
     ``via`` is the smallest neighbour that is one hop nearer. Both are null for a node out of reach.
     """
-    spark = nodes.sparkSession
-    arcs, reached = concurrently(
-        spark,
-        partial(materialize, arcs_of(links).drop("weight")),
-        partial(materialize, start.selectExpr("node as source", "0 as hops", "true as fresh")),
-    )
+    arcs = materialize(arcs_of(links).drop("weight"))
     leaving = partial(salted_join, on="source", hot=hot_keys(arcs, "source"))
 
     def single_hops(sources: DataFrame) -> DataFrame:
@@ -42,16 +42,20 @@ def hops_from(
             walks.append(_across_crowds(crowds, sources))
         return union_all(walks).withColumn("length", F.lit(1))
 
-    shortcuts, fresh = _through_passages(arcs), 1
-    while fresh:
-        walks = union_all([single_hops(reached.where("fresh")), leaving(shortcuts, reached)])
-        offers = walks.selectExpr("target as source", "hops + length as offer")
-        (reached, seen), shortcuts = concurrently(
-            spark,
-            partial(materialize_and_measure, _nearest(reached, offers), fresh=F.count_if("fresh")),
-            partial(materialize, _doubled(shortcuts)),
-        )
-        fresh = seen["fresh"]
+    with Scratch() as scratch:
+        frontier, size = scratch.keep_and_count(start.selectExpr("node as source", "0 as hops"))
+        frontiers, shortcuts = [frontier], _growing_shortcuts(arcs, scratch)
+        while size:
+            reached = union_all(frontiers)
+            walks = union_all([single_hops(frontier), leaving(next(shortcuts), reached)])
+            offers = walks.selectExpr("target as source", "hops + length as offer")
+            frontier, size = scratch.keep_and_count(_improved(reached, offers))
+            if len(frontiers) == MAX_FRONTIERS:
+                folded = scratch.keep(_nearest(frontiers))
+                scratch.free(*frontiers)
+                frontiers = [folded]
+            frontiers.append(frontier)
+        reached = materialize(_nearest(frontiers))
 
     # A node's nearest neighbours are exactly those one hop nearer than itself.
     ways_in = (
@@ -66,17 +70,34 @@ def hops_from(
     )
 
 
-def _nearest(reached: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each node's best distance so far; it is ``fresh`` if an offer has just improved it."""
+def _improved(reached: DataFrame, offers: DataFrame) -> DataFrame:
+    """The next frontier: the nodes that an offer brings nearer than they were."""
     return (
         union_all([reached, offers])
         .groupBy("source")
-        .agg(F.min("hops").alias("known"), F.min("offer").alias("offer"))
-        .withColumn("hops", F.least("known", "offer"))
-        .selectExpr("source", "hops", "known is distinct from hops as fresh")
+        .agg(F.min("hops").alias("known"), F.min("offer").alias("hops"))
+        .where("known is null or hops < known")
+        .drop("known")
     )
 
 
+def _nearest(frontiers: list[DataFrame]) -> DataFrame:
+    return union_all(frontiers).groupBy("source").agg(F.min("hops").alias("hops"))
+
+
+def _growing_shortcuts(arcs: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    """The shortcuts of each step. They are written anew only as long as they change."""
+    shortcuts, grown, length = None, _through_passages(arcs), None
+    while True:
+        grown, figures = measured(grown, length=F.sum(F.col("length").cast("decimal(38)")))
+        outdated, shortcuts = shortcuts, scratch.keep(grown)
+        scratch.free(outdated)
+        if figures()["length"] in (0, length):
+            yield from repeat(shortcuts)
+        yield shortcuts
+        grown, length = _doubled(shortcuts), figures()["length"]
+
+
 def _across_crowds(crowds: DataFrame, sources: DataFrame) -> DataFrame:
     """A hop to every member of a crowd from the nearest of the ``sources`` in it."""
     nearest = (

@@ -18,30 +18,38 @@ MAX_ROWS_PER_TASK = 500_000
 
 BLOCK = 128
 
+# The share of the points at either extreme that has no say in the size of the grids.
+OUTLIER_SHARE = 0.01
+
 # Candidates are picked with coordinates clipped to this, so that no square overflows.
 FAR_AWAY = 1e100
 
 
-def nearest_neighbours(
-    points: DataFrame, k: int, curves: int = 12, reach: int = 384, extent: float = 2.0
-) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, curves: int = 12, reach: int = 384) -> DataFrame:
     """For each (``id``, ``vector``): ``k`` near others with their true Euclidean ``distance``.
 
     Points are sorted along several Z-order ``curves``, each through a differently rotated and
-    shifted grid of side ``extent``. On each curve a point is compared with at least ``reach``
-    points before and after it, and its best finds over all curves are kept, numbered by ``place``.
+    shifted grid. The grids span the bulk of the points and have 2^32 cells to a side, so they
+    order the points of a dense cluster as well as those of a wide cloud. On each curve a point is
+    compared with at least ``reach`` points before and after it, and its best finds over all
+    curves are kept, numbered by ``place``.
 
     Work per point is constant, and tasks are cut by position on the curves, so neither a dense
     region nor millions of equal points can overload one.
     """
-    rows = points.count() * curves
+    size, low, high = points.agg(
+        F.count("*"),
+        F.percentile_approx(F.array_min("vector"), OUTLIER_SHARE),
+        F.percentile_approx(F.array_max("vector"), 1 - OUTLIER_SHARE),
+    ).first()
+    rows, extent = size * curves, min(2 * (high - low), FAR_AWAY) if size and high > low else 1.0
     cores = points.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
     order = ("curve", "cell", "id")
     finds = (
         points.select("id", "vector")
         .mapInArrow(
-            _placer(curves, extent), "id string, vector array<double>, curve int, cell bigint"
+            _placer(curves, extent), "id string, vector array<double>, curve int, cell binary"
         )
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
@@ -68,18 +76,17 @@ def _placer(curves: int, extent: float) -> Callable[[Batches], Batches]:
         for batch in batches:
             vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
             dimensions = vectors.shape[1]
-            bits = min(64 // dimensions, 16)
             for curve in range(curves):
                 chance = np.random.default_rng(curve)
                 rotation, _ = np.linalg.qr(chance.normal(size=(dimensions, dimensions)))
                 position = (vectors @ rotation / extent + chance.random(dimensions)) % 1
-                coordinates = (position * (2**bits - 1)).astype(np.int64).T.copy()
-                cell = np.zeros(len(batch), np.int64)
-                for bit in reversed(range(bits)):
-                    for coordinate in coordinates:
-                        cell = cell << 1 | coordinate >> bit & 1
+                coordinates = (position * (2**32 - 1)).astype(">u4")
+                bits = np.unpackbits(coordinates.view(np.uint8)).reshape(-1, dimensions, 32)
+                interleaved = pa.py_buffer(np.packbits(bits.transpose(0, 2, 1)))
+                kind = pa.binary(4 * dimensions)
+                cell = pa.Array.from_buffers(kind, len(batch), [None, interleaved])
                 placed = batch.append_column("curve", np.full(len(batch), curve, np.int32))
-                yield placed.append_column("cell", cell)
+                yield placed.append_column("cell", cell.cast(pa.binary()))
 
     return place
 
@@ -93,6 +100,9 @@ def _searcher(k: int, reach: int) -> Callable[[Batches], Batches]:
         for first in range(0, len(vectors), BLOCK):
             start = max(first - reach, 0)
             block, window = vectors[first : first + BLOCK], vectors[start : first + BLOCK + reach]
+            # Measured from their middle, the points of a dense cluster lose no digits.
+            middle = np.median(block, axis=0)
+            block, window = block - middle, window - middle
             # Squared distances, less a term that is the same along each row.
             far = block @ (-2 * window.T)
             far += np.square(window).sum(axis=1)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.operators.joins import broadcast_if_small
+from chartroom.operators.joins import join_few, sift
+from chartroom.runtime import computed_once
 
 
 def word_uses(texts: DataFrame, words: Column, *kept: str) -> DataFrame:
@@ -27,24 +28,19 @@ def word_uses(texts: DataFrame, words: Column, *kept: str) -> DataFrame:
 def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Match texts with the phrases that occur in them; both have a list column ``words``.
 
-    Returns the other columns of both sides, once per occurrence. Every word of a text is looked
-    up among the phrases' first words, which tells what lengths are worth trying there; the runs
-    of these lengths are then looked up whole. Both are equi-joins, so neither side need be small,
-    and many phrases with one first word cost no more than one of each length.
+    Returns the other columns of both sides, once per occurrence. Bloom filters of fixed size
+    tell, without a shuffle, which words may open a phrase and which lengths are worth trying
+    there. Only runs of those lengths are cut out and looked up, so neither side need be small,
+    and a long phrase costs nothing where its first word does not occur.
     """
     phrases = phrases.where(F.size("words") > 0).distinct()
-    openings = phrases.groupBy(F.get("words", 0).alias("opening")).agg(
-        F.collect_set(F.size("words")).alias("lengths")
-    )
-    longest = phrases.agg(F.max(F.size("words"))).scalar()
+    shapes = computed_once(phrases.selectExpr("words[0] as opening", "size(words) as length"))
+    # Phrases of n words in all have fewer than sqrt(2n) different lengths.
+    lengths = shapes.agg(F.collect_set("length")).scalar()
     kept = [name for name in texts.columns if name != "words"]
-    return (
-        texts.select("*", F.posexplode_outer("words").alias("position", "opening"))
-        .select(*kept, "opening", F.slice("words", F.col("position") + 1, longest).alias("ahead"))
-        .join(broadcast_if_small(openings), "opening")
-        .select(*kept, "ahead", F.explode("lengths").alias("length"))
-        .where(F.size("ahead") >= F.col("length"))
-        .select(*kept, F.slice("ahead", 1, "length").alias("words"))
-        .join(broadcast_if_small(phrases), "words")
-        .drop("words")
-    )
+    starts = texts.select("*", F.posexplode_outer("words").alias("position", "opening"))
+    starts, _ = sift(starts, shapes, "opening")
+    tries = starts.withColumn("lengths", lengths).withColumn("length", F.explode("lengths"))
+    tries, _ = sift(tries.where("position + length <= size(words)"), shapes, "opening", "length")
+    runs = tries.select(*kept, F.slice("words", F.col("position") + 1, "length").alias("words"))
+    return join_few(runs, phrases, "words").drop("words")

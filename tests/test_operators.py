@@ -1,5 +1,6 @@
 """The general operators against brute force, on small rows with hot keys and ties."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -172,6 +173,15 @@ def test_find_phrases_reports_every_occurrence(spark, chance):
     assert tuples(found, "text", "phrase") == sorted(expected)
 
 
+def test_without_a_broadcast_only_the_runs_that_match_are_shuffled(spark, nothing_fits):
+    phrases = frame(spark, "words array<string>", [(["the", "band"],), (["long"] * 1_000,)])
+    texts = spark.range(500).selectExpr("id", "split('the band and the long tour', ' ') words")
+    found = find_phrases(texts, phrases)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*\bid#.*)\]", plan_of(found))
+    assert [re.sub(r"#\w+", "", columns) for columns in shuffled] == ["id, words, salt"]
+    assert tuples(found) == [(number,) for number in range(500)]
+
+
 def test_heavy_hitters_keep_their_bounds_when_the_sketch_overflows(spark, chance):
     counts = {f"w{rank}": max(1, 9_000 // rank) for rank in range(1, 60_000)}
     items = [(item,) for item, size in counts.items() for _ in range(size)]
@@ -214,3 +224,13 @@ def test_nearest_neighbours_of_uniform_points_with_copies_and_an_outlier(spark):
 @pytest.mark.parametrize("size", [1, 2, 6])
 def test_few_points_are_all_each_other_s_neighbours(spark, size):
     assert len(neighbours_of(spark, np.zeros((size, 3)), 5)) == size * (size - 1)
+
+
+@pytest.mark.parametrize(("spread", "cloud"), [(0.001, 0), (0.0003, 0), (1e-6, 10_000)])
+def test_nearest_neighbours_in_a_dense_cluster(spark, spread, cloud):
+    chance = np.random.default_rng(1)
+    vectors = np.r_[chance.normal(0.5, spread, (20_000 - cloud, 8)), chance.random((cloud, 8))]
+    found = neighbours_of(spark, vectors, 5).sort_values(["id", "place"])
+    distances = found["distance"].to_numpy().reshape(-1, 5)[::50]
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[::50]]
+    assert (distances <= np.c_[fifth] * (1 + 1e-9)).mean() >= 0.95
