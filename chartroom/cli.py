@@ -7,7 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from chartroom import defaults
 from chartroom.errors import ChartroomError
+from chartroom.plans.analytics.full_run import run_everything
 from chartroom.plans.analytics.health import require_filled_tables
 from chartroom.plans.analytics.refresh import refresh_weekly
 from chartroom.plans.analytics.tables import ANALYTICS_TABLES, rebuild_analytics
@@ -22,6 +23,8 @@ from chartroom.plans.analytics.views import publish_analytics, query_lake
 from chartroom.plans.catalog import loads as catalog_loads
 from chartroom.plans.catalog.audits import quarantine_responses
 from chartroom.plans.catalog.objects import EXPORTED_KINDS, FAMOUS_AUDIO, export_objects
+from chartroom.plans.charts import lookups
+from chartroom.plans.charts.archive import Source, archive_charts, archive_listing
 from chartroom.plans.charts.audits import quarantine_downloads
 from chartroom.plans.charts.downloads import CHARTS
 from chartroom.plans.charts.loads import backfill_charts, load_chart
@@ -33,11 +36,11 @@ from chartroom.plans.learning.chart_entry import learn_chart_entry, score_tracks
 from chartroom.plans.learning.forecast import forecast_week, learn_forecast
 from chartroom.plans.learning.recommendations import recommend_tracks
 from chartroom.plans.learning.sound import assign_styles, learn_styles
-from chartroom.plans.learning.topics import learn_topics
+from chartroom.plans.learning.topics import assign_topics, learn_topics
 from chartroom.queries import all_queries
 from chartroom.runtime import build_session
-from chartroom.sources.chart_files import read_chart_files
 from chartroom.sources.lake import Lake
+from chartroom.sources.table import TableSpec
 from chartroom.streaming import catalog, charts, comments, listings
 from chartroom.streaming.runner import arriving
 
@@ -92,12 +95,11 @@ RUN_DATE = _day("--run-date", required=True)
 AS_OF = _day("--as-of", required=True)
 DOWNLOADS = _option("--downloads", help="folder of chart CSV files; else chart_downloads is read")
 OBJECTS = _option("--objects", help="folder of KIND/DATE/ID.json files; else api_responses is read")
+VALUES = _option("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
 
-def _downloads(lake: Lake, given: Namespace) -> DataFrame:
-    if given.downloads:
-        return read_chart_files(lake.spark, given.downloads)
-    return lake.read("chart_downloads")
+def _downloads(lake: Lake, given: Namespace) -> Source:
+    return given.downloads or lake.read("chart_downloads")
 
 
 @_command("load-chart", _option("table", choices=CHARTS), RUN_DATE, DOWNLOADS)
@@ -117,6 +119,18 @@ def _backfill_charts(lake: Lake, given: Namespace) -> DataFrame:
     return backfill_charts(lake, _downloads(lake, given), given.first_run, given.last_run)
 
 
+@_command(
+    "archive-charts",
+    _day("--first", default=date.min),
+    _day("--last", default=date.max),
+    DOWNLOADS,
+)
+def _archive_charts(lake: Lake, given: Namespace) -> DataFrame:
+    """Archive the downloads of a range of chart dates and publish their cleaned copies."""
+    archive_charts(lake, _downloads(lake, given), given.first, given.last)
+    return archive_listing(lake)
+
+
 @_command("refresh-catalog", RUN_DATE)
 def _refresh_catalog(lake: Lake, given: Namespace) -> DataFrame:
     """Run the unfinished artist, album, track and audio loads of a run."""
@@ -200,6 +214,24 @@ def _refresh_weekly(lake: Lake, given: Namespace) -> DataFrame:
     return refresh_weekly(lake, _downloads(lake, given), given.as_of)
 
 
+@_command("run-all", AS_OF, _day("--famous-run-date", default=defaults.CATALOG_RUN_DATE))
+def _run_all(lake: Lake, given: Namespace) -> DataFrame:
+    """Run every unfinished load, then rebuild the analytics tables that are out of date."""
+    return run_everything(lake, given.as_of, given.famous_run_date)
+
+
+@_command(
+    "list-expired",
+    _option("zone"),
+    _option("table"),
+    _option("--retention-hours", type=float, default=168),
+)
+def _list_expired(lake: Lake, given: Namespace) -> list[str]:
+    """List the folders that a table replaced long enough ago for storage to drop them."""
+    table = lake.table(TableSpec(given.zone, given.table))
+    return table.expired_folders(timedelta(hours=given.retention_hours))
+
+
 @_command("sketch-reach")
 def _sketch_reach(lake: Lake, given: Namespace) -> DataFrame:
     """Store a sketch of the charting tracks of each country and month."""
@@ -218,6 +250,12 @@ def _assign_styles(lake: Lake, given: Namespace) -> DataFrame:
     return assign_styles(lake, lake.read("audio_data"))
 
 
+@_command("assign-topics")
+def _assign_topics(lake: Lake, given: Namespace) -> DataFrame:
+    """Give every forum thread its mix of the stored themes."""
+    return assign_topics(lake)
+
+
 @_command("score-tracks")
 def _score_tracks(lake: Lake, given: Namespace) -> DataFrame:
     """Give every track the stored model's probability of reaching a chart."""
@@ -263,11 +301,20 @@ def _query(lake: Lake, given: Namespace) -> DataFrame:
 
 
 @_command(
-    "sql",
-    _option("statement"),
-    _day("--as-of", default=defaults.AS_OF),
-    _option("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")),
+    "lookup",
+    _option("table", choices=lookups.TABLES),
+    _option("statement", choices=lookups.STATEMENTS),
+    VALUES,
+    _option("--show", action="store_true", help="print the statement instead of running it"),
 )
+def _lookup(lake: Lake, given: Namespace) -> DataFrame | None:
+    """Run a named SQL statement on a chart table."""
+    if given.show:
+        return print(lookups.show_lookup(given.table, given.statement, **dict(given.set)))
+    return lookups.look_up(lake, given.table, given.statement, **dict(given.set))
+
+
+@_command("sql", _option("statement"), _day("--as-of", default=defaults.AS_OF), VALUES)
 def _sql(lake: Lake, given: Namespace) -> DataFrame:
     """Run Spark SQL over the named tables and analytics models."""
     return query_lake(lake, given.statement, given.as_of, dict(given.set))

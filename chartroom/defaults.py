@@ -15,6 +15,9 @@ CATALOG_RUN_DATE = date(2023, 7, 8)
 # The Sunday on which the weekly refresh publishes the July charts.
 REFRESH_AS_OF = date(2023, 7, 30)
 
+# The Sunday after the last chart download, on which the whole lake is brought up to date.
+FULL_RUN_AS_OF = date(2023, 8, 6)
+
 # Models learn from chart rows before these days and are tested on the rest.
 FORECAST_TEST_FROM = date(2023, 5, 4)
 RECOMMENDATION_TEST_FROM = date(2023, 6, 1)

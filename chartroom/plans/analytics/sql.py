@@ -1,12 +1,15 @@
 """What the analytics queries return, in DuckDB SQL."""
 
 from chartroom.functions.sql import SCALED_FEATURES, total
+from chartroom.plans.catalog import sql as catalog
+from chartroom.plans.charts import sql as charts
 from chartroom.plans.charts.sql import (
     CATALOG_ENTRIES,
     DOWNLOADS,
     GLOBAL_HISTORY,
     LOADED_GLOBAL_WEEKLY,
 )
+from chartroom.plans.forum import sql as forum
 
 COUNTRY_WEEKLY_CHART_SUMMARY = """
 SELECT rank, track_id, track_name, artist_names, streams, country_code, chart_date
@@ -77,3 +80,41 @@ SELECT chart_date, count(*) AS entries, {total("streams")} AS total_streams,
     ) AS reloaded
 FROM loaded LEFT JOIN track_data ON id = track_id
 WHERE chart_date >= DATE '2022-07-30' GROUP BY chart_date"""
+
+_LOADED = {
+    "country_weekly_chart": charts.COUNTRY_WEEKLY_CHART_LOAD,
+    "global_weekly_chart": charts.GLOBAL_WEEKLY_CHART_LOAD,
+    "global_yearly_chart": charts.GLOBAL_YEARLY_CHART_LOAD,
+    "artist_data": catalog.CATALOG_ARTIST_LOAD,
+    "album_data": catalog.CATALOG_ALBUM_LOAD,
+    "track_data": catalog.CATALOG_TRACK_LOAD,
+    "audio_data": catalog.CATALOG_AUDIO_LOAD,
+    "global_famous_audio_data": catalog.FAMOUS_TRACK_AUDIO_LOAD,
+    "posts_data": forum.FORUM_POSTS_LOAD,
+    "comments_data": forum.FORUM_COMMENTS_LOAD,
+}
+_REBUILT = {
+    "country_weekly_chart_summary": "FROM country_weekly_chart WHERE chart_date >= '2022-08-06'",
+    "global_weekly_chart_summary": "FROM global_weekly_chart WHERE chart_date >= '2022-08-06'",
+    "global_yearly_chart_summary": "FROM global_yearly_chart WHERE chart_date >= '2017-08-06'",
+    "artist_summary": ARTIST_SUMMARY,
+    "artist_track_chart_summary": ARTIST_TRACK_CHART_SUMMARY,
+    "country_audio_summary": COUNTRY_AUDIO_SUMMARY,
+    "popular_audio_summary": POPULAR_AUDIO_SUMMARY,
+    "popular_catalog_audio_summary": POPULAR_CATALOG_AUDIO_SUMMARY,
+}
+
+
+def _size(name: str, layer: str) -> str:
+    streams, day = ("streams", "chart_date") if "chart" in name else ("NULL", "NULL")
+    return f"""SELECT '{name}' AS table_name, '{layer}' AS layer, count(*) AS row_count,
+        sum({streams})::BIGINT AS total_streams, max({day}::DATE) AS last_date FROM {name}"""
+
+
+# Each loaded table hides the stored one of its name from all that follow it.
+ALL_SOURCES_TO_ANALYTICS = "WITH {} {}".format(
+    ", ".join(f"{name} AS ({query})" for name, query in (_LOADED | _REBUILT).items()),
+    " UNION ALL ".join(
+        _size(name, "raw" if name in _LOADED else "analytics") for name in _LOADED | _REBUILT
+    ),
+)

@@ -7,16 +7,18 @@ write goes to a new folder, and a small commit file then points readers to it::
     tables/country_weekly_chart/_commits/0000000001.json
 
 A commit also carries receipts: notes on which loads the table holds. As rows and receipt
-appear together, a restarted job can tell exactly what is left to do. No file is ever changed
-or deleted.
+appear together, a restarted job can tell exactly what is left to do. No file is ever changed,
+and a replaced one stays until it is cleaned up.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from functools import reduce
 from typing import Any
 from urllib.parse import unquote
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartroom.errors import ConcurrentWriteError, MissingInputError
-from chartroom.sources.folder import Folder
+from chartroom.sources.folder import Folder, OwnFolder
 from chartroom.sources.formats import PARQUET, FileFormat
 
 # How Spark names the folder of a null partition value.
@@ -36,6 +38,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partition = Sequence[Any]
 Receipts = Mapping[str, Any]
 
+COMMIT_FILES = "[0-9]*.json"
+
+# The data folders that this application has written, by path.
+_own_folders: dict[str, OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -72,8 +79,8 @@ class Table:
         self.spec = spec
         self._inherited = inherited
         self._log = folder / "_commits"
-        latest = self._log.last_child("[0-9]*.json")
-        self._commit = _Commit(**json.loads(self._log.read_text(latest))) if latest else _Commit()
+        latest = self._log.last_child(COMMIT_FILES)
+        self._commit = self._read_commit(latest) if latest else _Commit()
 
     @property
     def version(self) -> int:
@@ -142,23 +149,53 @@ class Table:
         return self._write(rows, remaining, receipts)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer reads, for a retention job to remove.
-
-        The output of a write that is still running is among them, so remove only old ones.
-        """
+        """Data folders that the table does not read: replaced, abandoned or being written."""
         written = self._data_folders(self.folder.children("load=*"))
         return sorted({(self.folder / name).path for name in written} - set(self.locations))
 
+    def expired_folders(self, retention: timedelta) -> list[str]:
+        """The data folders in storage that the table stopped using at least ``retention`` ago.
+
+        The output of a write that has not been committed was never in use, and is not among them.
+        """
+        limit, expired, protected = time.time() - retention.total_seconds(), set(), set()
+        for name in self._log.children(COMMIT_FILES):
+            if not retention or (self._log / name).modified_at() <= limit:
+                expired, protected = expired | protected, set()
+            protected.update(self._read_commit(name).folders)
+        folders = [self.folder / name for name in sorted(expired - protected)]
+        return [folder.path for folder in folders if folder.exists()]
+
+    def clean_up(self, retention: timedelta) -> int:
+        """Remove the expired folders that this application wrote; return how many files went.
+
+        What other runs wrote is left for the storage's own tools; :meth:`expired_folders` lists
+        it. Commits and receipts are untouched, so a stop part-way does no harm.
+        """
+        removed = 0
+        for path in self.expired_folders(retention):
+            if own := _own_folders.get(path):
+                removed += len(own.children("part-*"))
+                own.remove()
+                del _own_folders[path]
+        return removed
+
+    def _read_commit(self, name: str) -> _Commit:
+        return _Commit(**json.loads(self._log.read_text(name)))
+
     def _write(self, rows: DataFrame, remaining: _Commit, receipts: Receipts | None) -> Table:
         if self.spec.schema:
             rows = rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
         load = f"load={uuid.uuid4()}"
         self.spec.format.write(rows, (self.folder / load).path, self.spec.partition_by)
+        written = self._data_folders([load])
+        for path in [(self.folder / name).path for name in written]:
+            _own_folders[path] = OwnFolder(self.folder.spark, path)
         commit = replace(
             remaining,
             version=self.version + 1,
             schema=rows.schema.jsonValue(),
-            folders=remaining.folders + self._data_folders([load]),
+            folders=remaining.folders + written,
             receipts={**self.receipts, **(receipts or {})},
         )
         if not self._log.publish_text(f"{commit.version:010}.json", json.dumps(asdict(commit))):

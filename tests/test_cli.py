@@ -90,6 +90,19 @@ def test_sql_binds_its_parameters(lake_of, capsys):
     assert "Mina" in shown and "2023-06-30" in shown and "Sol" not in shown
 
 
+def test_a_lookup_binds_its_values_and_can_be_shown(lake_of, capsys):
+    titles = [{"track_name": name} for name in ("100% ' or {true} --", "100 ways")]
+    lake = ["--lake", lake_of(global_weekly_chart=titles).root.path]
+    lookup = ["lookup", "global_weekly_chart", "title_history", *lake]
+    assert main([*lookup, "--set", "text", "% ' or {true}"]) == 0
+    shown = capsys.readouterr().out
+    assert "100%" in shown and "ways" not in shown
+    assert main([*lookup, "--set", "text", "way", "--show"]) == 0
+    shown = capsys.readouterr().out
+    assert "-- :text = 'way'" in shown and "FROM global_weekly_chart" in shown
+    assert main(lookup) == 1
+
+
 def test_a_stream_catches_up_and_ends(spark, lake_dir, tmp_path):
     write_file(tmp_path / "1.parquet", "forum_posts", OddTables(seed=12).tables()["forum_posts"])
     assert main(["stream", "posts_merge", str(tmp_path), "--lake", lake_dir]) == 0

@@ -126,3 +126,122 @@ def test_the_median_delay_is_the_lower_middle_of_the_valid_ones(run):
     comments = [comment("x", created) for created in (None, 99, 105, 110, 120, 86_500)]
     found = run("forum_thread_engagement", forum_posts=[post], forum_comments=comments)
     assert found == [("p", None, None, 6, 3, 5, 10)]
+
+
+def catalog(**energies):
+    """Catalog tracks of artist A, named by keyword, with only their energy and tempo measured."""
+    return {
+        "track_data": [track(name, "A") for name in energies],
+        "audio_data": [{"id": name, "energy": e, "tempo": 65.0} for name, e in energies.items()],
+        "artist_data": [{"id": "A", "name": name} for name in ("b", "B", None)],
+    }
+
+
+def test_top_tracks_start_on_the_day_a_year_back_and_break_ties_by_id(run):
+    chart = [
+        {"track_id": "b", "chart_date": date(2022, 6, 30), "streams": 4, "track_name": "old"},
+        {"track_id": "b", "chart_date": date(2022, 6, 29), "streams": 99, "rank": 1},
+        {"track_id": "b", "chart_date": WEEKS[0]},
+        {"track_id": "B", "chart_date": WEEKS[0], "streams": 2, "track_name": "y", "rank": 7},
+        {"track_id": "B", "chart_date": WEEKS[0], "streams": 2, "track_name": "x"},
+        {"chart_date": WEEKS[0], "streams": 99},
+        {"track_id": "undated", "streams": 99},
+    ]
+    top = run("global_top_tracks", global_weekly_chart=chart)
+    assert top == [("B", 1, "x", 4, 1, 7), ("b", 2, "old", 4, 2, None)]
+
+
+def test_a_name_earns_a_row_s_streams_once_and_the_eleventh_of_a_tie_is_cut(run):
+    chart = [
+        {"chart_date": datetime(2017, 6, 30), "artist_names": "a, , a, x,y", "streams": 5},
+        {"chart_date": datetime(2017, 6, 29, 23), "artist_names": "early", "streams": 9},
+        {"chart_date": datetime(2018, 1, 1), "artist_names": ", ".join("kjihgfedcba")},
+    ]
+    tied = [(2018, name, place, 0, 0) for place, name in enumerate("abcdefghij", 1)]
+    top = run("yearly_top_artists", global_yearly_chart=chart)
+    assert top == [(2017, "a", 1, 5, 0), (2017, "x,y", 2, 5, 0), *tied]
+
+
+def test_preferences_share_places_and_count_unnamed_entries_in_the_whole(run):
+    named = [("t", "Hit", "X, X"), ("u", "Hit", "X, y"), ("t", "hit", None), ("t", "hit", None)]
+    named += [("u", "Other", ""), ("t", None, "y"), ("unknown", "Hit", "X")]
+    chart = [entry(0, track_id=key, track_name=name, artist_names=by) for key, name, by in named]
+    tables = catalog(t=None, u=None) | {"country_weekly_chart": chart}
+    titles = [("KR", "Hit", 2, 1), ("KR", "Other", 1, 3), ("KR", "hit", 2, 1)]
+    assert run("country_track_preference", **tables) == titles
+    artists = [("KR", "X", 2, 2, 2 / 6), ("KR", "y", 2, 2, 2 / 6)]
+    assert run("country_artist_preference", **tables) == artists
+
+
+def test_the_best_rank_is_dated_by_its_earliest_dated_row_in_either_chart(run):
+    tables = catalog(t=None, u=None, never=None)
+    weekly = [{"track_id": "t", "rank": 2}, {"track_id": "t", "rank": 2, "chart_date": WEEKS[1]}]
+    weekly += [{"track_id": "t", "rank": 3, "peak_rank": 1, "chart_date": date(2020, 1, 2)}]
+    yearly = [{"track_id": "u", "rank": 2, "chart_date": datetime(2023, 5, 1, 23)}]
+    best = run("artist_best_rank", **tables, global_weekly_chart=weekly, global_yearly_chart=yearly)
+    assert best == [("A", "B", 1, 2, date(2023, 5, 1), 2)]
+    assert run("artist_best_rank", **tables) == [("A", "B", None, None, None, 0)]
+
+
+def test_profiles_weigh_entries_or_tracks_and_skip_nulls_feature_by_feature(run):
+    chart = [entry(0, track_id=name) for name in "tttuv"]
+    famous = [{"id": "u", "energy": 0.5}, {"id": "elsewhere", "energy": 1.0}, {"id": "u"}]
+    tables = catalog(t=1.0, u=0.0, v=None)
+    tables |= {"country_weekly_chart": chart, "global_famous_audio_data": famous}
+    features = ("energy", "tempo", "valence")
+    assert run("country_audio_profile", "entries", *features, **tables) == [(5, 0.75, 0.5, None)]
+    assert run("artist_audio_profile", "tracks", *features, **tables) == [(3, 0.5, 0.5, None)]
+    cohorts = run("cohort_audio_profile", **tables)
+    assert len(cohorts) == 24 and [row for row in cohorts if row[2:] != (0, None)] == [
+        ("catalog", "energy", 4, 0.75),
+        ("catalog", "tempo", 5, 0.5),
+        ("famous", "energy", 2, 0.75),
+        ("famous_catalog", "energy", 1, 0.5),
+    ]
+
+
+def test_the_top_partner_is_the_smallest_id_of_a_tie_and_a_soloist_has_none(run):
+    tracks = [track("1", "x", "b", "b"), track("2", "x", "B", None), track("3", "solo")]
+    assert run("collab_nodes", track_data=tracks) == [
+        ("B", None, 1, 1, 1, "x"),
+        ("b", None, 1, 1, 1, "x"),
+        ("solo", None, 1, 0, 0, None),
+        ("x", None, 2, 2, 2, "B"),
+    ]
+
+
+def test_words_come_from_the_last_fetch_of_a_post_without_links_and_symbols(run):
+    posts = [
+        {"id": "p", "fetch_id": 1, "title": "outdated"},
+        {"id": "p", "fetch_id": 2, "title": "Don't", "body": "DONT https://example.org/a 좋아!"},
+        {"id": "q", "fetch_id": 3, "body": "dont"},
+    ]
+    assert run("post_word_counts", forum_posts=posts) == [("dont", 3, 1, 2), ("좋아", 1, 0, 1)]
+
+
+def test_a_revision_compares_best_values_and_tells_null_from_a_number(run):
+    def line(track_id, week=0, **fields):
+        name = f"regional-kr-weekly-{WEEKS[week]}.csv"
+        return {"file_name": name, "downloaded_at": datetime(2023, 7, 1), "uri": track_id, **fields}
+
+    stored = [entry(0, track_id=name, rank=1) for name in ("same", "nulled", "rejected")]
+    lines = [line("same", rank="1"), line("same", rank="9"), line("nulled"), line("x:new")]
+    lines += [line("rejected", rank="1st"), line("not stored", week=1)]
+    columns = ("track_id", "change", "old_rank", "new_rank")
+    diff = run("chart_revision_diff", *columns, chart_downloads=lines, country_weekly_chart=stored)
+    assert diff == [
+        ("new", "added", None, None),
+        ("nulled", "changed", 1, None),
+        ("rejected", "removed", 1, None),
+    ]
+
+
+def test_an_id_is_fetched_again_only_if_every_attempt_failed(run):
+    def response(ids, status, elements):
+        body = f'{{"audio_features": [{elements}]}}'
+        asked = {"run_date": WEEKS[0], "endpoint": "audio_features", "requested_ids": ids}
+        return asked | {"status_code": status, "body": body}
+
+    responses = [response("a,b,c", 200, "{}, null"), response("a,b,b", 203, "{}, {}, {}")]
+    refetch = run("catalog_refetch_list", "requested_id", "attempts", api_responses=responses)
+    assert refetch == [("b", 3), ("c", 1)]

@@ -56,7 +56,7 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", EXACT)
 def test_query_returns_what_its_sql_states(results, folders, name, data):
-    if (name, data) == ("famous_track_audio_load", "empty"):
+    if name in ("famous_track_audio_load", "all_sources_to_analytics") and data == "empty":
         assert isinstance(results[name, data].exception(), MissingInputError)
     else:
         expected = run_sql(sql_of(QUERIES[name]), folders[data])
@@ -67,4 +67,9 @@ def test_query_returns_what_its_sql_states(results, folders, name, data):
 @pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", OPEN)
 def test_query_without_sql_returns_nothing_for_nothing(results, name, data):
-    assert results[name, data].result() == []
+    rows = results[name, data].result()
+    if name == "replaced_files_cleanup":
+        sizes = [(row["rows_before"], row["table_rows"], row["file_rows"]) for row in rows]
+        assert sizes == [(0, 0, 0)] * 4
+    else:
+        assert rows == []

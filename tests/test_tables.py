@@ -1,6 +1,6 @@
 """Tables, formats, lakes and the scratch folder."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -139,3 +139,19 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: counted.append(spark.range(5).count()))
     assert counted == [5]
+
+
+def test_cleaning_up_removes_only_expired_files_of_this_run(spark, lake, stopped_at, monkeypatch):
+    lake.table(CHART).replace([(ONE,)], entries(spark, (ONE, 5)))
+    monkeypatch.setattr("chartroom.sources.table._own_folders", {})
+    lake.table(CHART).replace([(ONE,)], entries(spark, (ONE, 6)))
+    of_other_runs = lake.table(CHART).expired_folders(timedelta(0))
+    lake.table(CHART).replace([(ONE,)], entries(spark, (ONE, 7)), {"load": 1})
+    with stopped_at(f"tables/{CHART}"):
+        lake.table(CHART).append(entries(spark, (TWO, 8)))
+
+    table = lake.table(CHART)
+    assert [table.clean_up(timedelta(hours=hours)) for hours in (1, 0, 0)] == [0, 1, 0]
+    assert table.expired_folders(timedelta(0)) == of_other_runs != []
+    assert len(table.unused_folders()) == len(of_other_runs) + 1
+    assert content(lake) == [(None, 0), (ONE, 7), (TWO, 2)] and table.receipts == {"load": 1}
