@@ -21,8 +21,10 @@ from chartroom.operators.joins import join_few, sift
 from chartroom.runtime import Scratch, materialize
 from chartroom.sources.folder import Folder
 
-# A run of ASCII letters, digits and any characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and any characters beyond ASCII. The separators are spelled out,
+# as the JVM tests a class of single characters several times faster than one of many ranges.
+SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+TERM = f"[^{SEPARATORS}]+"
 
 # This many of a phrase's rarest lists are read whole; the others only where these agree.
 LEADING_TERMS = 2
