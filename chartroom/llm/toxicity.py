@@ -148,7 +148,7 @@ def _hashed(labelled: DataFrame) -> DataFrame:
             sets = list_array(terms, offsets_of(np.bincount(rows, minlength=len(chunk))))
             yield chunk.select(["toxic", "draw"]).append_column("terms", sets)
 
-    return labelled.mapInArrow(hash_terms, "toxic int, draw bigint, terms array<int>")
+    return labelled.mapInArrow(hash_terms, "toxic int, draw double, terms array<int>")
 
 
 def _choose_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> np.ndarray:
@@ -182,4 +182,4 @@ def _bitmaps(examples: DataFrame, known: np.ndarray) -> DataFrame:
             bitmaps = pa.array([row.tobytes() for row in packed], pa.binary())
             yield batch.select(["toxic", "draw"]).append_column("bitmap", bitmaps)
 
-    return examples.mapInArrow(pack, "toxic int, draw bigint, bitmap binary")
+    return examples.mapInArrow(pack, "toxic int, draw double, bitmap binary")
