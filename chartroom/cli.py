@@ -34,6 +34,7 @@ from chartroom.plans.forum.records import LISTING_TYPES
 from chartroom.plans.forum.upserts import upsert_comments, upsert_posts
 from chartroom.plans.learning.chart_entry import learn_chart_entry, score_tracks
 from chartroom.plans.learning.forecast import forecast_week, learn_forecast
+from chartroom.plans.learning.opinions import learn_opinions, score_reactions
 from chartroom.plans.learning.recommendations import recommend_tracks
 from chartroom.plans.learning.sound import assign_styles, learn_styles
 from chartroom.plans.learning.topics import assign_topics, learn_topics
@@ -65,6 +66,7 @@ LEARNERS: dict[str, Callable[[Lake, date | None], Any]] = {
     "styles": lambda lake, _: learn_styles(lake),
     "chart-entry": lambda lake, _: learn_chart_entry(lake),
     "topics": lambda lake, _: learn_topics(lake),
+    "opinions": lambda lake, _: learn_opinions(lake),
     "forecast": lambda lake, day: learn_forecast(lake, day or defaults.FORECAST_TEST_FROM),
     "spread": lambda lake, day: recommend_tracks(lake, day or defaults.RECOMMENDATION_TEST_FROM),
 }
@@ -256,6 +258,12 @@ def _assign_topics(lake: Lake, given: Namespace) -> DataFrame:
     return assign_topics(lake)
 
 
+@_command("score-reactions")
+def _score_reactions(lake: Lake, given: Namespace) -> DataFrame:
+    """Give every forum thread and artist its mood under the stored model of opinions."""
+    return score_reactions(lake)
+
+
 @_command("score-tracks")
 def _score_tracks(lake: Lake, given: Namespace) -> DataFrame:
     """Give every track the stored model's probability of reaching a chart."""

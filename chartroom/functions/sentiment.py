@@ -44,12 +44,23 @@ TOKEN = rf"[{LETTER_OR_NUMBER}]+|\p{{So}}|[{CLAUSE_END}]"
 # How fast the score nears its limits: one strong word gives about 0.7.
 SATURATION = 4
 
+# What is said this few words before "but" is only conceded, as in "slow to start but lovely".
+CONCESSION_REACH = 3
+
+
+def _tokens(text: Column | str) -> Column:
+    plain = F.lower(F.regexp_replace(text, f"{URL}|['’]", ""))
+    return F.regexp_extract_all(plain, F.lit(TOKEN), 0)
+
+
+def _valence(token: Column) -> Column:
+    return F.coalesce(
+        *[F.when(token.isin(listed.split()), value) for value, listed in VALENCES.items()], F.lit(0)
+    )
+
 
 def sentiment(text: Column | str) -> Column:
     """A score between -1 and 1; exactly 0 for a text without feeling, and null for null."""
-    tokens = F.regexp_extract_all(
-        F.lower(F.regexp_replace(text, f"{URL}|['’]", "")), F.lit(TOKEN), 0
-    )
 
     def state(total: Column, negated_for: Column, emphasis: Column) -> Column:
         return F.struct(
@@ -57,14 +68,10 @@ def sentiment(text: Column | str) -> Column:
         )
 
     def read(so_far: Column, token: Column) -> Column:
-        valence = F.coalesce(
-            *[F.when(token.isin(listed.split()), value) for value, listed in VALENCES.items()],
-            F.lit(0),
-        )
         sign = F.when(so_far["negated_for"] > 0, NEGATED).otherwise(1.0)
         passed_over = state(so_far["total"], so_far["negated_for"] - 1, F.lit(1.0))
         taken_in = state(
-            so_far["total"] + valence * sign * so_far["emphasis"],
+            so_far["total"] + _valence(token) * sign * so_far["emphasis"],
             F.when(token.isin(NEGATIONS.split()), NEGATION_REACH)
             .when(token.isin(TURNS), 0)
             .otherwise(so_far["negated_for"] - 1),
@@ -75,4 +82,25 @@ def sentiment(text: Column | str) -> Column:
     def squash(end: Column) -> Column:
         return end["total"] / F.sqrt(end["total"] * end["total"] + SATURATION)
 
-    return F.aggregate(tokens, state(F.lit(0.0), F.lit(0), F.lit(1.0)), read, squash)
+    return F.aggregate(_tokens(text), state(F.lit(0.0), F.lit(0), F.lit(1.0)), read, squash)
+
+
+def opinion_terms(text: Column | str) -> Column:
+    """What a model of opinions learns from: the distinct terms of a text, as 64-bit hashes.
+
+    Each token is a term together with whether it is negated or conceded. So is the sign of its
+    listed valence, through which the word lists help where ratings are few. A null text has none.
+    """
+
+    def terms_of(tokens: Column) -> Column:
+        def in_context(token: Column, at: Column) -> Column:
+            negated = F.get(tokens, at - 1).isin(NEGATIONS.split()).eqNullSafe(True)
+            ahead = [F.get(tokens, at + step + 1) for step in range(CONCESSION_REACH)]
+            conceded = F.lit("but").isin(*ahead).eqNullSafe(True)
+            readings = (token, F.signum(_valence(token)))
+            return F.array(*[F.xxhash64(reading, negated, conceded) for reading in readings])
+
+        return F.array_distinct(F.flatten(F.transform(tokens, in_context)))
+
+    # Passing the tokens through a lambda names them; each mention would otherwise split again.
+    return F.transform(F.array(F.coalesce(_tokens(text), F.array())), terms_of)[0]

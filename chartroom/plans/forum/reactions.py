@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,19 @@ from chartroom.plans.forum.records import body_digest, thread_texts
 from chartroom.runtime import materialize
 from chartroom.sources.lake import read_tables
 
+REACTION_SOURCES = ("forum_posts", "forum_comments", "artist_data")
+
+
+def scored_by_word_list(texts: DataFrame) -> DataFrame:
+    """Add the ``score`` of each ``body``, from -1 to 1 and exactly 0 if it is neutral or null."""
+    return texts.withColumn("score", F.coalesce(sentiment("body"), F.lit(0.0)))
+
 
 def reaction_sentiment(
-    forum_posts: DataFrame, forum_comments: DataFrame, artist_data: DataFrame
+    forum_posts: DataFrame,
+    forum_comments: DataFrame,
+    artist_data: DataFrame,
+    scored: Callable[[DataFrame], DataFrame] = scored_by_word_list,
 ) -> DataFrame:
     """One row per ``scope`` (thread or artist) and ``subject_id``, summing up its texts.
 
@@ -22,11 +34,7 @@ def reaction_sentiment(
     counted as positive, negative or neutral, and ``sentiment`` is their mean score from -1 to 1.
     It is null for an artist that nobody names.
     """
-    texts = materialize(
-        thread_texts(forum_posts, forum_comments).withColumn(
-            "score", F.coalesce(sentiment("body"), F.lit(0.0))
-        )
-    )
+    texts = materialize(scored(thread_texts(forum_posts, forum_comments)))
     mentions = naming_artists(texts.withColumn("digest", body_digest()), "body", artist_data)
     subjects = [
         texts.selectExpr("'thread' as scope", "post_id as subject_id", "score"),
@@ -49,6 +57,4 @@ def reaction_sentiment(
 
 def forum_reaction_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of every forum thread, and of the talk about every catalog artist."""
-    return reaction_sentiment(
-        *read_tables(spark, data_dir, "forum_posts", "forum_comments", "artist_data")
-    )
+    return reaction_sentiment(*read_tables(spark, data_dir, *REACTION_SOURCES))

@@ -66,6 +66,7 @@ FORUM_POSTS = struct(
     created=LONG,
 )
 FORUM_COMMENTS = struct(post_id=STRING, run_date=DATE, body=STRING, created=LONG)
+FORUM_RATED_TEXTS = struct(text_id=LONG, post_id=STRING, kind=STRING, body=STRING, label=STRING)
 
 LISTED_POST = struct(
     type=STRING,

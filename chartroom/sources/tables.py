@@ -1,4 +1,4 @@
-"""The named tables that jobs and reports read: four fetched inputs and eight stored tables."""
+"""The named tables that jobs and reports read: five fetched inputs and eight stored tables."""
 
 from chartroom import schemas
 from chartroom.sources.table import TableSpec
@@ -11,6 +11,7 @@ INPUTS = (
     TableSpec("inputs", "api_responses", schemas.API_RESPONSES, BY_RUN_DATE),
     TableSpec("inputs", "forum_posts", schemas.FORUM_POSTS, BY_RUN_DATE),
     TableSpec("inputs", "forum_comments", schemas.FORUM_COMMENTS, BY_RUN_DATE),
+    TableSpec("inputs", "forum_rated_texts", schemas.FORUM_RATED_TEXTS),
 )
 
 STORED = (
