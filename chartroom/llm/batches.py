@@ -28,6 +28,7 @@ class Words(NamedTuple):
     vocabulary: np.ndarray
     codes: np.ndarray
     lengths: np.ndarray
+    spellings: pa.Array
 
 
 def chunks(batches: Batches, column: str = "text", size: int = CHUNK_BYTES) -> Iterator:
@@ -45,14 +46,20 @@ def split_words(texts: pa.Array) -> Words:
     is_word = pc.not_equal(pieces.flatten(), "")
     encoded = pieces.flatten().filter(is_word).dictionary_encode()
     owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    spellings = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return Words(
-        np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)),
+        hashes_of(encoded.dictionary),
         encoded.indices.to_numpy(),
         np.bincount(owners.astype(np.int64), minlength=len(pieces)),
+        encoded.dictionary,
     )
 
 
+def hashes_of(spellings: pa.Array) -> np.ndarray:
+    """The 64-bit hash of each string."""
+    encoded = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -24,6 +24,7 @@ from chartroom.llm.batches import (
     Batches,
     chunks,
     flattened,
+    hashes_of,
     list_array,
     offsets_of,
     owners_of,
@@ -39,6 +40,10 @@ from chartroom.sources.folder import Folder
 PUNCTUATION = r"[^\pL\pN\pM ]+"
 HASH_BITS = 24
 
+# The start of a word is a term too. It stands in for the stem in any language, so that what is
+# learned about "idiots" also holds for "idiotic", which no labelled text need have.
+STEM_LETTERS = 5
+
 # A term has to occur in this many labelled texts before anything can be learned about it.
 MIN_TEXTS = 3
 
@@ -125,10 +130,11 @@ def load_model(spark: SparkSession, path: str) -> ToxicityModel:
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text's number and a hashed term in it: a lower-cased run of letters and digits."""
+    """Pairs of a text's number and a hashed term in it: a lower-cased word, or its stem."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), PUNCTUATION, " "))
-    hashed = (words.vocabulary >> (64 - HASH_BITS)).view(np.int64)[words.codes]
-    pairs = np.sort(owners_of(words.lengths) << HASH_BITS | hashed)
+    stems = hashes_of(pc.utf8_slice_codeunits(words.spellings, 0, STEM_LETTERS))
+    hashed = (np.stack([words.vocabulary, stems]) >> (64 - HASH_BITS)).view(np.int64)
+    pairs = np.sort(owners_of(words.lengths) << HASH_BITS | hashed[:, words.codes], axis=None)
     rows, terms = np.divmod(pairs[run_starts(pairs)], 1 << HASH_BITS)
     return rows, terms.astype(np.int32)
 

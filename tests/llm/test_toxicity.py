@@ -53,6 +53,12 @@ def test_factors_learn_pairs_that_weights_alone_cannot(remarks, model):
     assert held_out_accuracy(remarks, train(*remarks[:2], rank=0)) < 0.6
 
 
+def test_a_form_that_no_labelled_text_has_is_known_by_its_stem(spark, model):
+    # Made up for the test, like the insults that the model has learned.
+    docs = documents(spark, ["rusty robotkind", "flat robotkind", "cold snailfolk"])
+    assert [row.predicted for row in tuples(score(docs, model))] == [1, 0, 1]
+
+
 def test_the_machine_adds_up_every_pair_once():
     random = np.random.default_rng(1)
     machine = FactorizationMachine(-1, random.normal(size=(5, 1)), random.normal(size=(5, 3)))
