@@ -117,5 +117,6 @@ def test_the_revision_diff_reads_only_the_downloaded_dates(plan):
 
 
 def test_views_of_large_tables_are_made_without_a_job(spark, without_broadcasts, actions):
-    assert len(register_views(Lake(spark, sample_dir("sf0.001")), AS_OF)) == 20
+    views = register_views(Lake(spark, sample_dir("sf0.001")), AS_OF)
+    assert len(views) == 21 and "forum_rated_texts" in views
     assert actions == []
