@@ -7,7 +7,8 @@ where it takes the place of an earlier version. The rows name their ``path`` bel
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from urllib.parse import unquote
@@ -15,9 +16,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.runtime import shuffle_partitions
 from chartroom.sources.folder import Folder
 from chartroom.sources.formats import HEADED_CSV
 
+# Each move waits for the storage, so this many paths are served at a time.
+CONCURRENT_MOVES = 16
+
 
 def publish_csv_folders(rows: DataFrame, root: Folder, paths: Iterable[str]) -> None:
     """Make each of ``paths`` a folder of headed CSV parts that hold exactly its rows, if any.
@@ -27,22 +32,19 @@ def publish_csv_folders(rows: DataFrame, root: Folder, paths: Iterable[str]) ->
     header = ",".join(rows.drop("path").columns) + "\n"
     with _draft(root) as draft:
         HEADED_CSV.write(rows.hint("rebalance", "path"), draft.path, ["path"])
-        drafted = dict(_files_by_path(draft))
-        for path in paths:
-            folder, names = root / path, (f"part-{number:05}.csv" for number in count())
-            surplus = {"part-00000.csv", *folder.children("part-*.csv")}
-            for file, name in zip(drafted.get(path, []), names, strict=False):
-                file.take_place_of(folder / name)
-                surplus.discard(name)
-            for name in surplus:
-                draft.publish_text(name, header)
-                (draft / name).take_place_of(folder / name)
+        drafted = _folders_by_path(draft)
+
+        def publish(path: str) -> None:
+            _move_parts(drafted.get(path, draft / uuid.uuid4().hex), root / path, header)
+
+        _for_each(paths, publish)
 
 
 def publish_csv_files(rows: DataFrame, root: Folder) -> None:
     """Make each path of the rows one headed CSV file."""
     with _draft(root) as draft:
-        HEADED_CSV.write(rows.repartition("path"), draft.path, ["path"])
+        # Given no number, Spark sizes tasks by bytes and has one task open all the small files.
+        HEADED_CSV.write(rows.repartition(shuffle_partitions(rows), "path"), draft.path, ["path"])
         _move_single_files(draft, root)
 
 
@@ -70,12 +72,32 @@ def _draft(root: Folder) -> Iterator[Folder]:
         folder.remove()
 
 
-def _files_by_path(draft: Folder) -> Iterator[tuple[str, list[Folder]]]:
-    for name in draft.children("path=*"):
-        files = [draft / name / file for file in (draft / name).children("part-*")]
-        yield unquote(name.removeprefix("path=")), files
+def _folders_by_path(draft: Folder) -> dict[str, Folder]:
+    return {unquote(name.removeprefix("path=")): draft / name for name in draft.children("path=*")}
+
+
+def _move_parts(drafted: Folder, target: Folder, header: str) -> None:
+    names = (f"part-{number:05}.csv" for number in count())
+    surplus = {"part-00000.csv", *target.children("part-*.csv")}
+    for part, name in zip(drafted.children("part-*"), names, strict=False):
+        (drafted / part).take_place_of(target / name)
+        surplus.discard(name)
+    for name in surplus:
+        drafted.publish_text(name, header)
+        (drafted / name).take_place_of(target / name)
 
 
 def _move_single_files(draft: Folder, root: Folder) -> None:
-    for path, (file,) in _files_by_path(draft):
-        file.take_place_of(root / path)
+    drafted = _folders_by_path(draft)
+
+    def publish(path: str) -> None:
+        (part,) = drafted[path].children("part-*")
+        (drafted[path] / part).take_place_of(root / path)
+
+    _for_each(drafted, publish)
+
+
+def _for_each(paths: Iterable[str], publish: Callable[[str], None]) -> None:
+    """Publish each path once. A failure is raised when no other move is under way any more."""
+    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+        list(pool.map(publish, set(paths)))
