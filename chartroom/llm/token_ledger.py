@@ -9,11 +9,15 @@ totals::
 
 Each table records the batches that it holds in the same atomic commit as their rows. A batch
 that is sent again changes nothing, and one that stopped between the two tables is completed.
+
+A batch reads the journal only within the range of its own ids, so new documents with rising ids
+skip all earlier rows. :func:`compact` keeps the journal as large as the corpus, not its history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +26,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from chartroom.operators.frames import union_all
 from chartroom.operators.joins import join_few
 from chartroom.runtime import Scratch
+from chartroom.sources.formats import Parquet
 from chartroom.sources.lake import Lake
-from chartroom.sources.table import TableSpec
+from chartroom.sources.table import Table, TableSpec
 
 GROUP = ("source", "lang", "tokenizer")
 AMOUNTS = ("documents", "tokens", "bytes")
@@ -34,6 +39,13 @@ def _schema(*names: str) -> StructType:
     return StructType([StructField(name, kind) for name, kind in zip(names, kinds, strict=True)])
 
 
+class _SortedById(Parquet):
+    """Files that each cover a narrow range of ids, which a filter on the id can skip."""
+
+    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        rows.orderBy(*partition_by, "doc_id").write.partitionBy(*partition_by).parquet(path)
+
+
 JOURNAL = TableSpec(
     "tokens", "journal", _schema("doc_id", *GROUP, *AMOUNTS, "sequence"), ("sequence",)
 )
@@ -63,20 +75,36 @@ def commit_batch(
                 deltas.append(_retractions(journal.read(), entries, deleted))
             numbered = union_all(deltas).withColumn("sequence", F.lit(journal.version))
             journal.append(numbered, {batch: journal.version})
-
-    stored = lake.table(TOTALS)
-    pending = {name: at for name, at in journal.receipts.items() if name not in stored.receipts}
-    if pending:
-        deltas = journal.read([(sequence,) for sequence in pending.values()])
-        stored.overwrite(_net(union_all([stored.read(), deltas]), GROUP), pending)
+    _add_pending(journal, lake.table(TOTALS))
     return is_new
 
 
+def compact(lake: Lake) -> None:
+    """Replace the journal by the net figures of each document, in files sorted by id.
+
+    Totals stay as they are, and batches that were applied are still known by their names. A batch
+    that stopped half-way is completed first. A ledger without batches is left alone.
+    """
+    journal = lake.table(replace(JOURNAL, format=_SortedById()))
+    if journal.exists:
+        _add_pending(journal, lake.table(TOTALS))
+        standing = _net(journal.read(), ("doc_id", *GROUP))
+        journal.overwrite(standing.withColumn("sequence", F.lit(journal.version)))
+
+
 def totals(lake: Lake) -> DataFrame:
     """The documents, tokens and UTF-8 bytes of every group that has any document left."""
     return lake.table(TOTALS).read()
 
 
+def _add_pending(journal: Table, stored: Table) -> None:
+    """Add to the totals the deltas of the batches that only the journal has."""
+    pending = {name: at for name, at in journal.receipts.items() if name not in stored.receipts}
+    if pending:
+        deltas = journal.read([(sequence,) for sequence in pending.values()])
+        stored.overwrite(_net(union_all([stored.read(), deltas]), GROUP), pending)
+
+
 def _entries(counts: DataFrame) -> DataFrame:
     return counts.selectExpr(
         "doc_id", *GROUP, "1L as documents", "n_tokens as tokens", "n_bytes as bytes"
@@ -88,10 +116,13 @@ def _retractions(journal: DataFrame, entries: DataFrame, deleted: DataFrame | No
     touches = entries.selectExpr("doc_id", "tokenizer", "false as deleted")
     if deleted is not None:
         touches = union_all([touches, deleted.selectExpr("doc_id", "true as deleted")])
+    touches = touches.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     touched = touches.groupBy("doc_id").agg(
         F.collect_set("tokenizer").alias("recounted"), F.max("deleted").alias("deleted")
     )
-    outdated = join_few(journal, touched, "doc_id").where(
+    lowest, highest = touches.agg(F.min("doc_id"), F.max("doc_id")).first()
+    in_reach = journal.where(F.col("doc_id").between(lowest, highest))
+    outdated = join_few(in_reach, touched, "doc_id").where(
         "deleted or array_contains(recounted, tokenizer)"
     )
     return _net(outdated, ("doc_id", *GROUP)).withColumns({name: -F.col(name) for name in AMOUNTS})

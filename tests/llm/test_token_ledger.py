@@ -9,10 +9,11 @@ import tokenizers
 
 from chartroom import Lake
 from chartroom.llm.queries import token_totals
-from chartroom.llm.token_ledger import JOURNAL, commit_batch, totals
+from chartroom.llm.token_ledger import JOURNAL, commit_batch, compact, totals
 from chartroom.llm.tokenizing import Tokenizer, count_tokens, load_tokenizer
+from chartroom.operators.joins import join_few
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import frame, records, tuples
+from tests.support import frame, plan_of, records, tuples
 
 COUNTS = "doc_id bigint, tokenizer string, source string, lang string, n_tokens long, n_bytes long"
 
@@ -101,3 +102,37 @@ def test_the_query_accounts_for_every_sample_document(spark, corpus_dir, sample_
     result = tuples(token_totals(spark, corpus_dir))
     assert {(r.source, r.lang, 0, r.documents, r.bytes) for r in result} == expected
     assert all(row.bytes / 6 < row.tokens < row.bytes for row in result)
+
+
+def test_compaction_drops_the_history_but_no_figure_or_batch_name(spark, lake, stopped_at):
+    def counts(tokens, *ids):
+        return frame(spark, COUNTS, [(doc_id, "v1", "web", None, tokens, 1) for doc_id in ids])
+
+    compact(lake)
+    assert not lake.table(JOURNAL).exists
+    commit_batch(lake, "first", counts(5, 9, 3, 3, 1, None))
+    with stopped_at("tokens/totals"):
+        commit_batch(lake, "second", counts(7, 9), frame(spark, "doc_id bigint", [(1,)]))
+    compact(lake)
+
+    standing = [(row["doc_id"], row["tokens"]) for row in records(lake.table(JOURNAL).read())]
+    assert standing == [(None, 5), (3, 10), (9, 7)]
+    assert tuples(totals(lake), "documents", "tokens") == [(4, 22)]
+    assert not commit_batch(lake, "first", counts(5, 1))
+    assert commit_batch(lake, "third", counts(1, 3))
+    assert tuples(totals(lake), "documents", "tokens") == [(3, 13)]
+
+
+def test_a_batch_scans_the_journal_only_between_its_own_ids(spark, lake, monkeypatch):
+    scans = []
+
+    def noting_the_scan(journal, *rest):
+        scans.append(plan_of(journal))
+        return join_few(journal, *rest)
+
+    monkeypatch.setattr("chartroom.llm.token_ledger.join_few", noting_the_scan)
+    rows = [(doc_id, "v1", "web", "en", 1, 1) for doc_id in range(20)]
+    commit_batch(lake, "first", frame(spark, COUNTS, rows))
+    commit_batch(lake, "second", deleted=frame(spark, "doc_id string", [("9",), ("11",)]))
+    assert "GreaterThanOrEqual(doc_id,9), LessThanOrEqual(doc_id,11)" in scans[0]
+    assert tuples(totals(lake), "documents") == [(18,)]
