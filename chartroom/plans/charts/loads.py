@@ -21,7 +21,7 @@ from chartroom.plans.charts.downloads import (
     rejected_rows,
     screen,
 )
-from chartroom.runtime import concurrently
+from chartroom.runtime import concurrently, scratch_scope
 from chartroom.sources.lake import Lake
 
 # A chart is published, and so loaded, two days after the date it bears.
@@ -74,7 +74,8 @@ def catch_up_chart(
         if not figures.items() <= receipts.get(str(day), {}).items()
     ]
     for group in batched(unfinished, dates_per_commit):
-        _load_dates(downloads, dict(group))
+        with scratch_scope():
+            _load_dates(downloads, dict(group))
     return _report(lake, chart, sorted(delivered))
 
 

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,6 +44,7 @@ SESSION_SETTINGS = {
 Measures = dict[str, Any]
 
 _probing = ContextVar("probing", default=True)
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def build_session(
@@ -71,8 +72,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """Make a new folder in the shared one that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"chartroom-{uuid.uuid4().hex}")
+    """Make a new folder in the shared one. It lasts as long as its scope or the application."""
+    folder = Folder(spark, shared_folder(spark)).make_temporary(f"chartroom-{uuid.uuid4().hex}")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that the block and its concurrent jobs make, once it ends.
+
+    Meant for a step that stores all its results and is repeated many times, like a micro-batch.
+    """
+    made: list[OwnFolder] = []
+    before = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(before)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -217,5 +237,6 @@ def spread(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together; return their results once all have ended."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = [inheritable_thread_target(spark)(job) for job in jobs]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [job.result() for job in running]

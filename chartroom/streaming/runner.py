@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chartroom.errors import ChartroomError
+from chartroom.runtime import scratch_scope
 from chartroom.sources.lake import Lake
 from chartroom.sources.table import Partition, Receipts, Table, TableSpec
 from chartroom.sources.tables import NAMED
@@ -65,7 +66,8 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
 
         def apply_batch(rows: DataFrame, number: int) -> None:
-            self.apply(Batch(lake, self.name, number, rows))
+            with scratch_scope():
+                self.apply(Batch(lake, self.name, number, rows))
 
         return (
             self.combine(*streams)

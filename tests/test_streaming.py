@@ -7,8 +7,9 @@ from chartroom.functions.dates import epoch_seconds
 from chartroom.plans.catalog.sql import API_RESPONSE_REJECTS
 from chartroom.plans.charts.downloads import COUNTRY_WEEKLY
 from chartroom.plans.charts.sql import CHART_DOWNLOAD_REJECTS
+from chartroom.runtime import concurrently, scratch_folder
 from chartroom.streaming import catalog, charts, comments, listings, sql
-from chartroom.streaming.runner import Batch, arriving
+from chartroom.streaming.runner import Batch, StreamJob, arriving
 from tests.odd_tables import FORUM_RUNS, OddTables
 from tests.support import assert_same_rows, records, run_sql, tuples, write_file
 
@@ -155,3 +156,17 @@ def test_a_folder_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
 def test_a_replay_comes_in_several_batches(spark, lake_of):
     replayed = charts.COUNTRY_TOTALS.replay(spark, lake_of(**OddTables(seed=8).tables()).root.path)
     assert replayed.table(charts.ARTIST_TOTALS).version == 3
+
+
+def test_each_batch_frees_its_own_scratch_and_no_other(spark, lake_of, tmp_path):
+    earlier, made, alive = scratch_folder(spark), [], []
+
+    def use_scratch(batch):
+        made.extend([scratch_folder(spark), *concurrently(spark, lambda: scratch_folder(spark))])
+        alive.append(sum(folder.exists() for folder in made))
+
+    for number, post in enumerate(OddTables(seed=7).tables()["forum_posts"][:2]):
+        write_file(tmp_path / "inbox" / "forum_posts" / f"{number}.parquet", "forum_posts", [post])
+    catch_up(StreamJob("scratching", ("forum_posts",), use_scratch), lake_of(), tmp_path / "inbox")
+    assert alive == [2, 2]
+    assert earlier.exists() and not any(folder.exists() for folder in made)
