@@ -76,21 +76,21 @@ class Downloads:
         rows = downloads_of(rows, self.chart)
         return rows.where(F.col("chart_date").isin(*dates)) if dates else rows
 
-    def keep_raw(self, dates: Collection[date]) -> None:
+    def keep_raw(self, dates: Collection[date], screened: DataFrame) -> None:
         """Archive the files of some dates: byte for byte, or from the rows last downloaded."""
         path = F.concat_ws("/", F.lit(RAW_ZONE), "chart_date", "file_name").alias("path")
         if isinstance(self.source, DataFrame):
-            latest = screen(self.rows(dates)).where("reason is distinct from 'superseded'")
+            latest = screened.where("reason is distinct from 'superseded'")
             publish_csv_files(latest.select(path, *schemas.CHART_FILE.names), self.lake.root)
         else:
             publish_bytes(self._files(dates).select(path, "content"), self.lake.root)
 
-    def publish_cleaned(self, dates: Collection[date]) -> DataFrame:
+    def publish_cleaned(self, dates: Collection[date], screened: DataFrame) -> DataFrame:
         """Publish the accepted rows of some dates, and return them as a reader finds them."""
         template, root = f"{CLEANED_ZONE}/%s/{self.chart.kind}-%s.csv", self.lake.root
         paths = [template % (day, day) for day in dates]
         day = F.col("chart_date").cast("string")
-        accepted = accepted_rows(screen(self.rows(dates)), self.chart)
+        accepted = accepted_rows(screened, self.chart)
         accepted = accepted.withColumn("path", F.format_string(template, day, day))
         publish_csv_folders(accepted, root, paths)
         reader = self.lake.spark.read.schema(self.chart.cleaned_schema)
@@ -113,8 +113,9 @@ def archive_charts(
 
     def archive(downloads: Downloads) -> None:
         if dates := downloads.delivered(first, last):
+            screened = screen(downloads.rows(dates))
             steps = (downloads.keep_raw, downloads.publish_cleaned)
-            concurrently(lake.spark, *[partial(step, dates) for step in steps])
+            concurrently(lake.spark, *[partial(step, dates, screened) for step in steps])
 
     jobs = [partial(archive, Downloads(lake, chart, source)) for chart in CHARTS.values()]
     concurrently(lake.spark, *jobs)

@@ -100,16 +100,16 @@ def _load_dates(downloads: Downloads, dates: Mapping[date, Figures]) -> None:
     lake, chart = downloads.lake, downloads.chart
     stored = lake.table(chart.table_name)
     partitions = {day: chart.stored_partition(day) for day in dates}
+    screened = screen(downloads.rows(dates))
 
     def quarantine() -> None:
-        rejected = rejected_rows(screen(downloads.rows(dates)))
-        lake.table(chart.quarantine).replace([(day,) for day in dates], rejected)
+        lake.table(chart.quarantine).replace([(day,) for day in dates], rejected_rows(screened))
 
     cleaned, sizes, *_ = concurrently(
         lake.spark,
-        lambda: downloads.publish_cleaned(dates),
+        lambda: downloads.publish_cleaned(dates, screened),
         lambda: stored.read(partitions.values()).groupBy("chart_date").count().collect(),
-        lambda: downloads.keep_raw(dates),
+        lambda: downloads.keep_raw(dates, screened),
         quarantine,
     )
     replaced, receipts = {(value,): size for value, size in sizes}, {}
