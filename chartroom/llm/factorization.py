@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from chartroom.llm.batches import owners_of, run_starts
+
 STEPS = 1_500
 BATCH_ROWS = 128
 LEARNING_RATE = 0.05
 FIRST_FACTOR_SPREAD = 0.02
+HIDDEN_SHARE = 0.25
+
+# After the last step all features are brought up to date, this many at a time to save memory.
+CATCH_UP_FEATURES = 1 << 16
 
 # Adam's decay of the mean and of the mean square of the gradients, and the floor of its scale.
 MOMENTUM, SCALE_MOMENTUM, SCALE_FLOOR = 0.9, 0.99, 1e-4
@@ -23,6 +30,10 @@ PRIOR_ROWS = 300
 # Factors have no gradient near zero, so their penalty sets in over this share of the steps.
 WARM_UP = 0.3
 
+# A row pulls on each of its factors with the sum of them all, so thousands of features overshoot
+# together and then outweigh any penalty. That pull is clipped to the one of a sum this long.
+STEEPEST_SUM = 1.0
+
 
 class FactorizationMachine(NamedTuple):
     """Log odds: a bias, each feature's weight, and for each pair the product of their factors."""
@@ -47,58 +58,121 @@ class FactorizationMachine(NamedTuple):
 
 
 def fit_machine(
-    bitmaps: np.ndarray, labels: np.ndarray, n_features: int, rank: int, seed: int = 0
+    examples: Sequence[np.ndarray],
+    labels: np.ndarray,
+    importance: np.ndarray,
+    n_features: int,
+    rank: int,
+    seed: int = 0,
 ) -> FactorizationMachine:
     """Minimise the penalised logistic loss by Adam with proximal steps.
 
-    ``bitmaps`` has one row of packed bits per label. A random quarter of the features is hidden
-    at each step, so that every telling one is learned and not just enough of them to fit the
-    labels. With ``rank`` 0 the model is additive.
+    Per label, ``examples`` has the row's distinct features and ``importance`` the multiplier of its
+    loss. A step works only on the features of its batch, however many there are in all. Those
+    that no row has get parameters of zero.
+
+    A random quarter of the features is hidden at each step, so that every telling one is learned
+    and not just enough of them to fit the labels. With ``rank`` 0 the model is additive.
     """
     random = np.random.default_rng(seed)
     prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
-    if not len(labels) or not n_features:
+    holders = np.zeros(n_features, np.int32)
+    for features in examples:
+        holders[features] += 1
+    if not holders.any():
         return FactorizationMachine(prior, np.zeros((n_features, 1)), np.zeros((n_features, rank)))
 
-    def unpacked(rows: np.ndarray) -> np.ndarray:
-        return np.unpackbits(rows, axis=1, count=n_features).view(bool)
-
-    strides = np.array_split(bitmaps, len(labels) // BATCH_ROWS + 1)
-    holders = sum(unpacked(rows).sum(axis=0) for rows in strides)
-    chance = np.sqrt(holders + PRIOR_ROWS)[:, None] / len(labels)
-    bias, weights = _Descent(np.full((1, 1), prior)), _Descent(np.zeros((n_features, 1)))
-    factors = _Descent(random.normal(0, FIRST_FACTOR_SPREAD, (n_features, rank)))
+    chance = np.sqrt(holders + PRIOR_ROWS, dtype=np.float32) / len(labels)
+    first_factors = random.standard_normal((n_features, rank), np.float32)
+    first_factors *= FIRST_FACTOR_SPREAD * (holders > 0)[:, None]
+    bias, only = _Descent(np.full((1, 1), prior), np.zeros(1)), np.arange(1)
+    weights = _Descent(np.zeros((n_features, 1), np.float32), WEIGHT_PENALTY * chance)
+    factors = _Descent(first_factors, FACTOR_PENALTY * chance, WARM_UP)
+    places = np.zeros(n_features, np.int32)
     for step in range(STEPS):
         batch = random.integers(len(labels), size=BATCH_ROWS)
-        coins = random.integers(256, size=(2, BATCH_ROWS, bitmaps.shape[1]), dtype=np.uint8)
-        present = unpacked(bitmaps[batch] & (coins[0] | coins[1]))
-        rows, features = np.divmod(np.flatnonzero(present), n_features)
-        machine = FactorizationMachine(bias.values.item(), weights.values, factors.values)
+        drawn = [examples[number] for number in batch]
+        rows = owners_of(np.array([len(features) for features in drawn]))
+        shown = np.flatnonzero(random.random(len(rows), np.float32) >= HIDDEN_SHARE)
+        rows = rows[shown]
+        present, features = _renumbered(np.concatenate(drawn)[shown], places)
+        machine = FactorizationMachine(
+            bias.advance(only, step).item(),
+            weights.advance(present, step),
+            factors.advance(present, step),
+        )
         predicted, sums = machine.forward(rows, features, BATCH_ROWS)
-        errors = (predicted - labels[batch])[:, None] / BATCH_ROWS
-        by_weight = _summed(errors, rows, features, n_features)
-        by_factor = _summed(errors * sums, rows, features, n_features) - factors.values * by_weight
-        factors.step(step, by_factor, FACTOR_PENALTY * chance * min(1, step / STEPS / WARM_UP) ** 2)
-        weights.step(step, by_weight, WEIGHT_PENALTY * chance)
-        bias.step(step, errors.sum(keepdims=True), 0)
-    return FactorizationMachine(bias.values.item(), weights.values, factors.values)
+        errors = ((predicted - labels[batch]) * importance[batch])[:, None] / BATCH_ROWS
+        clipped = errors / np.maximum(1, np.sqrt(_squares(sums)) / STEEPEST_SUM)
+        pulls = _summed(np.hstack([errors, clipped, clipped * sums]), rows, features, len(present))
+        by_weight, by_own, by_sum = np.hsplit(pulls.astype(np.float32, order="C"), [1, 2])
+        factors.push(present, by_sum - machine.factors * by_own)
+        weights.push(present, by_weight)
+        bias.push(only, errors.sum(keepdims=True))
+    for part in np.array_split(np.flatnonzero(holders), n_features // CATCH_UP_FEATURES + 1):
+        weights.advance(part, STEPS)
+        factors.advance(part, STEPS)
+    return FactorizationMachine(bias.advance(only, STEPS).item(), weights.values, factors.values)
 
 
 class _Descent:
-    """Parameters under descent. Each row shares a step size and is shrunk as a whole."""
-
-    def __init__(self, values: np.ndarray):
-        self.values = values
-        self.mean = self.square = 0.0
-
-    def step(self, number: int, gradient: np.ndarray, penalties: np.ndarray | float) -> None:
-        self.mean = MOMENTUM * self.mean + (1 - MOMENTUM) * gradient
-        self.square = SCALE_MOMENTUM * self.square + (1 - SCALE_MOMENTUM) * _squares(gradient)
-        scale = np.sqrt(self.square / (1 - SCALE_MOMENTUM ** (number + 1))) + SCALE_FLOOR
-        rate = LEARNING_RATE * (1 - number / STEPS) / scale
-        moved = self.values - rate * self.mean
+    """Parameters under descent. Each row shares a step size and is shrunk as a whole.
+
+    A row is moved only when it is needed, by all the steps since it was last needed at once.
+    """
+
+    def __init__(self, values: np.ndarray, penalties: np.ndarray, warm_up: float = 0):
+        self.values, self.penalties = values, penalties
+        self.mean, self.square = np.zeros_like(values), np.zeros(len(values), values.dtype)
+        self.steps_taken = np.zeros(len(values), np.int32)
+        steps = np.arange(STEPS + 2, dtype=values.dtype)
+        self.mean_decay, self.square_decay = MOMENTUM**steps, SCALE_MOMENTUM**steps
+        self.rates = LEARNING_RATE * (1 - steps / STEPS)
+        self.onset = np.minimum(1, steps / STEPS / warm_up) ** 2 if warm_up else np.ones_like(steps)
+
+    def push(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Take in the gradient at the values that :meth:`advance` has just returned."""
+        _put(self.mean, rows, self.mean.take(rows, axis=0) + (1 - MOMENTUM) * gradient)
+        self.square[rows] += (1 - SCALE_MOMENTUM) * _squares(gradient)[:, 0]
+
+    def advance(self, rows: np.ndarray, steps: int) -> np.ndarray:
+        """The values of distinct ``rows`` after this many steps.
+
+        One outstanding step is exact. Over several, the momentum runs out at the rate of the
+        first, and the penalty is charged at the rate of the middle one.
+        """
+        first, square = self.steps_taken[rows].astype(np.intp), self.square[rows]
+        due, middle, mean = steps - first, (first + steps) // 2, self.mean.take(rows, axis=0)
+
+        def rate(step: np.ndarray) -> np.ndarray:
+            unbiased = square * self.square_decay[step - first] / (1 - self.square_decay[step + 1])
+            return self.rates[step] / (np.sqrt(unbiased) + SCALE_FLOOR)
+
+        left = self.mean_decay[due]
+        moved = self.values.take(rows, axis=0)
+        moved -= (rate(first) * (1 - left) / (1 - MOMENTUM))[:, None] * mean
+        shrinkage = due.astype(moved.dtype) * rate(middle) * self.onset[middle]
         lengths = np.maximum(np.sqrt(_squares(moved)), 1e-12)
-        self.values = moved * np.maximum(0, 1 - rate * penalties / lengths)
+        moved *= np.maximum(0, 1 - (shrinkage * self.penalties[rows])[:, None] / lengths)
+        _put(self.values, rows, moved)
+        _put(self.mean, rows, mean * left[:, None])
+        self.square[rows], self.steps_taken[rows] = square * self.square_decay[due], steps
+        return moved
+
+
+def _put(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, but faster, as each row is copied as a single item."""
+    if table.size:
+        item = f"V{table[0].nbytes}"
+        table.view(item).put(rows, np.ascontiguousarray(values, table.dtype).view(item))
+
+
+def _renumbered(features: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features, and each feature's place among them. ``places`` is working space."""
+    ordered = np.sort(features)
+    present = ordered[run_starts(ordered)].astype(np.intp)
+    places[present] = np.arange(len(present))
+    return present, places.take(features).astype(np.intp)
 
 
 def _summed(table: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:

@@ -4,55 +4,58 @@ Besides a weight, every term has a short vector of factors, and two terms of one
 product of theirs. The model can so learn that an insult and a group's name are toxic together
 though either is harmless alone, which no sum of weights can express.
 
-Spark hashes the labelled texts and counts their terms; the model is fitted to a bounded sample
-of them; and Spark scores the corpus in one pass without a shuffle.
+Spark hashes every term of the labelled texts into a fixed number of slots; the model is fitted to
+the sparse rows of a bounded sample of those texts; and Spark scores the corpus in one pass without
+a shuffle.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from typing import NamedTuple
+import tempfile
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartroom.errors import ChartroomError
 from chartroom.llm.batches import (
     Batches,
     chunks,
-    flattened,
     hashes_of,
-    list_array,
     offsets_of,
     owners_of,
     run_starts,
     split_words,
 )
-from chartroom.llm.corpus import uniform
+from chartroom.llm.corpus import text_or_empty, uniform
 from chartroom.llm.factorization import FactorizationMachine, fit_machine
 from chartroom.operators.joins import join_few
-from chartroom.runtime import Scratch, measured, shuffles_freed_early, spread
+from chartroom.runtime import Scratch, shuffles_freed_early, spread
 from chartroom.sources.folder import Folder
 
 PUNCTUATION = r"[^\pL\pN\pM ]+"
-HASH_BITS = 24
+
+# Every term has one of 2^20 slots, and every slot has a weight and factors.
+HASH_BITS = 20
 
 # The start of a word is a term too. It stands in for the stem in any language, so that what is
 # learned about "idiots" also holds for "idiotic", which no labelled text need have.
 STEM_LETTERS = 5
 
-# A term has to occur in this many labelled texts before anything can be learned about it.
-MIN_TEXTS = 3
-
 TOXIC_FROM = 0.5
 MODEL_FILE = "toxicity.json"
 
 
 class ToxicityModel(NamedTuple):
-    """The hashed ``terms`` that have parameters, in ascending order, and the machine over them."""
+    """Hashed ``terms`` in ascending order, and the machine over them.
+
+    The weight and factors of every other slot came out as exactly zero, so they need no storing.
+    """
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -62,35 +65,40 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     rank: int = 8,
-    max_terms: int = 4_096,
     sample_rows: int = 100_000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    The model has room for ``max_terms``, chosen by counts over all those texts: half for the
-    terms most tied to the label, half for the commonest, which may matter only in pairs. It is
-    fitted to at most ``sample_rows`` texts, chosen by hash, which take ``max_terms`` bits each
-    on the application's side.
+    The model is fitted to all terms of at most ``sample_rows`` distinct texts, chosen by hash.
+    They wait in a temporary file on the application's side, at four bytes a term.
 
-    Labels that are null, other numbers or without a document are ignored. Repeated rows count
-    each time. Without any label the model scores every text 1/3.
+    Equal texts with the same label are one example, so copies take no room from other texts. As
+    a repeated label is surer, the loss of an example with n copies counts 1 + ln(n) times.
+
+    Labels that are null, other numbers or without a document are ignored. Without any label the
+    model scores every text 1/3.
     """
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
     usable = usable.select("doc_id", F.col("toxic").cast("int"))
     labelled = join_few(spread(docs.select("doc_id", "text")), usable, "doc_id")
-    draw = uniform(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw")
-    with Scratch() as scratch, shuffles_freed_early(docs.sparkSession):
-        examples, figures = measured(
-            _hashed(labelled.select("text", "toxic", draw)), rows=F.count("*"), toxic=F.sum("toxic")
+    distinct = labelled.groupBy(text_or_empty().alias("text"), "toxic").agg(
+        F.count("*").alias("copies")
+    )
+    drawn = distinct.withColumn("draw", uniform(F.lit(seed), F.col("text"), F.col("toxic")))
+    with tempfile.TemporaryFile() as file:
+        with Scratch() as scratch, shuffles_freed_early(docs.sparkSession):
+            examples, size = scratch.keep_and_count(_hashed(drawn))
+            if size > sample_rows:
+                lowest = examples.select("draw").orderBy("draw").limit(sample_rows)
+                examples = examples.where(F.col("draw") <= lowest.agg(F.max("draw")).first()[0])
+            sample = _Sample(examples, file)
+        importance = 1 + np.log(sample.copies)
+        bias, weights, factors = fit_machine(
+            sample, sample.toxic, importance, 1 << HASH_BITS, rank, seed
         )
-        examples, seen = scratch.keep(examples), figures()
-        terms = _choose_terms(examples, (seen["toxic"] + 0.5) / (seen["rows"] + 1), max_terms)
-        shortlist = examples.where(F.col("draw") * seen["rows"] < 2 * sample_rows)
-        sample = _bitmaps(shortlist, terms).orderBy("draw", "toxic").limit(sample_rows).toArrow()
-    bitmaps = np.frombuffer(b"".join(sample["bitmap"].to_pylist()), np.uint8)
-    bitmaps = bitmaps.reshape(len(sample), -(-len(terms) // 8))
-    machine = fit_machine(bitmaps, sample["toxic"].to_numpy(), len(terms), rank, seed)
+    terms = np.flatnonzero(weights.any(axis=1) | factors.any(axis=1)).astype(np.int32)
+    machine = FactorizationMachine(bias, weights[terms].astype(float), factors[terms].astype(float))
     return ToxicityModel(terms, machine)
 
 
@@ -113,7 +121,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
     """Store a model in a folder that has none yet."""
-    arrays = {"terms": model.terms, **model.machine._asdict()}
+    arrays = {"hash_bits": HASH_BITS, "terms": model.terms, **model.machine._asdict()}
     text = json.dumps({name: np.asarray(values).tolist() for name, values in arrays.items()})
     if not Folder(spark, path).publish_text(MODEL_FILE, text):
         raise FileExistsError(f"{path} holds a model already")
@@ -122,6 +130,8 @@ def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> ToxicityModel:
     """The model that :func:`save_model` stored."""
     stored = json.loads(Folder(spark, path).read_text(MODEL_FILE))
+    if stored.get("hash_bits") != HASH_BITS:
+        raise ChartroomError(f"the model in {path} hashes its terms differently; train it again")
     terms = np.array(stored["terms"], np.int32)
     weights, factors = (np.atleast_2d(stored[name]) for name in ("weights", "factors"))
     if not len(terms):
@@ -142,7 +152,7 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _features(
     rows: np.ndarray, terms: np.ndarray, known: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose term is known, with the term's place among the known ones."""
+    """The pairs whose term is known, with its place among those. The others would add zero."""
     found = np.isin(terms, known, kind="table")
     return rows[found], np.searchsorted(known, terms[found])
 
@@ -151,41 +161,32 @@ def _hashed(labelled: DataFrame) -> DataFrame:
     def hash_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             rows, terms = _distinct_terms(chunk["text"])
-            sets = list_array(terms, offsets_of(np.bincount(rows, minlength=len(chunk))))
-            yield chunk.select(["toxic", "draw"]).append_column("terms", sets)
+            offsets = offsets_of(np.bincount(rows, minlength=len(chunk)))
+            packed = [row.tobytes() for row in np.split(terms, offsets[1:-1])]
+            facts = chunk.select(["toxic", "copies", "draw"])
+            yield facts.append_column("terms", pa.array(packed, pa.binary()))
 
-    return labelled.mapInArrow(hash_terms, "toxic int, draw double, terms array<int>")
+    return labelled.mapInArrow(hash_terms, "toxic int, copies bigint, draw double, terms binary")
 
 
-def _choose_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> np.ndarray:
-    def surprise(observed: Column, share: float) -> Column:
-        return observed * F.log(F.greatest(observed, F.lit(1)) / F.col("texts") / share)
+class _Sample(Sequence):
+    """Each example's terms, in the order of the draws.
 
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    likelihood_ratio = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    with Scratch() as scratch:
-        counts = scratch.keep(
-            examples.select("toxic", F.explode("terms").alias("term"))
-            .groupBy("term")
-            .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-            .where(F.col("texts") >= MIN_TEXTS)
-        )
-        chosen = {
-            row.term
-            for merit in (likelihood_ratio, F.col("texts"))
-            for row in counts.orderBy(merit.desc(), "term").take(max_terms // 2)
-        }
-    return np.array(sorted(chosen), np.int32)
-
-
-def _bitmaps(examples: DataFrame, known: np.ndarray) -> DataFrame:
-    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, lengths = flattened(batch["terms"])
-            rows, features = _features(owners_of(lengths), terms, known)
-            packed = np.zeros((len(batch), -(-len(known) // 8)), np.uint8)
-            np.bitwise_or.at(packed, (rows, features // 8), (128 >> features % 8).astype(np.uint8))
-            bitmaps = pa.array([row.tobytes() for row in packed], pa.binary())
-            yield batch.select(["toxic", "draw"]).append_column("bitmap", bitmaps)
-
-    return examples.mapInArrow(pack, "toxic int, draw double, bitmap binary")
+    They are fetched a partition at a time and kept in ``file``, so long texts fill no memory.
+    """
+
+    def __init__(self, examples: DataFrame, file: BinaryIO):
+        index = [
+            (row.draw, row.toxic, row.copies, file.tell(), file.write(row.terms))
+            for row in examples.toLocalIterator()
+        ]
+        columns = np.array([entry[1:] for entry in sorted(index)], np.int64).reshape(-1, 4).T
+        self.toxic, self.copies, self._starts, self._sizes = columns
+        self._file = file
+
+    def __len__(self) -> int:
+        return len(self.toxic)
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        self._file.seek(self._starts[number])
+        return np.frombuffer(self._file.read(self._sizes[number]), np.int32)

@@ -7,9 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from chartroom.errors import ChartroomError
 from chartroom.llm.factorization import FactorizationMachine
 from chartroom.llm.queries import toxicity_scores
-from chartroom.llm.toxicity import load_model, save_model, score, train
+from chartroom.llm.toxicity import MODEL_FILE, load_model, save_model, score, train
 from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -59,6 +60,18 @@ def test_a_form_that_no_labelled_text_has_is_known_by_its_stem(spark, model):
     assert [row.predicted for row in tuples(score(docs, model))] == [1, 0, 1]
 
 
+def test_a_rare_pair_is_learned_among_thousands_of_words_and_many_long_copies(spark):
+    # Made up for the test: each of these words is as often in a toxic remark as in a clean one.
+    pairs = {"rusty robots": 1, "cold snails": 1, "rusty snails": 0, "cold robots": 0}
+    random, starts = Random(2), [*pairs.items()] * 30 + [("", 0)] * 1_500
+    rows = [(" ".join([text, *invented_words(random, 20, 6_000)]), toxic) for text, toxic in starts]
+    rows += [(" ".join(f"c{number}" for number in range(5_000)), 1)] * 300
+    texts, toxic = zip(*rows, strict=True)
+    learned = train(documents(spark, texts), frame(spark, LABELS, enumerate(toxic)))
+    scores = tuples(score(documents(spark, pairs), learned))
+    assert [row.predicted for row in scores] == list(pairs.values())
+
+
 def test_the_machine_adds_up_every_pair_once():
     random = np.random.default_rng(1)
     machine = FactorizationMachine(-1, random.normal(size=(5, 1)), random.normal(size=(5, 3)))
@@ -82,9 +95,9 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
 def test_the_sample_is_the_same_in_any_layout_and_unusable_labels_are_ignored(spark, remarks):
     docs, labels, _ = remarks
     unusable = frame(spark, LABELS, [(None, 1), (1_600, None), (1_601, 7), (-5, 1)])
-    plain = train(docs, labels, max_terms=16, sample_rows=200)
-    shuffled = train(docs.repartition(7), labels.union(unusable), max_terms=16, sample_rows=200)
-    assert 8 <= len(plain.terms) <= 16
+    plain = train(docs, labels, sample_rows=200)
+    shuffled = train(docs.repartition(7), labels.union(unusable), sample_rows=200)
+    assert len(plain.terms) >= 8 and np.array_equal(plain.terms, shuffled.terms)
     assert tuples(score(docs, plain)) == tuples(score(docs, shuffled))
 
 
@@ -98,6 +111,13 @@ def test_models_read_back_as_stored_even_without_labels(spark, remarks, model, t
         assert_same_rows(records(score(docs, loaded)), records(score(docs, stored)))
 
 
+def test_a_model_whose_terms_were_hashed_differently_is_refused(spark, tmp_path):
+    stored = '{"terms": [9000000], "bias": 0, "weights": [[1]], "factors": [[0]]}'
+    (tmp_path / MODEL_FILE).write_text(stored)
+    with pytest.raises(ChartroomError, match="train it again"):
+        load_model(spark, str(tmp_path))
+
+
 def test_the_query_finds_toxic_samples_that_it_was_not_shown(spark):
     folder = sample_dir("sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in run_corpus_sql("FROM labels", folder)}
