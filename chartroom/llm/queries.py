@@ -108,10 +108,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The totals of a new token ledger after all documents have been committed to it."""
+    """The token totals of all documents, which a new ledger reaches through batches of changes.
+
+    All documents are inserted, a fifth of them as drafts with half their text and no language,
+    which are then revised. A seventh is deleted and inserted again. At last the deletion is sent
+    a second time, which changes nothing.
+    """
     lake, tokenizer = Lake.sandbox(spark, data_dir), load_tokenizer(TOKENIZER_FILE, tokenizer_dir)
-    counts = count_tokens(read_table(spark, data_dir, "documents"), [tokenizer])
-    token_ledger.commit_batch(lake, "documents", counts)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
+    # A row without an id is in no fold. It could never be revised, so it goes in as it is.
+    is_draft, withdrawn, text = _fold(5) == 0, docs.where(_fold(7) == 0), F.col("text")
+    first_half = F.left(text, (F.length(text) / 2).cast("int"))
+    first_versions = docs.withColumns(
+        {
+            "text": F.when(is_draft, first_half).otherwise(text),
+            "lang": F.when(is_draft, None).otherwise(F.col("lang")),
+        }
+    )
+    token_ledger.commit_batch(lake, "insert", count_tokens(first_versions, [tokenizer]))
+    token_ledger.commit_batch(lake, "revise", count_tokens(docs.where(is_draft), [tokenizer]))
+    token_ledger.commit_batch(lake, "delete", deleted=withdrawn)
+    token_ledger.commit_batch(lake, "reinsert", count_tokens(withdrawn, [tokenizer]))
+    token_ledger.commit_batch(lake, "delete", deleted=withdrawn)
     return token_ledger.totals(lake)
 
 

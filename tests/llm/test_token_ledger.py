@@ -8,11 +8,11 @@ import sentencepiece
 import tokenizers
 
 from chartroom import Lake
-from chartroom.llm.queries import token_totals
+from chartroom.llm.queries import TOKENIZER_FILE, token_totals
 from chartroom.llm.token_ledger import JOURNAL, commit_batch, compact, totals
 from chartroom.llm.tokenizing import Tokenizer, count_tokens, load_tokenizer
 from chartroom.operators.joins import join_few
-from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, with_clashing_columns
 from tests.support import frame, plan_of, records, tuples
 
 COUNTS = "doc_id bigint, tokenizer string, source string, lang string, n_tokens long, n_bytes long"
@@ -104,6 +104,27 @@ def test_the_query_accounts_for_every_sample_document(spark, corpus_dir, sample_
     assert all(row.bytes / 6 < row.tokens < row.bytes for row in result)
 
 
+def test_the_query_equals_a_recount_after_retractions_and_a_replay(spark, tmp_path, monkeypatch):
+    commits = []
+
+    def noting_the_commit(lake, *batch, **changes):
+        commits.append((lake, commit_batch(lake, *batch, **changes)))
+
+    monkeypatch.setattr("chartroom.llm.token_ledger.commit_batch", noting_the_commit)
+    choices = [None, "", "one", "a few more words 😀"], ["en", "de", None], ["web", None]
+    random, ids = Random(1), [None, *range(40)] * 2
+    docs = frame(spark, DOCUMENTS, [(doc_id, *map(random.choice, choices)) for doc_id in ids])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    counts = count_tokens(docs, [load_tokenizer(TOKENIZER_FILE)])
+    rows = counts.select("doc_id", "tokenizer", "source", "lang", "n_tokens", "n_bytes").collect()
+
+    assert set(tuples(token_totals(spark, str(tmp_path)))) == recounted(rows)
+    assert [is_new for _, is_new in commits] == [True, True, True, True, False]
+    journal = records(commits[0][0].table(JOURNAL).read())
+    signs = sorted({(row["sequence"], "+" if row["documents"] > 0 else "-") for row in journal})
+    assert [sign for _, sign in signs] == ["+", "+", "-", "-", "+"]
+
+
 def test_compaction_drops_the_history_but_no_figure_or_batch_name(spark, lake, stopped_at):
     def counts(tokens, *ids):
         return frame(spark, COUNTS, [(doc_id, "v1", "web", None, tokens, 1) for doc_id in ids])
