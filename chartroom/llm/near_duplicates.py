@@ -123,7 +123,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _links(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Confirmed links that connect every two similar nodes which share a bucket."""
     with Scratch() as scratch:
-        stars = scratch.keep(_stars(nodes, likeness))
+        entries = scratch.keep(_bucket_entries(nodes, likeness))
+        stars = scratch.keep(_stars(entries))
+        scratch.free(entries)
         candidates = nodes.join(stars, "node", "left_semi").select("node", "senior.document")
         wanted = join_few(texts, candidates, "document").dropDuplicates(["node"])
         sets = scratch.keep(_shingles(wanted, likeness))
@@ -150,18 +152,38 @@ def _links(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
         return materialize(confirmed.union(links_between_groups(unsettled, likeness.percent)))
 
 
-def _stars(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+def _bucket_entries(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``node`` with every ``bucket`` in which it may have company.
+
+    A bucket can be shared only if both of its half-keys are. Most texts share none, so their few
+    half-keys are looked up first and their many pairs are never formed.
+    """
+    postings = nodes.select("node", F.posexplode("half_keys").alias("collection", "half"))
+    shared = postings.groupBy("half").agg(F.count("*").alias("size")).where("size > 1")
+    halves = [
+        F.max(F.when(F.col("collection") == number, F.col("half")))
+        for number in range(likeness.collections)
+    ]
+    keys = [
+        F.when(one.isNotNull() & other.isNotNull(), F.xxhash64(one, other))
+        for one, other in combinations(halves, 2)
+    ]
+    return (
+        join_few(postings, shared, "half", weight="size")
+        .groupBy("node")
+        .agg(F.array_compact(F.array(*keys)).alias("buckets"))
+        .select("node", F.explode("buckets").alias("bucket"))
+    )
+
+
+def _stars(entries: DataFrame) -> DataFrame:
     """In how many ``tables`` each ``node`` lies in a shared bucket that ``leader`` leads."""
-    halves = [F.col("half_keys")[number] for number in range(likeness.collections)]
-    keys = F.array(*[F.xxhash64(one, other) for one, other in combinations(halves, 2)])
-    entries = nodes.select("node", F.explode(keys).alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
         .where("size > 1")
-        .drop("size")
     )
-    met = join_few(entries, shared, "bucket")
+    met = join_few(entries, shared, "bucket", weight="size")
     return met.groupBy("node", "leader").agg(F.count("*").alias("tables"))
 
 

@@ -59,7 +59,7 @@ def _entrants(sets: DataFrame, percent: int) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "arena")))
     needed = F.expr(f"(bigint(size) * {percent} + 99) div 100")
     return (
-        join_few(postings, crossing, "shingle")
+        join_few(postings, crossing, "shingle", weight="holders")
         .groupBy("node", "group", "size")
         .agg(rarest_first.alias("shared"))
         .withColumn("prefix", (F.size("shared") - needed + 1).cast("int"))

@@ -70,17 +70,21 @@ def sift(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, Dat
     return tuple(tested.where(side).drop(*cells.columns) for side in (passes, ~passes))
 
 
-def join_few(large: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_few(
+    large: DataFrame, few: DataFrame, on: str, how: str = "inner", weight: str | None = None
+) -> DataFrame:
     """``large.join(few, on, how)`` for when most rows of ``large`` find no partner.
 
     ``few`` is computed once, and broadcast if it proves small. If not, only the rows that pass
-    its Bloom filter are shuffled, and their hot keys are salted.
+    its Bloom filter are shuffled, and their hot keys are salted. Finding these takes a pass of its
+    own over ``large``, unless the column ``weight`` of ``few`` tells how many rows each key has.
     """
     few, fits = _weighed(few)
     if fits:
         return large.join(F.broadcast(few), on, how)
     candidates, others = sift(large, few, on)
-    joined = salted_join(candidates, few, on, how)
+    hot = hot_keys(few, on, weight=weight) if weight else None
+    joined = salted_join(candidates, few, on, how, hot)
     keeps_unmatched = how in ("left", "left_anti")
     return joined.unionByName(others, allowMissingColumns=True) if keeps_unmatched else joined
 

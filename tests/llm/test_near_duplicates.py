@@ -17,6 +17,7 @@ from chartroom.llm.near_duplicates import (
 )
 from chartroom.llm.queries import near_duplicate_components
 from chartroom.llm.sql import NEAR_DUPLICATE_COMPONENTS
+from chartroom.operators.joins import sift
 from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -83,6 +84,22 @@ def test_groups_equal_those_of_all_pairs(spark, request, plan):
     ]
 
 
+def test_unrelated_texts_are_not_looked_up_in_every_table(spark, nothing_fits, monkeypatch):
+    lookups = []
+
+    def counting_lookups(rows, *rest):
+        lookups.append(rows.count())
+        return sift(rows, *rest)
+
+    monkeypatch.setattr("chartroom.operators.joins.sift", counting_lookups)
+    random = Random(4)
+    texts = [invented_words(random, 100) for _ in range(200)]
+    texts.append(texts[7][:-1])
+    groups = near_duplicate_groups(documents(spark, map(" ".join, texts)))
+    assert tuples(groups.where("not kept"), "doc_id", "component_id") == [(200, 7)]
+    assert max(lookups) <= Likeness().collections * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_exact(spark):
     random = Random(2)
     at, below = invented_words(random, 104), invented_words(random, 104)

@@ -79,6 +79,22 @@ def test_a_join_with_few_matches_equals_the_plain_one(spark, nothing_fits, how):
     assert tuples(join_few(large, few, "key", how)) == tuples(large.join(few, "key", how))
 
 
+def test_known_key_sizes_spare_a_pass_over_the_large_side(spark, nothing_fits):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    large = spark.range(900).selectExpr("if(id % 3 = 0, 7, nullif(id % 500, id % 5)) as key", "id")
+    few = large.groupBy("key").count().where("count > 1")
+    joined = join_few(large.mapInArrow(counted, large.schema), few, "key", weight="count")
+    assert "salt" in plan_of(joined)
+    assert tuples(joined) == tuples(large.join(few, "key"))
+    assert reads.value == 900
+
+
 def test_scratch_tables_are_freed_on_request_and_at_the_end(spark):
     with Scratch() as scratch:
         first, (second, size) = scratch.keep(spark.range(3)), scratch.keep_and_count(spark.range(4))
