@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
-# A task holds its rows in memory, and needs enough of them for its windows to be full.
+# A task sorts its rows, and needs enough of them for its windows to be full.
 MIN_ROWS_PER_TASK = 8_192
 MAX_ROWS_PER_TASK = 500_000
 
 BLOCK = 128
 
+# How many further points a search takes in at a time, however large its batches are.
+PIECE_ROWS = 10_000
+
 # The share of the points at either extreme that has no say in the size of the grids.
 OUTLIER_SHARE = 0.01
 
@@ -35,7 +39,8 @@ def nearest_neighbours(points: DataFrame, k: int, curves: int = 12, reach: int =
     curves are kept, numbered by ``place``.
 
     Work per point is constant, and tasks are cut by position on the curves, so neither a dense
-    region nor millions of equal points can overload one.
+    region nor millions of equal points can overload one. A search holds only the stretch of the
+    curve that it is passing, so its memory does not depend on the number of points.
     """
     size, low, high = points.agg(
         F.count("*"),
@@ -53,6 +58,7 @@ def nearest_neighbours(points: DataFrame, k: int, curves: int = 12, reach: int =
         )
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
+        .drop("cell")
         .mapInArrow(
             _searcher(k, reach), "id string, finds array<struct<distance double, neighbour string>>"
         )
@@ -93,11 +99,12 @@ def _placer(curves: int, extent: float) -> Callable[[Batches], Batches]:
 
 def _searcher(k: int, reach: int) -> Callable[[Batches], Batches]:
     """A task that finds each point's ``k`` nearest among those around it on the same curve."""
+    margin = max(reach, k)
 
-    def search_curve(vectors: np.ndarray) -> np.ndarray:
+    def nearest_to(vectors: np.ndarray, begin: int, end: int) -> np.ndarray:
         wanted = min(k, len(vectors) - 1)
         nearest = np.empty((len(vectors), wanted), np.int64)
-        for first in range(0, len(vectors), BLOCK):
+        for first in range(begin, end, BLOCK):
             start = max(first - reach, 0)
             block, window = vectors[first : first + BLOCK], vectors[start : first + BLOCK + reach]
             # Measured from their middle, the points of a dense cluster lose no digits.
@@ -111,23 +118,40 @@ def _searcher(k: int, reach: int) -> Callable[[Batches], Batches]:
                 closest = far.argmin(axis=1)
                 nearest[first : first + BLOCK, place] = start + closest
                 far[np.arange(len(block)), closest] = np.inf
-        return nearest
+        return nearest[begin:end]
+
+    def finds_of(stretch: pa.RecordBatch, begin: int, end: int) -> pa.RecordBatch:
+        vectors = stretch["vector"].flatten().to_numpy().reshape(len(stretch), -1)
+        nearest = nearest_to(vectors.clip(-FAR_AWAY, FAR_AWAY), begin, end)
+        distances = np.linalg.norm(vectors[nearest] - vectors[begin:end, None], axis=2)
+        finds = pa.StructArray.from_arrays(
+            [distances.ravel(), stretch["id"].take(nearest.ravel())], ["distance", "neighbour"]
+        )
+        bounds = np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1]
+        per_point = pa.ListArray.from_arrays(bounds, finds)
+        return pa.record_batch({"id": stretch["id"][begin:end], "finds": per_point})
+
+    def search_curve(pieces: Batches) -> Batches:
+        stretch, done = next(pieces), 0
+        for piece in pieces:
+            # A block is searched once its whole window has arrived.
+            ready = done + (len(stretch) - margin - done) // BLOCK * BLOCK
+            if ready > done:
+                yield finds_of(stretch, done, ready)
+                done = min(ready, margin)
+                stretch = stretch.slice(ready - done)
+            stretch = pa.concat_batches([stretch, piece])
+        yield finds_of(stretch, done, len(stretch))
+
+    def pieces_of(batches: Batches) -> Batches:
+        for batch in batches:
+            _, starts, sizes = np.unique(batch["curve"], return_index=True, return_counts=True)
+            for start, end in zip(starts, starts + sizes, strict=True):
+                for first in range(start, end, PIECE_ROWS):
+                    yield batch.slice(first, min(end - first, PIECE_ROWS))
 
     def search(batches: Batches) -> Batches:
-        if not (received := list(batches)):
-            return
-        rows = pa.concat_batches(received)
-        _, starts, sizes = np.unique(rows["curve"], return_index=True, return_counts=True)
-        for start, size in zip(starts, sizes, strict=True):
-            piece = rows.slice(start, size)
-            vectors = piece["vector"].flatten().to_numpy().reshape(size, -1)
-            nearest = search_curve(vectors.clip(-FAR_AWAY, FAR_AWAY))
-            distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
-            finds = pa.StructArray.from_arrays(
-                [distances.ravel(), piece["id"].take(nearest.ravel())], ["distance", "neighbour"]
-            )
-            bounds = np.arange(size + 1, dtype=np.int32) * nearest.shape[1]
-            per_point = pa.ListArray.from_arrays(bounds, finds)
-            yield pa.record_batch({"id": piece["id"], "finds": per_point})
+        for _, pieces in groupby(pieces_of(batches), lambda piece: piece["curve"][0].as_py()):
+            yield from search_curve(pieces)
 
     return search

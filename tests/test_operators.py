@@ -9,6 +9,7 @@ from statistics import median_low
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from chartroom.operators.frames import diff
 from chartroom.operators.joins import broadcast_if_small, hot_keys, join_few, salted_join, sift
 from chartroom.operators.measures import heavy_hitters, lower_median
 from chartroom.operators.merge import latest_per_key, survivors
-from chartroom.operators.neighbours import nearest_neighbours
+from chartroom.operators.neighbours import _searcher, nearest_neighbours
 from chartroom.operators.overlap import set_overlaps
 from chartroom.operators.ranking import number_rows, rank_by_count
 from chartroom.operators.sessions import event_spans, join_spans
@@ -250,3 +251,35 @@ def test_nearest_neighbours_in_a_dense_cluster(spark, spread, cloud):
     distances = found["distance"].to_numpy().reshape(-1, 5)[::50]
     fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[::50]]
     assert (distances <= np.c_[fifth] * (1 + 1e-9)).mean() >= 0.95
+
+
+def points_on_curves(*sizes):
+    vectors = np.random.default_rng(2).random((sum(sizes), 3))
+    ids, curves = map(str, range(len(vectors))), np.repeat(range(len(sizes)), sizes)
+    return pa.table({"id": list(ids), "vector": vectors.tolist(), "curve": curves})
+
+
+def test_a_search_holds_only_a_stretch_of_its_curve():
+    waiting = 0
+
+    def arriving():
+        nonlocal waiting
+        for batch in points_on_curves(20_000).to_batches(500):
+            waiting += len(batch)
+            assert waiting <= 2_000
+            yield batch
+
+    for found in _searcher(5, 384)(arriving()):
+        waiting -= len(found)
+    assert waiting == 0
+
+
+@pytest.mark.parametrize("reach", [5, 200, 384])
+@pytest.mark.parametrize("batch_rows", [7, 128, 1_000])
+def test_a_search_finds_the_same_however_its_points_are_batched(reach, batch_rows):
+    points, search = points_on_curves(3_000, 1, 4, 640), _searcher(5, reach)
+    whole, cut = (
+        pa.Table.from_batches(search(points.to_batches(rows))) for rows in (None, batch_rows)
+    )
+    assert whole["id"].equals(points["id"])
+    assert cut.equals(whole)
